@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect. The tests compare the jobs with them.
 
-Each lies in a `sql` folder beside its job, in a file named for what it computes. A file builds on others by
-naming them in a first line `-- uses: a, b`; they become common table expressions of those names.
+Each lies in the `sql` folder beside its job, in a file named for what it computes; shared steps lie in
+`sql/steps`. A file builds on others by naming them in a first line such as `-- uses: a, b as c`. They become
+common table expressions, and `as` lets a later step read `b` under the name `c`.
 """
 
 import re
@@ -11,22 +12,28 @@ from importlib.resources import files
 _PACKAGES = ("hazecast.plans", "hazecast.streaming")
 
 
+def _read_folder(folder: str) -> dict[str, str]:
+    entries = (entry for package in _PACKAGES for entry in files(package).joinpath(folder).iterdir())
+    return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in entries if entry.is_file()}
+
+
+def statement(name: str) -> str:
+    """A complete statement over the input tables for a job or a shared step."""
+    texts = _read_folder("sql") | _read_folder("sql/steps")
+
+    def steps(step: str) -> Iterator[tuple[str, str]]:
+        declared = re.match(r"-- uses: (.+)", texts[step])
+        for use in declared.group(1).split(", ") if declared else ():
+            used, _, alias = use.partition(" as ")
+            yield from steps(used)
+            if alias:
+                yield alias, f"SELECT * FROM {used}\n"
+        yield step, texts[step]
+
+    expressions = ",\n".join(f"{step} AS (\n{text})" for step, text in dict(steps(name)).items())
+    return f"WITH {expressions}\nSELECT * FROM {name}"
+
+
 def definitions() -> dict[str, str]:
-    """Each file's name with a complete statement over the input tables."""
-    texts = {
-        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
-        for package in _PACKAGES
-        for entry in (files(package) / "sql").iterdir()
-    }
-
-    def with_prerequisites(name: str) -> Iterator[str]:
-        declared = re.match(r"-- uses: (.+)", texts[name])
-        for used in declared.group(1).split(", ") if declared else ():
-            yield from with_prerequisites(used)
-        yield name
-
-    def statement(name: str) -> str:
-        steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in dict.fromkeys(with_prerequisites(name)))
-        return f"WITH {steps}\nSELECT * FROM {name}"
-
-    return {name: statement(name) for name in sorted(texts)}
+    """The statement of every job that has one, by the job's name."""
+    return {name: statement(name) for name in sorted(_read_folder("sql"))}
