@@ -164,4 +164,5 @@ class Report(_Versioned):
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The latest report; without a `schema`, all cells are text."""
-        return self.spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(self.folders(), schema)
+        # With the default null value, quoted empty text would be read as null like an empty cell.
+        return self.spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue="\0").csv(self.folders(), schema)
