@@ -7,7 +7,3 @@ class HazecastError(Exception):
 
 class MissingInputError(HazecastError):
     """A table, column, report or model that the job cannot do without is absent."""
-
-
-class TooLittleDataError(HazecastError):
-    """There are too few examples to fit a model."""

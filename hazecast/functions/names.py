@@ -14,10 +14,14 @@ def quoted(column_name: str) -> str:
     return "`" + column_name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A string as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def text_array(texts: Iterable[str]) -> Column:
     """A literal array of strings, sent to the JVM as one expression however long it is."""
-    literals = ("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
-    return F.expr(f"cast(array({', '.join(literals)}) as array<string>)")
+    return F.expr(f"cast(array({', '.join(map(text_literal, texts))}) as array<string>)")
 
 
 def value_array(column_names: Iterable[str]) -> Column:

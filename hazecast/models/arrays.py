@@ -13,9 +13,10 @@ def to_vector(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of arrays of equal `width` as a matrix with one row each."""
-    return to_vector(pc.list_flatten(lists)).reshape(len(lists), width)
+def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix with one row each."""
+    values = to_vector(pc.list_flatten(lists))
+    return values.reshape(len(lists), len(values) // len(lists))
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

@@ -4,7 +4,7 @@ They are all that least squares needs, so every horizon, penalty and feature sub
 from them without reading the data again. Their size depends on the number of columns, never of rows.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.feature_sets import HOURLY
+from hazecast.functions.names import value_array
 from hazecast.models.arrays import from_matrix, to_matrix, to_vector
 
 # Partial results are merged in this many lanes per group before they are collected, however many tasks ran.
@@ -105,30 +107,24 @@ def reduce_moments(
     return _total(_unpack(merged.toArrow().to_batches()))
 
 
-def grouped_moments(rows: DataFrame, key: Column, columns: Sequence[str]) -> dict[str, Moments]:
-    """The moments of `columns`, given as SQL, for each of the few values of the text `key`. Null keys are skipped."""
-    width = len(columns)
+class HorizonMoments:
+    """Per horizon and split, the moments of the vectorized rows that have that horizon's label, all from one pass.
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Moments]]:
-        for batch in batches:
-            yield from split_by_key(batch["key"], to_matrix(batch["x"], width))
-
-    values = F.expr(f"array({', '.join(f'double({column})' for column in columns)})")
-    return reduce_moments(rows.select(key.alias("key"), values.alias("x")), summarize)
-
-
-class LabelledMoments:
-    """Moments per split over the rows that have a given label, for several labels from the same pass.
-
-    Rows are grouped by which of the labels they have, so each row is multiplied out once rather than once per label.
+    `columns` makes the blocks of columns to summarize out of a batch's `inputs` and its labels. Rows are
+    grouped by which labels they have, so each is multiplied out once, not once per horizon.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str], labels: Sequence[str], split: Column):
-        self._labels = list(labels)
-        pattern = (F.when(F.isnull(label), "0").otherwise("1") for label in labels)
-        self._groups = grouped_moments(rows, F.concat(*pattern, split), columns)
+    def __init__(self, rows: DataFrame, split: Column, columns: Callable[[np.ndarray, np.ndarray], tuple]):
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Moments]]:
+            for batch in batches:
+                blocks = columns(to_matrix(batch["inputs"]), to_matrix(batch["labels"]))
+                yield from split_by_key(batch["key"], np.hstack(blocks))
+
+        has_label = (F.expr(f"if({HOURLY.delta(horizon)} is null, '0', '1')") for horizon in HOURLY.horizons)
+        key, labels = F.concat(*has_label, split).alias("key"), value_array(HOURLY.labels).alias("labels")
+        self._groups = reduce_moments(rows.select(key, "inputs", labels), summarize)
 
-    def of(self, label: str, *splits: str) -> Moments | None:
-        position, width = self._labels.index(label), len(self._labels)
-        keys = sorted(key for key in self._groups if key[position] == "1" and key[width:] in splits)
+    def of(self, horizon: int, split: str) -> Moments | None:
+        position, width = HOURLY.horizons.index(horizon), len(HOURLY.horizons)
+        keys = sorted(key for key in self._groups if key[position] == "1" and key[width:] == split)
         return pooled(self._groups[key] for key in keys)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import AQI_CEILING, AQI_FLOOR
 from hazecast.feature_sets import RECURSIVE_FEATURES, RECURSIVE_LAGS, RECURSIVE_SPANS
-from hazecast.functions.names import value_array
 from hazecast.models.arrays import from_matrix, to_matrix
 from hazecast.models.stored import StoredModel
 
@@ -17,19 +16,20 @@ ROLLOUT_HOURS = 72
 def _advance(features: np.ndarray, forecast: np.ndarray) -> np.ndarray:
     """The features one hour on, had `forecast` come true."""
     lags = features[:, : len(RECURSIVE_LAGS)]
-    recent = [lags[:, :span] for span in RECURSIVE_SPANS]
-    return np.column_stack([forecast, lags, *(span.mean(axis=1) for span in recent), *(span.std(axis=1) for span in recent)])
+    means = [lags[:, :span].mean(axis=1) for span in RECURSIVE_SPANS]
+    spreads = [lags[:, :span].std(axis=1) for span in RECURSIVE_SPANS]
+    return np.column_stack([forecast, lags, *means, *spreads])
 
 
-def rollout(model: StoredModel, steps: int = ROLLOUT_HOURS) -> Column:
-    """For a row of `lag_window_features`, the array of its forecasts 1 to `steps` hours ahead.
+def rollout(model: StoredModel, inputs: Column, steps: int = ROLLOUT_HOURS) -> Column:
+    """From the array `inputs` of the recursive features, the array of forecasts 1 to `steps` hours ahead.
 
     Steps depend on each other but origins do not, so a task advances a whole batch of origins together.
     """
 
     @F.arrow_udf("array<double>")
     def roll(origins: pa.Array) -> pa.Array:
-        features = to_matrix(origins, len(RECURSIVE_FEATURES))
+        features = to_matrix(origins)
         forecasts = np.empty((len(features), steps))
         for step in range(steps):
             change = model.predict(model.own_inputs(features, RECURSIVE_FEATURES))
@@ -37,4 +37,4 @@ def rollout(model: StoredModel, steps: int = ROLLOUT_HOURS) -> Column:
             features = _advance(features, forecasts[:, step])
         return from_matrix(forecasts)
 
-    return roll(value_array(RECURSIVE_FEATURES))
+    return roll(inputs)

@@ -56,7 +56,8 @@ class Registry:
         if stage:
             versions = versions.where(F.col("current_stage") == stage)
         highest = keep_last(versions, ["model_name"], ["model_version", "creation_timestamp", "run_id"])
-        found = {each.model_name: each for each in self._load(highest.drop("current_stage", "creation_timestamp"), features)}
+        loaded = self._load(highest.drop("current_stage", "creation_timestamp"), features)
+        found = {each.model_name: each for each in loaded}
         for name in sorted(set(names) - set(found)):
             log.warning("The registry has no version of %s to use.", name)
         return [found[name] for name in names if name in found and found[name].model]

@@ -15,16 +15,14 @@ from hazecast.domain import AQI_CEILING, AQI_FLOOR, SPLITS
 from hazecast.feature_sets import HOURLY
 from hazecast.functions.names import text_array, value_array
 from hazecast.models.arrays import to_matrix, to_vector
-from hazecast.models.moments import LabelledMoments, Moments
+from hazecast.models.moments import HorizonMoments, Moments
 from hazecast.models.stored import Fit
-from hazecast.operators.examples import all_present
 
 ALPHAS = (0.01, 0.1, 1.0, 10.0, 100.0)
 # A column whose range is below this is constant up to floating-point noise.
 CONSTANT_RANGE = 1e-9
 
-_DELTAS = tuple(HOURLY.delta(horizon) for horizon in HOURLY.horizons)
-_COLUMNS = (*HOURLY.features, *_DELTAS)
+_COLUMNS = (*HOURLY.features, *HOURLY.labels)
 _INPUTS = range(len(HOURLY.features))
 
 
@@ -115,11 +113,11 @@ class RidgeSearch:
 
 def search_ridge(split_rows: DataFrame, alphas: Sequence[float] = ALPHAS) -> dict[int, RidgeSearch]:
     """Tune one ridge model per horizon that has complete train and val examples, in a single pass."""
-    split = F.when(all_present(HOURLY.features), F.col("data_split"))
-    moments = LabelledMoments(split_rows, _COLUMNS, _DELTAS, split)
+    usable = split_rows.where("is_complete and data_split != 'test'")
+    moments = HorizonMoments(usable, F.col("data_split"), lambda inputs, labels: (inputs, labels))
     searches = {}
     for horizon in HOURLY.horizons:
-        train, val = (moments.of(HOURLY.delta(horizon), name) for name in ("train", "val"))
+        train, val = (moments.of(horizon, name) for name in ("train", "val"))
         if train and val:
             searches[horizon] = RidgeSearch.run(train, val, horizon, alphas)
     return searches
@@ -161,13 +159,14 @@ def ridge_by_city(split_rows: DataFrame, alphas: Sequence[float] = ALPHAS) -> Da
     arrow_schema = to_arrow_schema(schema)
 
     def fit_city(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        models = _city_models(to_matrix(rows["x"], len(_COLUMNS)), to_vector(rows["split_no"]), alphas)
+        x = np.hstack([to_matrix(rows["inputs"]), to_matrix(rows["labels"])])
+        models = _city_models(x, to_vector(rows["split_no"]), alphas)
         return pa.Table.from_pylist([{"city": key[0].as_py(), **model} for model in models], arrow_schema)
 
     split_no = F.array_position(text_array(SPLITS), F.col("data_split"))
     return (
-        split_rows.where(all_present(HOURLY.features))
-        .select("city", split_no.alias("split_no"), value_array(_COLUMNS).alias("x"))
+        split_rows.where("is_complete")
+        .select("city", split_no.alias("split_no"), "inputs", value_array(HOURLY.labels).alias("labels"))
         .groupBy("city")
         .applyInArrow(fit_city, schema)
     )

@@ -6,9 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.domain import GAP_FLAGS
+from hazecast.domain import GAP_FLAGS, SERIES_KEY
 from hazecast.feature_sets import HOURLY
-from hazecast.models.moments import LabelledMoments, Moments, pooled
+from hazecast.functions.names import value_array
+from hazecast.models.moments import HorizonMoments, Moments, pooled
 from hazecast.models.ridge import RidgeSolver
 from hazecast.operators.examples import chronological_split
 
@@ -16,17 +17,12 @@ STUDY_ALPHA = 100.0
 # The inputs under study, in the order of the feature table.
 CANDIDATES = (*HOURLY.measures, *GAP_FLAGS, *HOURLY.features[len(HOURLY.measures) :])
 
-# Beside each candidate stands a column that says whether it is null, and beside each change its square. From
-# those, the moments after any constant fill and those of a candidate's non-null rows follow by algebra.
-_DELTAS = tuple(HOURLY.delta(horizon) for horizon in HOURLY.horizons)
-_COLUMNS = (
-    *CANDIDATES,
-    *(f"{name} is null" for name in CANDIDATES),
-    *HOURLY.labels,
-    *(f"{delta} * {delta}" for delta in _DELTAS),
+# The columns that are summarized. From whether a candidate is null and from a label's square follow, by algebra
+# alone, the moments after any constant fill and those of just the rows that have the candidate.
+_VALUES, _IS_NULL, _LABELS, _SQUARED_LABELS = np.split(
+    np.arange(2 * len(CANDIDATES) + 2 * len(HOURLY.labels)),
+    np.cumsum([len(CANDIDATES), len(CANDIDATES), len(HOURLY.labels)]),
 )
-_VALUES = np.arange(len(CANDIDATES))
-_IS_NULL = _VALUES + len(CANDIDATES)
 
 
 class HorizonStudy:
@@ -34,8 +30,8 @@ class HorizonStudy:
 
     def __init__(self, horizon: int, train: Moments | None, test: Moments | None):
         self.horizon = horizon
-        self._delta = _COLUMNS.index(HOURLY.delta(horizon))
-        self._actual = _COLUMNS.index(HOURLY.actual(horizon))
+        delta, actual = (HOURLY.labels.index(name) for name in (HOURLY.delta(horizon), HOURLY.actual(horizon)))
+        self._delta, self._squared_delta, self._actual = _LABELS[delta], _SQUARED_LABELS[delta], _LABELS[actual]
         raw = pooled([train, test])
         self._n_present = np.rint(raw.n * (1 - raw.mean[_IS_NULL]))
         self._fills = raw.n * raw.mean[_VALUES] / np.maximum(self._n_present, 1)
@@ -46,17 +42,15 @@ class HorizonStudy:
 
         Candidates without a defined correlation are left out. Ties at nine decimals go by name.
         """
-        rows, delta = self._all, self._delta
-        squared = _COLUMNS.index(f"{_COLUMNS[delta]} * {_COLUMNS[delta]}")
+        rows, delta, squared = self._all, self._delta, self._squared_delta
         n = np.maximum(self._n_present, 1)
         total, total_squared = (n * rows.mean[column] - rows.scatter[_IS_NULL, column] for column in (delta, squared))
         label_scatter = total_squared - total**2 / n
         label_varies = (rows.low[delta] < rows.high[delta]) & (label_scatter > 1e-13 * rows.n * rows.mean[squared])
-        strengths = {
-            CANDIDATES[column]: min(abs(rows.scatter[column, delta]) / np.sqrt(rows.scatter[column, column] * scatter), 1.0)
-            for column, scatter in enumerate(label_scatter)
-            if label_varies[column] and rows.low[column] < rows.high[column] and rows.scatter[column, column] > 0
-        }
+        value_scatter = np.diag(rows.scatter)[_VALUES]
+        defined = np.flatnonzero(label_varies & (rows.low[_VALUES] < rows.high[_VALUES]) & (value_scatter > 0))
+        r = rows.scatter[defined, delta] / np.sqrt(value_scatter[defined] * label_scatter[defined])
+        strengths = {CANDIDATES[column]: min(abs(each), 1.0) for column, each in zip(defined, r.tolist())}
         return dict(sorted(strengths.items(), key=lambda entry: (-round(entry[1], 9), entry[0])))
 
     def change_r2(self, inputs: Sequence[str]) -> float | None:
@@ -76,13 +70,13 @@ class HorizonStudy:
     def _filled(self, rows: Moments | None) -> Moments | None:
         if rows is None:
             return None
-        fill = np.identity(len(_COLUMNS))
+        fill = np.identity(len(rows.mean))
         fill[_VALUES, _IS_NULL] = self._fills
         return Moments(rows.n, fill @ rows.mean, fill @ rows.scatter @ fill.T, *self._filled_extremes(rows))
 
     def _filled_extremes(self, rows: Moments) -> tuple[np.ndarray, np.ndarray]:
         """The extremes widen where a fill is used, unless it differs from the only value by noise alone."""
-        used = np.full(len(_COLUMNS), np.nan)
+        used = np.full(len(rows.mean), np.nan)
         widens = (rows.high[_IS_NULL] > 0) & ~np.isclose(self._fills, rows.low[_VALUES], rtol=1e-12, atol=0)
         used[_VALUES] = np.where(widens, self._fills, np.nan)
         return np.fmin(rows.low, used), np.fmax(rows.high, used)
@@ -90,7 +84,8 @@ class HorizonStudy:
 
 def study_horizons(features: DataFrame) -> list[HorizonStudy]:
     """A study for each horizon that has labelled rows."""
-    split_rows = chronological_split(features, train_until=0.8, val_until=0.8)
-    moments = LabelledMoments(split_rows, _COLUMNS, _DELTAS, F.col("data_split"))
-    splits = {h: [moments.of(HOURLY.delta(h), name) for name in ("train", "test")] for h in HOURLY.horizons}
+    rows = features.select(*SERIES_KEY, value_array(CANDIDATES).alias("inputs"), *HOURLY.labels)
+    split_rows = chronological_split(rows, train_until=0.8, val_until=0.8)
+    moments = HorizonMoments(split_rows, F.col("data_split"), lambda x, labels: (x, np.isnan(x), labels, labels**2))
+    splits = {h: [moments.of(h, name) for name in ("train", "test")] for h in HOURLY.horizons}
     return [HorizonStudy(horizon, train, test) for horizon, (train, test) in splits.items() if train or test]

@@ -8,13 +8,14 @@ Windows are never written out. Rows arrive sorted, and a task slides over them w
 """
 
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import SERIES_KEY
@@ -26,6 +27,7 @@ from hazecast.models.moments import Moments, pooled, reduce_moments, split_by_ke
 from hazecast.models.ridge import CONSTANT_RANGE, RidgeSolver
 from hazecast.models.stored import LinearModel
 from hazecast.operators.examples import mark_windows
+from hazecast.runtime import cached
 
 # Ridge penalties per training window. Neighbouring windows are near copies, so useful ones grow with their number.
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -35,6 +37,9 @@ SEQUENCE_MODEL_SCHEMA = (
     "features array<string>, window_length int, horizons array<int>, center array<double>, spread array<double>, "
     "penalties array<double>, intercepts array<double>, weights array<array<array<double>>>"
 )
+_SCORED_SCHEMA = (
+    "city string, ts timestamp_ntz, stretch string, aqi double, actuals array<double>, deltas array<double>"
+)
 
 
 def lag_profiles(length: int) -> np.ndarray:
@@ -94,22 +99,16 @@ def _sliding(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iter
     carried = np.zeros((length - 1, width))
     for batch in batches:
         if batch.num_rows:
-            rows = np.vstack([carried, to_matrix(batch["inputs"], width)])
+            rows = np.vstack([carried, to_matrix(batch["inputs"])])
             carried = rows[batch.num_rows :]
             yield batch, sliding_window_view(rows, (length, width))[:, 0]
 
 
 class SequenceData:
-    """Fully labelled feature rows, cut by the column `stretch` into consecutive stretches of each city.
-
-    A stretch is a split or a cross-validation segment. Construction makes the one pass that all fits need.
-    """
+    """The windows of a table, for fitting and scoring. Get one from `open_windows`."""
 
-    def __init__(self, rows: DataFrame, feature_set: FeatureSet, length: int, stretch: str = "data_split"):
-        self._feature_set, self._length = feature_set, length
-        self._rows = mark_windows(rows, feature_set.features, length, stretch).withColumn(
-            "stretch", F.col(stretch).cast("string")
-        )
+    def __init__(self, ordered_rows: DataFrame, feature_set: FeatureSet, length: int):
+        self.rows, self._feature_set, self._length = ordered_rows, feature_set, length
         self._moments = self._summarize()
 
     def window_count(self, *stretches: str | int) -> int:
@@ -159,13 +158,13 @@ class SequenceData:
                     deltas = from_matrix(model.predict(windows, chosen))
                     yield batch.drop_columns("inputs").take(chosen).append_column("deltas", deltas)
 
-        scored = self._in_order(
+        scored = self.rows.where(F.col("stretch").isin(*by_stretch)).select(
+            *SERIES_KEY,
+            "inputs",
             F.expr("if(ends_window and within_stretch, stretch, null) as stretch"),
-            F.col("aqi"),
+            "aqi",
             value_array(map(feature_set.actual, feature_set.horizons)).alias("actuals"),
-        ).mapInArrow(
-            score, "city string, ts timestamp_ntz, stretch string, aqi double, actuals array<double>, deltas array<double>"
-        )
+        ).mapInArrow(score, _SCORED_SCHEMA)
         return scored.select("*", F.posexplode("deltas").alias("slot", "delta")).select(
             *SERIES_KEY,
             "stretch",
@@ -175,22 +174,17 @@ class SequenceData:
             on_scale(F.col("aqi") + F.col("delta")).alias("forecast"),
         )
 
-    def _in_order(self, *columns: Column) -> DataFrame:
-        """The rows with their `inputs`, each city whole and sorted. Marking the windows has left them so already."""
-        rows = self._rows.select(*SERIES_KEY, *columns, value_array(self._feature_set.features).alias("inputs"))
-        return rows.repartition("city").sortWithinPartitions(*SERIES_KEY)
-
     def _summarize(self) -> dict[str, Moments]:
         feature_set, length = self._feature_set, self._length
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Moments]]:
             for batch, windows in _sliding(batches, length, len(feature_set.features)):
                 mixed = (lag_profiles(length) @ windows).reshape(len(windows), -1)
-                labels = to_matrix(batch["labels"], len(feature_set.horizons))
                 yield from split_by_key(batch["row_key"], windows[:, -1])
-                yield from split_by_key(batch["window_key"], np.hstack([mixed, labels]))
+                yield from split_by_key(batch["window_key"], np.hstack([mixed, to_matrix(batch["labels"])]))
 
-        keyed = self._in_order(
+        keyed = self.rows.select(
+            "inputs",
             F.expr("if(is_complete, 'row/' || stretch, null) as row_key"),
             F.expr("if(ends_window, if(within_stretch, 'within/', 'entering/') || stretch, null) as window_key"),
             value_array(map(feature_set.delta, feature_set.horizons)).alias("labels"),
@@ -200,3 +194,17 @@ class SequenceData:
     def _windows(self, first: str | int, *later: str | int) -> Moments | None:
         keys = [f"within/{first}", *(f"{kind}/{stretch}" for stretch in later for kind in ("entering", "within"))]
         return pooled(self._moments.get(key) for key in keys)
+
+
+@contextmanager
+def open_windows(
+    rows: DataFrame, feature_set: FeatureSet, length: int, stretch: str = "data_split"
+) -> Iterator[SequenceData]:
+    """Cache fully labelled vectorized rows and make the one pass over their windows that all fits need.
+
+    The column `stretch` cuts each city into consecutive stretches: splits, or cross-validation segments.
+    """
+    marked = mark_windows(rows, length, stretch).withColumn("stretch", F.col(stretch).cast("string"))
+    # Sliding needs each city whole and sorted. Marking has left the rows so, and Spark skips what is already true.
+    with cached(marked.repartition("city").sortWithinPartitions(*SERIES_KEY)) as ordered:
+        yield SequenceData(ordered, feature_set, length)

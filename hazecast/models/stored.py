@@ -6,7 +6,7 @@ either linear terms or tree nodes, with its inputs listed by name. Scoring and e
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
@@ -136,12 +136,16 @@ class Fit:
 
     artifact: dict[str, Any]
     params: dict[str, Any]
-    trials: list[tuple[dict[str, Any], float]] = field(default_factory=list)
+    trials: list[tuple[dict[str, Any], float]]
 
     @property
     def model(self) -> StoredModel:
         return StoredModel.from_artifact(self.artifact)
 
+    @property
+    def trial_records(self) -> list[dict[str, Any]]:
+        return [params | {"val_rmse": rmse} for params, rmse in self.trials]
+
 
 def predictions(models: Sequence[StoredModel], inputs: Column, names: Sequence[str]) -> Column:
     """An array with each model's output for the array `inputs`, whose elements are the features `names`.
@@ -154,7 +158,7 @@ def predictions(models: Sequence[StoredModel], inputs: Column, names: Sequence[s
 
     @F.arrow_udf("array<double>")
     def predict(lists: pa.Array) -> pa.Array:
-        x = to_matrix(lists, len(names))
+        x = to_matrix(lists)
         return from_matrix(np.column_stack([model.predict(model.own_inputs(x, names)) for model in models]))
 
     return predict(inputs)

@@ -1,7 +1,10 @@
 """Tuning random forests and boosted trees with MLlib, and exporting the winners as stored models."""
 
 import logging
-from collections.abc import Mapping, Sequence
+import threading
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
 from typing import Any, NamedTuple
@@ -14,9 +17,10 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import SEED
 from hazecast.feature_sets import HOURLY
-from hazecast.functions.names import text_array, value_array
+from hazecast.functions.names import text_array
+from hazecast.functions.numbers import double_literal
 from hazecast.models.families import Candidate, Effort, TreeFamily
-from hazecast.models.scaling import column_medians, fill_nulls
+from hazecast.models.scaling import input_medians
 from hazecast.models.stored import Fit
 from hazecast.runtime import cached, run_together, scratch_folder
 
@@ -26,6 +30,8 @@ log = logging.getLogger(__name__)
 CALENDAR_DOMAINS = {"hour": 24, "day": 32, "month": 13, "day_of_week": 7, "is_weekend": 2}
 BELOW_ALL_VALUES = -1e9
 
+_MIN_ROWS_PER_TASK = 20_000
+
 
 class _Trial(NamedTuple):
     candidate: Candidate
@@ -57,7 +63,7 @@ def _grow_forest(train: DataFrame, val: DataFrame, candidate: Candidate) -> _Tri
 
 
 def _boost(train: DataFrame, val: DataFrame, candidate: Candidate, patience: int | None) -> _Trial:
-    """MLlib can neither wait out a plateau nor resume, so the number of trees is doubled until the patience runs out."""
+    """MLlib can neither wait out a plateau nor resume, so the trees are doubled until the patience runs out."""
     budget = candidate.trees if patience is None else min(candidate.trees, 2 * patience)
     while True:
         # MLlib's gradient of the squared error is twice the residual, hence half the rate.
@@ -110,25 +116,55 @@ def _export_nodes(spark: SparkSession, trial: _Trial, features: Sequence[str]) -
     return nodes.toArrow().to_pylist()
 
 
+def _learn_fills(train: DataFrame, n_features: int, family: TreeFamily) -> list[float]:
+    if family.nulls_apart:
+        return [BELOW_ALL_VALUES] * n_features
+    medians = input_medians(train)
+    return [medians.get(slot, 0.0) for slot in range(n_features)]
+
+
+def _feature_vector(features: Sequence[str], fills: Sequence[float], family: TreeFamily) -> Column:
+    """The filled `inputs` as an MLlib vector, with metadata that tells the trees which features are categories."""
+    attributes = defaultdict(list)
+    for slot, name in enumerate(features):
+        if family.calendar_categories and name in CALENDAR_DOMAINS:
+            attributes["nominal"].append({"idx": slot, "name": name, "num_vals": CALENDAR_DOMAINS[name]})
+        else:
+            attributes["numeric"].append({"idx": slot, "name": name})
+    filled = ", ".join(f"coalesce(inputs[{slot}], {double_literal(fill)})" for slot, fill in enumerate(fills))
+    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(features)}}
+    return array_to_vector(F.expr(f"array({filled})")).alias("features", metadata=metadata)
+
+
 class TreeTrainer:
-    """Fits one family on the 'train' rows of a table and tunes it on the 'val' rows, for any number of labels."""
+    """Fits one family on 'train' rows and tunes it on 'val' rows, for any label. Get one from `open_trainer`."""
 
-    def __init__(self, split_rows: DataFrame, features: Sequence[str], family: TreeFamily, carry: Sequence[str]):
-        """`carry` names the columns that labels and weights will be taken from."""
-        self._features, self._family = features, family
-        self._fills = self._learn_fills(split_rows.where("data_split = 'train'"))
-        filled = fill_nulls(split_rows.where("data_split != 'test'"), self._fills)
-        self.vectors = filled.select("data_split", *carry, self._vector())
+    def __init__(self, vectors: DataFrame, features: Sequence[str], fills: Sequence[float], family: TreeFamily):
+        self._features, self._fills, self._family = features, fills, family
+        counted = (F.count(name).alias(name) for name in vectors.columns if name not in ("data_split", "features"))
+        self._sizes = vectors.groupBy("data_split").agg(F.count("*").alias("n_rows"), *counted).collect()
+
+        # A fit is a long chain of short jobs and caches its own binned copy of the rows. Few rows need few
+        # tasks and many fits at once to keep the cores busy; many rows need only two fits.
+        tasks = sum(split.n_rows for split in self._sizes) // _MIN_ROWS_PER_TASK + 1
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        self._vectors = vectors.coalesce(tasks)
+        self._running_fits = threading.Semaphore(max(2, 8 * cores // tasks))
+
+    def can_tune(self, label: str) -> bool:
+        """Whether `label` has both train and val examples."""
+        return sum(split[label] > 0 for split in self._sizes) == 2
 
     def tune(self, label: str, candidates: Sequence[Candidate], weight: str | None = None) -> Fit:
         """Fit every candidate on train and keep the one with the lowest val RMSE, the first on a tie."""
-        spark = self.vectors.sparkSession
+        spark = self._vectors.sparkSession
         train, val = self._examples("train", label, weight), self._examples("val", label, None)
 
         def attempt(candidate: Candidate) -> _Trial:
-            if candidate.rate is None:
-                return _grow_forest(train, val, candidate)
-            return _boost(train, val, candidate, self._family.patience)
+            with self._running_fits:
+                if candidate.rate is None:
+                    return _grow_forest(train, val, candidate)
+                return _boost(train, val, candidate, self._family.patience)
 
         trials = run_together(spark, [partial(attempt, candidate) for candidate in candidates])
         for trial in trials:
@@ -139,59 +175,46 @@ class TreeTrainer:
             "features": list(self._features),
             "terms": [],
             "nodes": _export_nodes(spark, best, self._features),
-            "fills": list(self._fills.values()),
+            "fills": list(self._fills),
         }
         return Fit(artifact, best.params, [(trial.params, trial.val_rmse) for trial in trials])
 
-    def usable_labels(self, labels: Sequence[str]) -> list[str]:
-        """The labels that have both train and val examples."""
-        counts = self.vectors.groupBy("data_split").agg(*(F.count(label).alias(label) for label in labels)).collect()
-        return [label for label in labels if sum(split[label] > 0 for split in counts) == 2]
-
     def _examples(self, split: str, label: str, weight: str | None) -> DataFrame:
-        rows = self.vectors.where(f"data_split = '{split}' and {label} is not null")
+        rows = self._vectors.where(f"data_split = '{split}' and {label} is not null")
         return rows.selectExpr("features", f"{label} as label", f"{weight or '1D'} as weight")
 
-    def _learn_fills(self, train: DataFrame) -> dict[str, float]:
-        if self._family.nulls_apart:
-            return dict.fromkeys(self._features, BELOW_ALL_VALUES)
-        medians = column_medians(train, self._features)
-        return {name: medians.get(name, 0.0) for name in self._features}
-
-    def _vector(self) -> Column:
-        domains: Mapping[str, int] = CALENDAR_DOMAINS if self._family.calendar_categories else {}
-        attributes = [{"idx": index, "name": name} for index, name in enumerate(self._features)]
-        kinds = {
-            "numeric": [each for each in attributes if each["name"] not in domains],
-            "nominal": [{**each, "num_vals": domains[each["name"]]} for each in attributes if each["name"] in domains],
-        }
-        described = {"attrs": {kind: members for kind, members in kinds.items() if members}, "num_attrs": len(attributes)}
-        return array_to_vector(value_array(self._features)).alias("features", metadata={"ml_attr": described})
+
+@contextmanager
+def open_trainer(
+    split_rows: DataFrame, features: Sequence[str], family: TreeFamily, carry: Sequence[str]
+) -> Iterator[TreeTrainer]:
+    """Cache the train and val rows, whose array `inputs` holds `features`, with the labels and weights in `carry`."""
+    fills = _learn_fills(split_rows.where("data_split = 'train'"), len(features), family)
+    vector = _feature_vector(features, fills, family)
+    with cached(split_rows.where("data_split != 'test'").select("data_split", *carry, vector)) as vectors:
+        yield TreeTrainer(vectors, features, fills, family)
 
 
 def fit_horizons(split_rows: DataFrame, family: TreeFamily, effort: Effort) -> dict[int, Fit]:
     """Tune one model per horizon that has train and val examples. A horizon that fails is reported and skipped.
 
-    A recency-weighted family needs the columns of `add_recency_weights`. Horizons are fitted side by side,
-    because one fit is a long chain of short jobs that would leave most of a cluster idle.
+    A recency-weighted family needs the columns of `add_recency_weights`.
     """
     label_of = HOURLY.delta if family.label_kind == "delta" else HOURLY.actual
-    labels = {horizon: label_of(horizon) for horizon in HOURLY.horizons}
     weights = {horizon: f"weight_{horizon}h" for horizon in HOURLY.horizons if family.recency_weighted}
     candidates = {horizon: family.candidates(horizon, effort) for horizon in HOURLY.horizons}
-    trainer = TreeTrainer(split_rows, HOURLY.features, family, [*labels.values(), *weights.values()])
 
-    def attempt(horizon: int) -> Fit | Exception:
+    def attempt(trainer: TreeTrainer, horizon: int) -> Fit | Exception:
         try:
-            return trainer.tune(labels[horizon], candidates[horizon], weights.get(horizon))
+            return trainer.tune(label_of(horizon), candidates[horizon], weights.get(horizon))
         except Exception as failure:
             log.exception("Training %s for %d hours failed; going on with the other horizons.", family.name, horizon)
             return failure
 
-    with cached(trainer.vectors):
-        usable = trainer.usable_labels(list(labels.values()))
-        horizons = [horizon for horizon, label in labels.items() if label in usable]
-        outcomes = run_together(split_rows.sparkSession, [partial(attempt, horizon) for horizon in horizons])
+    carry = [*map(label_of, HOURLY.horizons), *weights.values()]
+    with open_trainer(split_rows, HOURLY.features, family, carry) as trainer:
+        horizons = [horizon for horizon in HOURLY.horizons if trainer.can_tune(label_of(horizon))]
+        outcomes = run_together(split_rows.sparkSession, [partial(attempt, trainer, horizon) for horizon in horizons])
     fits = {horizon: outcome for horizon, outcome in zip(horizons, outcomes) if isinstance(outcome, Fit)}
     if outcomes and not fits:
         raise outcomes[0]

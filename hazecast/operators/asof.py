@@ -14,24 +14,27 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import SERIES_KEY
 from hazecast.functions.times import ceil_hour, floor_hour, hours, whole_hours_between
+from hazecast.operators.dedup import keep_first
 from hazecast.operators.repair import BY_TIME
 
 
-def last_by_hour(requests: DataFrame, data: DataFrame, values: Sequence[str], matched_time: str) -> DataFrame:
+def last_by_hour(
+    requests: DataFrame, data: DataFrame, values: Sequence[str], matched_time: str, arrival: Sequence[str] = ()
+) -> DataFrame:
     """Attach the latest `data` row at or before each request's full hour, however old.
 
-    Of the rows since the previous full hour only the last can ever match, so a city's window has at most
-    one row per hour, however many rows and requests the city has.
+    Here `data` may repeat a time; the row that is first by the `arrival` columns counts. Of the rows since the
+    previous full hour only one can ever match, so a city's window has at most one reading and one request per
+    hour, however many of either the city has.
     """
     hourly = requests.withColumn("_hour", floor_hour(F.col("ts")))
+    filed = data.withColumn("_hour", ceil_hour(F.col("ts")))
+    candidates = keep_first(filed, ["_hour", "city"], [F.desc("ts"), *arrival])
     row = F.struct(F.col("ts").alias(matched_time), *values)
-    timeline = (
-        data.select("city", ceil_hour(F.col("ts")).alias("_hour"), "ts", row.alias("_row"))
-        .unionByName(hourly.select("city", "_hour", F.lit(True).alias("_wanted")), allowMissingColumns=True)
-        .groupBy("city", "_hour")
-        .agg(F.max_by("_row", "ts").alias("_row"), F.max("_wanted").alias("_wanted"))
+    timeline = candidates.select("city", "_hour", F.lit(False).alias("_wanted"), row.alias("_row")).unionByName(
+        hourly.select("city", "_hour").distinct().withColumn("_wanted", F.lit(True)), allowMissingColumns=True
     )
-    so_far = Window.partitionBy("city").orderBy("_hour").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("city").orderBy("_hour", "_wanted").rowsBetween(Window.unboundedPreceding, 0)
     matches = timeline.withColumn("_row", F.last("_row", ignorenulls=True).over(so_far)).where("_wanted")
     return hourly.join(matches, ["city", "_hour"], "left").select(*requests.columns, "_row.*")
 
@@ -48,7 +51,7 @@ def nearest_in_day(
     timeline = data.select(*SERIES_KEY, F.lit(False).alias("_wanted"), row.alias("_row")).unionByName(
         requests.select(*SERIES_KEY).distinct().withColumn("_wanted", F.lit(True)), allowMissingColumns=True
     )
-    in_order = "partition by city, _date order by ts, _wanted"
+    in_order = "partition by _date, city order by ts, _wanted"
     usable = f"if(_row.{needed} is null, null, _row)"
     neighbours = timeline.withColumn("_date", F.col("ts").cast("date")).selectExpr(
         *SERIES_KEY,
@@ -70,11 +73,11 @@ def point_in_time(requests: DataFrame, grid: DataFrame, lifetime: timedelta, mat
     A row is current until the next one arrives or its lifetime ends. It is filed under the few clock hours
     that this span touches, so a request meets only the one or two rows of its own hour.
     """
-    values = [name for name in grid.columns if name not in SERIES_KEY]
     replaced_at = F.expr(f"lead(ts) over ({BY_TIME}) - interval 1 microsecond")
     first_hour = floor_hour(F.col(matched_time))
     filed = (
-        grid.withColumn("_current_until", F.least(replaced_at, F.col("ts") + F.lit(lifetime)))
+        grid.selectExpr(*SERIES_KEY, "struct(* except (city, ts)) as _row")
+        .withColumn("_current_until", F.least(replaced_at, F.col("ts") + F.lit(lifetime)))
         .withColumnsRenamed({"city": "_city", "ts": matched_time})
         .withColumn("_step", F.explode(F.sequence(F.lit(0), whole_hours_between(first_hour, F.col("_current_until")))))
         .withColumn("_hour", first_hour + hours(F.col("_step")))
@@ -84,4 +87,4 @@ def point_in_time(requests: DataFrame, grid: DataFrame, lifetime: timedelta, mat
         & (floor_hour(F.col("ts")) == F.col("_hour"))
         & F.col("ts").between(F.col(matched_time), F.col("_current_until"))
     )
-    return requests.join(filed, is_match, "left").select(*requests.columns, matched_time, *values)
+    return requests.join(filed, is_match, "left").select(*requests.columns, matched_time, "_row.*")

@@ -15,20 +15,26 @@ from hazecast.functions.numbers import percent
 from hazecast.functions.times import calendar_features
 from hazecast.operators.dedup import top_per_group
 from hazecast.operators.features import daily_means
-from hazecast.operators.reshape import melt, slot_name
+from hazecast.operators.reshape import aggregate_each, melt, slot_name
 from hazecast.operators.statistics import exact_quantiles
 
 HEALTH_THRESHOLDS = (100, 150, 200, 300)
 SEASONAL_DIMENSIONS = ("hour", "day_of_week", "month")
 
 
-def _summary(value: str) -> list[Column]:
-    return [
-        F.min(value).alias("min_value"),
-        F.avg(value).alias("mean_value"),
-        F.max(value).alias("max_value"),
-        F.stddev_samp(value).alias("std_value"),
-    ]
+def _summary(value: str) -> dict[str, str]:
+    return {
+        "n_valid": f"count({value})",
+        "null_pct": f"100D * count_if({value} is null) / count(*)",
+        "min_value": f"min({value})",
+        "mean_value": f"avg({value})",
+        "max_value": f"max({value})",
+        "std_value": f"stddev_samp({value})",
+    }
+
+
+def _summary_columns(value: str) -> list[Column]:
+    return [F.expr(sql).alias(name) for name, sql in _summary(value).items()]
 
 
 def overview(rows: DataFrame) -> DataFrame:
@@ -55,9 +61,8 @@ def aqi_statistics(readings: DataFrame) -> DataFrame:
     exceedances["n_ge_500"] = F.count_if(F.col("aqi") >= 500)
 
     moments = readings.groupBy("city").agg(
-        n.alias("n_valid"),
         percent(n, F.count("*")).alias("valid_pct"),
-        *_summary("aqi"),
+        *_summary_columns("aqi"),
         F.when(n >= 3, skew).alias("aqi_skew"),
         *(column.alias(name) for name, column in exceedances.items()),
     )
@@ -78,28 +83,22 @@ def aqi_statistics(readings: DataFrame) -> DataFrame:
 
 def measure_statistics(readings: DataFrame, measures: Sequence[str] = MEASURES[1:]) -> DataFrame:
     """Per city and measure: count, share of nulls, range, exact median, mean and sample deviation."""
-    keys = ["city", "slot"]
-    values = melt(readings, ["city"], measures)
-    moments = values.groupBy(*keys).agg(
-        F.count("value").alias("n_valid"),
-        percent(F.count("*") - F.count("value"), F.count("*")).alias("null_pct"),
-        *_summary("value"),
-    )
-    return moments.join(exact_quantiles(values, keys, {"median_value": 0.5}), keys, "left").select(
-        "city",
-        slot_name(measures).alias("measure"),
-        *("n_valid", "null_pct", "min_value", "median_value", "mean_value", "max_value", "std_value"),
+    moments = aggregate_each(readings, ["city"], measures, "measure", _summary)
+    medians = exact_quantiles(melt(readings, ["city"], measures), ["city", "slot"], {"median_value": 0.5})
+    return moments.join(medians.withColumn("measure", slot_name(measures)), ["city", "measure"], "left").select(
+        "city", "measure", "n_valid", "null_pct", "min_value", "median_value", "mean_value", "max_value", "std_value"
     )
 
 
 def label_statistics(examples: DataFrame) -> DataFrame:
     """Per horizon, a summary of the 'absolute' and the 'delta' label, with exact percentiles of the change's size."""
     labels = examples.selectExpr("horizon_h", "stack(2, 'absolute', actual, 'delta', delta) as (label_kind, value)")
-    moments = labels.groupBy("horizon_h", "label_kind").agg(F.count("value").alias("n"), *_summary("value"))
+    keys = ["horizon_h", "label_kind"]
+    moments = labels.groupBy(*keys).agg(*_summary_columns("value"))
     sizes = examples.selectExpr("horizon_h", "abs(delta) as value")
     quantiles = exact_quantiles(sizes, ["horizon_h"], {"abs_median": 0.5, "abs_p95": 0.95})
-    return moments.join(quantiles.withColumn("label_kind", F.lit("delta")), ["horizon_h", "label_kind"], "left").select(
-        "horizon_h", "label_kind", "n", "mean_value", "std_value", "min_value", "max_value", "abs_median", "abs_p95"
+    return moments.join(quantiles.withColumn("label_kind", F.lit("delta")), keys, "left").selectExpr(
+        *keys, "n_valid as n", "mean_value", "std_value", "min_value", "max_value", "abs_median", "abs_p95"
     )
 
 

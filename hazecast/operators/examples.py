@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 
 from hazecast.domain import GAP_FLAGS, SERIES_KEY
 from hazecast.feature_sets import HOURLY, FeatureSet
+from hazecast.functions.names import value_array
 from hazecast.operators.repair import BY_TIME
 from hazecast.operators.reshape import with_sql
 
@@ -31,9 +32,27 @@ def feature_columns(table: DataFrame) -> list[str]:
     return [name for name in numeric_columns(table) if name not in GAP_FLAGS and not name.startswith(_LABEL_PREFIXES)]
 
 
-def all_present(columns: Sequence[str]) -> Column:
-    """True if none of the columns is null."""
-    return F.expr(f"least(true, {', '.join(f'{name} is not null' for name in columns)})")
+def vectorize(features: DataFrame, feature_set: FeatureSet = HOURLY, keep: Sequence[str] = ()) -> DataFrame:
+    """A training table as models read it: the key, `aqi`, all features in the array `inputs`, and the labels.
+
+    Windows, caches and Python then move one array instead of a hundred columns. `is_complete` says that no
+    feature is null. The repair leaves a measure in all of a city's rows or in none, so the measures tell that
+    alone, and a query that wants only the flag computes no lags.
+    """
+    return features.select(
+        *SERIES_KEY,
+        *keep,
+        "aqi",
+        value_array(feature_set.features).alias("inputs"),
+        F.expr(" and ".join(f"{measure} is not null" for measure in feature_set.measures)).alias("is_complete"),
+        *feature_set.labels,
+    )
+
+
+def unvectorize(rows: DataFrame, feature_set: FeatureSet = HOURLY, keep: Sequence[str] = ()) -> DataFrame:
+    """The key, `keep` and one column per feature of vectorized rows."""
+    named = (f"inputs[{slot}] as {name}" for slot, name in enumerate(feature_set.features))
+    return rows.selectExpr(*SERIES_KEY, *keep, *named)
 
 
 def with_positions(rows: DataFrame) -> DataFrame:
@@ -67,9 +86,8 @@ def by_horizon(rows: DataFrame, keep: Sequence[Column | str], **templates: str)
 
 
 def labelled_examples(split_rows: DataFrame) -> DataFrame:
-    """The examples of every horizon, with the current `aqi` and whether all features are present."""
-    marked = split_rows.withColumn("is_complete", all_present(HOURLY.features))
-    examples = by_horizon(marked, [*SERIES_KEY, "data_split", "aqi", "is_complete"])
+    """The examples of every horizon in vectorized rows, with the current `aqi` and whether all features are present."""
+    examples = by_horizon(split_rows, [*SERIES_KEY, "data_split", "aqi", "is_complete"])
     return examples.select(*SERIES_KEY, "horizon_h", "data_split", "aqi", "actual", "delta", "is_complete")
 
 
@@ -129,7 +147,9 @@ def summarize_folds(segmented: DataFrame, folds: int = FOLDS) -> DataFrame:
     stretches = segmented.groupBy("city", "data_split", "segment").agg(
         F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    role = F.expr("case when fold = 0 then data_split when segment < fold then 'train' when segment = fold then 'val' end")
+    role = F.expr(
+        "case when fold = 0 then data_split when segment < fold then 'train' when segment = fold then 'val' end"
+    )
     return (
         stretches.withColumn("fold", F.expr(f"explode(sequence(0, {folds}))"))
         .withColumn("data_split", role)
@@ -139,13 +159,13 @@ def summarize_folds(segmented: DataFrame, folds: int = FOLDS) -> DataFrame:
     )
 
 
-def mark_windows(rows: DataFrame, features: Sequence[str], length: int, stretch: str = "data_split") -> DataFrame:
-    """Describe the window of `length` rows that ends on each row.
+def mark_windows(rows: DataFrame, length: int, stretch: str = "data_split") -> DataFrame:
+    """Describe the window of `length` vectorized rows that ends on each row.
 
-    `is_complete` says that the row has all features and `ends_window` that all rows of the window do.
-    `within_stretch` says that the window does not reach back into another value of the column `stretch`.
+    `ends_window` says that all of its rows exist and are complete. `within_stretch` says that it does not reach
+    back into another value of the column `stretch`.
     """
-    return rows.withColumn("is_complete", all_present(features)).selectExpr(
+    return rows.selectExpr(
         "*",
         f"count_if(is_complete) over ({BY_TIME} rows {length - 1} preceding) = {length} as ends_window",
         f"lag({stretch}, {length - 1}) over ({BY_TIME}) <=> {stretch} as within_stretch",
@@ -153,21 +173,21 @@ def mark_windows(rows: DataFrame, features: Sequence[str], length: int, stretch:
 
 
 def sliding_windows(split_rows: DataFrame, feature_set: FeatureSet = HOURLY, length: int = SEQUENCE_HOURS) -> DataFrame:
-    """Every run of `length` complete rows within one city and split, labelled by its last row.
+    """Every run of `length` complete vectorized rows within one city and split, labelled by its last row.
 
     `steps` holds the window's values as 32-bit floats, by time and then by feature. It is `length` times the
     size of the input, and is only built if it is selected.
     """
-    features = feature_set.features
+    width = len(feature_set.features)
     frame = f"over ({BY_TIME} rows {length - 1} preceding)"
-    windows = mark_windows(split_rows, features, length).selectExpr(
+    windows = mark_windows(split_rows, length).selectExpr(
         "city",
         "ts as end_ts",
         "data_split",
         f"lag(ts, {length - 1}) over ({BY_TIME}) as start_ts",
-        f"collect_list(array({', '.join(f'float({name})' for name in features)})) {frame} as steps",
+        f"collect_list(cast(inputs as array<float>)) {frame} as steps",
         f"collect_list(float(aqi)) {frame} as aqi_steps",
-        f"sum({' + '.join(features)}) {frame} / {length * len(features)} as window_mean",
+        f"sum(aggregate(inputs, 0D, (total, value) -> total + value)) {frame} / {length * width} as window_mean",
         *(feature_set.delta(horizon) for horizon in feature_set.horizons),
         "ends_window and within_stretch as is_window",
     )

@@ -44,7 +44,9 @@ def add_features(rows: DataFrame, feature_set: FeatureSet, series_keys: Sequence
 
 def hourly_features(repaired: DataFrame) -> DataFrame:
     """The training table of a repaired series. A city's first 72 hours only serve as history."""
-    numbered = repaired.selectExpr("ts", "city", *HOURLY.measures, *GAP_FLAGS, f"row_number() over ({BY_TIME}) as row_no")
+    numbered = repaired.selectExpr(
+        "ts", "city", *HOURLY.measures, *GAP_FLAGS, f"row_number() over ({BY_TIME}) as row_no"
+    )
     return add_features(numbered, HOURLY).where(f"row_no > {HOURLY.lookback}").drop("row_no")
 
 

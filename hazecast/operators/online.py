@@ -85,13 +85,20 @@ def last_known_fields(rows: DataFrame, fields: Sequence[str], order: Sequence[st
     can be merged again. `_timestamp` is the latest `ts` in epoch seconds.
     """
     names = [*fields, RECORD_TIME]
-    newest = (f"max(if({name} is null, null, struct({', '.join(order)}, double({name}) as value)))" for name in names)
+
+    def newest(name: str) -> str:
+        if len(order) > 1:
+            return f"max(if({name} is null, null, struct({', '.join(order)}, double({name}) as value)))"
+        # Plain values update in place, where a struct would be copied for every row and field.
+        when_known = f"if({name} is null, null, ts)"
+        return f"struct(max({when_known}) as ts, double(max_by({name}, {when_known})) as value)"
+
     return (
         rows.withColumn(RECORD_TIME, epoch_seconds(F.col("ts")))
         .groupBy("city")
-        .agg(F.expr(f"array({', '.join(newest)}) as record"))
+        .agg(F.expr(f"array({', '.join(map(newest, names))}) as record"))
         .select("city", F.posexplode("record").alias("slot", "field"))
-        .where("field is not null")
+        .where("field.value is not null")
         .select(
             "city",
             slot_name(names).alias("field_name"),

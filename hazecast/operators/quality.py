@@ -1,17 +1,18 @@
 """Data-quality profiles: nulls, distinct values, time coverage and the gap between training and serving."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.domain import MEASURES, SERIES_KEY, WEATHER
 from hazecast.feature_sets import HOURLY, LIVE
 from hazecast.functions.names import quoted
 from hazecast.functions.numbers import percent
-from hazecast.functions.times import floor_hour, hours_between, whole_hours_between
-from hazecast.operators.reshape import melt, slot_name
+from hazecast.functions.times import hours_between, whole_hours_between
+from hazecast.operators.reshape import aggregate_each, slot_name
 from hazecast.operators.statistics import column_pairs
 from hazecast.runtime import small_frame
 
@@ -19,9 +20,20 @@ from hazecast.runtime import small_frame
 KEY_MEASURES = ("aqi", "pm25", "temperature", "humidity", "precipitation", "wind_speed")
 MAX_NULL_PCT = 30
 
-# 2^14 registers give a standard error of 0.8 percent; the quantile sketch errs by at most 1 / 5,000 in rank.
+# Standard errors: 0.8 percent of the count for HyperLogLog, and 0.015 percent of the rank for the KLL sketch.
 _SKETCH_LOG_REGISTERS = 14
-_QUANTILE_ACCURACY = 5_000
+_QUANTILE_SKETCH_SIZE = 8192
+
+
+def extent(rows: DataFrame) -> DataFrame:
+    """One row with a table's numbers of rows, columns and cities, and its time range."""
+    return rows.agg(
+        F.count("*").alias("n_rows"),
+        F.lit(len(rows.columns)).alias("n_columns"),
+        F.count_distinct("city").alias("n_cities"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -59,101 +71,101 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month_start", F.trunc("ts", "month"))
+
+
 def sketch_columns_by_month(rows: DataFrame) -> DataFrame:
     """Per month and column: exact null counts and sketched distinct counts. Only sketches are shuffled."""
-    profiles = []
-    for position, (name, kind) in enumerate(rows.dtypes):
+    types = dict(rows.dtypes)
+
+    def profile(name: str) -> dict[str, str]:
         column = quoted(name)
         # Adding zero turns negative zero into zero. Hashing first lets the sketch take any type, and empty text.
-        hashed = f"if({column} is null, null, xxhash64({column}{' + 0D' if kind == 'double' else ''}))"
+        hashed = f"if({column} is null, null, xxhash64({column}{' + 0D' if types[name] == 'double' else ''}))"
         distinct = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_LOG_REGISTERS}))"
-        profiles.append(f"struct({position} as slot, count(*) - count({column}) as n_null, {distinct} as approx_distinct)")
-    return (
-        rows.groupBy(F.trunc("ts", "month").alias("month_start"))
-        .agg(F.count("*").alias("n_rows"), F.expr(f"array({', '.join(profiles)}) as profiles"))
-        .select("*", F.inline("profiles"))
-        .select("month_start", slot_name(rows.columns).alias("column_name"), "n_rows", "n_null", "approx_distinct")
-    )
+        return {"n_rows": "count(*)", "n_null": f"count(*) - count({column})", "approx_distinct": distinct}
+
+    return aggregate_each(_with_month(rows), ["month_start"], rows.columns, "column_name", profile)
 
 
 def sketch_quantiles_by_month(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Per month and measure: exact count and range, sketched median and 95th percentile."""
-    summaries = ", ".join(
-        f"struct('{m}' as measure, count({m}) as n, min({m}) as min_value, max({m}) as max_value, "
-        f"percentile_approx({m}, array(0.5, 0.95), {_QUANTILE_ACCURACY}) as quantiles)"
-        for m in measures
-    )
-    return (
-        rows.groupBy(F.trunc("ts", "month").alias("month_start"))
-        .agg(F.expr(f"array({summaries}) as summaries"))
-        .select("month_start", F.inline("summaries"))
-        .selectExpr("month_start", "measure", "n", "min_value", "quantiles[0] as p50", "quantiles[1] as p95", "max_value")
-    )
+
+    def summary(measure: str) -> dict[str, str]:
+        sketch = f"kll_sketch_agg_double({measure}, {_QUANTILE_SKETCH_SIZE})"
+        return {
+            "n": f"count({measure})",
+            "min_value": f"min({measure})",
+            "p50": f"if(count({measure}) > 0, kll_sketch_get_quantile_double({sketch}, 0.5D), null)",
+            "p95": f"if(count({measure}) > 0, kll_sketch_get_quantile_double({sketch}, 0.95D), null)",
+            "max_value": f"max({measure})",
+        }
+
+    return aggregate_each(_with_month(rows), ["month_start"], measures, "measure", summary)
 
 
 def null_shares(rows: DataFrame, measures: Sequence[str] = KEY_MEASURES, max_pct: float = MAX_NULL_PCT) -> DataFrame:
     """Per city and measure, the share of null values, flagged above `max_pct`."""
-    counts = melt(rows, ["city"], measures).groupBy("city", "slot")
-    return counts.agg(F.count("*").alias("n_rows"), F.count_if(F.isnull("value")).alias("n_null")).select(
-        "city",
-        slot_name(measures).alias("measure"),
-        "n_rows",
-        "n_null",
-        percent(F.col("n_null"), F.col("n_rows")).alias("null_pct"),
-        (F.col("n_null") * 100 > F.col("n_rows") * max_pct).alias("is_flagged"),
+    counts = aggregate_each(
+        rows, ["city"], measures, "measure", lambda m: {"n_rows": "count(*)", "n_null": f"count_if({m} is null)"}
     )
+    n_rows, n_null = F.col("n_rows"), F.col("n_null")
+    return counts.withColumns({"null_pct": percent(n_null, n_rows), "is_flagged": n_null * 100 > n_rows * max_pct})
 
 
 def weather_coverage(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per city and weather measure: how many of its features hold any data, and their mean share of nulls."""
-    groups = ", ".join(
-        f"struct('{m}' as measure, array({', '.join(f'count({f})' for f in features if f.startswith(m))}) as counts)"
-        for m in WEATHER
-    )
-    return (
-        table.groupBy("city")
-        .agg(F.count("*").alias("n_rows"), F.expr(f"array({groups}) as groups"))
-        .select("city", "n_rows", F.inline("groups"))
-        .withColumn("n_features", F.array_size(F.array_remove("counts", 0)))
-        .withColumn("n_cells", F.col("n_features") * F.col("n_rows"))
-        .withColumn("n_null", F.expr("n_cells - aggregate(counts, 0L, (total, n) -> total + n)"))
-        .withColumn("null_pct", F.coalesce(percent(F.col("n_null"), F.col("n_cells")), F.lit(100.0)))
-        .select("city", "measure", "n_features", "null_pct")
-    )
 
+    def group_coverage(measure: str) -> dict[str, str]:
+        counts = [f"count({name})" for name in features if name.startswith(measure)]
+        n_features = " + ".join(f"int({count} > 0)" for count in counts)
+        cells = f"({n_features}) * count(*)"
+        null_pct = f"coalesce(try_divide(100D * ({cells} - ({' + '.join(counts)})), {cells}), 100)"
+        return {"n_features": n_features, "null_pct": null_pct}
+
+    return aggregate_each(table, ["city"], WEATHER, "measure", group_coverage)
 
-def _clock_hours(readings: DataFrame) -> DataFrame:
-    """A row per city and clock hour with readings, and the distance `gap_hours` back to the previous reading.
 
-    No gap of more than an hour lies inside one clock hour, so nothing is lost, and the window holds a city's
-    hours instead of its rows.
+def _days_with_gaps(readings: DataFrame, longer_than_hours: float) -> DataFrame:
+    """A row per city and day with readings, with the array `gaps` of the long gaps that end in that day.
+
+    Gaps inside a day are found in its own sorted times. Only a day's first and last time go on to the window
+    that links the days, so that holds a city's days rather than its rows.
     """
-    occupied = readings.groupBy("city", floor_hour(F.col("ts"))).agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count("*").alias("n_rows"),
-        F.count_distinct("ts").alias("n_times"),
-    )
-    previous = F.lag("last_ts").over(Window.partitionBy("city").orderBy("first_ts"))
-    return occupied.withColumn("previous_ts", previous).withColumn(
-        "gap_hours", hours_between(F.col("previous_ts"), F.col("first_ts"))
+
+    def gap(previous: Column, current: Column) -> Column:
+        length = hours_between(previous, current)
+        found = F.struct(current.alias("ts"), previous.alias("previous_ts"), length.alias("gap_hours"))
+        return F.when(current > previous + F.lit(timedelta(hours=longer_than_hours)), found)
+
+    days = (
+        readings.groupBy(F.col("ts").cast("date"), "city")
+        .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set("ts")).alias("times"))
+        .select(
+            "city",
+            "n_rows",
+            F.array_size("times").alias("n_times"),
+            F.element_at("times", 1).alias("first_ts"),
+            F.element_at("times", -1).alias("last_ts"),
+            F.array_compact(F.transform("times", lambda ts, place: gap(F.get("times", place - 1), ts))).alias("gaps"),
+        )
+        .withColumn("day_before", F.lag("last_ts").over(Window.partitionBy("city").orderBy("first_ts")))
     )
+    overnight = gap(F.col("day_before"), F.col("first_ts"))
+    return days.withColumn("gaps", F.array_compact(F.array_prepend("gaps", overnight)))
 
 
-def gaps(readings: DataFrame, longer_than_hours: float = 2) -> DataFrame:
-    """Every reading that comes more than `longer_than_hours`, at least one, after its city's previous one."""
-    if longer_than_hours < 1:
-        raise ValueError("A gap is longer than one hour.")
-    outages = _clock_hours(readings).where(F.col("gap_hours") > longer_than_hours)
-    return outages.selectExpr("city", "first_ts as ts", "previous_ts", "gap_hours")
+def gaps(readings: DataFrame, longer_than_hours: float = 2.0) -> DataFrame:
+    """Every reading that comes more than `longer_than_hours` after its city's previous one."""
+    return _days_with_gaps(readings, longer_than_hours).select("city", F.inline("gaps"))
 
 
 def coverage(readings: DataFrame) -> DataFrame:
     """Per city: its time span, and how duplicates and gaps make its rows differ from one per hour."""
-    gap = F.when(F.col("gap_hours") > 1, F.col("gap_hours"))
     expected_hours = whole_hours_between(F.min("first_ts"), F.max("last_ts")) + 1
     return (
-        _clock_hours(readings)
+        _days_with_gaps(readings, longer_than_hours=1)
         .groupBy("city")
         .agg(
             F.min("first_ts").alias("first_ts"),
@@ -162,9 +174,9 @@ def coverage(readings: DataFrame) -> DataFrame:
             expected_hours.alias("expected_hours"),
             percent(F.sum("n_rows"), expected_hours).alias("coverage_pct"),
             (F.sum("n_rows") - F.sum("n_times")).alias("n_duplicates"),
-            F.count(gap).alias("n_gaps"),
-            F.max(gap).alias("largest_gap_hours"),
-            F.coalesce(F.sum(gap - 1), F.lit(0.0)).alias("missing_hours"),
+            F.sum(F.array_size("gaps")).alias("n_gaps"),
+            F.max(F.array_max("gaps.gap_hours")).alias("largest_gap_hours"),
+            F.expr("sum(aggregate(gaps.gap_hours, 0D, (total, length) -> total + length - 1)) as missing_hours"),
         )
     )
 

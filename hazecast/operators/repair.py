@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import GASES, MODEL_MEASURES, SERIES_KEY
-from hazecast.functions.numbers import percent
 from hazecast.functions.times import MICROS_PER_HOUR, hours, micros_between, whole_hours_between
 from hazecast.operators.dedup import first_arrivals
 from hazecast.operators.joins import join_summary
-from hazecast.operators.reshape import with_sql
+from hazecast.operators.reshape import aggregate_each, with_sql
 
 DEFAULT_WINDOW_DAYS = 90
 # A value is carried over this many missing hours; a longer gap is flagged as long.
@@ -111,34 +110,20 @@ def repair(readings: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataF
 def repair_account(grid: DataFrame, measures: Sequence[str] = MODEL_MEASURES) -> DataFrame:
     """Per city and measure, how many values of `grid` each step of the repair supplies or changes."""
     flagged = with_sql(flag_gaps(grid, measures), {f"{m}_observed": f"{m} is not null" for m in measures})
-    # A median fills every remaining null of its city or none, so its effect follows from the counts.
-    counts = [
-        F.expr(
-            f"struct('{m}' as measure, count_if({m}_observed) as n_observed, count({m}) as n_known, "
-            + (f"count_if({m} < 0) as n_negative, median({m}) < 0" if m in GASES else "0L as n_negative, false")
-            + " as fills_negative)"
-        )
-        for m in measures
-    ]
-    per_city = (
-        forward_fill(flagged, measures)
-        .groupBy("city")
-        .agg(
-            F.count("*").alias("n_rows"),
-            percent(F.sum("is_imputed"), F.count("*")).alias("imputed_pct"),
-            percent(F.sum("is_long_gap"), F.count("*")).alias("long_gap_pct"),
-            F.array(*counts).alias("counts"),
-        )
-    )
-    return per_city.select("*", F.inline("counts")).selectExpr(
-        "city",
-        "measure",
-        "n_rows",
-        "n_observed",
-        "n_known - n_observed as n_carried",
-        "if(n_known > 0, n_rows - n_known, 0) as n_median",
-        "if(n_known > 0, 0, n_rows) as n_left_null",
-        "n_negative + if(fills_negative, n_rows - n_known, 0) as n_clipped",
-        "imputed_pct",
-        "long_gap_pct",
-    )
+
+    def account(measure: str) -> dict[str, str]:
+        # A median fills every remaining null of its city or none, so its effect follows from the counts.
+        known, observed = f"count({measure})", f"count_if({measure}_observed)"
+        clipped = f"count_if({measure} < 0) + if(median({measure}) < 0, count(*) - {known}, 0)"
+        return {
+            "n_rows": "count(*)",
+            "n_observed": observed,
+            "n_carried": f"{known} - {observed}",
+            "n_median": f"if({known} > 0, count(*) - {known}, 0)",
+            "n_left_null": f"if({known} > 0, 0, count(*))",
+            "n_clipped": clipped if measure in GASES else "0L",
+            "imputed_pct": "100D * sum(is_imputed) / count(*)",
+            "long_gap_pct": "100D * sum(is_long_gap) / count(*)",
+        }
+
+    return aggregate_each(forward_fill(flagged, measures), ["city"], measures, "measure", account)

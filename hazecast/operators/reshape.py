@@ -4,13 +4,13 @@ Projections over a hundred columns are written as SQL text: building them from C
 thousands of calls into the JVM, which takes longer than running them on a modest table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.feature_sets import FeatureSet
-from hazecast.functions.names import quoted, text_array, value_array
+from hazecast.functions.names import quoted, text_array, text_literal, value_array
 
 
 def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -30,6 +30,26 @@ def slot_name(columns: Sequence[str], slot: str = "slot") -> Column:
     return F.get(text_array(columns), F.col(slot))
 
 
+def aggregate_each(
+    rows: DataFrame,
+    keys: Sequence[str],
+    names: Sequence[str],
+    label: str,
+    aggregates: Callable[[str], Mapping[str, str]],
+) -> DataFrame:
+    """One row per group and each of `names`, given in the column `label`, with that name's SQL `aggregates`.
+
+    The rows are aggregated wide and only the result is turned long, so a row costs one look-up of its group.
+    """
+
+    def entry(name: str) -> str:
+        fields = {label: text_literal(name), **aggregates(name)}
+        return f"struct({', '.join(f'{sql} as {alias}' for alias, sql in fields.items())})"
+
+    entries = F.expr(f"array({', '.join(map(entry, names))}) as entries")
+    return rows.groupBy(*keys).agg(entries).select(*keys, F.inline("entries"))
+
+
 def pack(rows: DataFrame, feature_set: FeatureSet) -> DataFrame:
     """Fold each group of history features and labels into one array column, after all other columns."""
     groups = (*feature_set.groups, *feature_set.label_groups)

@@ -1,6 +1,7 @@
 """Exact grouped statistics that never hold a group in one task.
 
 The operators take long rows: the group's keys and a double column `value`, or `x` and `y` for pairs.
+A value that comes with a column `n` counts that many times.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +18,8 @@ _VALUE_BUCKET = "coalesce(signum(value) * rint(1024 * (ln(abs(value)) + 750)), 0
 
 
 def _value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.where("value is not null").groupBy(*keys, "value").agg(F.count("*").alias("n"))
+    count = F.sum("n") if "n" in values.columns else F.count("*")
+    return values.where("value is not null").groupBy(*keys, "value").agg(count.alias("n"))
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
@@ -37,8 +39,8 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Mapping[s
         .withColumn("total", F.sum("size").over(group))
         .where(" or ".join(f"(below <= ceil({p}) and floor({p}) < below + size)" for p in positions.values()))
     )
-    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("value")
-    ranked = counts.join(wanted_buckets, [*keys, "bucket"]).withColumn("up_to", F.col("below") + F.sum("n").over(in_bucket))
+    up_to = F.col("below") + F.sum("n").over(Window.partitionBy(*keys, "bucket").orderBy("value"))
+    ranked = counts.join(wanted_buckets, [*keys, "bucket"]).withColumn("up_to", up_to)
 
     def interpolated(position: str) -> str:
         lower, upper = (f"min(if(up_to > {edge}({position}), value, null))" for edge in ("floor", "ceil"))
@@ -56,7 +58,9 @@ def histogram(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     """
     counts = _value_counts(values, keys)
     padding = "if(min(value) = max(value), 0.5D, 0)"
-    ranges = counts.groupBy(*keys).agg(F.expr(f"min(value) - {padding} as low"), F.expr(f"max(value) + {padding} as high"))
+    ranges = counts.groupBy(*keys).agg(
+        F.expr(f"min(value) - {padding} as low"), F.expr(f"max(value) + {padding} as high")
+    )
     bin_no = F.expr(f"int(least(floor(try_divide({bins} * (value - low), high - low)), {bins - 1}))")
     filled_bins = (
         join_summary(counts, ranges, keys, spread_by="value")

@@ -11,21 +11,21 @@ from hazecast.operators.describe import label_statistics
 from hazecast.operators.reshape import melt
 from hazecast.operators.statistics import histogram
 from hazecast.plans.features import load_features
-from hazecast.runtime import materialize, run_together, small_frame
+from hazecast.runtime import cached, materialize, run_together, small_frame
 from hazecast.sources.warehouse import Warehouse
 
 
 def load_split_features(data: Warehouse) -> DataFrame:
-    """What the per-horizon trainers read: every feature row with its `data_split` and the labels of all horizons.
+    """What the per-horizon trainers read: the vectorized feature rows with their labels and `data_split`.
 
     The six horizons share each row, rather than holding six copies of its 96 features.
     """
-    return examples.chronological_split(load_features(data))
+    return examples.chronological_split(examples.vectorize(load_features(data)))
 
 
 def load_walk_forward_rows(data: Warehouse) -> DataFrame:
     """What the sequence trainer reads: the fully labelled feature rows with their split and fold segment."""
-    return examples.walk_forward_split(examples.fully_labelled(load_features(data)))
+    return examples.walk_forward_split(examples.fully_labelled(examples.vectorize(load_features(data))))
 
 
 def _labels(data: Warehouse) -> DataFrame:
@@ -40,8 +40,10 @@ def training_examples(spark: SparkSession, data_dir: str, output_dir: str | None
     of the row with its city and time in `load_split_features`.
     """
     output = Warehouse(spark, output_dir)
-    split_rows = load_split_features(Warehouse(spark, data_dir))
-    listed = ({"position": position, "feature": name} for position, name in enumerate(examples.feature_columns(split_rows)))
+    features = load_features(Warehouse(spark, data_dir))
+    split_rows = examples.chronological_split(examples.vectorize(features))
+    names = examples.feature_columns(features)
+    listed = ({"position": position, "feature": name} for position, name in enumerate(names))
     stored, _ = run_together(
         spark,
         [
@@ -78,8 +80,8 @@ def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def recency_weights(spark: SparkSession, data_dir: str, *, half_life_share: float = 0.4) -> DataFrame:
     """Weight the training examples so that recent hours count more."""
     weighted = examples.add_recency_weights(load_split_features(Warehouse(spark, data_dir)), half_life_share)
-    train = examples.by_horizon(weighted.where("data_split = 'train'"), SERIES_KEY, age="age_{h}h", weight="weight_{h}h")
-    return train.drop("actual", "delta")
+    train = weighted.where("data_split = 'train'")
+    return examples.by_horizon(train, SERIES_KEY, age="age_{h}h", weight="weight_{h}h").drop("actual", "delta")
 
 
 def fitted_scaling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,9 +90,10 @@ def fitted_scaling(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes the tables scaling, which `models.scaling.standardize` applies to new rows, and standardized.
     """
     output, features = Warehouse(spark, output_dir), HOURLY.features
-    rows = materialize(load_split_features(Warehouse(spark, data_dir)).selectExpr(*SERIES_KEY, "data_split", *features))
-    scaling = output.table("scaling").overwrite(fit_scaling(rows.where("data_split = 'train'"), features))
-    standardized = output.table("standardized").overwrite(standardize(rows, scaling))
+    with cached(load_split_features(Warehouse(spark, data_dir)).drop(*HOURLY.labels)) as rows:
+        scaling = output.table("scaling").overwrite(fit_scaling(rows.where("data_split = 'train'"), features))
+        named = examples.unvectorize(rows, keep=["data_split"])
+        standardized = output.table("standardized").overwrite(standardize(named, scaling))
     drift = (
         melt(standardized.where("data_split != 'train'"), ["data_split"], features)
         .groupBy(F.col("slot").alias("position"))

@@ -33,7 +33,8 @@ def metrics_by_category(spark: SparkSession, data_dir: str, output_dir: str | No
 def metrics_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give one wide row per family and horizon, with an overfitting verdict. Writes a report FAMILY_summary each."""
     output = Warehouse(spark, output_dir)
-    summary = output.table("metrics_summary").overwrite(evaluation.family_summary(_judged_forecasts(Warehouse(spark, data_dir))))
+    judged = _judged_forecasts(Warehouse(spark, data_dir))
+    summary = output.table("metrics_summary").overwrite(evaluation.family_summary(judged))
 
     def write(family: str) -> None:
         # The name comes from the data, so it is escaped to stay one harmless path segment.

@@ -100,7 +100,8 @@ def _sections(rows: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """The report sections that the columns of `rows` allow."""
     present = set(rows.columns)
     ids = [name for name in _ROW_IDS if name in present]
-    preview = rows.select("city", *ids, "ts", *(name for name in _PREVIEW if name in present))
+    shown = [name for name in _PREVIEW if name in present]
+    preview = rows.select("city", *ids, "ts", *shown)
     measures = [name for name in MEASURES if name in present and name != "aqi"]
     candidates = [name for name in numeric_columns(rows) if name not in ("aqi", *ids)]
     has_aqi, has_labels = "aqi" in present, present.issuperset(HOURLY.labels)
@@ -114,7 +115,7 @@ def _sections(rows: DataFrame) -> dict[str, Callable[[], DataFrame]]:
         "category_breakdown": (has_aqi, lambda: describe.band_counts(rows)),
         "edge_rows": (True, lambda: describe.first_and_last(preview, ["ts", *ids])),
         "sample_rows": (True, lambda: describe.sample_per_city(preview, [*SERIES_KEY, *ids])),
-        "worst_hours": (has_aqi, lambda: describe.most_polluted(one_row_per_time(rows).select(preview.drop(*ids).columns))),
+        "worst_hours": (has_aqi, lambda: describe.most_polluted(one_row_per_time(rows).select(*SERIES_KEY, *shown))),
         "label_summary": (has_labels, lambda: describe.label_statistics(by_horizon(rows, []))),
     }
     for name, (possible, _) in sections.items():
@@ -123,7 +124,9 @@ def _sections(rows: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     return {name: build for name, (possible, build) in sections.items() if possible}
 
 
-def explore_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: str = "readings") -> DataFrame:
+def explore_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: str = "readings"
+) -> DataFrame:
     """Profile a history, live or feature table city by city, and return an overview with one row per city.
 
     Each section is written as a table below `explore/`. Sections whose columns the table lacks are skipped.
@@ -131,7 +134,9 @@ def explore_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
     rows = data.read_as_stored(table)
     require_columns(rows, SERIES_KEY, f"The table {table}")
-    log.info("%s has %d rows and %d columns, and takes %d bytes.", table, rows.count(), len(rows.columns), data.size(table))
+    log.info(
+        "%s has %d rows and %d columns, and takes %d bytes.", table, rows.count(), len(rows.columns), data.size(table)
+    )
 
     sections = _sections(rows)
 
@@ -139,7 +144,9 @@ def explore_report(spark: SparkSession, data_dir: str, output_dir: str | None =
         return output.table(f"explore/{name}").overwrite(sections[name]())
 
     written = dict(zip(sections, run_together(spark, [partial(write, name) for name in sections])))
-    extent = written["time_coverage"].selectExpr("city", "n_rows", "n_rows - n_duplicates as n_times", "first_ts", "last_ts")
+    extent = written["time_coverage"].selectExpr(
+        "city", "n_rows", "n_rows - n_duplicates as n_times", "first_ts", "last_ts"
+    )
     overview = extent.join(written["overview"], "city")
     if "aqi_correlations" not in written:
         return overview.selectExpr("*", "string(null) as top_measure", "double(null) as top_r")

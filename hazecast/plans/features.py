@@ -1,6 +1,7 @@
 """From readings to feature tables."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,14 +25,18 @@ def derive_features(data: Warehouse, window_days: int = DEFAULT_WINDOW_DAYS) ->
     return hourly_features(repair.repair(data.read("readings"), window_days))
 
 
-def load_features(data: Warehouse) -> DataFrame:
-    """The hourly training table: the stored one if `batch_features` has written it here, else derived on the fly."""
+def load_features(data: Warehouse, stretch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The hourly training table: the stored one if `batch_features` has written it here, else derived on the fly.
+
+    `stretch` may cut each city down to consecutive hours before its features are derived. It has to keep the 72
+    hours before those that are wanted, and labels that lie beyond its end are null.
+    """
     if data.has("features"):
         require_columns(data.read_as_stored("features"), HOURLY.labels, f"The feature table in {data.root}")
-        return data.read("features")
+        return stretch(data.read("features"))
     if not data.has("readings"):
         raise MissingInputError(f"{data.root} has no feature table, and no readings to build one from.")
-    return derive_features(data)
+    return hourly_features(stretch(repair.repair(data.read("readings"))))
 
 
 def load_live_features(data: Warehouse) -> DataFrame:

@@ -29,11 +29,13 @@ def fetch_payloads(
     *,
     run_date: date = DEFAULT_BACKFILL_DATE,
     source: fetch.AnswerSource | None = None,
+    ranges_per_commit: int = fetch.RANGES_PER_CITY,
 ) -> DataFrame:
     """Work through the planned requests and tell which are done, failed or still pending.
 
     Answers come from `source`, by default the responses recorded in `data_dir`. Every attempt is stored in
     the backfill_responses table, failures with their reason, so a rerun asks only for what is still missing.
+    Against a slow service, a low `ranges_per_commit` bounds the work that a stop can lose.
     """
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
     source = source or fetch.RecordedAnswers(data.read("backfill_responses"))
@@ -45,7 +47,9 @@ def fetch_payloads(
     outstanding = requests
     if attempts.exists():
         outstanding = requests.join(attempts.read().where("problem is null"), list(fetch.REQUEST_KEY), "left_anti")
-    attempts.upsert(payloads.judge_responses(source(outstanding)).drop("hourly"), ["response_id"])
+    for first in range(1, fetch.RANGES_PER_CITY + 1, ranges_per_commit):
+        answers = source(outstanding.where(F.col("chunk_no").between(first, first + ranges_per_commit - 1)))
+        attempts.upsert(payloads.judge_responses(answers).drop("hourly"), ["response_id"])
     return fetch.request_outcomes(requests, attempts.read())
 
 

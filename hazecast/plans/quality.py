@@ -1,13 +1,22 @@
 """Reports on how complete and consistent the data is."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.feature_sets import HOURLY, LIVE
+from hazecast.functions.times import hours, moment
 from hazecast.operators import quality
 from hazecast.plans.features import load_features, load_live_features
+from hazecast.runtime import run_together
 from hazecast.sources.warehouse import Warehouse
 
 
+def dataset_overview(spark: SparkSession, data_dir: str, *, table: str = "readings") -> DataFrame:
+    """Size up a history, live or feature table in one row: rows, columns, cities, time range and bytes on disk."""
+    data = Warehouse(spark, data_dir)
+    return quality.extent(data.read_as_stored(table)).withColumn("n_bytes", F.lit(data.size(table)).cast("bigint"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the history: type, nulls and exact distinct values."""
     return quality.profile_columns(Warehouse(spark, data_dir).read("readings"))
@@ -28,7 +37,7 @@ def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.coverage(Warehouse(spark, data_dir).read("readings"))
 
 
-def gap_list(spark: SparkSession, data_dir: str, *, longer_than_hours: float = 2) -> DataFrame:
+def gap_list(spark: SparkSession, data_dir: str, *, longer_than_hours: float = 2.0) -> DataFrame:
     """List every outage: the readings that come long after the one before."""
     return quality.gaps(Warehouse(spark, data_dir).read("readings"), longer_than_hours)
 
@@ -44,4 +53,8 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the features seen in serving differ from those trained on, for the same city and hour."""
     data = Warehouse(spark, data_dir)
-    return quality.serving_skew(load_features(data), load_live_features(data))
+    live, (first_live,) = run_together(
+        spark, [lambda: load_live_features(data), data.read("live_readings").agg(F.min("ts")).first]
+    )
+    overlaps = F.col("ts") >= moment(first_live) - hours(HOURLY.lookback) if first_live else F.lit(False)
+    return quality.serving_skew(load_features(data, lambda rows: rows.where(overlaps)), live)

@@ -1,7 +1,7 @@
 """End-to-end jobs from readings or raw responses to promoted models.
 
 Each stage stores its result under a tag that digests its inputs and parameters. A stage whose table already
-carries its tag is skipped. A changed input changes every tag after it, and a stopped job resumes where it was.
+carries its tag is skipped. A changed result changes every tag after it, and a stopped job resumes where it was.
 """
 
 import logging
@@ -10,7 +10,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.models.families import Effort
+from hazecast.models.families import TREE_FAMILIES, Effort
 from hazecast.models.registry import Registry
 from hazecast.models.ridge import ALPHAS
 from hazecast.operators.dedup import keep_first, merge_history
@@ -20,8 +20,8 @@ from hazecast.operators.repair import DEFAULT_WINDOW_DAYS
 from hazecast.plans.datasets import load_split_features
 from hazecast.plans.features import write_features
 from hazecast.plans.ingest import write_history
-from hazecast.plans.training import TREE_FAMILIES, train_family
-from hazecast.runtime import materialize, run_together, small_frame
+from hazecast.plans.training import train_family
+from hazecast.runtime import cached, materialize, run_together, small_frame
 from hazecast.sources.tables import content_digest, digest
 from hazecast.sources.warehouse import Warehouse
 
@@ -78,28 +78,30 @@ def _no_standings(output: Warehouse) -> DataFrame:
 
 def _rebuild(
     output: Warehouse,
+    sources: Sequence[DataFrame],
     store_history: Callable[[str], object],
-    history_tag: str,
     family_names: Sequence[str],
     window_days: int,
     effort: Effort,
 ) -> DataFrame:
-    stages = _Stages(output)
+    spark, stages = output.spark, _Stages(output)
+    history_tag = digest(run_together(spark, [partial(content_digest, source) for source in sources]))
     if stages.due("history", "readings", history_tag):
         store_history(history_tag)
     if not output.table("readings").exists():
         return _no_standings(output)
 
-    features_tag = digest(history_tag, window_days)
+    history = output.table("readings").read().drop("source")
+    features_tag = digest(content_digest(history), window_days)
     if stages.due("features", "features", features_tag):
-        write_features(output.table("readings").read(), output, window_days, features_tag)
+        write_features(history, output, window_days, features_tag)
 
     settings = {name: (TREE_FAMILIES[name], effort) if name in TREE_FAMILIES else ALPHAS for name in family_names}
     tags = {name: digest(features_tag, setting) for name, setting in settings.items()}
     due = [name for name in family_names if stages.due(f"train {name}", f"training/{name}/runs", tags[name])]
     if due:
-        split_rows = materialize(add_recency_weights(load_split_features(output)))
-        run_together(output.spark, [partial(train_family, split_rows, name, output, effort, tags[name]) for name in due])
+        with cached(add_recency_weights(load_split_features(output))) as rows:
+            run_together(spark, [partial(train_family, rows, name, output, effort, tags[name]) for name in due])
 
     promotion_tag = digest(tags)
     if stages.due("promotion", "standings", promotion_tag):
@@ -121,10 +123,10 @@ def daily_retrain(
     The output's registry starts as a copy of the input's. Returns each new version with its test metrics and stage.
     """
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    merged = merge_history(data.read("readings"), data.read_or_empty("live_readings"))
-    _, history_tag = run_together(spark, [lambda: Registry(output).start_from(data), lambda: content_digest(merged.drop("source"))])
-    store_history = partial(output.table("readings").overwrite, merged)
-    return _rebuild(output, store_history, history_tag, ("ridge", "forest", "boost", "boostcat"), window_days, effort)
+    sources = [data.read("readings"), data.read_or_empty("live_readings")]
+    Registry(output).start_from(data)
+    store_history = partial(output.table("readings").overwrite, merge_history(*sources))
+    return _rebuild(output, sources, store_history, ("ridge", "forest", "boost", "boostcat"), window_days, effort)
 
 
 def staged_rebuild(
@@ -143,4 +145,4 @@ def staged_rebuild(
     output = Warehouse(spark, output_dir)
     responses = Warehouse(spark, data_dir).read("backfill_responses")
     store_history = partial(write_history, responses, output)
-    return _rebuild(output, store_history, content_digest(responses), ("ridge", "forest", "boostcat"), window_days, effort)
+    return _rebuild(output, [responses], store_history, ("ridge", "forest", "boostcat"), window_days, effort)

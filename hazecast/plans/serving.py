@@ -22,8 +22,8 @@ from hazecast.sources.warehouse import Warehouse
 
 def _cities_and_models(spark: SparkSession, data_dir: str, clock: datetime) -> tuple[DataFrame, list[RegisteredModel]]:
     registry = Registry(Warehouse(spark, data_dir))
-    cities, served = run_together(spark, [lambda: serving.one_row_per_city(online_lookup(spark, data_dir), clock), registry.served])
-    return cities, served
+    looked_up, served = run_together(spark, [lambda: online_lookup(spark, data_dir), registry.served])
+    return serving.one_row_per_city(looked_up, clock), served
 
 
 def serving_vectors(spark: SparkSession, data_dir: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
@@ -42,7 +42,15 @@ def serve_forecasts(
     if not served:
         raise MissingInputError("The registry has no production model; train and promote one first.")
     forecasts = serving.published_forecast(cities, served, ["city", "source"]).select(
-        "city", "horizon_h", "source", "model_name", "model_version", "current_aqi", "predicted_delta", "forecast", "band"
+        "city",
+        "horizon_h",
+        "source",
+        "model_name",
+        "model_version",
+        "current_aqi",
+        "predicted_delta",
+        "forecast",
+        "band",
     )
     return Warehouse(spark, output_dir).table("forecasts").overwrite(forecasts)
 
@@ -51,11 +59,12 @@ def forecast_timeline(spark: SparkSession, data_dir: str, *, clock: datetime = D
     """Give each city's outlook: its current AQI as horizon 0 and every available forecast, with bands."""
     cities, served = _cities_and_models(spark, data_dir, clock)
     horizon = F.col("horizon_h")
+    valid_at = moment(clock) + hours(horizon)
     return (
         serving.published_forecast(cities, [RegisteredModel(horizon_h=0), *served], ["city", "aqi"])
         .withColumn("aqi", F.when(horizon == 0, F.col("aqi")).otherwise(F.col("forecast")))
         .where("aqi is not null")
-        .select("city", horizon, (moment(clock) + hours(horizon)).alias("valid_at"), "aqi", band(F.col("aqi")).alias("band"))
+        .select("city", horizon, valid_at.alias("valid_at"), "aqi", band(F.col("aqi")).alias("band"))
     )
 
 
@@ -86,7 +95,7 @@ def forecast_summary(spark: SparkSession, data_dir: str, *, clock: datetime = DE
 
 
 def score_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the production models over every hour of the feature table, next to what came true. Writes scored_history."""
+    """Replay the production models over the whole feature table, next to what came true. Writes scored_history."""
     data = Warehouse(spark, data_dir)
     features, served = run_together(spark, [lambda: load_features(data), Registry(data).served])
     actuals = F.map_from_arrays(F.lit(list(HORIZONS)), value_array(map(HOURLY.actual, HORIZONS))).alias("actuals")

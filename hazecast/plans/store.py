@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import AIR_MEASURES, DEFAULT_CLOCK, MEASURES, SERIES_KEY, WEATHER
 from hazecast.feature_sets import HOURLY, LIVE
+from hazecast.functions.times import moment
 from hazecast.operators import asof, online
 from hazecast.operators.dedup import first_arrivals, keep_last, merge_history
+from hazecast.operators.features import hourly_features
+from hazecast.operators.repair import repair
 from hazecast.operators.reshape import melt, pack, slot_name, with_sql
 from hazecast.plans.features import load_features, load_live_features
-from hazecast.runtime import run_together, small_frame
+from hazecast.runtime import materialize, run_together, small_frame
+from hazecast.sources.online_store import OnlineStore
 from hazecast.sources.warehouse import Warehouse
 
 
@@ -29,7 +33,7 @@ def nearest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested moment, attach the last weather row at or before its hour."""
     data = Warehouse(spark, data_dir)
-    return asof.last_by_hour(_requests(data), first_arrivals(data.read("readings")), WEATHER, "weather_ts")
+    return asof.last_by_hour(_requests(data), data.read("readings"), WEATHER, "weather_ts", arrival=["reading_id"])
 
 
 def historical_features(
@@ -53,7 +57,7 @@ def feature_store_setup(
     output_dir: str | None = None,
     *,
     end: datetime = DEFAULT_CLOCK,
-    range_days: float = 730,
+    range_days: float = 730.0,
 ) -> DataFrame:
     """Register the six feature views and load each city's latest feature row within the range into the online store.
 
@@ -69,8 +73,11 @@ def feature_store_setup(
         "name string, entity string, time_column string, fields array<struct<name string, type string>>, "
         "lifetime interval day to second",
     )
-    in_range = online.within(load_features(Warehouse(spark, data_dir)), end, timedelta(days=range_days))
-    latest = keep_last(online.select_views(in_range), ["city"], ["ts"])
+    newest = load_features(
+        Warehouse(spark, data_dir),
+        lambda rows: keep_last(rows.where(F.col("ts") <= moment(end)), ["city"], ["ts"], HOURLY.lookback + 1),
+    )
+    latest = keep_last(online.select_views(online.within(newest, end, timedelta(days=range_days))), ["city"], ["ts"])
     _, loaded = run_together(
         spark,
         [
@@ -94,9 +101,9 @@ def materialize_latest(
     output_dir: str | None = None,
     *,
     end: datetime = DEFAULT_CLOCK,
-    range_hours: float = 4,
+    range_hours: float = 4.0,
 ) -> DataFrame:
-    """Refresh the table online_readings with each city's latest whole reading in the range. Other cities keep theirs."""
+    """Refresh online_readings with each city's latest whole reading in the range. Other cities keep theirs."""
     data, span = Warehouse(spark, data_dir), timedelta(hours=range_hours)
     merged = merge_history(data.read("readings"), data.read_or_empty("live_readings"))
     latest = keep_last(online.within(merged, end, span), ["city"], ["ts"]).select(*SERIES_KEY, "source", *MEASURES)
@@ -112,7 +119,22 @@ def online_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     entry = F.struct("field_name", F.struct("field_value", F.col("ts").alias("value_ts")))
     records = fields.groupBy("city").agg(F.map_from_entries(F.collect_list(entry)).alias("fields"))
     stored = Warehouse(spark, output_dir).table("online_records").overwrite(records)
-    return stored.select("city", F.explode("fields").alias("field_name", "field")).select("city", "field_name", "field.*")
+    listed = stored.select("city", F.explode("fields").alias("field_name", "field"))
+    return listed.select("city", "field_name", "field.*")
+
+
+def publish_serving_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Put the 96 training features of each city's latest hour into the online store. Writes online_fields.
+
+    The live features lack 18 of them and count rows instead of hours, so serving sees other inputs than
+    training did. This job derives them from history and live readings together, by the training rules.
+    """
+    data = Warehouse(spark, data_dir)
+    repaired = repair(materialize(merge_history(data.read("readings"), data.read_or_empty("live_readings"))))
+    latest = hourly_features(keep_last(repaired, ["city"], ["ts"], HOURLY.lookback + 1))
+    store = OnlineStore(Warehouse(spark, output_dir))
+    store.start_from(data)
+    return store.push(latest, HOURLY.features, order=["ts"])
 
 
 def online_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,35 @@ from hazecast.sources.files import Files
 
 MAX_CONCURRENT_ACTIONS = 12
 
+# These change how fast the jobs run, never what they return.
+TUNING = {
+    # The JVM never compiles a longer method, and whole-stage code for a hundred columns would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Rows grow tenfold in width after their last shuffle, so bytes read or shuffled understate a task's work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    # Lets adaptive execution size the partitions of cached examples too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def build_session(app_name: str = "hazecast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for these jobs. The master, sizing and checkpoint folder come from the cluster or `settings`."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply those of the `TUNING` settings that the session has no value of its own for."""
+    for setting, value in TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, from `spark.checkpoint.dir`.
 

@@ -1,5 +1,6 @@
 """Planning history requests and getting them answered, from a recording or over HTTP."""
 
+import itertools
 import time
 import urllib.error
 import urllib.parse
@@ -7,18 +8,22 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.names import text_array
 from hazecast.runtime import materialize
 from hazecast.sources.payloads import FEEDS
+from hazecast.sources.schemas import SCHEMAS
 
 REQUEST_KEY = ("city", "feed", "start_date", "end_date")
 HISTORY_DAYS = 730
 CHUNK_DAYS = 30
+RANGES_PER_CITY = HISTORY_DAYS // CHUNK_DAYS + 1
 
 # Takes planned requests and returns responses with the columns of the backfill_responses table.
 AnswerSource = Callable[[DataFrame], DataFrame]
@@ -95,17 +100,19 @@ class HttpAnswers:
     get: Callable[[str], tuple[int, str]] = http_get
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        schema = "city string, feed string, start_date date, end_date date, http_status int, payload string"
-        answers = requests.repartition(self.connections, *REQUEST_KEY).mapInPandas(self._answer_batches, schema)
-        response_id = F.xxhash64(*REQUEST_KEY, F.lit(time.time_ns())).alias("response_id")
+        # Ids start from the time, so that those of a later run are higher, as arrival order demands.
+        answer = partial(self._answer_batches, int(time.time()) << 32)
+        lanes = requests.repartition(self.connections, *REQUEST_KEY)
         # Stored at once, so that reading the answers twice does not call the service twice.
-        return materialize(answers.select(response_id, "*"))
+        return materialize(lanes.mapInPandas(answer, SCHEMAS["backfill_responses"]))
 
-    def _answer_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def _answer_batches(self, first_id: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids = itertools.count(first_id + TaskContext.get().partitionId(), self.connections)
         for batch in batches:
             for request in batch.to_dict("records"):
                 status, body = self._answer(request)
-                yield pd.DataFrame([{key: request[key] for key in REQUEST_KEY} | {"http_status": status, "payload": body}])
+                asked = {key: request[key] for key in REQUEST_KEY}
+                yield pd.DataFrame([{"response_id": next(ids), **asked, "http_status": status, "payload": body}])
                 time.sleep(self.pause_seconds)
 
     def _answer(self, request: Mapping) -> tuple[int | None, str | None]:

@@ -26,14 +26,16 @@ _CELL_AFTER_COMMA = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 def write_metric_report(output: Warehouse, family: str, metrics: DataFrame, horizon: str = "horizon_h") -> None:
     """Write the report FAMILY_metrics, with a record per horizon and whichever metric columns there are."""
     known = dict.fromkeys(["model", horizon, *METRIC_COLUMNS])
-    output.report(f"{family}_metrics").write(metrics.select([name for name in known if name in metrics.columns]), [horizon])
+    present = [name for name in known if name in metrics.columns]
+    output.report(f"{family}_metrics").write(metrics.select(present), order=[horizon])
 
 
 def file_metric_reports(output: Warehouse, families: Sequence[str]) -> None:
     """Enter the families' latest reports in the table metric_files under today's date."""
     reports = ({"model_family": family, "csv_text": output.report(f"{family}_metrics").text()} for family in families)
     files = small_frame(output.spark, reports, "model_family string, csv_text string")
-    output.table("metric_files").upsert(files.selectExpr("current_date() as run_date", "*"), ["run_date", "model_family"])
+    dated = files.selectExpr("current_date() as run_date", "*")
+    output.table("metric_files").upsert(dated, ["run_date", "model_family"])
 
 
 def _cells(line: Column) -> Column:

@@ -55,7 +55,9 @@ def with_hourly(rows: DataFrame, payload: str, variables: Iterable[str], name: s
 
 def positions(hourly: Column) -> Column:
     """The `pos` and `ts` of every position whose time is valid."""
-    timed = F.transform(hourly["time"], lambda text, pos: F.struct(pos.alias("pos"), parse_wall_clock(text).alias("ts")))
+    timed = F.transform(
+        hourly["time"], lambda text, pos: F.struct(pos.alias("pos"), parse_wall_clock(text).alias("ts"))
+    )
     return F.filter(timed, lambda position: position["ts"].isNotNull())
 
 

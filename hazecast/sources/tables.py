@@ -104,19 +104,25 @@ class Table(_Versioned):
 
     def read(self) -> DataFrame:
         """The present rows. Later writes do not change the returned DataFrame."""
-        folders = self.folders()
+        base, *upserts = folders = self.folders()
         description = self._describe(folders[-1])
-        rows = self.spark.read.schema(StructType.fromJson(description["schema"])).parquet(*folders)
-        if len(folders) > 1:
-            rows = keep_last(rows, description["keys"], [*description["order"], _WRITE_NO])
-        return rows.drop(_WRITE_NO)
+        scan = self.spark.read.schema(StructType.fromJson(description["schema"])).parquet
+        if not upserts:
+            return scan(base)
+        keys, order = description["keys"], [*description["order"], _WRITE_NO]
+        if self._outweigh(upserts, base):
+            return keep_last(scan(*folders), keys, order).drop(_WRITE_NO)
+        # Only the keys that were upserted need settling; the bulk of the table streams past them.
+        old, new = scan(base), scan(*upserts)
+        contested = new.unionByName(old.join(new, keys, "left_semi")) if description["order"] else new
+        return keep_last(contested, keys, order).unionByName(old.join(new, keys, "left_anti")).drop(_WRITE_NO)
 
     def overwrite(self, rows: DataFrame, tag: str = "run") -> DataFrame:
         """Replace the content with `rows` and return them as stored."""
         return self._store(rows, "full", tag, {"schema": rows.schema.jsonValue()})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-        """Add `rows`, which hold each key once, creating the table if it is absent. Returns `rows` as stored.
+        """Add `rows`, whose keys are unique and not null, creating the table if it is absent. Returns them as stored.
 
         Of a stored and a new row with equal `keys`, the one that is greater in the `order` columns wins
         whole, and the new one on a tie; so repeating an upsert changes nothing. New columns widen the
@@ -128,10 +134,13 @@ class Table(_Versioned):
         description = {"schema": self._widened(numbered.schema).jsonValue(), "keys": list(keys), "order": list(order)}
         stored = self._store(numbered, "upsert", "run", description)
         base, *upserts = self.folders()
-        if len(upserts) >= MIN_UPSERTS_TO_MERGE and sum(map(self._files.size, upserts)) >= self._files.size(base):
+        if len(upserts) >= MIN_UPSERTS_TO_MERGE and self._outweigh(upserts, base):
             self.overwrite(self.read())
         return stored.drop(_WRITE_NO)
 
+    def _outweigh(self, upserts: Sequence[str], base: str) -> bool:
+        return sum(map(self._files.size, upserts)) >= self._files.size(base)
+
     def _widened(self, incoming: StructType) -> StructType:
         fields = {field.name: field for field in StructType.fromJson(self._describe(self.folders()[-1])["schema"])}
         for field in incoming:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.errors import MissingInputError
 from hazecast.functions.names import quoted
-from hazecast.runtime import scratch_folder, small_frame
+from hazecast.runtime import scratch_folder, small_frame, tune
 from hazecast.sources.files import Files
 from hazecast.sources.schemas import SCHEMAS
 from hazecast.sources.tables import Report, Table
@@ -36,6 +36,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
+        tune(spark)
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
         self._files = Files(spark, self.root)

@@ -9,10 +9,10 @@ from hazecast.feature_sets import LIVE
 from hazecast.operators.dedup import newest_writes
 from hazecast.operators.reshape import pack
 from hazecast.runtime import cached, run_together
+from hazecast.sources.online_store import OnlineStore
 from hazecast.sources.payloads import poll_readings
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.live_table import LiveFeatureTable
-from hazecast.streaming.online_store import OnlineStore
 from hazecast.streaming.runner import Pace, run_stream
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,9 @@ def _report_skipped(decoded: DataFrame, output: Warehouse) -> None:
         log.warning("Skipped %d polls without usable air quality; see the table skipped_polls.", count)
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Turn each poll's two raw payloads into one combined reading. Writes poll_readings and skipped_polls."""
     output = Warehouse(spark, output_dir)
     table = output.table("poll_readings")
@@ -44,7 +46,9 @@ def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return table.read()
 
 
-def hourly_update(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def hourly_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """The whole hourly job: polls become readings with live features, are upserted and published online.
 
     The table live_features starts from the log of earlier writes and online_fields from the input's store. A

@@ -101,6 +101,8 @@ def roll_forward(artifact: Mapping, history: list[float], steps: int = 72) -> li
     for _ in range(steps):
         row = {"aqi": history[0]} | {f"aqi_lag_{lag}": history[lag] for lag in range(1, 25)}
         for span in (3, 6, 12, 24):
-            row[f"aqi_roll_mean_{span}"], row[f"aqi_roll_std_{span}"] = (f(history[1 : span + 1]) for f in (np.mean, np.std))
+            row[f"aqi_roll_mean_{span}"], row[f"aqi_roll_std_{span}"] = (
+                f(history[1 : span + 1]) for f in (np.mean, np.std)
+            )
         history = [min(max(history[0] + worth(artifact, row), 0.0), 500.0), *history]
     return history[:steps][::-1]

@@ -87,7 +87,16 @@ def _payloads(random: Random, feed: str, day: datetime) -> list[str | None]:
     first, second, third, *_ = FEEDS[feed].values()
     whole = payload(random, feed, day)
     stamp = day.date().isoformat()
-    times = [f"{stamp}T03:00:00Z", f"{stamp}T04:00-03:00", None, "pending", f"{stamp}T03:00", "2025-02-30T01:00", stamp, 7]
+    times = [
+        f"{stamp}T03:00:00Z",
+        f"{stamp}T04:00-03:00",
+        None,
+        "pending",
+        f"{stamp}T03:00",
+        "2025-02-30T01:00",
+        stamp,
+        7,
+    ]
     junk = [None, "n/a", "NaN", "", "12.5", "-3", "1e2", "Infinity", True, [1], {"a": 1}, "1d", 0, 1e-3]
     return [
         whole,
@@ -115,7 +124,10 @@ def backfill_responses() -> list[dict]:
     ]
     good = rows[0]
     rows += [good | {"http_status": None}, good | {"http_status": 429}, good | {"feed": "Air_Quality"}]
-    rows += [good | {"city": city, "payload": payload(random, "air_quality", datetime(2024, 3, 10), 30)} for city in ("City 0", "Dry")]
+    rows += [
+        good | {"city": city, "payload": payload(random, "air_quality", datetime(2024, 3, 10), 30)}
+        for city in ("City 0", "Dry")
+    ]
     rows = [
         {"response_id": number, **dict(zip(("start_date", "end_date"), random.choice(ranges))), **row}
         for number, row in zip(random.sample(range(1000), len(rows)), rows)
@@ -141,13 +153,25 @@ def online_fields() -> list[dict]:
     records = {
         "Gappy": full | {"aqi": "150", "_timestamp": "1739732400.9", "AQI": "7"},
         "Pascal": full | {"aqi": " 4.9e2 ", "pressure": "101300", "_timestamp": "1e300"},
-        "Young": {"aqi": "151.", "pm25": "0", "hour": "0", "humidity": "nan", "o3": "", "co": "1d", "_timestamp": "-0.5"},
+        "Young": {
+            "aqi": "151.",
+            "pm25": "0",
+            "hour": "0",
+            "humidity": "nan",
+            "o3": "",
+            "co": "1d",
+            "_timestamp": "-0.5",
+        },
         "Zero online": full | {"aqi": "-0.0", "_timestamp": "None"},
         "Polled 1": {"pm25": ".5", "no2": "1e999", "so2": "0x10", "_timestamp": "0"},
         "Silent": {"aqi": "-3", "nh3": "n/a", "_timestamp": "253402300799"},
         "Nowhere else": {"aqi": "Infinity"},
     }
-    return [{"city": city, "field_name": name, "field_value": text} for city in records for name, text in records[city].items()]
+    return [
+        {"city": city, "field_name": name, "field_value": text}
+        for city in records
+        for name, text in records[city].items()
+    ]
 
 
 def feature_requests() -> list[dict]:
@@ -156,7 +180,13 @@ def feature_requests() -> list[dict]:
     known = readings()
     moments = [(row["city"], hour(random.choice(offsets), row["ts"])) for row in random.sample(known, 500)]
     moments += [("Stuck", hour(329 + offset, BEFORE_CLOCK_CHANGE)) for offset in offsets]
-    moments += [(None, POLL_DAY), ("Gappy", None), (None, None), ("Unknown", POLL_DAY), ("Zé", datetime(1969, 12, 31, 23, 59))]
+    moments += [
+        (None, POLL_DAY),
+        ("Gappy", None),
+        (None, None),
+        ("Unknown", POLL_DAY),
+        ("Zé", datetime(1969, 12, 31, 23, 59)),
+    ]
     rows = [{"request_id": number, "city": city, "ts": ts} for number, (city, ts) in enumerate(moments)]
     return rows + rows[::7] + rows[-5:]
 
@@ -187,10 +217,13 @@ def random_tree(random: Random, tree_no: int, features: list[str], depth: int) -
         node = {"tree_no": tree_no, "node_no": len(nodes)}
         nodes.append(node)
         if levels == 0:
-            return node.update(leaf_value=random.uniform(-9, 9), cover=random.randint(1, 50)) or node
-        left, right = grow(levels - 1), grow(random.randrange(levels))
-        node.update(feature=random.choice(features), threshold=float(random.randint(0, 120)), gain=random.choice([0.0, 2.0]))
-        return node.update(left_no=left["node_no"], right_no=right["node_no"], cover=left["cover"] + right["cover"]) or node
+            node.update(leaf_value=random.uniform(-9, 9), cover=random.randint(1, 50))
+        else:
+            left, right = grow(levels - 1), grow(random.randrange(levels))
+            node.update(feature=random.choice(features), threshold=float(random.randint(0, 120)))
+            node.update(left_no=left["node_no"], right_no=right["node_no"], cover=left["cover"] + right["cover"])
+            node.update(gain=random.choice([0.0, 2.0]))
+        return node
 
     grow(depth)
     return random.sample(nodes, len(nodes))
@@ -200,12 +233,19 @@ def model_artifacts() -> list[dict]:
     random = Random(8)
 
     def trees(run_id: str, features: list[str], depths: list[int]) -> dict:
-        nodes = [node for number, depth in enumerate(depths) for node in random_tree(random, 3 * number + 1, features, depth)]
+        nodes = [
+            node for number, depth in enumerate(depths) for node in random_tree(random, 3 * number + 1, features, depth)
+        ]
         return {"run_id": run_id, "intercept": 0.25, "features": features, "terms": [], "nodes": nodes}
 
     def linear(run_id: str, features: list[str]) -> dict:
         terms = [
-            {"feature": name, "center": 1010.0 if "pressure" == name else 20.0, "spread": 30.0, "weight": random.uniform(-4, 4)}
+            {
+                "feature": name,
+                "center": 1010.0 if "pressure" == name else 20.0,
+                "spread": 30.0,
+                "weight": random.uniform(-4, 4),
+            }
             for name in reversed(features)
         ]
         return {"run_id": run_id, "intercept": -0.5, "features": features, "terms": terms, "nodes": []}
@@ -259,8 +299,14 @@ def model_versions() -> list[dict]:
 
 def metric_files() -> list[dict]:
     texts = {
-        (2, "ridge"): "\n \r\nmodel,horizon_h,test_RMSE,test_MAE,n_test\r\nL(α=1),1,2.0,,12\r\n\r\nL,6,9,1,1.5\r\nL,12,NaN\r\n",
-        (2, "boost"): 'TEST_rmse,extra,"Horizon_H",best_params,model\n2.0,x,48,"a, ""b""", padded \n8,,6,"",B\n1,,,,"q"',
+        (
+            2,
+            "ridge",
+        ): "\n \r\nmodel,horizon_h,test_RMSE,test_MAE,n_test\r\nL(α=1),1,2.0,,12\r\n\r\nL,6,9,1,1.5\r\nL,12,NaN\r\n",
+        (
+            2,
+            "boost",
+        ): 'TEST_rmse,extra,"Horizon_H",best_params,model\n2.0,x,48,"a, ""b""", padded \n8,,6,"",B\n1,,,,"q"',
         (2, "forest"): "model,horizon_h,test_RMSE,test_R2\nF,1,2.5,0.9\nF,six,1,junk\nF,48,2.0,0.1,surplus\n",
         (2, "sequence"): "model,horizon_h,test_RMSE\nS,12,7\nS,24,7\nS2,24,7\n",
         (2, "boostcat"): "\n",
@@ -268,11 +314,25 @@ def metric_files() -> list[dict]:
         (1, "ridge"): "model,horizon_h,test_RMSE\n",
         (1, "boost"): "",
     }
-    return [{"run_date": date(2025, 2, day), "model_family": family, "csv_text": text} for (day, family), text in texts.items()]
+    return [
+        {"run_date": date(2025, 2, day), "model_family": family, "csv_text": text}
+        for (day, family), text in texts.items()
+    ]
 
 
 def locations() -> list[dict]:
-    cities = ["Gappy", "Pascal", "Young", "Zero online", "Polled 1", "Silent", "No record", "City 0", "City 1", "City 4"]
+    cities = [
+        "Gappy",
+        "Pascal",
+        "Young",
+        "Zero online",
+        "Polled 1",
+        "Silent",
+        "No record",
+        "City 0",
+        "City 1",
+        "City 4",
+    ]
     return [{"city": city, "latitude": 10.5 + number, "longitude": -3.0} for number, city in enumerate(cities)]
 
 

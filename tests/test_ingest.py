@@ -42,7 +42,7 @@ def test_a_rerun_asks_only_for_what_has_not_succeeded(spark, tmp_path):
 
 
 def test_replaying_recorded_answers_twice_counts_each_once(spark, odd_dir, tmp_path):
-    ingest.fetch_payloads(spark, odd_dir, tmp_path)
+    ingest.fetch_payloads(spark, odd_dir, tmp_path, ranges_per_commit=12)
     assert_same_rows(ingest.fetch_payloads(spark, odd_dir, tmp_path), by_sql("fetch_payloads", odd_dir))
 
 
@@ -67,6 +67,10 @@ def test_merging_the_same_live_rows_again_changes_no_measure(spark, odd_dir, tmp
 
 
 def test_an_absent_live_table_and_absent_columns_are_no_obstacle(spark, tmp_path):
-    narrow = spark.createDataFrame([(7.0, hour(0), "A", 1)], "aqi double, ts timestamp_ntz, city string, reading_id long")
+    narrow = spark.createDataFrame(
+        [(7.0, hour(0), "A", 1)], "aqi double, ts timestamp_ntz, city string, reading_id long"
+    )
     narrow.write.parquet(str(tmp_path / "readings.parquet"))
-    assert rows_of(ingest.merge_history_live(spark, tmp_path), "city", "aqi", "pm25", "source") == [("A", 7.0, None, "history")]
+    assert rows_of(
+        ingest.merge_history_live(spark, tmp_path), "city", "aqi", "pm25", "source"
+    ) == [("A", 7.0, None, "history")]

@@ -60,7 +60,10 @@ def test_strict_and_partial_means_and_labels(spark):
     rows, rolling = series(spark, {0: 3, 1: 6, 2: 9, 3: None}), (FeatureGroup("aqi", "rolling", (3,)),)
     strict = add_features(rows, FeatureSet(("aqi",), (), rolling, horizons=(1,)))
     assert in_time(strict, "aqi_rolling_3h") == [None, None, 6, None]
-    assert (in_time(strict, "aqi_t_plus_1h"), in_time(strict, "aqi_delta_1h")) == ([6, 9, None, None], [3, 3, None, None])
+    assert (
+        in_time(strict, "aqi_t_plus_1h"),
+        in_time(strict, "aqi_delta_1h"),
+    ) == ([6, 9, None, None], [3, 3, None, None])
     partial = add_features(rows, FeatureSet(("aqi",), (), rolling, partial_windows=True))
     assert in_time(partial, "aqi_rolling_3h") == [None, 4.5, 6, 7.5]
 
@@ -73,7 +76,9 @@ def test_a_long_live_series_gives_the_same_features_in_blocks(spark, odd_dir, bl
 
 def test_ninety_days_give_2089_rows_and_all_null_features_are_left_out(spark, tmp_path, caplog):
     values = dict.fromkeys(set(MODEL_MEASURES) - {"so2"}, 1.0)
-    deliver(tmp_path, "readings", ({"reading_id": step, "city": "A", "ts": hour(step), **values} for step in range(2400)))
+    deliver(
+        tmp_path, "readings", ({"reading_id": step, "city": "A", "ts": hour(step), **values} for step in range(2400))
+    )
     packed = features.batch_features(spark, tmp_path, tmp_path)
     assert rows_of(packed.selectExpr("count(*)", "count(so2)", "max(size(pollutant_lag_1_3_6_24h))")) == [(2089, 0, 24)]
     written = feature_columns(Warehouse(spark, tmp_path).table("features").read())
@@ -83,7 +88,11 @@ def test_ninety_days_give_2089_rows_and_all_null_features_are_left_out(spark, tm
     # Later jobs read the stored table, even once the readings have changed.
     deliver(tmp_path, "readings", [])
     sizes = datasets.split_summary(spark, tmp_path).where("horizon_h = 24")
-    assert rows_of(sizes, "data_split", "n", "n_complete") == [("test", 209 - 24, 0), ("train", 1671, 0), ("val", 209, 0)]
+    assert rows_of(sizes, "data_split", "n", "n_complete") == [
+        ("test", 209 - 24, 0),
+        ("train", 1671, 0),
+        ("val", 209, 0),
+    ]
     folds = datasets.walk_forward_folds(spark, tmp_path).where("fold in (0, 5)")
     expected = [(0, "test", 201), (0, "train", 1634), (0, "val", 182), (5, "train", 1510), (5, "val", 302)]
     assert rows_of(folds, "fold", "data_split", "n_rows") == expected

@@ -1,6 +1,7 @@
 """Sketches, samples, the exploration job and the reports that jobs write."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -38,11 +39,21 @@ def test_sketched_quantiles_are_within_a_thousandth_in_rank(spark, request, tabl
     assert len(summary) == 14 * months.ngroups
     for row in summary:
         values = np.sort(months.get_group(row.month_start)[row.measure].dropna())
-        assert (row.n, row.min_value, row.max_value) == (len(values), *(values[[0, -1]] if len(values) else [None, None]))
+        assert (row.n, row.min_value, row.max_value) == (
+            len(values),
+            *(values[[0, -1]] if len(values) else [None, None]),
+        )
         for q, estimate in ((0.5, row.p50), (0.95, row.p95)) if row.n else ():
             assert np.abs(np.flatnonzero(values == estimate) + 1 - q * row.n).min() <= 0.001 * row.n + 1
 
 
+def test_the_overview_sizes_up_a_table(spark, odd_dir):
+    writes = records_of(odd_dir, "live_readings")
+    times, size = [row["ts"] for row in writes], (Path(odd_dir) / "live_readings.parquet").stat().st_size
+    overview = quality.dataset_overview(spark, odd_dir, table="live_readings")
+    assert rows_of(overview) == [(len(writes), 18, 6, min(times), max(times), size)]
+
+
 def test_exact_quantiles_hold_across_signs_scales_and_ties(spark):
     random = np.random.default_rng(0)
     groups = {
@@ -95,7 +106,9 @@ def test_exploring_a_feature_table_adds_label_statistics(spark, odd_dir, tmp_pat
 def test_exploring_skips_what_the_table_lacks(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no table 'live'"):
         explore.explore_report(spark, tmp_path, table="live")
-    rows = spark.createDataFrame([("A", hour(0), None), ("A", hour(1), 3.0)], "city string, ts timestamp_ntz, humidity double")
+    rows = spark.createDataFrame(
+        [("A", hour(0), None), ("A", hour(1), 3.0)], "city string, ts timestamp_ntz, humidity double"
+    )
     Warehouse(spark, tmp_path).table("live").overwrite(rows)
     overview = explore.explore_report(spark, tmp_path, tmp_path, table="live")
     assert rows_of(overview) == [("A", 2, 2, hour(0), hour(1), 1, *[None] * 6)]

@@ -58,7 +58,9 @@ def test_trained_models_are_promoted_served_and_explained(spark, tiny_dir, tmp_p
         assert model.test_rmse == versions[versions.model_name.str.endswith(f"_{model.horizon_h}h")].test_rmse.min()
         assert (model.model_version, model.n_features) == (2 if model.model_family == "ridge" else 1, 96)
     forecasts = serving.serve_forecasts(spark, tmp_path)
-    assert forecasts.count() == forecasts.where("predicted_delta is not null and not isnan(predicted_delta)").count() > 0
+    assert forecasts.count() == forecasts.where(
+        "predicted_delta is not null and not isnan(predicted_delta)"
+    ).count() > 0
     attributed = explain.tree_attributions(spark, tmp_path).union(explain.linear_attributions(spark, tmp_path))
     remainder = F.expr("abs(aggregate(attributions, base_value, (total, part) -> total + part) - predicted_delta)")
     assert attributed.agg(F.max(remainder)).first()[0] < 1e-9
@@ -79,14 +81,24 @@ def test_a_restarted_daily_run_registers_no_version_twice(spark, tiny_dir, tmp_p
         rivals = rivals.sort_values(["test_rmse", "model_family"])
         names = rivals.model_family + f"_{horizon}h"
         assert list(rivals.new_stage) == ["Production"] + ["None"] * (len(rivals) - 1)
-        assert list(rivals.model_version) == [before[before.model_name == name].model_version.max() + 1 for name in names]
+        assert list(rivals.model_version) == [
+            before[before.model_name == name].model_version.max() + 1 for name in names
+        ]
         serving_now = after[after.model_name.isin(names) & (after.current_stage == "Production")]
-        assert list(zip(serving_now.model_name, serving_now.model_version)) == [(names.iloc[0], rivals.model_version.iloc[0])]
+        assert list(
+            zip(serving_now.model_name, serving_now.model_version)
+        ) == [(names.iloc[0], rivals.model_version.iloc[0])]
     assert_same_rows(output.table("readings").read(), by_sql("merge_history_live", tiny_dir))
 
 
 def test_a_rebuild_reruns_only_what_follows_a_change(spark, tiny_dir, tmp_path):
-    output, downstream = Warehouse(spark, tmp_path), ["features", "train ridge", "train forest", "train boostcat", "promotion"]
+    output, downstream = Warehouse(spark, tmp_path), [
+        "features",
+        "train ridge",
+        "train forest",
+        "train boostcat",
+        "promotion",
+    ]
     first = retraining.staged_rebuild(spark, tiny_dir, tmp_path)
     assert stages_run(output) == ["history", *downstream]
     assert rows_of(first.groupBy("model_version", "new_stage").count()) == [(1, "None", 12), (1, "Production", 6)]

@@ -70,7 +70,9 @@ def test_training_forecasts_and_stores_the_tuned_model(spark, odd_dir, tmp_path)
     assert_same_rows(training.train_ridge(spark, odd_dir, tmp_path), table(pd.concat(expected)), 1e-7)
 
     output = Warehouse(spark, tmp_path)
-    stored = output.read("model_versions").join(output.read("model_artifacts"), "run_id").where("model_name = 'ridge_72h'")
+    stored = output.read("model_versions").join(
+        output.read("model_artifacts"), "run_id"
+    ).where("model_name = 'ridge_72h'")
     version = stored.first().asDict(recursive=True)
     assert version["features"] == slow.FEATURES
     assert slow.worth(version, test.iloc[0]) == pytest.approx(fit(test)[0], abs=1e-6)
@@ -115,7 +117,9 @@ def test_sweep_fits_the_most_correlated_features(spark, odd_dir):
         rows, (train, test) = slow.examples(odd_dir, horizon), study_splits(odd_dir, horizon)
         strength = rows[list(CANDIDATES)].corrwith(rows.delta).abs().dropna()
         ranked = sorted(strength.index, key=lambda name: (-round(strength[name], 9), name))
-        scores = {k: slow.r2(test.delta, slow.ridge(train, ranked[:k], "delta", 100)(test)) for k in studies.FEATURE_COUNTS}
+        scores = {
+            k: slow.r2(test.delta, slow.ridge(train, ranked[:k], "delta", 100)(test)) for k in studies.FEATURE_COUNTS
+        }
         best = max(scores, key=scores.get)
         expected += [
             {"horizon_h": horizon, "top_k": k, "n_features": len(ranked[:k]), "test_r2": score, "is_best": k == best}

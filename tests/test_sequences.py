@@ -6,8 +6,8 @@ import pytest
 
 from hazecast.domain import HORIZONS
 from hazecast.feature_sets import HOURLY, RECURSIVE_LAGS
-from hazecast.models.sequence import SequenceData, SequenceModel, lag_profiles
-from hazecast.plans import datasets, explain, sequences
+from hazecast.models.sequence import SequenceModel, lag_profiles, open_windows
+from hazecast.plans import datasets, explain, recursion, sequences
 from hazecast.sources.warehouse import Warehouse
 from tests import brute_force as slow
 from tests.support import by_sql, deliver, hour, rows_of
@@ -37,8 +37,9 @@ def test_windows_hold_their_values_by_time_and_feature(spark, odd_dir):
 
 
 def test_a_fold_is_fitted_as_ridge_on_its_windows(spark, odd_dir, tiny_arrow_batches):
-    data = SequenceData(datasets.load_walk_forward_rows(Warehouse(spark, odd_dir)), HOURLY, 24, "segment")
-    model = data.fit([0, 1, 2], 3)
+    with open_windows(datasets.load_walk_forward_rows(Warehouse(spark, odd_dir)), HOURLY, 24, "segment") as data:
+        model = data.fit([0, 1, 2], 3)
+        forecasts = data.forecasts({3: model}).where("horizon = 6").toPandas().sort_values(["city", "ts"])
     rows, labelled, windows = fold_windows(odd_dir, 3, "train")
     complete = rows.query("is_complete")[slow.FEATURES].to_numpy(float)
     assert data.window_count(0, 1, 2) == len(windows)
@@ -52,7 +53,6 @@ def test_a_fold_is_fitted_as_ridge_on_its_windows(spark, odd_dir, tiny_arrow_bat
     weights = np.linalg.solve(x.T @ x + model.penalties[1] * len(x) * np.identity(x.shape[1]), x.T @ y)
     _, val, val_windows = fold_windows(odd_dir, 3, "val")
     expected = np.clip(val.aqi + y.mean() + (mixed(val_windows) - mixed(windows).mean(axis=0)) @ weights, 0, 500)
-    forecasts = data.forecasts({3: model}).where("horizon = 6").toPandas().sort_values(["city", "ts"])
     np.testing.assert_allclose(forecasts.forecast, expected, atol=1e-6)
 
 
@@ -66,7 +66,9 @@ def test_the_sequence_model_beats_no_change_and_is_stored_whole(spark, small_dir
         scored = forecasts[forecasts.horizon_h == horizon]
         np.testing.assert_array_equal(scored.actual, test[HOURLY.actual(horizon)])
         np.testing.assert_allclose(scored.forecast, np.clip(test.aqi + deltas, 0, 500), atol=1e-8)
-        np.testing.assert_allclose(model.flattened(horizon).predict(windows.reshape(len(windows), -1)), deltas, atol=1e-8)
+        np.testing.assert_allclose(
+            model.flattened(horizon).predict(windows.reshape(len(windows), -1)), deltas, atol=1e-8
+        )
         errors.append(slow.rmse(scored.actual, scored.forecast))
         assert horizon > 12 or errors[-1] < slow.rmse(scored.actual, test.aqi)
     registered = rows_of(output.read("model_versions"), "model_name", "test_rmse")
@@ -111,7 +113,9 @@ def test_the_daily_model_refuses_too_few_windows(spark, tiny_dir, tmp_path, capl
 
 
 def test_shuffling_the_steps_ranks_real_signals_first(spark, small_dir):
-    ranked = explain.sequence_permutation_importance(spark, small_dir, horizon=6).toPandas().sort_values("importance_rank")
+    ranked = explain.sequence_permutation_importance(
+        spark, small_dir, horizon=6
+    ).toPandas().sort_values("importance_rank")
     assert sorted(ranked.feature) == sorted(HOURLY.features)
     assert set(ranked.n) == {len(fold_windows(small_dir, 0, "test")[1])}
     assert ranked.importance.is_monotonic_decreasing
@@ -121,27 +125,42 @@ def test_shuffling_the_steps_ranks_real_signals_first(spark, small_dir):
 @pytest.mark.parametrize("tables", ["tiny_dir", "odd_dir"])
 def test_a_rollout_feeds_its_forecasts_back_in(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    rolled = sequences.recursive_rollout(spark, data_dir).toPandas().sort_values("step")
+    rolled = recursion.recursive_rollout(spark, data_dir).toPandas().sort_values("step")
     rows = by_sql("lag_window_stats", data_dir).to_pandas().sort_values(["city", "ts"])
     origins = rows[rows.groupby("city").cumcount() >= rows.groupby("city").ts.transform("size") * 9 // 10]
     assert len(rolled) == 72 * len(origins)
     versions = Warehouse(spark, data_dir).read("model_versions")
-    artifact = slow.artifacts(data_dir)[versions.where("model_name = 'recursive_1h' and current_stage = 'Production'").first().run_id]
+    artifact = slow.artifacts(data_dir)[
+        versions.where("model_name = 'recursive_1h' and current_stage = 'Production'").first().run_id
+    ]
     for _, origin in origins.sample(12, random_state=0).iterrows():
         steps = rolled[(rolled.city == origin.city) & (rolled.origin_ts == origin.ts)]
-        np.testing.assert_allclose(steps.forecast, slow.roll_forward(artifact, list(origin[["aqi", *RECURSIVE_LAGS]])), atol=1e-9)
+        np.testing.assert_allclose(
+            steps.forecast, slow.roll_forward(artifact, list(origin[["aqi", *RECURSIVE_LAGS]])), atol=1e-9
+        )
         later = list(rows[(rows.city == origin.city) & (rows.ts > origin.ts)].aqi)
         np.testing.assert_array_equal(steps.actual, (later + [np.nan] * 72)[:72])
 
 
 def test_the_recursive_model_is_rolled_from_each_citys_last_hour(spark, small_dir, tmp_path):
-    rolled = sequences.train_recursive_model(spark, small_dir, tmp_path).toPandas().sort_values("step")
+    rolled = recursion.train_recursive_model(spark, small_dir, tmp_path).toPandas().sort_values("step")
     rows = by_sql("lag_window_stats", small_dir).to_pandas().sort_values(["city", "ts"])
     assert len(rolled) == 72 * rows.city.nunique()
     artifact = Warehouse(spark, tmp_path).read("model_artifacts").first().asDict(recursive=True)
     origin = rows.iloc[-1]
     steps = rolled[rolled.city == origin.city]
     assert list(steps.valid_at) == [hour(step, origin.ts) for step in range(1, 73)]
-    np.testing.assert_allclose(steps.forecast, slow.roll_forward(artifact, list(origin[["aqi", *RECURSIVE_LAGS]])), atol=1e-9)
+    np.testing.assert_allclose(
+        steps.forecast, slow.roll_forward(artifact, list(origin[["aqi", *RECURSIVE_LAGS]])), atol=1e-9
+    )
     test = rows[rows.groupby("city").cumcount() >= rows.groupby("city").ts.transform("size") * 9 // 10].dropna()
     assert rolled.test_rmse.max() == rolled.test_rmse.min() < slow.rmse(test.next_delta, 0)
+
+
+def test_rollout_errors_summarize_the_rollout_by_step(spark, odd_dir):
+    rolled = recursion.recursive_rollout(spark, odd_dir, steps=5).toPandas().dropna().query("step == 5")
+    origins = by_sql("repair_series", odd_dir).to_pandas().rename(columns={"ts": "origin_ts"})
+    rolled = rolled.merge(origins, on=["city", "origin_ts"])
+    errors = recursion.rollout_errors(spark, odd_dir, steps=5).where("step = 5").first()
+    expected = [len(rolled), slow.rmse(rolled.actual, rolled.forecast), slow.rmse(rolled.actual, rolled.aqi)]
+    assert [errors.n, errors.rmse, errors.no_change_rmse] == pytest.approx(expected)

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from hazecast.functions import aqi
 from hazecast.plans import serving, store
 from hazecast.plans.features import load_features
 from hazecast.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, deliver, records_of, rows_of
+from tests.support import assert_same_rows, by_sql, deliver, records_of, rows_of
 
 
 def evaluate(spark, *columns) -> list:
@@ -23,27 +24,47 @@ def number(value: float | None):
 
 def test_band_edges_belong_to_the_lower_band(spark):
     bands = [aqi.band(number(value)) for value in (50, 50.1, 150, 300, 301, None)]
-    assert evaluate(spark, *bands) == ["Good", "Moderate", "Unhealthy for Sensitive", "Very Unhealthy", "Hazardous", "Unknown"]
+    assert evaluate(spark, *bands) == [
+        "Good",
+        "Moderate",
+        "Unhealthy for Sensitive",
+        "Very Unhealthy",
+        "Hazardous",
+        "Unknown",
+    ]
     assert evaluate(spark, *map(aqi.band_colour, bands)) == ["green", "yellow", "orange", "purple", "maroon", "gray"]
     advice = evaluate(spark, *map(aqi.health_advice, bands))
     assert len(set(advice)) == 6 and advice[-1] == ""
 
 
 def test_a_change_is_limited_by_horizon_and_dropped_if_implausible(spark):
-    cases = [(100, 10, 1), (100, 20, 1), (100, 130, 1), (100, 131, 1), (20, -60, 24), (450, 120, 72), (100, 99, 3), (1, None, 1)]
+    cases = [
+        (100, 10, 1),
+        (100, 20, 1),
+        (100, 130, 1),
+        (100, 131, 1),
+        (20, -60, 24),
+        (450, 120, 72),
+        (100, 99, 3),
+        (1, None, 1),
+    ]
     forecasts = (aqi.guarded_forecast(number(now), number(delta), F.lit(horizon)) for now, delta, horizon in cases)
     assert evaluate(spark, *forecasts) == [110, 115, 115, None, 0, 500, 180, None]
 
 
 def test_exactly_150_alerts_only_as_a_forecast(spark):
     cases = [(150, 0), (150.1, 0), (150, 1), (149.9, 1), (None, 1)]
-    assert evaluate(spark, *(aqi.is_alert(number(value), F.lit(h)) for value, h in cases)) == [False, True, True, False, False]
+    assert evaluate(
+        spark, *(aqi.is_alert(number(value), F.lit(h)) for value, h in cases)
+    ) == [False, True, True, False, False]
 
 
 def test_features_are_asked_for_by_view(spark, odd_dir):
     data = Warehouse(spark, odd_dir)
     requests, features = data.read("feature_requests"), load_features(data)
-    chosen = store.historical_features(requests, features, ["time_features:hour", "weather_lag_features:humidity_change_6h"])
+    chosen = store.historical_features(
+        requests, features, ["time_features:hour", "weather_lag_features:humidity_change_6h"]
+    )
     assert chosen.dtypes[3:6] == [("feature_ts", "timestamp_ntz"), ("hour", "int"), ("humidity_change_6h", "float")]
     with pytest.raises(MissingInputError, match="aqi_features:hour"):
         store.historical_features(requests, features, ["aqi_features:hour"])
@@ -63,11 +84,25 @@ def test_setting_up_the_store_twice_changes_nothing(spark, odd_dir, tmp_path):
 def test_a_refresh_replaces_only_the_cities_in_its_range(spark, odd_dir, tmp_path):
     first = dict(rows_of(store.materialize_latest(spark, odd_dir, tmp_path), "city", "ts"))
     end = datetime(2025, 2, 12, 9)
-    assert rows_of(store.materialize_latest(spark, odd_dir, tmp_path, end=end, range_hours=1), "city", "ts") == [("Long", end)]
+    assert rows_of(
+        store.materialize_latest(spark, odd_dir, tmp_path, end=end, range_hours=1), "city", "ts"
+    ) == [("Long", end)]
     stored = Warehouse(spark, tmp_path).table("online_readings").read()
     assert dict(rows_of(stored, "city", "ts")) == first | {"Long": end}
 
 
+def test_published_features_are_those_that_training_would_see(spark, odd_dir, tmp_path):
+    merged = by_sql("merge_history_live", odd_dir).to_pylist()
+    deliver(tmp_path / "merged", "readings", ({"reading_id": number, **row} for number, row in enumerate(merged)))
+    cells = by_sql("present_feature_cells", tmp_path / "merged").to_pandas()
+    latest = cells[cells.ts == cells.groupby("city").ts.transform("max")]
+    expected = pa.table(
+        {"city": latest.city, "field_name": latest.feature, "field_value": latest.value, "ts": latest.ts}
+    )
+    assert_same_rows(store.publish_serving_features(spark, odd_dir, tmp_path), expected)
+    assert store.online_lookup(spark, tmp_path).where("city = 'Long' and source = 'online'").count() == 96
+
+
 def test_a_broken_model_costs_only_its_own_horizon(spark, odd_dir, tmp_path, caplog):
     for name in ("online_fields", "model_versions"):
         deliver(tmp_path, name, records_of(odd_dir, name))

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hazecast.sources.online_store import OnlineStore
 from hazecast.sources.tables import Table
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming import polls, writes
 from hazecast.streaming.live_table import OPEN_ROWS
-from hazecast.streaming.online_store import OnlineStore
 from hazecast.streaming.runner import Pace
 from tests.support import assert_same_rows, by_sql, deliver, records_of, rows_of
 
@@ -96,11 +96,20 @@ def test_a_promotion_takes_effect_with_the_next_batch(spark, odd_dir, tmp_path):
     deliver(tmp_path, "live_readings", [row | {"aqi": 300.0} for row in rows if row["city"] == "Long"], part=0)
     writes.stream_forecasts(spark, tmp_path, tmp_path)
 
-    deliver(tmp_path, "model_versions", [row for row in records_of(odd_dir, "model_versions") if row["model_name"] != "forest_1h"])
+    deliver(
+        tmp_path,
+        "model_versions",
+        [row for row in records_of(odd_dir, "model_versions") if row["model_name"] != "forest_1h"],
+    )
     deliver(tmp_path, "live_readings", [row | {"aqi": 20.0} for row in rows if row["city"] == "Silent"], part=1)
     current = writes.stream_forecasts(spark, tmp_path, tmp_path).where("horizon_h = 1")
-    assert rows_of(current, "city", "model_name", "is_alert") == [("Long", "forest_1h", True), ("Silent", "ridge_1h", False)]
-    assert rows_of(Warehouse(spark, tmp_path).table("alerts").read(), "city", "horizon_h") == [("Long", h) for h in (1, 6, 24)]
+    assert rows_of(current, "city", "model_name", "is_alert") == [
+        ("Long", "forest_1h", True),
+        ("Silent", "ridge_1h", False),
+    ]
+    assert rows_of(
+        Warehouse(spark, tmp_path).table("alerts").read(), "city", "horizon_h"
+    ) == [("Long", h) for h in (1, 6, 24)]
 
 
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from hazecast.domain import HORIZONS
+from hazecast.functions.names import value_array
 from hazecast.models import families, trees
 from hazecast.models.families import Candidate
 from hazecast.plans import training
@@ -30,9 +31,9 @@ def rush_hours() -> pd.DataFrame:
 
 
 def tune(spark, rows: pd.DataFrame, family: families.TreeFamily, candidates: list[Candidate]):
-    return trees.TreeTrainer(spark.createDataFrame(rows).replace(np.nan, None).coalesce(1), INPUTS, family, ["label"]).tune(
-        "label", candidates
-    )
+    frame = spark.createDataFrame(rows).replace(np.nan, None).coalesce(1).withColumn("inputs", value_array(INPUTS))
+    with trees.open_trainer(frame, INPUTS, family, ["label"]) as trainer:
+        return trainer.tune("label", candidates)
 
 
 @pytest.mark.parametrize(
@@ -43,7 +44,9 @@ def test_early_stop_keeps_the_best_tree_before_patience_runs_out(errors, expecte
     assert trees.early_stop(errors, patience=2) == expected
 
 
-@pytest.mark.parametrize("family", [families.FOREST, families.BOOST, families.BOOST_CATEGORICAL], ids=lambda each: each.name)
+@pytest.mark.parametrize(
+    "family", [families.FOREST, families.BOOST, families.BOOST_CATEGORICAL], ids=lambda each: each.name
+)
 def test_the_stored_model_predicts_what_mllib_did(spark, rush_hours, family):
     fit = tune(spark, rush_hours, family, family.quick)
     val = rush_hours[rush_hours.data_split == "val"]
@@ -111,4 +114,6 @@ def test_training_scores_every_test_example_and_beats_the_naive_forecast(spark,
     np.testing.assert_allclose(importances.groupby("model_name").importance.sum(), np.ones(6))
     if family in ("forest", "boostabs"):
         train_rows = slow.splits(slow.feature_rows(small_dir))[0]
-        np.testing.assert_allclose(output.read("model_artifacts").first().fills, train_rows[slow.FEATURES].median(), atol=1e-9)
+        np.testing.assert_allclose(
+            output.read("model_artifacts").first().fills, train_rows[slow.FEATURES].median(), atol=1e-9
+        )
