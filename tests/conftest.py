@@ -1,9 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from hazecast.cli import jobs
 from tests import odd_tables
 
 
@@ -14,8 +17,6 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # On tables this small, optimizing each query's generated code takes longer than running it.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -42,3 +43,20 @@ def odd_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     odd_tables.write_all(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def job_results(request, spark):
+    """The future result of every selected test of a module, by its parameters `name` (a job) and `tables`.
+
+    Small jobs spend their time planning, on one core, so a few are run ahead at once.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+
+    def run(name: str, tables: str) -> pa.Table:
+        return jobs()[name](spark, folders[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)

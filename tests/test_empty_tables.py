@@ -20,5 +20,6 @@ def empty_dir(odd_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", sorted(jobs().keys() - REGISTRY_JOBS))
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_job_runs_on_empty_tables(job_results, name, tables):
+    assert job_results[name, tables].result().num_rows == FIXED_ROWS.get(name, 0)

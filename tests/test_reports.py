@@ -10,6 +10,7 @@ from hazecast.errors import MissingInputError
 from hazecast.feature_sets import HOURLY
 from hazecast.models.scaling import standardize
 from hazecast.operators.describe import sample_per_city
+from hazecast.operators.examples import chronological_split
 from hazecast.operators.statistics import exact_quantiles
 from hazecast.plans import datasets, evaluation, explore, features, quality
 from hazecast.sources.warehouse import Warehouse
@@ -137,5 +138,5 @@ def test_stored_scaling_standardizes_new_rows_like_the_stored_ones(spark, odd_di
     assert [name for _, name in rows_of(scaling, "position", "feature")] == list(HOURLY.features)
     train = stored.where("data_split = 'train'").toPandas()[list(HOURLY.features)]
     np.testing.assert_allclose([train.mean(), train.std(ddof=0)], [np.zeros(96), np.ones(96)], atol=1e-9)
-    again = standardize(datasets.load_split_features(Warehouse(spark, odd_dir)), scaling)
+    again = standardize(chronological_split(features.load_features(Warehouse(spark, odd_dir))), scaling)
     assert_same_rows(again.select(stored.columns), stored)

@@ -99,7 +99,9 @@ def test_published_features_are_those_that_training_would_see(spark, odd_dir, tm
     expected = pa.table(
         {"city": latest.city, "field_name": latest.feature, "field_value": latest.value, "ts": latest.ts}
     )
-    assert_same_rows(store.publish_serving_features(spark, odd_dir, tmp_path), expected)
+    published = store.publish_serving_features(spark, odd_dir, tmp_path)
+    assert_same_rows(published.where("field_name != '_timestamp'"), expected)
+    assert published.where("field_name = '_timestamp'").count() == latest.city.nunique()
     assert store.online_lookup(spark, tmp_path).where("city = 'Long' and source = 'online'").count() == 96
 
 
