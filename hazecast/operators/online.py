@@ -133,6 +133,13 @@ def record_health(locations: DataFrame, online_fields: DataFrame, clock: datetim
     )
 
 
+def fresh_records(online_fields: DataFrame, clock: datetime) -> DataFrame:
+    """The records whose lifetime has not ended at `clock`. One without a readable time counts as expired."""
+    updated_at = from_epoch_seconds(parse_number(F.col("field_value")))
+    fresh = online_fields.where((F.col("field_name") == RECORD_TIME) & (updated_at >= moment(clock - FEATURE_LIFETIME)))
+    return online_fields.join(fresh.select("city"), "city", "left_semi")
+
+
 def _present_features(rows: DataFrame, features: Sequence[str], source: str) -> DataFrame:
     cells = melt(rows, ["city"], features).where("value is not null")
     return cells.select("city", slot_name(features).alias("feature"), F.lit(source).alias("source"), "value")

@@ -127,8 +127,17 @@ def upsert_live(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return table.read().select(*SERIES_KEY, "write_id", "written_at", *MEASURES)
 
 
+def load_live_writes(data: Warehouse) -> DataFrame:
+    """All live writes: the delivered log, if there is one, and the readings that `hourly_update` has polled."""
+    writes, polled = data.read_or_empty("live_readings"), data.table("polled_features")
+    if not polled.exists():
+        return writes
+    as_writes = polled.read().selectExpr("poll_id as write_id", *SERIES_KEY, "polled_at as written_at", *MEASURES)
+    return writes.unionByName(as_writes.where("write_id is not null"))
+
+
 def merge_history_live(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the live readings into the history, so that retraining sees the newest hours. Writes the table readings."""
     data = Warehouse(spark, data_dir)
-    merged = merge_history(data.read("readings"), data.read_or_empty("live_readings"))
+    merged = merge_history(data.read("readings"), load_live_writes(data))
     return Warehouse(spark, output_dir).table("readings").overwrite(merged)

@@ -21,7 +21,7 @@ from hazecast.operators.examples import chronological_split
 from hazecast.operators.repair import BY_TIME
 from hazecast.plans.features import lag_window_stats
 from hazecast.plans.training import RUN_SCHEMA, describe_run
-from hazecast.runtime import cached, run_together, small_frame, task_count
+from hazecast.runtime import cached, run_together, small_frame
 from hazecast.sources.metric_reports import write_metric_report
 from hazecast.sources.warehouse import Warehouse
 
@@ -49,7 +49,7 @@ def _test_rollouts(spark: SparkSession, data_dir: str, steps: int) -> DataFrame:
         _split_rows(spark, data_dir)
         .where("data_split = 'test'")
         .withColumn("came_true", came_true)
-        .repartition(task_count(spark), *SERIES_KEY)
+        .repartition(*SERIES_KEY)
         .select("*", F.posexplode(forecasts).alias("slot", "forecast"))
         .selectExpr("city", "ts as origin_ts", "slot + 1 as step", "forecast", "get(came_true, slot) as actual", "aqi")
     )

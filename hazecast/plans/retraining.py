@@ -19,7 +19,7 @@ from hazecast.operators.promotion import stage_changes
 from hazecast.operators.repair import DEFAULT_WINDOW_DAYS
 from hazecast.plans.datasets import load_split_features
 from hazecast.plans.features import write_features
-from hazecast.plans.ingest import write_history
+from hazecast.plans.ingest import load_live_writes, write_history
 from hazecast.plans.training import train_family
 from hazecast.runtime import cached, materialize, run_together, small_frame
 from hazecast.sources.tables import content_digest, digest
@@ -123,7 +123,7 @@ def daily_retrain(
     The output's registry starts as a copy of the input's. Returns each new version with its test metrics and stage.
     """
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    sources = [data.read("readings"), data.read_or_empty("live_readings")]
+    sources = [data.read("readings"), load_live_writes(data)]
     Registry(output).start_from(data)
     store_history = partial(output.table("readings").overwrite, merge_history(*sources))
     return _rebuild(output, sources, store_history, ("ridge", "forest", "boost", "boostcat"), window_days, effort)

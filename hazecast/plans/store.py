@@ -15,6 +15,7 @@ from hazecast.operators.features import hourly_features
 from hazecast.operators.repair import repair
 from hazecast.operators.reshape import melt, pack, slot_name, with_sql
 from hazecast.plans.features import load_features, load_live_features
+from hazecast.plans.ingest import load_live_writes
 from hazecast.runtime import materialize, run_together, small_frame
 from hazecast.sources.online_store import OnlineStore
 from hazecast.sources.warehouse import Warehouse
@@ -105,7 +106,7 @@ def materialize_latest(
 ) -> DataFrame:
     """Refresh online_readings with each city's latest whole reading in the range. Other cities keep theirs."""
     data, span = Warehouse(spark, data_dir), timedelta(hours=range_hours)
-    merged = merge_history(data.read("readings"), data.read_or_empty("live_readings"))
+    merged = merge_history(data.read("readings"), load_live_writes(data))
     latest = keep_last(online.within(merged, end, span), ["city"], ["ts"]).select(*SERIES_KEY, "source", *MEASURES)
     return Warehouse(spark, output_dir).table("online_readings").upsert(latest, ["city"])
 
@@ -130,17 +131,25 @@ def publish_serving_features(spark: SparkSession, data_dir: str, output_dir: str
     training did. This job derives them from history and live readings together, by the training rules.
     """
     data = Warehouse(spark, data_dir)
-    repaired = repair(materialize(merge_history(data.read("readings"), data.read_or_empty("live_readings"))))
+    repaired = repair(materialize(merge_history(data.read("readings"), load_live_writes(data))))
     latest = hourly_features(keep_last(repaired, ["city"], ["ts"], HOURLY.lookback + 1))
     store = OnlineStore(Warehouse(spark, output_dir))
     store.start_from(data)
     return store.push(latest, HOURLY.features, order=["ts"])
 
 
-def online_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Get every city's current features from the online store, else the live table, else its latest poll."""
+def online_lookup(
+    spark: SparkSession, data_dir: str, *, clock: datetime = DEFAULT_CLOCK, expire: bool = False
+) -> DataFrame:
+    """Get every city's current features from the online store, else the live table, else its latest poll.
+
+    An online record answers however old it is, unless `expire` holds it to its two-hour lifetime at `clock`.
+    """
     data = Warehouse(spark, data_dir)
-    return online.current_features(*map(data.read_or_empty, ("online_fields", "live_readings", "live_polls")))
+    records = data.read_or_empty("online_fields")
+    if expire:
+        records = online.fresh_records(records, clock)
+    return online.current_features(records, load_live_writes(data), data.read_or_empty("live_polls"))
 
 
 def online_health(spark: SparkSession, data_dir: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:

@@ -35,7 +35,9 @@ def digest(*parts: object) -> str:
 
 def content_digest(rows: DataFrame) -> str:
     """A tag for the content of `rows`, whatever their order and whichever files they lie in."""
-    return digest(*rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20, 0)"))).first())
+    # The hash passes over nulls, so without the flags a value could move to a null neighbour unnoticed.
+    row_hash = F.xxhash64("*", *map(F.isnull, rows.columns))
+    return digest(*rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first())
 
 
 class _Write(NamedTuple):

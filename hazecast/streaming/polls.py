@@ -51,12 +51,12 @@ def hourly_update(
 ) -> DataFrame:
     """The whole hourly job: polls become readings with live features, are upserted and published online.
 
-    The table live_features starts from the log of earlier writes and online_fields from the input's store. A
+    The table polled_features starts from the log of earlier writes and online_fields from the input's store. A
     poll beats a starting row, and a later poll an earlier one. A failed online push is reported and leaves the
     table as written; the city's next poll makes up for it. Returns the final live table.
     """
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    live, store = LiveFeatureTable(output, "live_features", POLL_ORDER), OnlineStore(output)
+    live, store = LiveFeatureTable(output, "polled_features", POLL_ORDER), OnlineStore(output)
 
     def start_live_table() -> None:
         if not live.exists():
@@ -73,5 +73,5 @@ def hourly_update(
             log.exception("The push to the online store failed; the live table is up to date.")
 
     run_together(spark, [start_live_table, lambda: store.start_from(data)])
-    run_stream(data, "live_polls", handle, output, "live_features", pace)
+    run_stream(data, "live_polls", handle, output, "polled_features", pace)
     return pack(live.features(), LIVE)

@@ -105,6 +105,15 @@ def test_published_features_are_those_that_training_would_see(spark, odd_dir, tm
     assert store.online_lookup(spark, tmp_path).where("city = 'Long' and source = 'online'").count() == 96
 
 
+def test_expired_records_can_give_way_to_the_fallbacks(spark, odd_dir):
+    def online_cities(clock: datetime) -> list[tuple]:
+        looked_up = store.online_lookup(spark, odd_dir, clock=clock, expire=True)
+        return rows_of(looked_up.where("source = 'online'").select("city").distinct())
+
+    assert online_cities(datetime(2025, 2, 16, 21)) == [("Gappy",), ("Silent",)]
+    assert online_cities(datetime(2025, 2, 16, 21, 0, 1)) == [("Silent",)]
+
+
 def test_a_broken_model_costs_only_its_own_horizon(spark, odd_dir, tmp_path, caplog):
     for name in ("online_fields", "model_versions"):
         deliver(tmp_path, name, records_of(odd_dir, name))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hazecast.plans import ingest
 from hazecast.sources.online_store import OnlineStore
 from hazecast.sources.tables import Table
 from hazecast.sources.warehouse import Warehouse
@@ -68,7 +69,7 @@ def test_writes_in_order_need_only_the_bounded_state(spark, odd_dir, tmp_path, m
     assert "humidity_rolling_24h" in output.table("streamed_features").read().columns
 
 
-def test_the_hourly_job_publishes_polled_cities_and_leaves_the_others(spark, odd_dir, tmp_path):
+def test_polled_readings_reach_the_online_store_and_the_history(spark, odd_dir, tmp_path):
     live = polls.hourly_update(spark, odd_dir, tmp_path)
     output = Warehouse(spark, tmp_path)
     store = {(city, name): value for city, name, value in output.read("online_fields").collect()}
@@ -76,6 +77,11 @@ def test_the_hourly_job_publishes_polled_cities_and_leaves_the_others(spark, odd
     assert float(store["Long", "aqi"]) == newest.aqi
     assert store["Polled 1", "_timestamp"] != "0"
     assert store["Young", "humidity"] == "nan"
+    deliver(tmp_path, "readings", [])
+    history = ingest.merge_history_live(spark, tmp_path)
+    assert rows_of(
+        history.where("city = 'Polled 1'"), "ts", "aqi"
+    ) == rows_of(live.where("city = 'Polled 1'"), "ts", "aqi")
     usable = set(by_sql("stream_ingest", odd_dir)["poll_id"].to_pylist())
     skipped = {row["poll_id"] for row in records_of(odd_dir, "live_polls")} - usable
     assert rows_of(output.table("skipped_polls").read(), "poll_id") == [(number,) for number in sorted(skipped)]

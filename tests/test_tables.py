@@ -107,6 +107,8 @@ def test_a_content_digest_ignores_order_but_not_values_or_repeats(spark):
     a, b = ("a", 1, 1.0), ("b", 2, None)
     digests = [content_digest(keyed(spark, *rows)) for rows in ([a, b], [b, a], [a, b, b], [a, ("b", 2, 0.0)])]
     assert digests[0] == digests[1] and len(set(digests)) == 3
+    left, right = (keyed(spark, row, schema="a double, b double") for row in ((1.0, None), (None, 1.0)))
+    assert content_digest(left) != content_digest(right)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
