@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import BANDS, MEASURES
 from hazecast.functions.aqi import band
+from hazecast.functions.names import lookup
 from hazecast.functions.numbers import percent
 from hazecast.functions.times import calendar_features
 from hazecast.operators.dedup import top_per_group
@@ -85,8 +86,21 @@ def measure_statistics(readings: DataFrame, measures: Sequence[str] = MEASURES[1
     """Per city and measure: count, share of nulls, range, exact median, mean and sample deviation."""
     moments = aggregate_each(readings, ["city"], measures, "measure", _summary)
     medians = exact_quantiles(melt(readings, ["city"], measures), ["city", "slot"], {"median_value": 0.5})
-    return moments.join(medians.withColumn("measure", slot_name(measures)), ["city", "measure"], "left").select(
-        "city", "measure", "n_valid", "null_pct", "min_value", "median_value", "mean_value", "max_value", "std_value"
+    slots = lookup({measure: slot for slot, measure in enumerate(measures)}, F.col("measure"))
+    return (
+        moments.withColumn("slot", slots)
+        .join(medians, ["city", "slot"], "left")
+        .select(
+            "city",
+            "measure",
+            "n_valid",
+            "null_pct",
+            "min_value",
+            "median_value",
+            "mean_value",
+            "max_value",
+            "std_value",
+        )
     )
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import AQI_AND_POLLUTANTS, GAP_FLAGS, SERIES_KEY
 from hazecast.feature_sets import DAILY, HOURLY, LIVE, RECURSIVE_LAGS, RECURSIVE_SPANS, FeatureSet
-from hazecast.functions.times import calendar_features, floor_day
+from hazecast.functions.times import calendar_features, floor_day, floor_hour
 from hazecast.operators.dedup import keep_last
 from hazecast.operators.repair import BY_TIME
 
-# A live series with more rows than this is cut into blocks that are computed side by side.
-BLOCK_ROWS = 50_000
+# A live series with more rows than this is cut into blocks that are computed side by side. With its lookback,
+# a block stays below the 4,096 rows beyond which Spark moves a window to a much slower buffer.
+BLOCK_ROWS = 3_000
 
 
 def _window_sql(kind: str, measure: str, step: int, series: str, partial: bool) -> str:
@@ -71,26 +72,31 @@ def roll_up_daily(hourly: DataFrame) -> DataFrame:
 def add_live_features(readings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Append the live features to `readings`, which hold each city and time once and are not gridded.
 
-    No grid bounds these series, so their lengths are checked first. If one is longer than `block_rows`,
-    whole days are dealt into blocks of about that size, and the days that hold a block's lookback are
-    copied into it. The result is the same either way.
+    No grid bounds these series, so their lengths are checked first. If one is longer than `block_rows`, whole
+    clock hours are dealt into blocks of about that size, and the hours that hold a block's lookback are copied
+    into it. The result is the same either way.
     """
     if readings.groupBy("city").count().where(F.col("count") > block_rows).isEmpty():
         return add_features(readings, LIVE)
-    dated = readings.withColumn("reading_date", F.col("ts").cast("date"))
-    rows_so_far = "sum(count) over (partition by city order by reading_date)"
-    blocks = (
-        dated.groupBy("city", "reading_date")
+    filed = readings.withColumn("clock_hour", floor_hour(F.col("ts")))
+    rows_so_far = "sum(count) over (partition by city order by clock_hour)"
+    past_first_block = (
+        filed.groupBy("city", "clock_hour")
         .count()
         .selectExpr(
             "city",
-            "reading_date",
+            "clock_hour",
             f"({rows_so_far} - count) div {block_rows} as own_block",
             f"({rows_so_far} + {LIVE.lookback}) div {block_rows} as last_block",
         )
+        .where("last_block > 0")
     )
-    dealt = dated.join(blocks, ["city", "reading_date"]).select(
-        *readings.columns, "own_block", F.explode(F.sequence("own_block", "last_block")).alias("block")
+    # The shuffle is spelt out because rows that are already partitioned by city would satisfy the window, unsplit.
+    dealt = (
+        filed.join(past_first_block, ["city", "clock_hour"], "left")
+        .fillna(0, ["own_block", "last_block"])
+        .select(*readings.columns, "own_block", F.explode(F.sequence("own_block", "last_block")).alias("block"))
+        .repartition("city", "block")
     )
     return add_features(dealt, LIVE, ("city", "block")).where("block = own_block").drop("block", "own_block")
 
