@@ -40,13 +40,17 @@ def build_session(app_name: str = "hazecast", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply those of the `TUNING` settings that the session has no value of its own for."""
-    for setting, value in TUNING.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> None:
+    """Apply those of `settings` that the session has no value of its own for."""
+    for setting, value in settings.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, from `spark.checkpoint.dir`.
 
