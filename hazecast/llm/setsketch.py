@@ -74,6 +74,7 @@ class JointEstimate:
         return sum(count * np.log(np.maximum(chance, np.finfo(float).tiny)) for count, chance in outcomes)
 
     def may_reach(self, threshold: float) -> np.ndarray:
-        """False where a likelihood-ratio test rules out a similarity of `threshold` or more."""
-        best = self.most_likely()
-        return (best >= threshold) | (self.log_likelihood(best) - self.log_likelihood(threshold) < _IMPLAUSIBLE)
+        """False where the sizes or a likelihood-ratio test rule out a similarity of `threshold` or more."""
+        best, smaller = self.most_likely(), np.minimum(self._share, 1 - self._share)
+        plausible = (best >= threshold) | (self.log_likelihood(best) - self.log_likelihood(threshold) < _IMPLAUSIBLE)
+        return plausible & (smaller / (1 - smaller) > threshold - 1e-9)
