@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.errors import MissingInputError
 from hazecast.llm.corpus import text_or_empty, texts_by_id
 from hazecast.llm.decontamination import find_contamination
+from hazecast.llm.fingerprints import fingerprint
 from hazecast.llm.language_id import fit_languages
 from hazecast.llm.license_scan import scan_licenses
 from hazecast.llm.line_dedup import apply_bitmaps, keep_bitmaps
@@ -115,6 +116,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of each document, from which its likeness to any other can be told without the texts."""
+    texts = texts_by_id(read_table(spark, data_dir, "documents"))
+    return texts.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A third of the documents are held out from learning, to judge the model by."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
@@ -136,3 +143,17 @@ def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | No
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = cut_pieces(read_table(spark, data_dir, "documents"), word_encoder(spark, tokenizer_dir), END_ID)
     return assign_sequences(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+JOBS = (
+    repeated_lines,
+    near_duplicates,
+    license_statements,
+    repeated_bytes,
+    toxicity_scores,
+    repeated_words,
+    benchmark_overlap,
+    document_fingerprints,
+    document_languages,
+    packed_pieces,
+)

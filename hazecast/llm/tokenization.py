@@ -1,5 +1,6 @@
 """Token ids of many texts at once, from a tokenizer file of the `tokenizers` library."""
 
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -33,8 +34,8 @@ class TextEncoder:
             state["tokenizer"] = Tokenizer.from_str(state["definition"])
             state["tokenizer"].no_truncation()
             state["tokenizer"].no_padding()
-        encode = state["tokenizer"].encode
-        parts = ([encode(text, add_special_tokens=False).ids for text in some] for some in batched(texts, _TEXTS_AT_ONCE))
+        encode = partial(state["tokenizer"].encode, add_special_tokens=False)
+        parts = ([encode(text).ids for text in some] for some in batched(texts, _TEXTS_AT_ONCE))
         return pa.chunked_array([pa.array(part, _IDS) for part in parts], _IDS).combine_chunks()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

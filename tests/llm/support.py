@@ -30,8 +30,8 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def documents(spark: SparkSession, texts: dict[int, str | None]) -> DataFrame:
-    rows = small_frame(spark, ({"doc_id": key, "text": text} for key, text in texts.items()), "doc_id long, text string")
-    return rows.repartition(3)
+    records = ({"doc_id": key, "text": text} for key, text in texts.items())
+    return small_frame(spark, records, "doc_id long, text string").repartition(3)
 
 
 def by_id(frame: DataFrame) -> dict[int, dict]:

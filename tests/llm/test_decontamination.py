@@ -21,7 +21,8 @@ def findings(frame):
 def test_every_quote_of_a_window_is_found_and_no_shorter_one(spark, python_is_refused):
     item = prose(0, 40).split()
     quotes = [item[start : start + length] for start in range(29) for length in (9, 10, 12)]
-    texts = {n: f"{prose(n + 1, n % 7)} {', '.join(quote).upper()} {prose(-n, n % 2)}" for n, quote in enumerate(quotes)}
+    shouted = (", ".join(quote).upper() for quote in quotes)
+    texts = {n: f"{prose(n + 1, n % 7)} {quote} {prose(-n, n % 2)}" for n, quote in enumerate(shouted)}
     found = findings(find_contamination(documents(spark, texts), benchmark(spark, [(7, " ".join(item))])))
     assert found == slow.contamination(texts, [(7, " ".join(item))])
     assert [bool(found[n][2]) for n in texts] == [len(quote) >= 10 for quote in quotes]
@@ -42,7 +43,8 @@ def test_repetitive_texts_and_short_items_match_brute_force(spark, vocabulary, s
 
 
 def test_odd_rows(spark, odd_docs):
-    items = [(1, SHARED), (1, SHARED), (1, "la di da " * 4), (10, SHARED[:150]), (None, ODD_TEXTS[4]), (2, None), (3, "?!")]
+    items = [(1, SHARED), (1, SHARED), (1, "la di da " * 4), (10, SHARED[:150])]
+    items += [(None, ODD_TEXTS[4]), (2, None), (3, "?!")]
     expected = slow.contamination(ODD_TEXTS, items)
     assert findings(find_contamination(odd_docs, benchmark(spark, items))) == expected
     kept = drop_contaminated(odd_docs, benchmark(spark, items))

@@ -10,23 +10,20 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from hazecast.llm import jobs
+from hazecast.llm import cli, jobs
 from hazecast.llm.sql_definitions import statement
 from tests.llm import brute_force as slow
 from tests.llm.support import by_id
 from tests.support import assert_same_rows, records_of
 
-ALL_JOBS = [
-    *(jobs.repeated_lines, jobs.near_duplicates, jobs.license_statements, jobs.repeated_bytes, jobs.toxicity_scores),
-    *(jobs.repeated_words, jobs.benchmark_overlap, jobs.document_languages, jobs.packed_pieces),
-]
+SQL_JOBS = [jobs.repeated_lines, jobs.near_duplicates, jobs.repeated_words, jobs.benchmark_overlap]
 
 
 def texts_in(folder):
     return {row["doc_id"]: row["text"] for row in records_of(folder, "documents")}
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_lines, jobs.near_duplicates, jobs.repeated_words, jobs.benchmark_overlap])
+@pytest.mark.parametrize("job", SQL_JOBS)
 def test_job_matches_its_sql(spark, small_dir, job):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
@@ -69,7 +66,8 @@ def test_toxicity_is_accurate_and_learns_nothing_from_held_out_labels(spark, sma
 
 
 def test_languages_of_held_out_documents(spark, small_dir):
-    judged = jobs.document_languages(spark, small_dir).toPandas().merge(pd.read_parquet(f"{small_dir}/documents.parquet"))
+    docs = pd.read_parquet(f"{small_dir}/documents.parquet")
+    judged = jobs.document_languages(spark, small_dir).toPandas().merge(docs)
     assert list(judged.held_out) == [zlib.crc32(str(key).encode()) % 3 == 1 for key in judged.doc_id]
     assert (judged.lang_pred == judged.lang)[judged.held_out].mean() > 0.98
     assert judged.score.between(0, 1).all() and judged.rejected.mean() < 0.05
@@ -85,13 +83,19 @@ def test_packed_pieces_hold_every_id_once_with_little_padding(spark, small_dir,
     assert set(pieces.doc_id) == texts.keys()
     for key, own in pieces.sort_values("start").groupby("doc_id"):
         ids = np.array([*tokenizer.encode(texts[key], add_special_tokens=False).ids, 1], "<u4")
-        parts = np.split(ids, own.start.to_numpy()[1:])
-        assert list(zip(own.length, own.ids_crc32, own.doc_tokens)) == [(len(p), zlib.crc32(p), len(ids)) for p in parts]
+        expected = [(len(part), zlib.crc32(part), len(ids)) for part in np.split(ids, own.start.to_numpy()[1:])]
+        assert list(zip(own.length, own.ids_crc32, own.doc_tokens)) == expected
 
 
-@pytest.mark.parametrize("job", ALL_JOBS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_empty_tables_give_no_rows(spark, tiny_dir, tmp_path, job):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_schema(f"{tiny_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     result = job(spark, str(tmp_path))
     assert result.columns[0] == "doc_id" and result.collect() == []
+
+
+def test_the_command_line_writes_a_jobs_result(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    cli.main(["license_statements", "--data", tiny_dir, "--output", str(tmp_path / "licences")])
+    assert by_id(spark.read.parquet(str(tmp_path / "licences"))).keys() == texts_in(tiny_dir).keys()

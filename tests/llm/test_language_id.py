@@ -16,8 +16,8 @@ def identified(model, docs):
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    scripts = (SCRIPTS[key % len(SCRIPTS)] for key in range(400))
-    records = ({"doc_id": n, "lang": lang, "text": prose(n, 40 + n, letters)} for n, (lang, letters) in enumerate(scripts))
+    scripts = enumerate(SCRIPTS * 100)
+    records = ({"doc_id": n, "lang": lang, "text": prose(n, 40 + n, letters)} for n, (lang, letters) in scripts)
     return small_frame(spark, records, "doc_id long, lang string, text string")
 
 

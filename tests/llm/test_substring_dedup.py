@@ -52,7 +52,8 @@ def test_copies_common_lines_and_periodic_text(spark, window, crowd):
     texts += [" ".join([prose(n, 12), *line[: 10 + n % 15], prose(-n, 12)]) for n in range(60)]
     texts += [unit * count for unit in ("x ", "y z ") for count in (10, 19, 20, 21, 90)] + ["q " * 21, "r " * 20]
     texts = dict(zip(Random(0).sample(range(-500, 500), len(texts)), texts))
-    assert_like_brute_force(remove_repeated_words(documents(spark, texts), min_words=window, crowd=crowd), texts, window)
+    result = remove_repeated_words(documents(spark, texts), min_words=window, crowd=crowd)
+    assert_like_brute_force(result, texts, window)
 
 
 def test_odd_rows(odd_docs):

@@ -47,7 +47,8 @@ def test_copies_common_lines_and_periodic_text(spark, window, crowd):
     texts += [unit * (size // len(unit)) for unit in ("x", "yz", prose(3, 8)) for size in (99, 100, 101, 102, 450)]
     texts += ["q" * 101, "r" * 100, base[:99]]
     texts = dict(zip(Random(0).sample(range(-500, 500), len(texts)), texts))
-    assert_like_brute_force(remove_repeated_bytes(documents(spark, texts), min_bytes=window, crowd=crowd), texts, window)
+    result = remove_repeated_bytes(documents(spark, texts), min_bytes=window, crowd=crowd)
+    assert_like_brute_force(result, texts, window)
 
 
 def test_a_character_that_is_cut_through_leaves_valid_text(spark):
