@@ -8,6 +8,7 @@ rows without an id go, rows that share one become one document, and a null text
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.llm.cli import run_from_command_line
 from hazecast.llm.corpus import one_per_id
 from hazecast.llm.decontamination import drop_contaminated
 from hazecast.llm.jobs import END_ID, read_table, word_encoder
@@ -62,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, function in STAGES:
         rows = stage(function(spark, rows, sf_dir))
     return rows
+
+
+if __name__ == "__main__":
+    run_from_command_line(run)
