@@ -27,11 +27,14 @@ _CALENDAR_SQL = {
 }
 
 
+def as_utc(value: datetime) -> datetime:
+    """`value` without a zone. One that has none is taken as UTC; one with a zone is converted."""
+    return value if value.utcoffset() is None else value.replace(tzinfo=None) - value.utcoffset()
+
+
 def moment(value: datetime) -> Column:
-    """A literal time. A value without a zone is taken as UTC; one with a zone is converted."""
-    if value.utcoffset() is not None:
-        value = value.replace(tzinfo=None) - value.utcoffset()
-    return F.expr(f"timestamp_ntz'{value.isoformat()}'")
+    """A literal time, in UTC."""
+    return F.expr(f"timestamp_ntz'{as_utc(value).isoformat()}'")
 
 
 def parse_wall_clock(text: Column) -> Column:

@@ -16,6 +16,8 @@ from hazecast.domain import SERIES_KEY
 from hazecast.functions.times import ceil_hour, floor_hour, hours, whole_hours_between
 from hazecast.operators.dedup import keep_first
 from hazecast.operators.repair import BY_TIME
+from hazecast.operators.time_cells import CELL_ROWS, with_time_cells
+from hazecast.runtime import checkpoint
 
 
 def last_by_hour(
@@ -39,31 +41,55 @@ def last_by_hour(
     return hourly.join(matches, ["city", "_hour"], "left").select(*requests.columns, "_row.*")
 
 
+def _nearest_times(timeline: DataFrame, cell_rows: int) -> DataFrame:
+    """For each moment of a timeline that is `wanted`, the time `_nearest` to it on its day.
+
+    Neighbours are found inside cells of a bounded size. What lies beyond a cell's edges comes from a window over
+    one summary row per cell.
+    """
+    cells = with_time_cells(timeline, timedelta(days=1), cell_rows)
+    of_day = "partition by city, date(first_ts) order by cell"
+    beyond = (
+        cells.groupBy("city", "cell")
+        .agg(*map(F.expr, ("min(ts) first_ts", "min(usable) first", "max(usable) last", "max(given) latest")))
+        .selectExpr(
+            "city",
+            "cell",
+            f"lag(last) ignore nulls over ({of_day}) as before_cell",
+            f"lead(first) ignore nulls over ({of_day}) as after_cell",
+            f"max(latest) over ({of_day} rows between unbounded preceding and unbounded following) as latest",
+        )
+    )
+    of_cell = "partition by city, cell order by ts, wanted"
+    neighbours = cells.join(beyond, ["city", "cell"]).selectExpr(
+        *SERIES_KEY,
+        "wanted",
+        "latest",
+        f"coalesce(max(usable) over ({of_cell} rows unbounded preceding), before_cell) as earlier",
+        f"coalesce(lead(usable) ignore nulls over ({of_cell}), after_cell) as later",
+    )
+    nearest = "if(later - ts < ts - earlier, later, coalesce(earlier, later, latest))"
+    return neighbours.where("wanted").selectExpr(*SERIES_KEY, f"{nearest} as _nearest")
+
+
 def nearest_in_day(
-    requests: DataFrame, data: DataFrame, values: Sequence[str], matched_time: str, needed: str = "aqi"
+    requests: DataFrame,
+    data: DataFrame,
+    values: Sequence[str],
+    matched_time: str,
+    needed: str = "aqi",
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Attach the `data` row of the request's own date that is nearest in time and has a value in `needed`.
 
     A tie goes to the earlier row. If no row of the day has that value, its latest row is taken. A window
-    holds the distinct moments of one city and day.
+    holds at most `cell_rows` moments of one city and day.
     """
-    row = F.struct(F.col("ts").alias(matched_time), *values)
-    timeline = data.select(*SERIES_KEY, F.lit(False).alias("_wanted"), row.alias("_row")).unionByName(
-        requests.select(*SERIES_KEY).distinct().withColumn("_wanted", F.lit(True)), allowMissingColumns=True
-    )
-    in_order = "partition by _date, city order by ts, _wanted"
-    usable = f"if(_row.{needed} is null, null, _row)"
-    neighbours = timeline.withColumn("_date", F.col("ts").cast("date")).selectExpr(
-        *SERIES_KEY,
-        "_wanted",
-        f"last({usable}, true) over ({in_order} rows unbounded preceding) as earlier",
-        f"lead({usable}) ignore nulls over ({in_order}) as later",
-        f"last(_row, true) over ({in_order} rows between unbounded preceding and unbounded following) as latest",
-    )
-    later_is_nearer = f"later.{matched_time} - ts < ts - earlier.{matched_time}"
-    matches = neighbours.where("_wanted").selectExpr(
-        *SERIES_KEY, f"if({later_is_nearer}, later, coalesce(earlier, later, latest)) as _row"
-    )
+    given = data.selectExpr(*SERIES_KEY, "false as wanted", "ts as given", f"if({needed} is null, null, ts) as usable")
+    wanted = requests.select(*SERIES_KEY).dropna().distinct().withColumn("wanted", F.lit(True))
+    nearest = _nearest_times(checkpoint(given.unionByName(wanted, allowMissingColumns=True)), cell_rows)
+    row = F.struct(F.col("ts").alias(matched_time), *values).alias("_row")
+    matches = nearest.join(data.select("city", F.col("ts").alias("_nearest"), row), ["city", "_nearest"])
     return requests.join(matches, list(SERIES_KEY), "left").select(*requests.columns, "_row.*")
 
 

@@ -1,19 +1,17 @@
 """Calendar columns, lags, rolling means, changes and labels, for the hourly, live and daily feature sets."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import AQI_AND_POLLUTANTS, GAP_FLAGS, SERIES_KEY
 from hazecast.feature_sets import DAILY, HOURLY, LIVE, RECURSIVE_LAGS, RECURSIVE_SPANS, FeatureSet
-from hazecast.functions.times import calendar_features, floor_day, floor_hour
+from hazecast.functions.times import calendar_features, floor_day
 from hazecast.operators.dedup import keep_last
 from hazecast.operators.repair import BY_TIME
-
-# A live series with more rows than this is cut into blocks that are computed side by side. With its lookback,
-# a block stays below the 4,096 rows beyond which Spark moves a window to a much slower buffer.
-BLOCK_ROWS = 3_000
+from hazecast.operators.time_cells import CELL_ROWS, with_time_cells
 
 
 def _window_sql(kind: str, measure: str, step: int, series: str, partial: bool) -> str:
@@ -69,35 +67,43 @@ def roll_up_daily(hourly: DataFrame) -> DataFrame:
     )
 
 
-def add_live_features(readings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Append the live features to `readings`, which hold each city and time once and are not gridded.
+def deal_into_blocks(readings: DataFrame, block_rows: int, lookback: int) -> DataFrame:
+    """Cut each series into blocks of consecutive rows, about `block_rows` long and never more than twice that.
 
-    No grid bounds these series, so their lengths are checked first. If one is longer than `block_rows`, whole
-    clock hours are dealt into blocks of about that size, and the hours that hold a block's lookback are copied
-    into it. The result is the same either way.
+    A row gets its `own_block`, and a copy for every `block` that needs it: its own, and the following ones whose
+    first rows look back to it.
     """
-    if readings.groupBy("city").count().where(F.col("count") > block_rows).isEmpty():
-        return add_features(readings, LIVE)
-    filed = readings.withColumn("clock_hour", floor_hour(F.col("ts")))
-    rows_so_far = "sum(count) over (partition by city order by clock_hour)"
+    filed = with_time_cells(readings, timedelta(hours=1), block_rows)
+    rows_so_far = "sum(count) over (partition by city order by cell)"
     past_first_block = (
-        filed.groupBy("city", "clock_hour")
+        filed.groupBy("city", "cell")
         .count()
         .selectExpr(
             "city",
-            "clock_hour",
+            "cell",
             f"({rows_so_far} - count) div {block_rows} as own_block",
-            f"({rows_so_far} + {LIVE.lookback}) div {block_rows} as last_block",
+            f"({rows_so_far} + {lookback}) div {block_rows} as last_block",
         )
         .where("last_block > 0")
     )
-    # The shuffle is spelt out because rows that are already partitioned by city would satisfy the window, unsplit.
-    dealt = (
-        filed.join(past_first_block, ["city", "clock_hour"], "left")
+    # The shuffle is spelt out because rows that are already partitioned by city would satisfy a window, unsplit.
+    return (
+        filed.join(past_first_block, ["city", "cell"], "left")
         .fillna(0, ["own_block", "last_block"])
         .select(*readings.columns, "own_block", F.explode(F.sequence("own_block", "last_block")).alias("block"))
         .repartition("city", "block")
     )
+
+
+def add_live_features(readings: DataFrame, block_rows: int = CELL_ROWS) -> DataFrame:
+    """Append the live features to `readings`, which hold each city and time once and are not gridded.
+
+    No grid bounds these series, so their lengths are checked first. If one is longer than `block_rows`, they are
+    computed in overlapping blocks, side by side. The result is the same either way.
+    """
+    if readings.groupBy("city").count().where(F.col("count") > block_rows).isEmpty():
+        return add_features(readings, LIVE)
+    dealt = deal_into_blocks(readings, block_rows, LIVE.lookback)
     return add_features(dealt, LIVE, ("city", "block")).where("block = own_block").drop("block", "own_block")
 
 

@@ -2,25 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.runtime import checkpoint
-
 BROADCAST_LIMIT_SETTING = "spark.hazecast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 32
 
 
+def summarize_for_join(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """One row per `key` with the named aggregates, to be joined to rows among which a key may be hot.
+
+    Adaptive execution splits a skewed join only if both sides are shuffled for it, and a plain aggregate would
+    already be partitioned by the key. Grouping by a struct of the key avoids that.
+    """
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return rows.groupBy(F.struct(key).alias("_key")).agg(*named).select("_key.*", *aggregates)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner-join `rows` to `summary`, which has one row per key.
+    """Inner-join `rows` to `summary`, which has one row per key and has been computed already, as by `checkpoint`.
 
-    The summary grows with the number of keys, so it is computed once and measured. A small one is
-    broadcast and `rows` stay where they are. A large one is joined on the keys plus a salt taken from the
-    column `spread_by`. The salt splits a hot key, and since no later step can reuse that partitioning,
-    adaptive execution is free to split it further.
+    The summary grows with the number of keys, so it is measured. A small one is broadcast and `rows` stay
+    where they are. A large one is joined on the keys plus a salt taken from the column `spread_by`. The salt
+    splits a hot key, and since no later step can reuse that partitioning, adaptive execution is free to split
+    it further.
     """
-    summary = checkpoint(summary)
     size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(summary), list(keys))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.domain import MEASURES, SERIES_KEY, WEATHER
@@ -14,6 +14,7 @@ from hazecast.functions.numbers import percent
 from hazecast.functions.times import hours_between, whole_hours_between
 from hazecast.operators.reshape import aggregate_each, slot_name
 from hazecast.operators.statistics import column_pairs
+from hazecast.operators.time_cells import span_start
 from hazecast.runtime import small_frame
 
 # The measures without which a backfill is of little use, and the share of nulls above which one is flagged.
@@ -127,45 +128,38 @@ def weather_coverage(table: DataFrame, features: Sequence[str]) -> DataFrame:
     return aggregate_each(table, ["city"], WEATHER, "measure", group_coverage)
 
 
-def _days_with_gaps(readings: DataFrame, longer_than_hours: float) -> DataFrame:
-    """A row per city and day with readings, with the array `gaps` of the long gaps that end in that day.
+def _spans_with_gaps(readings: DataFrame, longer_than_hours: float) -> DataFrame:
+    """Per city and short span of time: its rows, its distinct times and their range, and any long gap before it.
 
-    Gaps inside a day are found in its own sorted times. Only a day's first and last time go on to the window
-    that links the days, so that holds a city's days rather than its rows.
+    A span is too short to hold such a gap, so only its first and last time go on to the window that links the
+    spans. That holds one row per span, however many times or copies lie in it.
     """
-
-    def gap(previous: Column, current: Column) -> Column:
-        length = hours_between(previous, current)
-        found = F.struct(current.alias("ts"), previous.alias("previous_ts"), length.alias("gap_hours"))
-        return F.when(current > previous + F.lit(timedelta(hours=longer_than_hours)), found)
-
-    days = (
-        readings.groupBy(F.col("ts").cast("date"), "city")
-        .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set("ts")).alias("times"))
-        .select(
-            "city",
-            "n_rows",
-            F.array_size("times").alias("n_times"),
-            F.element_at("times", 1).alias("first_ts"),
-            F.element_at("times", -1).alias("last_ts"),
-            F.array_compact(F.transform("times", lambda ts, place: gap(F.get("times", place - 1), ts))).alias("gaps"),
+    limit = timedelta(hours=longer_than_hours)
+    spans = (
+        readings.groupBy("city", span_start(max(limit, timedelta.resolution)))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("ts").alias("n_times"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
         )
-        .withColumn("day_before", F.lag("last_ts").over(Window.partitionBy("city").orderBy("first_ts")))
+        .withColumn("previous_ts", F.lag("last_ts").over(Window.partitionBy("city").orderBy("first_ts")))
     )
-    overnight = gap(F.col("day_before"), F.col("first_ts"))
-    return days.withColumn("gaps", F.array_compact(F.array_prepend("gaps", overnight)))
+    previous, first = F.col("previous_ts"), F.col("first_ts")
+    return spans.withColumn("gap_hours", F.when(first > previous + F.lit(limit), hours_between(previous, first)))
 
 
 def gaps(readings: DataFrame, longer_than_hours: float = 2.0) -> DataFrame:
     """Every reading that comes more than `longer_than_hours` after its city's previous one."""
-    return _days_with_gaps(readings, longer_than_hours).select("city", F.inline("gaps"))
+    after_gaps = _spans_with_gaps(readings, longer_than_hours).where("gap_hours is not null")
+    return after_gaps.selectExpr("city", "first_ts as ts", "previous_ts", "gap_hours")
 
 
 def coverage(readings: DataFrame) -> DataFrame:
     """Per city: its time span, and how duplicates and gaps make its rows differ from one per hour."""
     expected_hours = whole_hours_between(F.min("first_ts"), F.max("last_ts")) + 1
     return (
-        _days_with_gaps(readings, longer_than_hours=1)
+        _spans_with_gaps(readings, longer_than_hours=1)
         .groupBy("city")
         .agg(
             F.min("first_ts").alias("first_ts"),
@@ -174,9 +168,9 @@ def coverage(readings: DataFrame) -> DataFrame:
             expected_hours.alias("expected_hours"),
             percent(F.sum("n_rows"), expected_hours).alias("coverage_pct"),
             (F.sum("n_rows") - F.sum("n_times")).alias("n_duplicates"),
-            F.sum(F.array_size("gaps")).alias("n_gaps"),
-            F.max(F.array_max("gaps.gap_hours")).alias("largest_gap_hours"),
-            F.expr("sum(aggregate(gaps.gap_hours, 0D, (total, length) -> total + length - 1)) as missing_hours"),
+            F.count("gap_hours").alias("n_gaps"),
+            F.max("gap_hours").alias("largest_gap_hours"),
+            F.expr("coalesce(sum(gap_hours - 1), 0) as missing_hours"),
         )
     )
 

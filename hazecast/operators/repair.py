@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.domain import GASES, MODEL_MEASURES, SERIES_KEY
-from hazecast.functions.times import MICROS_PER_HOUR, hours, micros_between, whole_hours_between
+from hazecast.domain import GASES, MODEL_MEASURES
+from hazecast.functions.times import MICROS_PER_HOUR, hours, micros_between, moment, whole_hours_between
 from hazecast.operators.dedup import first_arrivals
-from hazecast.operators.joins import join_summary
+from hazecast.operators.joins import join_summary, summarize_for_join
 from hazecast.operators.reshape import aggregate_each, with_sql
+from hazecast.runtime import checkpoint
 
 DEFAULT_WINDOW_DAYS = 90
 # A value is carried over this many missing hours; a longer gap is flagged as long.
@@ -23,12 +24,27 @@ CARRY_HOURS = 6
 BY_TIME = "partition by city order by ts"
 
 
-def trailing_window(readings: DataFrame, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
-    """The rows within `days` of their own city's latest time; all rows if `days` is 0 or less."""
+def trailing_spans(readings: DataFrame, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """Per city, its `latest` time and its `earliest` within `days` of that; of all its times if `days` is 0 or less.
+
+    One scan is enough. The times of a day that lie whole hours apart are folded into one row, with a bit for each
+    hour, and both aggregates read those few rows.
+    """
     if days <= 0:
-        return readings
-    cutoffs = readings.groupBy("city").agg((F.max("ts") - hours(24 * days)).alias("cutoff"))
-    return join_summary(readings, cutoffs, ["city"], spread_by="ts").where("ts >= cutoff").drop("cutoff")
+        return readings.groupBy("city").agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
+    folded = (
+        readings.where("city is not null")
+        .groupBy("city", (F.col("ts") - hours(F.hour("ts"))).alias("hour_zero"))
+        .agg(F.expr("bit_or(shiftleft(1, hour(ts))) as present"))
+    )
+    times = (
+        folded.withColumn("hour", F.expr("explode(sequence(0, 23))"))
+        .where("bit_get(present, hour) = 1")
+        .select("city", (F.col("hour_zero") + hours(F.col("hour"))).alias("ts"))
+    )
+    in_window = F.when(F.col("ts") >= F.col("latest") - hours(24 * days), F.col("ts"))
+    with_latest = times.join(summarize_for_join(times, "city", latest=F.max("ts")), "city")
+    return summarize_for_join(with_latest, "city", earliest=F.min(in_window), latest=F.max("ts"))
 
 
 def hourly_grid(
@@ -39,13 +55,12 @@ def hourly_grid(
     A step takes the first arrival with exactly its time, or nulls. Readings between steps are dropped.
     Without a `reading_id` column, `readings` must hold each city and time once.
     """
-    spans = (
-        trailing_window(readings.select(*SERIES_KEY), window_days)
-        .groupBy("city")
-        .agg(F.min("ts").alias("grid_start"), F.max("ts").alias("latest"))
-    )
-    grid_hours = whole_hours_between(F.col("grid_start"), F.col("latest")) + 1
-    spans = spans.select("city", "grid_start", (F.col("grid_start") + hours(grid_hours)).alias("grid_end"))
+    grid_end = F.col("earliest") + hours(whole_hours_between(F.col("earliest"), F.col("latest")) + 1)
+    spans = trailing_spans(readings, window_days)
+    spans = checkpoint(spans.select("city", F.col("earliest").alias("grid_start"), grid_end.alias("grid_end")))
+    if first_start := spans.agg(F.min("grid_start")).first()[0]:
+        # A literal bound lets the scan skip what is older than every city's window.
+        readings = readings.where(F.col("ts") >= moment(first_start))
 
     offset = micros_between(F.col("grid_start"), F.col("ts"))
     observed = join_summary(readings, spans, ["city"], spread_by="ts").where(

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.names import quoted
 from hazecast.operators.joins import join_summary
+from hazecast.runtime import checkpoint
 
-# Never decreases with the value, and changes with every 0.1 percent of it. Adding 750 makes the logarithm of
-# any double positive, so that the sign alone decides which side of zero a bucket lies on.
-_VALUE_BUCKET = "coalesce(signum(value) * rint(1024 * (ln(abs(value)) + 750)), 0)"
+# Never decreases with the value, and changes with every share 1 / {steps} of it. Adding 750 makes the logarithm
+# of any double positive, so that the sign alone decides which side of zero a bucket lies on.
+_VALUE_BUCKET = "coalesce(signum(value) * rint({steps} * (ln(abs(value)) + 750)), 0)"
+# A bucket has two million slices, and a slice can hold about as many distinct doubles.
+_BUCKET_STEPS, _SLICE_STEPS = 2**10, 2**31
 
 
 def _value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,14 +25,24 @@ def _value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.where("value is not null").groupBy(*keys, "value").agg(count.alias("n"))
 
 
+def _running_counts(counts: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Add `up_to`, the number of values up to each one, where `below` counts those in earlier buckets."""
+    sliced = counts.withColumn("slice", F.expr(_VALUE_BUCKET.format(steps=_SLICE_STEPS))).repartition(*bucket, "slice")
+    slices = sliced.groupBy(*bucket, "slice").agg(F.sum("n").alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy(*bucket).orderBy("slice")) - F.col("size")
+    offsets = slices.select(*bucket, "slice", earlier.alias("earlier"))
+    inside = F.sum("n").over(Window.partitionBy(*bucket, "slice").orderBy("value"))
+    return sliced.join(offsets, [*bucket, "slice"]).withColumn("up_to", F.col("below") + F.col("earlier") + inside)
+
+
 def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Per group with values, each named quantile q: the value at position q(n - 1), interpolated linearly.
 
     Spark's own `percentile` keeps all of a group's values in one buffer. Here values are counted into narrow
     ordered buckets, the running count over buckets tells which of them hold a wanted position, and only
-    those few buckets are sorted.
+    those few buckets are sorted, in slices side by side.
     """
-    counts = _value_counts(values, keys).withColumn("bucket", F.expr(_VALUE_BUCKET))
+    counts = _value_counts(values, keys).withColumn("bucket", F.expr(_VALUE_BUCKET.format(steps=_BUCKET_STEPS)))
     positions = {name: f"({q!r}D * (total - 1))" for name, q in quantiles.items()}
     group = Window.partitionBy(*keys)
     wanted_buckets = (
@@ -39,8 +52,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Mapping[s
         .withColumn("total", F.sum("size").over(group))
         .where(" or ".join(f"(below <= ceil({p}) and floor({p}) < below + size)" for p in positions.values()))
     )
-    up_to = F.col("below") + F.sum("n").over(Window.partitionBy(*keys, "bucket").orderBy("value"))
-    ranked = counts.join(wanted_buckets, [*keys, "bucket"]).withColumn("up_to", up_to)
+    ranked = _running_counts(counts.join(wanted_buckets, [*keys, "bucket"]), [*keys, "bucket"])
 
     def interpolated(position: str) -> str:
         lower, upper = (f"min(if(up_to > {edge}({position}), value, null))" for edge in ("floor", "ceil"))
@@ -63,7 +75,7 @@ def histogram(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     )
     bin_no = F.expr(f"int(least(floor(try_divide({bins} * (value - low), high - low)), {bins - 1}))")
     filled_bins = (
-        join_summary(counts, ranges, keys, spread_by="value")
+        join_summary(counts, checkpoint(ranges), keys, spread_by="value")
         .groupBy(*keys, "low", "high", bin_no.alias("bin_no"))
         .agg(F.sum("n").alias("n"))
         .groupBy(*keys, "low", "high")
