@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from typing import Any
+from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -36,8 +36,17 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def _values(annotation: Any) -> dict[str, Any]:
+    """How to parse an option of a plain type, which may be optional, a sequence or a choice of literals."""
+    if get_origin(annotation) is Literal:
+        return {"choices": get_args(annotation)}
+    kind = next(iter(get_args(annotation)), annotation)
+    parse = kind.fromisoformat if kind in (date, datetime) else kind
+    return {"type": parse, "nargs": "+" if get_origin(annotation) is Sequence else None}
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    """One option per keyword of the job, typed like its default."""
+    """One option per keyword of the job, typed as it is annotated."""
     for name, default in (job.__kwdefaults__ or {}).items():
         flag = f"--{name.replace('_', '-')}"
         if name == "pace":
@@ -47,11 +56,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--endpoints", nargs=len(FEEDS), metavar=tuple(FEEDS), help="the service's URLs")
         elif isinstance(default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-        elif isinstance(default, tuple):
-            command.add_argument(flag, type=type(default[0]), nargs="+", default=default, help="default: %(default)s")
         else:
-            kind = type(default).fromisoformat if isinstance(default, (date, datetime)) else type(default)
-            command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+            values = _values(job.__annotations__[name])
+            command.add_argument(flag, default=default, help="default: %(default)s", **values)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -28,9 +28,12 @@ AQI_CEILING = 500.0
 SERVED_FAMILIES = ("boostcat", "boost", "forest", "ridge")
 # The families whose reports are compared when each horizon's winner is chosen.
 COMPETING_FAMILIES = (*SERVED_FAMILIES, "sequence")
+# The registry name of the hourly sequence model, which covers all horizons.
+SEQUENCE_MODEL = "sequence_multihorizon"
 
 # No result depends on the wall clock. Jobs take the time as an argument and default to these.
 DEFAULT_CLOCK = datetime(2025, 2, 16, 20, 30)
+DEFAULT_RUN_DATE = DEFAULT_CLOCK.date()
 DEFAULT_BACKFILL_DATE = date(2025, 2, 10)
 
 

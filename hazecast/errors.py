@@ -7,3 +7,7 @@ class HazecastError(Exception):
 
 class MissingInputError(HazecastError):
     """A table, column, report or model that the job cannot do without is absent."""
+
+
+class ModelTooLargeError(HazecastError):
+    """A tree model has more nodes than may be loaded and sent to the executors."""

@@ -1,5 +1,6 @@
 """Declarations of the feature sets. Batch jobs, streams and serving all derive their columns from these."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from hazecast.domain import AQI_AND_POLLUTANTS, HORIZONS, MEASURES, MODEL_MEASURES, POLLUTANTS, WEATHER
@@ -71,6 +72,11 @@ class FeatureSet:
         """How many earlier rows a row's features can depend on."""
         return max(step for group in self.groups for step in group.steps)
 
+    def derived_from(self, measures: Collection[str]) -> list[str]:
+        """Those of `measures` that are features, and the features that are computed from them."""
+        history = (name for group in self.groups for name, (measure, _) in group.members.items() if measure in measures)
+        return [*(measure for measure in self.measures if measure in measures), *history]
+
     def actual(self, horizon: int) -> str:
         """The column with the AQI that came true `horizon` steps later."""
         return f"aqi_t_plus_{horizon}{self.unit}"

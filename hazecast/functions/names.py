@@ -1,12 +1,12 @@
 """Naming conventions for models and features, and literal lists and look-ups."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazecast.domain import PARTICLES, WEATHER
+from hazecast.domain import PARTICLES, SEQUENCE_MODEL, WEATHER
 
 
 def quoted(column_name: str) -> str:
@@ -37,7 +37,12 @@ def lookup(table: Mapping[Any, Any], key: Column) -> Column:
 
 def model_name(family: Column, horizon: Column) -> Column:
     """The registry name of a family's model for a horizon. One sequence model covers all horizons."""
-    return F.when(family == "sequence", "sequence_multihorizon").otherwise(F.format_string("%s_%dh", family, horizon))
+    return F.when(family == "sequence", SEQUENCE_MODEL).otherwise(F.format_string("%s_%dh", family, horizon))
+
+
+def window_inputs(features: Sequence[str], steps: int) -> list[str]:
+    """The names of a window's values laid end to end, oldest step first: FEATURE@STEP."""
+    return [f"{feature}@{step}" for step in range(steps) for feature in features]
 
 
 def base_measure(feature: Column) -> Column:

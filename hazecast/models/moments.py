@@ -97,34 +97,54 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Moments]]:
             yield key.as_py(), Moments.unpack(to_vector(packed.values), width.as_py())
 
 
-def reduce_moments(
-    rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, Moments]]]
-) -> dict[str, Moments]:
-    """Add up, per key, the moments that `summarize` finds in each partition. There must be only a few keys."""
+Summarize = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, Moments]]]
+# Makes the blocks of columns to summarize out of a batch's `inputs` and its labels.
+Columns = Callable[[np.ndarray, np.ndarray], tuple]
+
+
+def _partials(rows: DataFrame, summarize: Summarize) -> DataFrame:
     partials = rows.mapInArrow(lambda batches: _pack(_total(summarize(batches))), _PARTIAL_SCHEMA)
     lanes = partials.repartition("key", F.spark_partition_id() % _MERGE_LANES)
-    merged = lanes.mapInArrow(lambda batches: _pack(_total(_unpack(batches))), _PARTIAL_SCHEMA)
-    return _total(_unpack(merged.toArrow().to_batches()))
+    return lanes.mapInArrow(lambda batches: _pack(_total(_unpack(batches))), _PARTIAL_SCHEMA)
+
+
+def reduce_moments(rows: DataFrame, summarize: Summarize) -> dict[str, Moments]:
+    """Add up, per key, the moments that `summarize` finds in each partition. There must be only a few keys."""
+    return _total(_unpack(_partials(rows, summarize).toArrow().to_batches()))
+
+
+def horizon_partials(rows: DataFrame, split: Column, columns: Columns) -> DataFrame:
+    """A few partial moments per `key`, for `HorizonMoments`. A key ends with the rows' `split`."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Moments]]:
+        for batch in batches:
+            blocks = columns(to_matrix(batch["inputs"]), to_matrix(batch["labels"]))
+            yield from split_by_key(batch["key"], np.hstack(blocks))
+
+    has_label = (F.expr(f"if({HOURLY.delta(horizon)} is null, '0', '1')") for horizon in HOURLY.horizons)
+    key, labels = F.concat(*has_label, split).alias("key"), value_array(HOURLY.labels).alias("labels")
+    return _partials(rows.select(key, "inputs", labels), summarize)
 
 
 class HorizonMoments:
     """Per horizon and split, the moments of the vectorized rows that have that horizon's label, all from one pass.
 
-    `columns` makes the blocks of columns to summarize out of a batch's `inputs` and its labels. Rows are
-    grouped by which labels they have, so each is multiplied out once, not once per horizon.
+    Rows are grouped by which labels they have, so each is multiplied out once, not once per horizon. A row's split is
+    one name, or one for each horizon with spaces between them.
     """
 
-    def __init__(self, rows: DataFrame, split: Column, columns: Callable[[np.ndarray, np.ndarray], tuple]):
-        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Moments]]:
-            for batch in batches:
-                blocks = columns(to_matrix(batch["inputs"]), to_matrix(batch["labels"]))
-                yield from split_by_key(batch["key"], np.hstack(blocks))
+    def __init__(self, partials: pa.Table):
+        self._groups = _total(_unpack(partials.to_batches()))
 
-        has_label = (F.expr(f"if({HOURLY.delta(horizon)} is null, '0', '1')") for horizon in HOURLY.horizons)
-        key, labels = F.concat(*has_label, split).alias("key"), value_array(HOURLY.labels).alias("labels")
-        self._groups = reduce_moments(rows.select(key, "inputs", labels), summarize)
+    @staticmethod
+    def gather(rows: DataFrame, split: Column, columns: Columns) -> "HorizonMoments":
+        return HorizonMoments(horizon_partials(rows, split, columns).toArrow())
 
     def of(self, horizon: int, split: str) -> Moments | None:
         position, width = HOURLY.horizons.index(horizon), len(HOURLY.horizons)
-        keys = sorted(key for key in self._groups if key[position] == "1" and key[width:] == split)
-        return pooled(self._groups[key] for key in keys)
+
+        def belongs(key: str) -> bool:
+            names = key[width:].split(" ")
+            return key[position] == "1" and names[position % len(names)] == split
+
+        return pooled(self._groups[key] for key in sorted(filter(belongs, self._groups)))

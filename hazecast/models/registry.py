@@ -1,15 +1,21 @@
 """The model registry: versions and stages, stored models, and the record of each training run."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
+from typing import TypeVar
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.domain import COMPETING_FAMILIES
+from hazecast.domain import COMPETING_FAMILIES, SEQUENCE_MODEL
+from hazecast.errors import ModelTooLargeError
 from hazecast.feature_sets import HOURLY
-from hazecast.models.stored import StoredModel
+from hazecast.models.sequence import SequenceModel
+from hazecast.models.stored import MAX_NODES_SETTING, StoredModel, node_limit
 from hazecast.operators.dedup import keep_last
 from hazecast.operators.promotion import served_versions
 from hazecast.runtime import run_together
@@ -20,6 +26,8 @@ log = logging.getLogger(__name__)
 
 ARTIFACT_COLUMNS = ("intercept", "features", "terms", "nodes", "fills")
 
+_Model = TypeVar("_Model", StoredModel, SequenceModel)
+
 
 @dataclass(frozen=True)
 class RegisteredModel:
@@ -32,7 +40,7 @@ class RegisteredModel:
     run_id: str | None = None
     test_rmse: float | None = None
     test_r2: float | None = None
-    model: StoredModel | None = None
+    model: StoredModel | SequenceModel | None = None
 
 
 class Registry:
@@ -44,9 +52,14 @@ class Registry:
     def versions(self) -> DataFrame:
         return self._warehouse.read("model_versions")
 
+    def nodes(self) -> DataFrame:
+        """The nodes of all tree models by `run_id`, whether they are stored in their artifact or as rows."""
+        inside = self._warehouse.read_or_empty("model_artifacts").select("run_id", F.inline("nodes"))
+        return inside.unionByName(self._warehouse.read_or_empty("model_nodes"))
+
     def served(self) -> list[RegisteredModel]:
         """The production model of each horizon that has one, by horizon."""
-        return sorted(self._load(served_versions(self.versions()), HOURLY.features), key=lambda each: each.horizon_h)
+        return sorted(self.load(served_versions(self.versions()), HOURLY.features), key=lambda each: each.horizon_h)
 
     def latest(
         self, names: Sequence[str], features: Sequence[str] = HOURLY.features, stage: str | None = None
@@ -56,7 +69,7 @@ class Registry:
         if stage:
             versions = versions.where(F.col("current_stage") == stage)
         highest = keep_last(versions, ["model_name"], ["model_version", "creation_timestamp", "run_id"])
-        loaded = self._load(highest.drop("current_stage", "creation_timestamp"), features)
+        loaded = self.load(highest.drop("current_stage", "creation_timestamp"), features)
         found = {each.model_name: each for each in loaded}
         for name in sorted(set(names) - set(found)):
             log.warning("The registry has no version of %s to use.", name)
@@ -64,17 +77,20 @@ class Registry:
 
     def start_from(self, source: Warehouse) -> None:
         """Take over the tables of another registry, unless this one has been written to already."""
-        for name in ("metric_files", "model_artifacts", "model_versions"):
+        for name in ("metric_files", "model_artifacts", "model_nodes", "sequence_artifacts", "model_versions"):
             table = self._warehouse.table(name)
             if source.has(name) and not table.exists():
-                table.overwrite(source.read(name))
+                table.overwrite(source.read(name), sources=source.delivery(name))
 
-    def register(self, runs: DataFrame, reporting: Sequence[str] = ()) -> None:
+    def register(
+        self, runs: DataFrame, run_date: date, nodes: DataFrame | None = None, reporting: Sequence[str] = ()
+    ) -> None:
         """Give each run the next version of its `model_name`, in stage 'None'. A known `run_id` gets no second one.
 
         `runs` has `run_id`, `model_name`, `test_rmse` and `test_r2`, and the stored model's columns if there is
-        one; whatever else it records goes to the table model_runs. The metric reports of the `reporting` families
-        are entered for the next promotion, if they compete. Versions come last, so that none lacks its model.
+        one, with its trees in `nodes`; whatever else it records goes to the table model_runs. The metric reports of
+        the `reporting` families are entered for the promotion of `run_date`, if they compete. Versions come last, so
+        that none lacks its model. They count as created on that day, and after all earlier versions.
         """
         warehouse = self._warehouse
         self.start_from(warehouse)
@@ -82,12 +98,15 @@ class Registry:
         if "nodes" in runs.columns:
             artifacts = runs.select("run_id", *ARTIFACT_COLUMNS)
             writes.append(lambda: warehouse.table("model_artifacts").upsert(artifacts, ["run_id"]))
+        if nodes is not None:
+            writes.append(lambda: warehouse.table("model_nodes").replace(runs.select("run_id"), nodes))
         if competing := [family for family in reporting if family in COMPETING_FAMILIES]:
-            writes.append(lambda: file_metric_reports(warehouse, competing))
+            writes.append(lambda: file_metric_reports(warehouse, competing, run_date))
         run_together(warehouse.spark, writes)
 
         versions = self._warehouse.read_or_empty("model_versions")
         highest = versions.groupBy("model_name").agg(F.max("model_version").alias("highest"))
+        last_created = versions.agg(F.max("creation_timestamp")).first()[0] or 0
         added = (
             runs.join(versions, "run_id", "left_anti")
             .join(highest, "model_name", "left")
@@ -96,7 +115,7 @@ class Registry:
                 "model_name",
                 "coalesce(highest, 0) + row_number() over (partition by model_name order by run_id) as model_version",
                 "'None' as current_stage",
-                "unix_millis(current_timestamp()) as creation_timestamp",
+                f"greatest(unix_date(date'{run_date}') * 86400000L, {last_created + 1}L) as creation_timestamp",
                 "test_rmse",
                 "test_r2",
             )
@@ -109,26 +128,51 @@ class Registry:
         staged = moved.withColumn("current_stage", F.coalesce("new_stage", "current_stage")).drop("new_stage")
         self._warehouse.table("model_versions").overwrite(staged, tag)
 
-    def _load(self, chosen: DataFrame, features: Sequence[str]) -> list[RegisteredModel]:
-        """Fetch the models of a few chosen versions. One that is absent or broken is reported and left as None."""
+    def load(self, chosen: DataFrame, features: Sequence[str] = HOURLY.features) -> list[RegisteredModel]:
+        """Fetch the models of a few chosen versions. One that is absent, broken or too large is reported and None."""
         versions = chosen.toArrow().to_pylist()
-        wanted = F.col("run_id").isin([version["run_id"] for version in versions])
-        artifacts = self._warehouse.read_or_empty("model_artifacts").where(wanted).toArrow().to_pylist()
-        stored = {artifact["run_id"]: artifact for artifact in artifacts}
-
-        def load(version: dict) -> StoredModel | None:
-            label = f"{version['model_name']} version {version['model_version']}"
-            if version["run_id"] not in stored:
-                log.warning("%s has no stored model.", label)
-                return None
-            try:
-                model = StoredModel.from_artifact(stored[version["run_id"]])
-            except (KeyError, TypeError, ValueError, ArithmeticError):
-                log.exception("The stored model of %s is broken.", label)
-                return None
-            if unknown := set(model.features) - set(features):
-                log.warning("%s needs features that are not computed: %s.", label, sorted(unknown))
-                return None
-            return model
-
-        return [RegisteredModel(**version, model=load(version)) for version in versions]
+        sequences = [version["run_id"] for version in versions if version["model_name"] == SEQUENCE_MODEL]
+        builders = self._tabular_builders([version["run_id"] for version in versions])
+        if sequences:
+            found = self._warehouse.read_or_empty("sequence_artifacts").where(F.col("run_id").isin(sequences))
+            for artifact in found.toArrow().to_pylist():
+                builders[artifact["run_id"]] = partial(SequenceModel.from_artifact, artifact)
+        return [
+            RegisteredModel(**version, model=_build(version, builders.get(version["run_id"]), features))
+            for version in versions
+        ]
+
+    def _tabular_builders(self, run_ids: Sequence[str]) -> dict[str, Callable[[], StoredModel]]:
+        """For those of the runs that have a stored model, a function that builds it. Nodes are counted first."""
+        spark, wanted = self._warehouse.spark, F.col("run_id").isin(run_ids)
+        artifacts = self._warehouse.read_or_empty("model_artifacts").where(wanted).drop("nodes")
+        nodes = self.nodes().where(wanted)
+        rows, sizes = run_together(spark, [artifacts.toArrow, nodes.groupBy("run_id").count().collect])
+        too_large = [run_id for run_id, size in sizes if size > node_limit(spark)]
+        loaded = nodes.where(~F.col("run_id").isin(too_large)).toArrow()
+
+        def build(artifact: dict) -> StoredModel:
+            if artifact["run_id"] in too_large:
+                raise ModelTooLargeError(f"It has more nodes than {MAX_NODES_SETTING} allows.")
+            return StoredModel.from_artifact(artifact, loaded.filter(pc.field("run_id") == artifact["run_id"]))
+
+        return {artifact["run_id"]: partial(build, artifact) for artifact in rows.to_pylist()}
+
+
+def _build(version: dict, builder: Callable[[], _Model] | None, features: Sequence[str]) -> _Model | None:
+    label = f"{version['model_name']} version {version['model_version']}"
+    if builder is None:
+        log.warning("%s has no stored model.", label)
+        return None
+    try:
+        model = builder()
+    except ModelTooLargeError as refusal:
+        log.error("%s is not loaded. %s", label, refusal)
+        return None
+    except (KeyError, TypeError, ValueError, ArithmeticError):
+        log.exception("The stored model of %s is broken.", label)
+        return None
+    if unknown := set(model.features) - set(features):
+        log.warning("%s needs features that are not computed: %s.", label, sorted(unknown))
+        return None
+    return model

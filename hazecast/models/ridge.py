@@ -16,7 +16,7 @@ from hazecast.feature_sets import HOURLY
 from hazecast.functions.names import text_array, value_array
 from hazecast.models.arrays import to_matrix, to_vector
 from hazecast.models.moments import HorizonMoments, Moments
-from hazecast.models.stored import Fit
+from hazecast.models.stored import Fit, LinearModel
 
 ALPHAS = (0.01, 0.1, 1.0, 10.0, 100.0)
 # A column whose range is below this is constant up to floating-point noise.
@@ -97,8 +97,10 @@ class RidgeSearch:
     val: Moments
 
     @staticmethod
-    def run(train: Moments, val: Moments, horizon: int, alphas: Sequence[float]) -> "RidgeSearch":
-        solver, label = RidgeSolver(train, _INPUTS), _COLUMNS.index(HOURLY.delta(horizon))
+    def run(
+        train: Moments, val: Moments, horizon: int, alphas: Sequence[float] = ALPHAS, inputs: Sequence[int] = _INPUTS
+    ) -> "RidgeSearch":
+        solver, label = RidgeSolver(train, inputs), _COLUMNS.index(HOURLY.delta(horizon))
         return RidgeSearch([solver.fit(label, alpha) for alpha in alphas], train, val)
 
     @property
@@ -108,13 +110,14 @@ class RidgeSearch:
 
     def as_fit(self) -> Fit:
         trials = [({"alpha": candidate.alpha}, candidate.rmse(self.val)) for candidate in self.candidates]
-        return Fit(self.best.artifact(_COLUMNS), {"alpha": self.best.alpha}, trials)
+        artifact = self.best.artifact(_COLUMNS)
+        return Fit(LinearModel(artifact), artifact, {"alpha": self.best.alpha}, trials)
 
 
 def search_ridge(split_rows: DataFrame, alphas: Sequence[float] = ALPHAS) -> dict[int, RidgeSearch]:
     """Tune one ridge model per horizon that has complete train and val examples, in a single pass."""
     usable = split_rows.where("is_complete and data_split != 'test'")
-    moments = HorizonMoments(usable, F.col("data_split"), lambda inputs, labels: (inputs, labels))
+    moments = HorizonMoments.gather(usable, F.col("data_split"), lambda inputs, labels: (inputs, labels))
     searches = {}
     for horizon in HOURLY.horizons:
         train, val = (moments.of(horizon, name) for name in ("train", "val"))

@@ -11,7 +11,7 @@ from hazecast.feature_sets import HOURLY
 from hazecast.functions.names import value_array
 from hazecast.models.moments import HorizonMoments, Moments, pooled
 from hazecast.models.ridge import RidgeSolver
-from hazecast.operators.examples import chronological_split
+from hazecast.operators.examples import split_of_labelled
 
 STUDY_ALPHA = 100.0
 # The inputs under study, in the order of the feature table.
@@ -85,7 +85,7 @@ class HorizonStudy:
 def study_horizons(features: DataFrame) -> list[HorizonStudy]:
     """A study for each horizon that has labelled rows."""
     rows = features.select(*SERIES_KEY, value_array(CANDIDATES).alias("inputs"), *HOURLY.labels)
-    split_rows = chronological_split(rows, train_until=0.8, val_until=0.8)
-    moments = HorizonMoments(split_rows, F.col("data_split"), lambda x, labels: (x, np.isnan(x), labels, labels**2))
+    rows = rows.withColumn("splits", F.concat_ws(" ", *(split_of_labelled(HOURLY.delta(h)) for h in HOURLY.horizons)))
+    moments = HorizonMoments.gather(rows, F.col("splits"), lambda x, labels: (x, np.isnan(x), labels, labels**2))
     splits = {h: [moments.of(h, name) for name in ("train", "test")] for h in HOURLY.horizons}
     return [HorizonStudy(horizon, train, test) for horizon, (train, test) in splits.items() if train or test]

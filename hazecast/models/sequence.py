@@ -10,6 +10,8 @@ Windows are never written out. Rows arrive sorted, and a task slides over them w
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import cycle, product
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from hazecast.domain import SERIES_KEY
 from hazecast.feature_sets import FeatureSet
 from hazecast.functions.aqi import on_scale
-from hazecast.functions.names import value_array
+from hazecast.functions.names import value_array, window_inputs
 from hazecast.models.arrays import from_matrix, to_matrix, to_vector
 from hazecast.models.moments import Moments, pooled, reduce_moments, split_by_key
 from hazecast.models.ridge import CONSTANT_RANGE, RidgeSolver
@@ -33,10 +35,6 @@ from hazecast.runtime import cached
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
 PENALTY_WITHOUT_VAL = 0.1
 
-SEQUENCE_MODEL_SCHEMA = (
-    "features array<string>, window_length int, horizons array<int>, center array<double>, spread array<double>, "
-    "penalties array<double>, intercepts array<double>, weights array<array<array<double>>>"
-)
 _SCORED_SCHEMA = (
     "city string, ts timestamp_ntz, stretch string, aqi double, actuals array<double>, deltas array<double>"
 )
@@ -53,15 +51,18 @@ def lag_profiles(length: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SequenceModel:
-    """`weights` is indexed by horizon, step and feature, and applies to standardized values."""
+    """`weights` is indexed by horizon, step and feature, and applies to standardized values.
+
+    The `penalties` that tuning chose are known only for a model that has just been fitted.
+    """
 
     features: tuple[str, ...]
     horizons: tuple[int, ...]
     center: np.ndarray
     spread: np.ndarray
-    penalties: np.ndarray
     intercepts: np.ndarray
     weights: np.ndarray
+    penalties: np.ndarray | None = None
 
     @property
     def window_length(self) -> int:
@@ -74,24 +75,31 @@ class SequenceModel:
         return self.intercepts + sum(by_step)
 
     def flattened(self, horizon: int) -> LinearModel:
-        """One horizon as a plain linear model over a window's values laid end to end, named FEATURE@STEP."""
-        terms = [
-            {"feature": f"{feature}@{step}", "center": center, "spread": spread, "weight": weight}
-            for step, weights in enumerate(self.weights[self.horizons.index(horizon)])
-            for feature, center, spread, weight in zip(self.features, self.center, self.spread, weights)
-        ]
-        intercept = self.intercepts[self.horizons.index(horizon)]
-        return LinearModel({"intercept": intercept, "features": [term["feature"] for term in terms], "terms": terms})
-
-    def as_record(self) -> dict[str, Any]:
-        """This model as a row of `SEQUENCE_MODEL_SCHEMA`."""
-        fields = {name: np.asarray(value).tolist() for name, value in vars(self).items()}
-        return {**fields, "window_length": self.window_length}
+        """One horizon as a plain linear model over the `window_inputs`."""
+        position, names = self.horizons.index(horizon), window_inputs(self.features, self.window_length)
+        columns = zip(names, cycle(self.center), cycle(self.spread), self.weights[position].ravel())
+        terms = [dict(zip(("feature", "center", "spread", "weight"), term)) for term in columns]
+        return LinearModel({"intercept": self.intercepts[position], "features": names, "terms": terms})
+
+    def as_artifact(self, hours_per_step: int = 1) -> dict[str, Any]:
+        """This model as a row of the sequence_artifacts table, where horizons are in hours and steps count from 1."""
+        horizons = [horizon * hours_per_step for horizon in self.horizons]
+        places = product(horizons, range(1, self.window_length + 1), self.features)
+        return {
+            "scaling": list(zip(self.features, self.center, self.spread)),
+            "intercepts": list(zip(horizons, self.intercepts)),
+            "terms": [(*place, weight) for place, weight in zip(places, self.weights.ravel())],
+        }
 
     @staticmethod
-    def from_record(record: Mapping[str, Any]) -> "SequenceModel":
-        arrays = (np.array(record[name]) for name in ("center", "spread", "penalties", "intercepts", "weights"))
-        return SequenceModel(tuple(record["features"]), tuple(record["horizons"]), *arrays)
+    def from_artifact(artifact: Mapping[str, Any]) -> "SequenceModel":
+        features, center, spread = zip(*map(itemgetter("feature", "center", "spread"), artifact["scaling"]))
+        horizons, intercepts = zip(*map(itemgetter("horizon_h", "intercept"), artifact["intercepts"]))
+        given = {(term["horizon_h"], term["step"], term["feature"]): term["weight"] for term in artifact["terms"]}
+        steps = range(1, max(step for _, step, _ in given) + 1)
+        weights = np.array([given[place] for place in product(horizons, steps, features)], float)
+        arrays = (np.array(values, float) for values in (center, spread, intercepts))
+        return SequenceModel(features, horizons, *arrays, weights.reshape(len(horizons), len(steps), len(features)))
 
 
 def _sliding(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -1,6 +1,7 @@
 """From whatever features a city has to guarded forecasts."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from hazecast.feature_sets import CALENDAR, HOURLY
 from hazecast.functions.aqi import band, guarded_forecast
-from hazecast.functions.names import value_array
+from hazecast.functions.names import value_array, window_inputs
 from hazecast.functions.numbers import double_literal
 from hazecast.functions.times import calendar_features, moment
 from hazecast.models.registry import RegisteredModel
+from hazecast.models.sequence import SequenceModel
 from hazecast.models.stored import predictions
 from hazecast.operators.reshape import with_sql
 from hazecast.runtime import small_frame
@@ -89,32 +91,68 @@ def forecast(rows: DataFrame, served: Sequence[RegisteredModel], keep: Sequence[
 
     An entry without a model gives a null `predicted_delta` and `forecast`; the others are not affected.
     """
+    return _score(with_model_inputs(rows), _FEATURES, served, keep)
+
+
+def _score(
+    vectors: DataFrame, names: Sequence[str], served: Sequence[RegisteredModel], keep: Sequence[Column | str]
+) -> DataFrame:
     entries = sorted(served, key=lambda each: each.model is None)
     descriptions = (
         {**vars(each), "slot": slot, "n_features": len(each.model.features) if each.model else None}
         for slot, each in enumerate(entries)
     )
     described = small_frame(
-        rows.sparkSession,
+        vectors.sparkSession,
         descriptions,
         "slot int, horizon_h int, model_family string, model_name string, model_version int, n_features int, "
         "test_rmse double, test_r2 double",
     )
-    deltas = predictions([each.model for each in entries if each.model], F.col("inputs"), _FEATURES)
+    deltas = predictions([each.model for each in entries if each.model], "inputs", names)
     slots = F.lit(list(range(len(entries)))).cast("array<int>")
     # There is one description per horizon.
     return (
-        with_model_inputs(rows)
-        .select(*keep, "current_aqi", deltas.alias("deltas"))
+        vectors.select(*keep, "current_aqi", deltas.alias("deltas"))
         .withColumn("slot", F.explode(slots))
-        .withColumn("predicted_delta", F.get("deltas", "slot"))
+        .withColumn("predicted_delta", F.nanvl(F.get("deltas", "slot"), F.lit(None)))
         .join(F.broadcast(described), "slot")
         .withColumn("forecast", guarded_forecast(F.col("current_aqi"), F.col("predicted_delta"), F.col("horizon_h")))
         .drop("slot", "deltas")
     )
 
 
+def _as_published(forecasts: DataFrame) -> DataFrame:
+    shown = forecasts.withColumn("forecast", F.round("forecast", 1))
+    return shown.withColumn("band", band(F.col("forecast")))
+
+
 def published_forecast(rows: DataFrame, served: Sequence[RegisteredModel], keep: Sequence[Column | str]) -> DataFrame:
     """`forecast` as it is shown: at one decimal, with its band."""
-    shown = forecast(rows, served, keep).withColumn("forecast", F.round("forecast", 1))
-    return shown.withColumn("band", band(F.col("forecast")))
+    return _as_published(forecast(rows, served, keep))
+
+
+def rows_needed(served: Sequence[RegisteredModel]) -> int:
+    """How many of a city's last feature rows the served models read. They include at most one sequence model."""
+    return max((each.model.window_length for each in served if isinstance(each.model, SequenceModel)), default=1)
+
+
+def forecast_from_windows(last_rows: DataFrame, served: Sequence[RegisteredModel]) -> DataFrame:
+    """`published_forecast` from each city's latest hour, for models of any family.
+
+    `last_rows` holds up to `rows_needed` feature rows per city. With fewer, a sequence model gives no forecast.
+    """
+    length = rows_needed(served)
+    steps = F.sort_array(F.collect_list(F.struct("ts", "current_aqi", "inputs"))).alias("steps")
+    latest, unknown = F.element_at("steps", -1), F.array_repeat(F.lit(None).cast("double"), length * len(_FEATURES))
+    window = F.when(F.size("steps") == length, F.flatten("steps.inputs")).otherwise(unknown)
+    vectors = with_model_inputs(last_rows).groupBy("city").agg(steps).select(
+        "city",
+        latest["ts"].alias("ts"),
+        latest["current_aqi"].alias("current_aqi"),
+        F.concat(latest["inputs"], window).alias("inputs"),
+    )
+    flat = [
+        replace(each, model=each.model.flattened(each.horizon_h)) if isinstance(each.model, SequenceModel) else each
+        for each in served
+    ]
+    return _as_published(_score(vectors, [*_FEATURES, *window_inputs(_FEATURES, length)], flat, ["city", "ts"]))

@@ -1,7 +1,8 @@
 """Stored models, and scoring DataFrames with them.
 
 Every tabular model, whoever trained it, is kept as one row of the model_artifacts table: an intercept plus
-either linear terms or tree nodes, with its inputs listed by name. Scoring and explaining need nothing else.
+either linear terms or tree nodes, with its inputs listed by name. Nodes may instead be rows of the model_nodes table.
+Scoring and explaining need nothing else.
 """
 
 from abc import ABC, abstractmethod
@@ -11,13 +12,33 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.models.arrays import from_matrix, to_matrix
+from hazecast.errors import ModelTooLargeError
+from hazecast.functions.numbers import double_literal
+from hazecast.models.arrays import from_matrix, to_matrix, to_vector
+
+# A loaded node takes about 60 bytes, in the application's own process and in every Python worker.
+MAX_NODES_SETTING = "spark.hazecast.maxModelNodes"
+DEFAULT_MAX_NODES = 10_000_000
 
 # Rows are scored in slices of about this many row-and-part cells, which fit the processor's cache.
 _CELLS_PER_SLICE = 32_768
+# Beyond this many terms, compiling their SQL takes longer than a trip to Python.
+_MAX_SQL_TERMS = 1_000
+
+
+def node_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_NODES_SETTING, str(DEFAULT_MAX_NODES)))
+
+
+def load_nodes(nodes: DataFrame, at_most: int) -> pa.Table:
+    """The nodes of one model, which are known to be `at_most` so many, provided that is within the limit."""
+    if at_most > node_limit(nodes.sparkSession):
+        raise ModelTooLargeError(f"{at_most} nodes exceed {MAX_NODES_SETTING}; raise that or min_leaf_rows.")
+    return nodes.toArrow()
 
 
 class StoredModel(ABC):
@@ -31,8 +52,12 @@ class StoredModel(ABC):
         self._column_of = {name: column for column, name in enumerate(self.features)}
 
     @staticmethod
-    def from_artifact(artifact: Mapping[str, Any]) -> "StoredModel":
-        return TreeEnsemble(artifact) if artifact["nodes"] else LinearModel(artifact)
+    def from_artifact(artifact: Mapping[str, Any], nodes: pa.Table | None = None) -> "StoredModel":
+        """The model of a model_artifacts row, with the row's own nodes unless `nodes` are given."""
+        nodes = pa.Table.from_pylist(artifact["nodes"]) if nodes is None else nodes
+        if not (nodes.num_rows or artifact["terms"]):
+            raise ValueError("The model has neither terms nor nodes.")
+        return TreeEnsemble(artifact, nodes) if nodes.num_rows else LinearModel(artifact)
 
     @abstractmethod
     def parts(self, x: np.ndarray, which: np.ndarray | slice = slice(None)) -> np.ndarray:
@@ -76,29 +101,53 @@ class LinearModel(StoredModel):
     def parts_using(self, columns: Sequence[int]) -> np.ndarray:
         return np.flatnonzero(np.isin(self.column, columns))
 
+    def as_sql(self, inputs: str, names: Sequence[str]) -> str:
+        """The model's output for the array `inputs`, whose elements are the features `names`."""
+
+        def value(column: int) -> str:
+            element = f"{inputs}[{names.index(self.features[column])}]"
+            return element if self._fills is None else f"coalesce({element}, {double_literal(self._fills[column])})"
+
+        terms = (
+            f"({value(column)} - {double_literal(center)}) * {double_literal(slope)}"
+            for column, center, slope in zip(self.column, self.center, self.slope)
+        )
+        return " + ".join([double_literal(self.intercept), *terms])
+
 
 class TreeEnsemble(StoredModel):
     """Each tree adds one leaf's value. The nodes of all trees lie in flat arrays; a leaf is its own child."""
 
-    def __init__(self, artifact: Mapping[str, Any]):
-        nodes = sorted(artifact["nodes"], key=lambda node: (node["tree_no"], node["node_no"]))
-        index = {(node["tree_no"], node["node_no"]): position for position, node in enumerate(nodes)}
-        trees, self._tree = np.unique([node["tree_no"] for node in nodes], return_inverse=True)
+    def __init__(self, artifact: Mapping[str, Any], nodes: pa.Table):
+        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        trees, self._tree = np.unique(to_vector(nodes["tree_no"]), return_inverse=True)
         super().__init__(artifact, len(trees))
+        keys = (self._tree << 32) | to_vector(nodes["node_no"])
+
+        def positions(tree: np.ndarray, node_no: np.ndarray | int) -> np.ndarray:
+            found = np.searchsorted(keys, (tree << 32) | node_no)
+            if (keys.take(found, mode="clip") != (tree << 32) | node_no).any():
+                raise ValueError("A tree lacks some of its nodes.")
+            return found
+
+        def numbers(name: str) -> np.ndarray:
+            return to_vector(nodes[name].cast(pa.float64()))
+
+        self.roots = positions(np.arange(len(trees)), 0)
+        self.is_leaf = to_vector(nodes["left_no"].is_null())
+        sides = (np.where(self.is_leaf, numbers("node_no"), numbers(side)) for side in ("left_no", "right_no"))
+        self.children = np.column_stack([positions(self._tree, side.astype(np.int64)) for side in sides])
+        columns = pc.index_in(nodes["feature"].cast(pa.string()), pa.array(self.features, pa.string()))
+        if (to_vector(columns.is_null()) & ~self.is_leaf).any():
+            raise ValueError("A split uses a feature that the model does not list.")
+        self.column = to_vector(columns.fill_null(0)).astype(np.intp)
+        self.value, self.cover, self._threshold = map(numbers, ("leaf_value", "cover", "threshold"))
 
-        def children(node: Mapping[str, Any]) -> list[int]:
-            sides = ("node_no", "node_no") if node["left_no"] is None else ("left_no", "right_no")
-            return [index[node["tree_no"], node[side]] for side in sides]
-
-        self.roots = np.array([index[tree, 0] for tree in trees], dtype=np.intp)
-        self.children = np.array([children(node) for node in nodes], dtype=np.intp)
-        self.is_leaf = self.children[:, 0] == np.arange(len(nodes))
-        self.column = np.array([0 if n["left_no"] is None else self._column_of[n["feature"]] for n in nodes])
-        self.value = np.array([node["leaf_value"] for node in nodes], dtype=float)
-        self.cover = np.array([node["cover"] for node in nodes], dtype=float)
-        self._threshold = np.array([node["threshold"] for node in nodes], dtype=float)
         # Bit v is set if category v goes left. Calendar categories are all below 32.
-        masks = np.array([sum(1 << int(v) for v in node.get("left_values") or ()) for node in nodes], dtype=np.int64)
+        masks = np.zeros(len(keys), np.int64)
+        if "left_values" in nodes.column_names:
+            listed = nodes["left_values"].cast(pa.list_(pa.int64())).combine_chunks()
+            np.bitwise_or.at(masks, to_vector(listed.value_parent_indices()), 1 << to_vector(listed.flatten()))
         self._left_masks = masks if masks.any() else None
         self._depth = self._measure_depth()
 
@@ -132,29 +181,28 @@ class TreeEnsemble(StoredModel):
 
 @dataclass(frozen=True)
 class Fit:
-    """What tuning gives: the winner as a model_artifacts row, its parameters, and each candidate's val RMSE."""
+    """What tuning gives: the winner, also as a model_artifacts row and any `nodes`, and each candidate's val RMSE."""
 
+    model: StoredModel
     artifact: dict[str, Any]
     params: dict[str, Any]
     trials: list[tuple[dict[str, Any], float]]
-
-    @property
-    def model(self) -> StoredModel:
-        return StoredModel.from_artifact(self.artifact)
+    nodes: DataFrame | None = None
 
     @property
     def trial_records(self) -> list[dict[str, Any]]:
         return [params | {"val_rmse": rmse} for params, rmse in self.trials]
 
 
-def predictions(models: Sequence[StoredModel], inputs: Column, names: Sequence[str]) -> Column:
-    """An array with each model's output for the array `inputs`, whose elements are the features `names`.
+def predictions(models: Sequence[StoredModel], inputs: str, names: Sequence[str]) -> Column:
+    """An array with each model's output for the array column `inputs`, whose elements are the features `names`.
 
-    All models share one trip to Python. Trees run as vectorized look-ups, since SQL for thousands of nodes
-    would exceed what the JVM can compile.
+    Linear models are plain column arithmetic. Otherwise all models share one trip to Python, where trees run as
+    vectorized look-ups, since SQL for thousands of nodes would exceed what the JVM can compile.
     """
-    if not models:
-        return F.array().cast("array<double>")
+    are_linear = all(isinstance(model, LinearModel) for model in models)
+    if are_linear and sum(model.n_parts for model in models) <= _MAX_SQL_TERMS:
+        return F.array(*(F.expr(model.as_sql(inputs, names)) for model in models)).cast("array<double>")
 
     @F.arrow_udf("array<double>")
     def predict(lists: pa.Array) -> pa.Array:

@@ -1,28 +1,24 @@
-"""Tuning random forests and boosted trees with MLlib, and exporting the winners as stored models."""
+"""Tuning random forests and boosted trees over their candidates, per label and horizon."""
 
 import logging
 import threading
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict
 from functools import partial
-from typing import Any, NamedTuple
 
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.domain import SEED
+from hazecast.domain import SERIES_KEY
 from hazecast.feature_sets import HOURLY
-from hazecast.functions.names import text_array
 from hazecast.functions.numbers import double_literal
+from hazecast.models.ensembles import Trial, boost, export_nodes, grow_forest
 from hazecast.models.families import Candidate, Effort, TreeFamily
 from hazecast.models.scaling import input_medians
-from hazecast.models.stored import Fit
-from hazecast.runtime import cached, run_together, scratch_folder
+from hazecast.models.stored import Fit, TreeEnsemble, load_nodes
+from hazecast.runtime import cached, run_together
 
 log = logging.getLogger(__name__)
 
@@ -30,97 +26,17 @@ log = logging.getLogger(__name__)
 CALENDAR_DOMAINS = {"hour": 24, "day": 32, "month": 13, "day_of_week": 7, "is_weekend": 2}
 BELOW_ALL_VALUES = -1e9
 
-_MIN_ROWS_PER_TASK = 20_000
-
-
-class _Trial(NamedTuple):
-    candidate: Candidate
-    model: RandomForestRegressionModel | GBTRegressionModel
-    tree_weights: list[float]
-    val_rmse: float
-
-    @property
-    def params(self) -> dict[str, Any]:
-        given = {name: value for name, value in asdict(self.candidate).items() if value is not None}
-        return {**given, "trees_used": len(self.tree_weights)}
-
-
-def early_stop(errors: Sequence[float], patience: int) -> tuple[int, bool]:
-    """The number of trees to keep given the val error after each, and whether the patience ran out."""
-    best = 0
-    for position, error in enumerate(errors):
-        if error < errors[best]:
-            best = position
-        if position - best >= patience:
-            return best + 1, True
-    return best + 1, False
-
-
-def _grow_forest(train: DataFrame, val: DataFrame, candidate: Candidate) -> _Trial:
-    model = RandomForestRegressor(numTrees=candidate.trees, **_shared_params(candidate)).fit(train)
-    rmse = RegressionEvaluator().evaluate(model.transform(val))
-    return _Trial(candidate, model, [1 / candidate.trees] * candidate.trees, rmse)
-
-
-def _boost(train: DataFrame, val: DataFrame, candidate: Candidate, patience: int | None) -> _Trial:
-    """MLlib can neither wait out a plateau nor resume, so the trees are doubled until the patience runs out."""
-    budget = candidate.trees if patience is None else min(candidate.trees, 2 * patience)
-    while True:
-        # MLlib's gradient of the squared error is twice the residual, hence half the rate.
-        booster = GBTRegressor(
-            maxIter=budget, stepSize=candidate.rate / 2, subsamplingRate=candidate.sampling, **_shared_params(candidate)
-        )
-        model = booster.fit(train)
-        errors = list(model.evaluateEachIteration(val, "squared"))
-        kept, stopped = (budget, True) if patience is None else early_stop(errors, patience)
-        if stopped or budget == candidate.trees:
-            return _Trial(candidate, model, model.treeWeights[:kept], errors[kept - 1] ** 0.5)
-        budget = min(candidate.trees, 2 * budget)
-
-
-def _shared_params(candidate: Candidate) -> dict[str, Any]:
-    return {
-        "maxDepth": candidate.depth,
-        "minInstancesPerNode": candidate.min_leaf_rows,
-        "featureSubsetStrategy": "all" if candidate.sampling == 1 else str(candidate.sampling),
-        "weightCol": "weight",
-        "seed": SEED,
-    }
-
-
-def _export_nodes(spark: SparkSession, trial: _Trial, features: Sequence[str]) -> list[dict[str, Any]]:
-    """The kept trees in the layout of the model_artifacts table, read from MLlib's own saved form."""
-    folder = f"{scratch_folder(spark)}/model"
-    trial.model.save(folder)
-    is_split, is_category = F.col("leftChild") >= 0, F.col("split.numCategories") >= 0
-    rule = F.col("split.leftCategoriesOrThreshold")
-    # Boosting gives its first tree full weight; all other trees of an ensemble weigh the same.
-    weight = F.when(F.col("treeID") == 0, trial.tree_weights[0]).otherwise(trial.tree_weights[-1])
-    nodes = (
-        spark.read.parquet(f"{folder}/data")
-        .where(F.col("treeID") < len(trial.tree_weights))
-        .select("treeID", "nodeData.*")
-        .select(
-            F.col("treeID").alias("tree_no"),
-            F.col("id").alias("node_no"),
-            F.when(is_split, F.get(text_array(features), F.col("split.featureIndex"))).alias("feature"),
-            F.when(is_split & ~is_category, F.get(rule, 0)).alias("threshold"),
-            F.when(is_split, F.col("leftChild")).alias("left_no"),
-            F.when(is_split, F.col("rightChild")).alias("right_no"),
-            F.when(~is_split, F.col("prediction") * weight).alias("leaf_value"),
-            F.col("rawCount").alias("cover"),
-            F.when(is_split, F.col("gain") * F.get("impurityStats", 0)).alias("gain"),
-            F.when(is_split & is_category, rule).alias("left_values"),
-        )
-    )
-    return nodes.toArrow().to_pylist()
-
-
-def _learn_fills(train: DataFrame, n_features: int, family: TreeFamily) -> list[float]:
+# MLlib samples per partition, so the same rows give the same model as long as this stays the same. Default: the cores.
+PARTITIONS_SETTING = "spark.hazecast.trainingPartitions"
+# A fit is a long chain of short jobs, so several run at once. Each caches its own binned copy of the rows.
+CONCURRENT_FITS_SETTING = "spark.hazecast.concurrentFits"
+DEFAULT_CONCURRENT_FITS = 6
+
+
+def _learn_fills(train: DataFrame, width: int, labels: Sequence[str], family: TreeFamily) -> dict[str, list[float]]:
     if family.nulls_apart:
-        return [BELOW_ALL_VALUES] * n_features
-    medians = input_medians(train)
-    return [medians.get(slot, 0.0) for slot in range(n_features)]
+        return dict.fromkeys(labels, [BELOW_ALL_VALUES] * width)
+    return input_medians(train, width, labels)
 
 
 def _feature_vector(features: Sequence[str], fills: Sequence[float], family: TreeFamily) -> Column:
@@ -131,25 +47,21 @@ def _feature_vector(features: Sequence[str], fills: Sequence[float], family: Tre
             attributes["nominal"].append({"idx": slot, "name": name, "num_vals": CALENDAR_DOMAINS[name]})
         else:
             attributes["numeric"].append({"idx": slot, "name": name})
-    filled = ", ".join(f"coalesce(inputs[{slot}], {double_literal(fill)})" for slot, fill in enumerate(fills))
+    # An array literal is not part of the generated code, so all labels share one compiled projection.
+    stand_ins = F.expr(f"array({', '.join(map(double_literal, fills))})")
+    filled = F.when(F.col("has_nulls"), F.zip_with("inputs", stand_ins, lambda value, fill: F.coalesce(value, fill)))
     metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(features)}}
-    return array_to_vector(F.expr(f"array({filled})")).alias("features", metadata=metadata)
+    return array_to_vector(filled.otherwise(F.col("inputs"))).alias("features", metadata=metadata)
 
 
 class TreeTrainer:
     """Fits one family on 'train' rows and tunes it on 'val' rows, for any label. Get one from `open_trainer`."""
 
-    def __init__(self, vectors: DataFrame, features: Sequence[str], fills: Sequence[float], family: TreeFamily):
-        self._features, self._fills, self._family = features, fills, family
-        counted = (F.count(name).alias(name) for name in vectors.columns if name not in ("data_split", "features"))
-        self._sizes = vectors.groupBy("data_split").agg(F.count("*").alias("n_rows"), *counted).collect()
-
-        # A fit is a long chain of short jobs and caches its own binned copy of the rows. Few rows need few
-        # tasks and many fits at once to keep the cores busy; many rows need only two fits.
-        tasks = sum(split.n_rows for split in self._sizes) // _MIN_ROWS_PER_TASK + 1
-        cores = vectors.sparkSession.sparkContext.defaultParallelism
-        self._vectors = vectors.coalesce(tasks)
-        self._running_fits = threading.Semaphore(max(2, 8 * cores // tasks))
+    def __init__(self, rows: DataFrame, features: Sequence[str], fills: Mapping[str, list[float]], family: TreeFamily):
+        self._rows, self._features, self._fills, self._family = rows, features, fills, family
+        self._sizes = rows.groupBy("data_split").agg(*(F.count(label).alias(label) for label in fills)).collect()
+        fits = rows.sparkSession.conf.get(CONCURRENT_FITS_SETTING, str(DEFAULT_CONCURRENT_FITS))
+        self._running_fits = threading.Semaphore(int(fits))
 
     def can_tune(self, label: str) -> bool:
         """Whether `label` has both train and val examples."""
@@ -157,42 +69,47 @@ class TreeTrainer:
 
     def tune(self, label: str, candidates: Sequence[Candidate], weight: str | None = None) -> Fit:
         """Fit every candidate on train and keep the one with the lowest val RMSE, the first on a tie."""
-        spark = self._vectors.sparkSession
+        spark = self._rows.sparkSession
         train, val = self._examples("train", label, weight), self._examples("val", label, None)
 
-        def attempt(candidate: Candidate) -> _Trial:
+        def attempt(candidate: Candidate) -> Trial:
             with self._running_fits:
                 if candidate.rate is None:
-                    return _grow_forest(train, val, candidate)
-                return _boost(train, val, candidate, self._family.patience)
+                    return grow_forest(train, val, candidate)
+                return boost(train, val, candidate, self._family.patience)
 
         trials = run_together(spark, [partial(attempt, candidate) for candidate in candidates])
         for trial in trials:
             log.info("%s on %s with %s: val RMSE %.4f", self._family.name, label, trial.params, trial.val_rmse)
         best = min(trials, key=lambda trial: trial.val_rmse)
-        artifact = {
-            "intercept": 0.0,
-            "features": list(self._features),
-            "terms": [],
-            "nodes": _export_nodes(spark, best, self._features),
-            "fills": list(self._fills),
-        }
-        return Fit(artifact, best.params, [(trial.params, trial.val_rmse) for trial in trials])
+        nodes, fills = export_nodes(spark, best, self._features), self._fills[label]
+        artifact = {"intercept": 0.0, "features": list(self._features), "terms": [], "nodes": [], "fills": fills}
+        model = TreeEnsemble(artifact, load_nodes(nodes, sum(chunk.model.totalNumNodes for chunk in best.chunks)))
+        return Fit(model, artifact, best.params, [(trial.params, trial.val_rmse) for trial in trials], nodes)
 
     def _examples(self, split: str, label: str, weight: str | None) -> DataFrame:
-        rows = self._vectors.where(f"data_split = '{split}' and {label} is not null")
-        return rows.selectExpr("features", f"{label} as label", f"{weight or '1D'} as weight")
+        rows = self._rows.where(f"data_split = '{split}' and {label} is not null")
+        vector = _feature_vector(self._features, self._fills[label], self._family)
+        return rows.select(vector, F.col(label).alias("label"), F.expr(weight or "1D").alias("weight"))
 
 
 @contextmanager
 def open_trainer(
-    split_rows: DataFrame, features: Sequence[str], family: TreeFamily, carry: Sequence[str]
+    split_rows: DataFrame,
+    features: Sequence[str],
+    family: TreeFamily,
+    labels: Sequence[str],
+    weights: Sequence[str] = (),
 ) -> Iterator[TreeTrainer]:
-    """Cache the train and val rows, whose array `inputs` holds `features`, with the labels and weights in `carry`."""
-    fills = _learn_fills(split_rows.where("data_split = 'train'"), len(features), family)
-    vector = _feature_vector(features, fills, family)
-    with cached(split_rows.where("data_split != 'test'").select("data_split", *carry, vector)) as vectors:
-        yield TreeTrainer(vectors, features, fills, family)
+    """Cache the train and val rows, whose array `inputs` holds `features`, in an order that their keys decide."""
+    spark = split_rows.sparkSession
+    partitions = int(spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
+    dealt = split_rows.where("data_split != 'test'").repartition(partitions, *SERIES_KEY)
+    dealt = dealt.sortWithinPartitions(*SERIES_KEY)
+    has_nulls = F.exists("inputs", F.isnull).alias("has_nulls")
+    with cached(dealt.select("data_split", *labels, *weights, "inputs", has_nulls)) as rows:
+        fills = _learn_fills(rows.where("data_split = 'train'"), len(features), labels, family)
+        yield TreeTrainer(rows, features, fills, family)
 
 
 def fit_horizons(split_rows: DataFrame, family: TreeFamily, effort: Effort) -> dict[int, Fit]:
@@ -211,8 +128,8 @@ def fit_horizons(split_rows: DataFrame, family: TreeFamily, effort: Effort) -> d
             log.exception("Training %s for %d hours failed; going on with the other horizons.", family.name, horizon)
             return failure
 
-    carry = [*map(label_of, HOURLY.horizons), *weights.values()]
-    with open_trainer(split_rows, HOURLY.features, family, carry) as trainer:
+    labels = [label_of(horizon) for horizon in HOURLY.horizons]
+    with open_trainer(split_rows, HOURLY.features, family, labels, list(weights.values())) as trainer:
         horizons = [horizon for horizon in HOURLY.horizons if trainer.can_tune(label_of(horizon))]
         outcomes = run_together(split_rows.sparkSession, [partial(attempt, trainer, horizon) for horizon in horizons])
     fits = {horizon: outcome for horizon, outcome in zip(horizons, outcomes) if isinstance(outcome, Fit)}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hazecast.domain import MEASURES, SERIES_KEY
 
 WRITE_ORDER = ("written_at", "write_id")
+_LAST_ARRIVAL = 2**63 - 1
 
 
 def rank_in_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: str) -> DataFrame:
@@ -73,3 +74,12 @@ def merge_history(history: DataFrame, live: DataFrame) -> DataFrame:
     order = ["source", "reading_id", *map(F.desc, WRITE_ORDER)]
     values = [name for name in both.columns if name not in (*SERIES_KEY, "source", "reading_id", *WRITE_ORDER)]
     return keep_first(both, SERIES_KEY, order).select("ts", "city", *values, "source")
+
+
+def unmerged_history(history: DataFrame, live: DataFrame) -> DataFrame:
+    """Raw readings whose `first_arrivals` are the rows of `merge_history`.
+
+    A reader that wants only recent hours can then cut the history before anything of it is shuffled.
+    """
+    stand_ins = newest_writes(live).withColumn("reading_id", F.lit(_LAST_ARRIVAL))
+    return history.unionByName(stand_ins.select(history.columns))

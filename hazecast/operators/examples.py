@@ -74,6 +74,17 @@ def chronological_split(rows: DataFrame, train_until: float = 0.8, val_until: fl
     return with_positions(rows).selectExpr("* except (position, n_rows)", f"{split} as data_split")
 
 
+def split_of_labelled(label: str, train_until: float = 0.8) -> Column:
+    """'train' for the earliest of each city's rows that have `label`, and 'test' for the others that have it."""
+    position, n_rows = (f"count({label}) over ({frame})" for frame in (BY_TIME, _WHOLE_SERIES))
+    return F.expr(f"if({label} is not null and {position} <= floor({n_rows} * {train_until}), 'train', 'test')")
+
+
+def label_bits(labels: Sequence[str]) -> Column:
+    """An integer whose bit i tells whether a row has the i-th label. Grouping by it serves all labels in one pass."""
+    return F.expr(" + ".join(f"if({label} is null, 0, {1 << bit})" for bit, label in enumerate(labels)))
+
+
 def by_horizon(rows: DataFrame, keep: Sequence[Column | str], **templates: str) -> DataFrame:
     """One example per row and horizon that has a label, with `keep`, `horizon_h`, `actual` and `delta`.
 

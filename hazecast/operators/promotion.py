@@ -31,17 +31,19 @@ def champions(metrics: DataFrame, criterion: str = "test_rmse") -> DataFrame:
     )
 
 
-def stage_changes(versions: DataFrame, winners: DataFrame) -> DataFrame:
-    """Add to every version its `new_stage` once the `winners` (`horizon_h`, `model_name`) are promoted.
-
-    A winning name promotes its highest version that awaits promotion, or else its highest; if `winners` has
-    a `run_id`, it promotes that very run. Its other Production versions and those of the horizon's rival
-    families are archived. Every decision reads the old stages.
-    """
-    eligible = versions.join(winners, "run_id" if "run_id" in winners.columns else "model_name", "left_semi")
+def versions_to_promote(versions: DataFrame, winners: DataFrame) -> DataFrame:
+    """For each winning `model_name`, its highest version that awaits promotion, or else its highest."""
     preference = [F.col("current_stage").isin("None", "Staging").desc(), F.desc("model_version"), "run_id"]
-    promoted = keep_first(eligible, ["model_name"], preference).select("run_id", F.lit(True).alias("is_promoted"))
+    return keep_first(versions.join(winners, "model_name", "left_semi"), ["model_name"], preference)
+
 
+def stage_changes(versions: DataFrame, winners: DataFrame, promoted: DataFrame) -> DataFrame:
+    """Add to every version its `new_stage` once the runs `promoted` serve the `winners` (`horizon_h`, `model_name`).
+
+    A winner's other Production versions and those of the horizon's rival families are archived. Every decision
+    reads the old stages.
+    """
+    promoted = promoted.select("run_id", F.lit(True).alias("is_promoted"))
     rivals = F.transform(text_array(SERVED_FAMILIES), lambda family: model_name(family, F.col("horizon_h")))
     contested = winners.select(F.explode(F.array_append(rivals, F.col("model_name"))).alias("model_name")).distinct()
 

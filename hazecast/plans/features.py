@@ -28,15 +28,22 @@ def derive_features(data: Warehouse, window_days: int = DEFAULT_WINDOW_DAYS) ->
 def load_features(data: Warehouse, stretch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """The hourly training table: the stored one if `batch_features` has written it here, else derived on the fly.
 
+    A stored table whose readings have changed since is passed over, with a warning.
+
     `stretch` may cut each city down to consecutive hours before its features are derived. It has to keep the 72
     hours before those that are wanted, and labels that lie beyond its end are null.
     """
-    if data.has("features"):
+    stored = data.table("features")
+    built_from = stored.sources() if stored.exists() else {}
+    if any(built_from.get(place, state) != state for place, state in data.version("readings").items()):
+        log.warning("The readings in %s have changed since batch_features ran; deriving the features anew.", data.root)
+    elif data.has("features"):
         require_columns(data.read_as_stored("features"), HOURLY.labels, f"The feature table in {data.root}")
         return stretch(data.read("features"))
     if not data.has("readings"):
         raise MissingInputError(f"{data.root} has no feature table, and no readings to build one from.")
-    return hourly_features(stretch(repair.repair(data.read("readings"))))
+    window_days = int(built_from.get("window_days", DEFAULT_WINDOW_DAYS))
+    return hourly_features(stretch(repair.repair(data.read("readings"), window_days)))
 
 
 def load_live_features(data: Warehouse) -> DataFrame:
@@ -44,9 +51,10 @@ def load_live_features(data: Warehouse) -> DataFrame:
     return add_live_features(newest_writes(data.read("live_readings")).select("ts", "city", *LIVE.measures))
 
 
-def write_features(readings: DataFrame, output: Warehouse, window_days: int, tag: str = "run") -> None:
+def write_features(data: Warehouse, output: Warehouse, window_days: int, tag: str = "run") -> None:
     """Write the table features, without the columns that hold no value, and report what the repair did."""
-    grid = repair.flag_gaps(repair.hourly_grid(readings, window_days))
+    sources = data.version("readings") | {"window_days": str(window_days)}
+    grid = repair.flag_gaps(repair.hourly_grid(data.read("readings"), window_days))
     with cached(repair.median_fill(repair.forward_fill(grid))) as filled:
         features = hourly_features(repair.clip_gases(filled))
         negatives = " + ".join(f"count_if({gas} < 0)" for gas in GASES)
@@ -58,9 +66,8 @@ def write_features(readings: DataFrame, output: Warehouse, window_days: int, tag
             ],
         )
         # After the repair a city has a measure in all of its rows or in none, and likewise what derives from it.
-        empty = [measure for measure in HOURLY.measures if counts[measure] == 0]
-        empty += [name for group in HOURLY.groups for name, (measure, _) in group.members.items() if measure in empty]
-        stored = output.table("features").overwrite(features.drop(*empty), tag)
+        empty = HOURLY.derived_from([measure for measure in HOURLY.measures if counts[measure] == 0])
+        stored = output.table("features").overwrite(features.drop(*empty), tag, sources)
     if empty:
         log.warning("Left out %d features that are null throughout: %s.", len(empty), ", ".join(empty))
     log.info("Imputed %d of %d rows and clipped %d values.", *repairs)
@@ -76,7 +83,7 @@ def batch_features(
     has a column per feature and label; the result has each group of them packed into an array.
     """
     output = Warehouse(spark, output_dir)
-    write_features(Warehouse(spark, data_dir).read("readings"), output, window_days)
+    write_features(Warehouse(spark, data_dir), output, window_days)
     return pack(output.read("features"), HOURLY)
 
 

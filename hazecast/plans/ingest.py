@@ -1,16 +1,16 @@
-"""Getting readings in: history requests, their responses, and the live log."""
+"""Getting readings in: history requests, hourly polls, their responses, and the live log."""
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.domain import DEFAULT_BACKFILL_DATE, MEASURES, SERIES_KEY
-from hazecast.functions.times import moment
+from hazecast.domain import DEFAULT_BACKFILL_DATE, DEFAULT_CLOCK, MEASURES, SERIES_KEY
+from hazecast.functions.times import floor_hour, moment
 from hazecast.operators.dedup import WRITE_ORDER, first_arrivals, merge_history, newest_writes
 from hazecast.operators.quality import null_shares
-from hazecast.runtime import run_together
+from hazecast.runtime import checkpoint, run_together
 from hazecast.sources import fetch, payloads
 from hazecast.sources.warehouse import Warehouse
 
@@ -29,21 +29,24 @@ def fetch_payloads(
     *,
     run_date: date = DEFAULT_BACKFILL_DATE,
     source: fetch.AnswerSource | None = None,
-    ranges_per_commit: int = fetch.RANGES_PER_CITY,
+    ranges_per_commit: int | None = None,
 ) -> DataFrame:
     """Work through the planned requests and tell which are done, failed or still pending.
 
     Answers come from `source`, by default the responses recorded in `data_dir`. Every attempt is stored in
     the backfill_responses table, failures with their reason, so a rerun asks only for what is still missing.
-    Against a slow service, a low `ranges_per_commit` bounds the work that a stop can lose.
+    A service's answers are stored range by range, so that a stop loses little; a recording is taken in one go.
+    `ranges_per_commit` overrides that.
     """
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    ranges_per_commit = ranges_per_commit or (1 if source else fetch.RANGES_PER_CITY)
     source = source or fetch.RecordedAnswers(data.read("backfill_responses"))
     requests = fetch.plan_requests(fetch.plan_ranges(data.read("locations"), run_date))
 
     attempts = output.table("backfill_responses")
-    if output.has("backfill_responses") and not attempts.exists():
-        attempts.overwrite(payloads.judge_responses(output.read("backfill_responses")).drop("hourly"))
+    if output.has("backfill_responses") and not output.is_settled("backfill_responses"):
+        delivery, known = output.delivery("backfill_responses"), output.read("backfill_responses")
+        attempts.overwrite(payloads.judge_responses(known).drop("hourly"), sources=delivery)
     outstanding = requests
     if attempts.exists():
         outstanding = requests.join(attempts.read().where("problem is null"), list(fetch.REQUEST_KEY), "left_anti")
@@ -53,6 +56,49 @@ def fetch_payloads(
     return fetch.request_outcomes(requests, attempts.read())
 
 
+def _deliver_polls(successes: DataFrame, output: Warehouse, since: datetime) -> None:
+    """Add to the files of live_polls the successful polls from `since` on that are not there yet."""
+    delivered = output.read_or_empty("live_polls")
+    recent = delivered.where(F.col("polled_at") >= floor_hour(moment(since)))
+    wanted = successes.where(F.col("polled_at") >= floor_hour(moment(since)))
+    new = checkpoint(wanted.join(recent, "poll_id", "left_anti").select(delivered.columns))
+    if not (output.has("live_polls") and new.isEmpty()):
+        new.write.parquet(output.path("live_polls.parquet"), mode="append")
+
+
+def hourly_poll(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    clock: datetime | None = None,
+    source: fetch.AnswerSource | None = None,
+) -> DataFrame:
+    """Ask for every served city's air quality and weather of the day, and tell how each hour's poll went.
+
+    `source` is asked at `clock`. Without a source, the polls recorded in `data_dir` are replayed: those of the clock's
+    hour, or of all their hours. Every attempt goes to the table poll_attempts, and those with air quality are added
+    to live_polls, where `hourly_update` finds them. A city whose poll of an hour has succeeded is not asked again,
+    so a run can be repeated or resumed.
+    """
+    if source and not clock:
+        raise ValueError("Polling a service needs the clock time.")
+    data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    recorded = data.read_or_empty("live_polls").withColumn("run_hour", floor_hour(F.col("polled_at")))
+    times = [clock] if clock else [row.run_hour for row in recorded.select("run_hour").distinct().collect()]
+    planned, since = fetch.plan_polls(data.read("locations"), times), min(times, default=DEFAULT_CLOCK)
+
+    table, outstanding, key = output.table("poll_attempts"), planned, list(fetch.POLL_KEY)
+    if table.exists():
+        outstanding = planned.join(table.read(since).where("has_air_quality"), key, "left_anti")
+    polls = fetch.ask_both_feeds(outstanding, source, clock) if source else recorded.join(outstanding, key, "left_semi")
+    table.upsert(payloads.judge_polls(polls), ["poll_id"])
+
+    attempts = table.read(since)
+    _deliver_polls(attempts.where("has_air_quality"), output, since)
+    return fetch.poll_outcomes(planned, attempts)
+
+
 def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the responses' JSON payloads into typed hourly rows, tolerating broken bodies and elements."""
     return payloads.decode(Warehouse(spark, data_dir).read("backfill_responses"))
@@ -63,7 +109,7 @@ def null_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_shares(payloads.combine_feeds(decode_responses(spark, data_dir)))
 
 
-def write_history(responses: DataFrame, output: Warehouse, tag: str = "run") -> DataFrame:
+def write_history(responses: DataFrame, output: Warehouse) -> DataFrame:
     """Decode `responses` into the readings table, and record what was skipped and how complete the rest is."""
     decoded = payloads.decode(responses)
     history = payloads.combine_feeds(decoded)
@@ -82,7 +128,7 @@ def write_history(responses: DataFrame, output: Warehouse, tag: str = "run") ->
     stored, _ = run_together(
         output.spark,
         [
-            lambda: output.table("readings").overwrite(history, tag),
+            lambda: output.table("readings").overwrite(history),
             lambda: log_reasons(output.table("skipped_responses").overwrite(skipped)),
         ],
     )
@@ -127,17 +173,32 @@ def upsert_live(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return table.read().select(*SERIES_KEY, "write_id", "written_at", *MEASURES)
 
 
-def load_live_writes(data: Warehouse) -> DataFrame:
-    """All live writes: the delivered log, if there is one, and the readings that `hourly_update` has polled."""
+def load_live_writes(data: Warehouse, since: datetime | None = None) -> DataFrame:
+    """All live writes: the delivered log, if there is one, and the readings that `hourly_update` has polled.
+
+    `since` spares reading the days before that time.
+    """
     writes, polled = data.read_or_empty("live_readings"), data.table("polled_features")
     if not polled.exists():
         return writes
-    as_writes = polled.read().selectExpr("poll_id as write_id", *SERIES_KEY, "polled_at as written_at", *MEASURES)
+    as_writes = polled.read(since).selectExpr("poll_id as write_id", *SERIES_KEY, "polled_at as written_at", *MEASURES)
     return writes.unionByName(as_writes.where("write_id is not null"))
 
 
+def write_merged_history(data: Warehouse, output: Warehouse) -> DataFrame:
+    """Write the history with the live readings folded in to the table readings, and return it.
+
+    When that table is itself the input, only the months that have live readings are rewritten.
+    """
+    table, live = output.table("readings"), load_live_writes(data)
+    if data.root == output.root and data.is_settled("readings") and "source" in table.read().columns:
+        no_id = F.lit(None).cast("bigint")
+        table.rewrite(live, lambda months: merge_history(months.drop("source").withColumn("reading_id", no_id), live))
+        return table.read()
+    delivery = data.delivery("readings")
+    return table.overwrite(merge_history(data.read("readings"), live), sources=delivery)
+
+
 def merge_history_live(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the live readings into the history, so that retraining sees the newest hours. Writes the table readings."""
-    data = Warehouse(spark, data_dir)
-    merged = merge_history(data.read("readings"), load_live_writes(data))
-    return Warehouse(spark, output_dir).table("readings").overwrite(merged)
+    return write_merged_history(Warehouse(spark, data_dir), Warehouse(spark, output_dir))

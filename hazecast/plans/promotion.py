@@ -9,10 +9,10 @@ from hazecast.domain import COMPETING_FAMILIES
 from hazecast.errors import MissingInputError
 from hazecast.functions.names import text_array
 from hazecast.models.registry import Registry
-from hazecast.operators.promotion import champions, served_versions, stage_changes
+from hazecast.operators.promotion import champions, served_versions, stage_changes, versions_to_promote
 from hazecast.runtime import run_together, small_frame
 from hazecast.sources.metric_reports import parse_metric_files
-from hazecast.sources.tables import digest
+from hazecast.sources.tables import content_digest, digest
 from hazecast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,21 +43,42 @@ def champion_per_horizon(spark: SparkSession, data_dir: str, *, criterion: str =
     return champions(parse_metric_files(Warehouse(spark, data_dir).read("metric_files")), criterion)
 
 
+class Election:
+    """The `winners` of the latest training day, and the versions of the registry that are `promoted` for them.
+
+    Promoting twice would move on to older versions. So the versions that `record` shows to have been passed over for
+    these same winners stay passed over, and only one that was added since can take a promoted one's place.
+    """
+
+    def __init__(self, data: Warehouse, record: Warehouse, criterion: str = "test_rmse"):
+        files, self.versions = data.read("metric_files"), data.read("model_versions")
+        files = files.where(F.col("run_date") == F.lit(files.agg(F.max("run_date")).first()[0]))
+        best = champions(parse_metric_files(files), criterion)
+        _, chosen, runs = run_together(
+            data.spark,
+            [lambda: _check_reports(files), best.collect, lambda: content_digest(self.versions.select("run_id"))],
+        )
+        self.winners = small_frame(data.spark, (row.asDict() for row in chosen), best.schema.toDDL())
+        outcome = digest(sorted(map(tuple, chosen)))
+        self.tag = f"{outcome}-{runs}"
+
+        eligible, earlier = self.versions, record.table("stage_changes")
+        if earlier.exists() and earlier.tags()[-1].startswith(outcome):
+            eligible = eligible.join(earlier.read().where("new_stage != 'Production'"), "run_id", "left_anti")
+        self.promoted = versions_to_promote(eligible, self.winners)
+
+
 def promote_champions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, criterion: str = "test_rmse"
 ) -> DataFrame:
     """Promote the winners of the latest training day and archive what they replace. Returns old and new stages.
 
-    Writes the report winners and the tables stage_changes and model_versions. Promoting twice would move on to
-    older versions, so both tables are tagged with the winners and a rerun only finishes what is left undone.
+    Writes the report winners and the tables stage_changes and model_versions. Both are tagged with the winners and
+    the registry's runs, so a rerun only finishes what is left undone, unless a version has been added since.
     """
-    data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    files, versions = data.read("metric_files"), data.read("model_versions")
-    files = files.where(F.col("run_date") == F.lit(files.agg(F.max("run_date")).first()[0]))
-    best = champions(parse_metric_files(files), criterion)
-    _, chosen = run_together(spark, [lambda: _check_reports(files), best.collect])
-    winners = small_frame(spark, (row.asDict() for row in chosen), best.schema.toDDL())
-    tag = digest(sorted(map(tuple, chosen)))
+    output = Warehouse(spark, output_dir)
+    election = Election(Warehouse(spark, data_dir), output, criterion)
+    winners, versions, tag = election.winners, election.versions, election.tag
 
     def report_winners() -> None:
         output.report("winners").write(winners, order=["horizon_h"])
@@ -67,7 +88,7 @@ def promote_champions(
     def move_stages() -> DataFrame:
         changes = output.table("stage_changes")
         if changes.tags()[-1:] != [tag]:
-            changes.overwrite(stage_changes(versions, winners), tag)
+            changes.overwrite(stage_changes(versions, winners, election.promoted), tag)
         if tag not in output.table("model_versions").tags():
             Registry(output).apply(versions, changes.read(), tag)
         return changes.read()

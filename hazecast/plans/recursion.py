@@ -2,12 +2,14 @@
 
 import logging
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.domain import SERIES_KEY
+from hazecast.domain import DEFAULT_RUN_DATE, SERIES_KEY
 from hazecast.feature_sets import RECURSIVE_FEATURES
+from hazecast.functions.aqi import on_scale
 from hazecast.functions.names import value_array
 from hazecast.functions.times import hours
 from hazecast.models.families import RECURSIVE, Effort
@@ -71,11 +73,11 @@ def rollout_errors(spark: SparkSession, data_dir: str, *, steps: int = ROLLOUT_H
     )
 
 
-def _record(rows: DataFrame, fit: Fit, output: Warehouse) -> float | None:
-    """Report and register a fit with its one-step errors before limiting, and return its test RMSE."""
+def _record(rows: DataFrame, fit: Fit, output: Warehouse, run_date: date) -> float | None:
+    """Report and register a fit with the errors of its one-step forecasts, and return its test RMSE."""
     spark = output.spark
-    stepped = rows.withColumn("change", predictions([fit.model], F.col("inputs"), RECURSIVE_FEATURES)[0])
-    metrics = stepped.agg(*split_metrics(F.expr("aqi + next_delta"), F.expr("aqi + change")))
+    stepped = rows.withColumn("change", predictions([fit.model], "inputs", RECURSIVE_FEATURES)[0])
+    metrics = stepped.agg(*split_metrics(F.expr("aqi + next_delta"), on_scale(F.expr("aqi + change"))))
     run = describe_run("recursive", 1, fit, uuid.uuid4().hex) | metrics.first().asDict()
     runs = small_frame(spark, [run], f"{RUN_SCHEMA}, {metrics.schema.toDDL()}")
     trials = small_frame(spark, fit.trial_records, "rate double, depth int, trees int, val_rmse double")
@@ -84,14 +86,19 @@ def _record(rows: DataFrame, fit: Fit, output: Warehouse) -> float | None:
         [
             lambda: output.report("recursive_candidates").write(trials),
             lambda: write_metric_report(output, "recursive", runs.withColumnRenamed("model_name", "model")),
-            lambda: Registry(output).register(runs),
+            lambda: Registry(output).register(runs, run_date, fit.nodes.withColumn("run_id", F.lit(run["run_id"]))),
         ],
     )
     return run["test_rmse"]
 
 
 def train_recursive_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, effort: Effort = "quick"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    effort: Effort = "full",
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Fit boosted trees on the one-hour change and roll them 72 hours ahead from every city's latest hour.
 
@@ -100,12 +107,12 @@ def train_recursive_model(
     """
     output = Warehouse(spark, output_dir)
     with cached(_split_rows(spark, data_dir)) as rows:
-        with open_trainer(rows, RECURSIVE_FEATURES, RECURSIVE, carry=["next_delta"]) as trainer:
+        with open_trainer(rows, RECURSIVE_FEATURES, RECURSIVE, labels=["next_delta"]) as trainer:
             if not trainer.can_tune("next_delta"):
                 log.error("There are no labelled train and val rows. No model was trained.")
                 return small_frame(spark, [], _OUTLOOK_SCHEMA)
             fit = trainer.tune("next_delta", RECURSIVE.candidates(1, effort))
-        test_rmse = _record(rows, fit, output)
+        test_rmse = _record(rows, fit, output, run_date)
 
         step = F.col("slot") + 1
         outlook = (

@@ -6,21 +6,23 @@ carries its tag is skipped. A changed result changes every tag after it, and a s
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.domain import DEFAULT_RUN_DATE
 from hazecast.models.families import TREE_FAMILIES, Effort
 from hazecast.models.registry import Registry
 from hazecast.models.ridge import ALPHAS
-from hazecast.operators.dedup import keep_first, merge_history
+from hazecast.operators.dedup import keep_first
 from hazecast.operators.examples import add_recency_weights
 from hazecast.operators.promotion import stage_changes
 from hazecast.operators.repair import DEFAULT_WINDOW_DAYS
 from hazecast.plans.datasets import load_split_features
 from hazecast.plans.features import write_features
-from hazecast.plans.ingest import load_live_writes, write_history
-from hazecast.plans.training import train_family
+from hazecast.plans.ingest import write_history, write_merged_history
+from hazecast.plans.training import register_families, train_family
 from hazecast.runtime import cached, materialize, run_together, small_frame
 from hazecast.sources.tables import content_digest, digest
 from hazecast.sources.warehouse import Warehouse
@@ -51,13 +53,10 @@ class _Stages:
         self._output.report("stages").write(record)
 
 
-def _promote(output: Warehouse, family_names: Sequence[str], tag: str) -> None:
+def _promote(output: Warehouse, family_names: Sequence[str], run_date: date, tag: str) -> None:
     """Register the families' stored runs, promote the best per horizon and write the table standings."""
     registry = Registry(output)
-    runs = reduce(DataFrame.unionByName, (output.table(f"training/{name}/runs").read() for name in family_names))
-    registry.register(runs, reporting=family_names)
-
-    tested = runs.where("n_test > 0")
+    tested = register_families(output, family_names, run_date).where("n_test > 0")
     winners = keep_first(tested, ["horizon_h"], ["test_rmse", "model_family"])
     winners = materialize(winners.select("horizon_h", "model_family", "model_name", "run_id", "test_rmse"))
     versions = registry.versions()
@@ -65,7 +64,7 @@ def _promote(output: Warehouse, family_names: Sequence[str], tag: str) -> None:
         output.spark,
         [
             lambda: output.report("winners").write(winners, order=["horizon_h"]),
-            lambda: registry.apply(versions, stage_changes(versions, winners)),
+            lambda: registry.apply(versions, stage_changes(versions, winners, promoted=winners)),
         ],
     )
     stages = registry.versions().selectExpr("run_id", "model_version", "current_stage as new_stage")
@@ -76,25 +75,47 @@ def _no_standings(output: Warehouse) -> DataFrame:
     return small_frame(output.spark, [], _STANDINGS)
 
 
+def _history_digest(
+    output: Warehouse, stages: _Stages, source_versions: Callable[[], list], store_history: Callable[[], object]
+) -> str | None:
+    """Store the history if it is due, and return a digest of its content; None if there is no history.
+
+    Whether it is due follows from file listings, so a run without news reads no reading. The digest is kept in the
+    table history_digest, so files that were delivered again unchanged cost this stage but none after it.
+    """
+
+    def tag() -> str:
+        return digest(source_versions(), output.version("readings"))
+
+    record = output.table("history_digest")
+    if stages.due("history", "history_digest", tag()):
+        store_history()
+        if not output.table("readings").exists():
+            return None
+        content = content_digest(output.read("readings"))
+        record.overwrite(small_frame(output.spark, [{"content": content}], "content string"), tag())
+    return record.read().first().content
+
+
 def _rebuild(
     output: Warehouse,
-    sources: Sequence[DataFrame],
-    store_history: Callable[[str], object],
+    source_versions: Callable[[], list],
+    store_history: Callable[[], object],
     family_names: Sequence[str],
     window_days: int,
     effort: Effort,
+    run_date: date,
 ) -> DataFrame:
     spark, stages = output.spark, _Stages(output)
-    history_tag = digest(run_together(spark, [partial(content_digest, source) for source in sources]))
-    if stages.due("history", "readings", history_tag):
-        store_history(history_tag)
-    if not output.table("readings").exists():
+    history = _history_digest(output, stages, source_versions, store_history)
+    if history is None:
         return _no_standings(output)
 
-    history = output.table("readings").read().drop("source")
-    features_tag = digest(content_digest(history), window_days)
-    if stages.due("features", "features", features_tag):
-        write_features(history, output, window_days, features_tag)
+    features_tag = digest(history, window_days)
+    # The table notes which version of the history it is built from, so it follows every write of that.
+    table_tag = digest(features_tag, output.version("readings"))
+    if stages.due("features", "features", table_tag):
+        write_features(output, output, window_days, table_tag)
 
     settings = {name: (TREE_FAMILIES[name], effort) if name in TREE_FAMILIES else ALPHAS for name in family_names}
     tags = {name: digest(features_tag, setting) for name, setting in settings.items()}
@@ -105,7 +126,7 @@ def _rebuild(
 
     promotion_tag = digest(tags)
     if stages.due("promotion", "standings", promotion_tag):
-        _promote(output, family_names, promotion_tag)
+        _promote(output, family_names, run_date, promotion_tag)
     stages.report()
     return output.table("standings").read()
 
@@ -116,17 +137,24 @@ def daily_retrain(
     output_dir: str | None = None,
     *,
     window_days: int = DEFAULT_WINDOW_DAYS,
-    effort: Effort = "quick",
+    effort: Effort = "full",
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Merge live into history, rebuild the features, train four families at six horizons and promote the winners.
 
     The output's registry starts as a copy of the input's. Returns each new version with its test metrics and stage.
     """
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    sources = [data.read("readings"), load_live_writes(data)]
     Registry(output).start_from(data)
-    store_history = partial(output.table("readings").overwrite, merge_history(*sources))
-    return _rebuild(output, sources, store_history, ("ridge", "forest", "boost", "boostcat"), window_days, effort)
+    return _rebuild(
+        output,
+        lambda: [data.version(name) for name in ("readings", "live_readings", "polled_features")],
+        partial(write_merged_history, data, output),
+        ("ridge", "forest", "boost", "boostcat"),
+        window_days,
+        effort,
+        run_date,
+    )
 
 
 def staged_rebuild(
@@ -135,14 +163,21 @@ def staged_rebuild(
     output_dir: str | None = None,
     *,
     window_days: int = DEFAULT_WINDOW_DAYS,
-    effort: Effort = "quick",
+    effort: Effort = "full",
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Rebuild history, features, three model families and the promotion from the raw responses.
 
     Only the stages whose inputs or parameters have changed run again; the report stages tells which did.
     Returns each model version with its test metrics and stage.
     """
-    output = Warehouse(spark, output_dir)
-    responses = Warehouse(spark, data_dir).read("backfill_responses")
-    store_history = partial(write_history, responses, output)
-    return _rebuild(output, [responses], store_history, ("ridge", "forest", "boostcat"), window_days, effort)
+    data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    return _rebuild(
+        output,
+        lambda: [data.version("backfill_responses")],
+        partial(write_history, data.read("backfill_responses"), output),
+        ("ridge", "forest", "boostcat"),
+        window_days,
+        effort,
+        run_date,
+    )

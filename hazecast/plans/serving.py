@@ -15,7 +15,8 @@ from hazecast.models import serving
 from hazecast.models.registry import RegisteredModel, Registry
 from hazecast.operators.online import COLD_START_FEATURES
 from hazecast.plans.features import load_features
-from hazecast.plans.store import online_lookup
+from hazecast.plans.promotion import Election
+from hazecast.plans.store import latest_merged_features, online_lookup
 from hazecast.runtime import run_together
 from hazecast.sources.warehouse import Warehouse
 
@@ -55,6 +56,24 @@ def serve_forecasts(
     return Warehouse(spark, output_dir).table("forecasts").overwrite(forecasts)
 
 
+def serve_any_champion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast with each horizon's winner of the latest training day, whatever its family. Writes champion_forecasts.
+
+    The sequence model needs a window of hours, which the online store does not hold. So the features come from each
+    city's history and live readings, by the training rules. A winner whose model is missing or broken is reported and
+    gets null forecasts; the others go on.
+    """
+    data = Warehouse(spark, data_dir)
+    election = Election(data, data)
+    horizons = election.winners.where(F.col("horizon_h").isin(*HORIZONS)).select("horizon_h", "model_name")
+    versions = election.promoted.select("model_name", "model_version", "run_id")
+    served = Registry(data).load(horizons.join(versions, "model_name"))
+    forecasts = serving.forecast_from_windows(latest_merged_features(data, serving.rows_needed(served)), served)
+    described = ("city", "horizon_h", "ts", "model_name", "model_version")
+    table = Warehouse(spark, output_dir).table("champion_forecasts")
+    return table.overwrite(forecasts.select(*described, "current_aqi", "predicted_delta", "forecast", "band"))
+
+
 def forecast_timeline(spark: SparkSession, data_dir: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Give each city's outlook: its current AQI as horizon 0 and every available forecast, with bands."""
     cities, served = _cities_and_models(spark, data_dir, clock)

@@ -10,13 +10,13 @@ from hazecast.domain import AIR_MEASURES, DEFAULT_CLOCK, MEASURES, SERIES_KEY, W
 from hazecast.feature_sets import HOURLY, LIVE
 from hazecast.functions.times import moment
 from hazecast.operators import asof, online
-from hazecast.operators.dedup import first_arrivals, keep_last, merge_history
+from hazecast.operators.dedup import first_arrivals, keep_last, merge_history, unmerged_history
 from hazecast.operators.features import hourly_features
 from hazecast.operators.repair import repair
 from hazecast.operators.reshape import melt, pack, slot_name, with_sql
 from hazecast.plans.features import load_features, load_live_features
 from hazecast.plans.ingest import load_live_writes
-from hazecast.runtime import materialize, run_together, small_frame
+from hazecast.runtime import run_together, small_frame
 from hazecast.sources.online_store import OnlineStore
 from hazecast.sources.warehouse import Warehouse
 
@@ -52,6 +52,13 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(historical_features(_requests(data), load_features(data)), HOURLY)
 
 
+def _publish(output: Warehouse, records: DataFrame, starting_from: Warehouse | None = None) -> DataFrame:
+    """Replace whole records in the store that serving reads, and return those that were offered."""
+    store = OnlineStore(output)
+    store.start_from(starting_from or output)
+    return store.replace(records)
+
+
 def feature_store_setup(
     spark: SparkSession,
     data_dir: str,
@@ -62,7 +69,8 @@ def feature_store_setup(
 ) -> DataFrame:
     """Register the six feature views and load each city's latest feature row within the range into the online store.
 
-    Writes the tables feature_views and online_features. The result lists the loaded values one per row.
+    Writes the tables feature_views and online_features, with the typed rows, and their records to online_fields.
+    The result lists the loaded values one per row.
     """
     output = Warehouse(spark, output_dir)
     definitions = small_frame(
@@ -87,6 +95,7 @@ def feature_store_setup(
         ],
     )
     views = online.resolve_features()
+    _publish(output, online.last_known_fields(loaded, list(views)))
     return melt(loaded, SERIES_KEY, list(views)).select(
         "city",
         slot_name(list(views)).alias("feature"),
@@ -96,6 +105,12 @@ def feature_store_setup(
     )
 
 
+def latest_readings(data: Warehouse, end: datetime, span: timedelta) -> DataFrame:
+    """Each city's latest whole reading, from history or live, in the `span` up to `end`."""
+    merged = merge_history(data.read("readings", since=end - span), load_live_writes(data, since=end - span))
+    return keep_last(online.within(merged, end, span), ["city"], ["ts"]).select(*SERIES_KEY, "source", *MEASURES)
+
+
 def materialize_latest(
     spark: SparkSession,
     data_dir: str,
@@ -104,38 +119,49 @@ def materialize_latest(
     end: datetime = DEFAULT_CLOCK,
     range_hours: float = 4.0,
 ) -> DataFrame:
-    """Refresh online_readings with each city's latest whole reading in the range. Other cities keep theirs."""
-    data, span = Warehouse(spark, data_dir), timedelta(hours=range_hours)
-    merged = merge_history(data.read("readings"), load_live_writes(data))
-    latest = keep_last(online.within(merged, end, span), ["city"], ["ts"]).select(*SERIES_KEY, "source", *MEASURES)
-    return Warehouse(spark, output_dir).table("online_readings").upsert(latest, ["city"])
+    """Refresh the online store with each city's latest whole reading in the range. Other cities keep theirs.
+
+    Writes the rows to online_readings and their records to online_fields.
+    """
+    data, output, span = Warehouse(spark, data_dir), Warehouse(spark, output_dir), timedelta(hours=range_hours)
+    stored = output.table("online_readings").upsert(latest_readings(data, end, span), ["city"])
+    _publish(output, online.last_known_fields(stored, MEASURES))
+    return stored
 
 
 def online_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild every city's online record from its live features, each field keeping its last non-null value.
 
-    Writes the table online_records, with one map of fields per city. The result lists the fields one per row.
+    Writes the table online_records, with one map of fields per city, and the same records to online_fields. The
+    result lists the fields one per row.
     """
+    output = Warehouse(spark, output_dir)
     fields = online.last_known_fields(load_live_features(Warehouse(spark, data_dir)), LIVE.features)
     entry = F.struct("field_name", F.struct("field_value", F.col("ts").alias("value_ts")))
     records = fields.groupBy("city").agg(F.map_from_entries(F.collect_list(entry)).alias("fields"))
-    stored = Warehouse(spark, output_dir).table("online_records").overwrite(records)
-    listed = stored.select("city", F.explode("fields").alias("field_name", "field"))
-    return listed.select("city", "field_name", "field.*")
+    stored = output.table("online_records").overwrite(records)
+    entries = stored.select("city", F.explode("fields").alias("field_name", "field"))
+    listed = entries.select("city", "field_name", "field.*")
+    _publish(output, listed.withColumnRenamed("value_ts", "ts"))
+    return listed
+
+
+def latest_merged_features(data: Warehouse, rows_per_city: int = 1) -> DataFrame:
+    """The training features of each city's last hours, derived from history and live readings together."""
+    repaired = repair(unmerged_history(data.read("readings"), load_live_writes(data)))
+    return hourly_features(keep_last(repaired, ["city"], ["ts"], HOURLY.lookback + rows_per_city))
 
 
 def publish_serving_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put the 96 training features of each city's latest hour into the online store. Writes online_fields.
 
     The live features lack 18 of them and count rows instead of hours, so serving sees other inputs than
-    training did. This job derives them from history and live readings together, by the training rules.
+    training did. This job derives them from history and live readings together, by the training rules. A record is
+    replaced whole, unless the stored one is newer. Returns the fields that were offered.
     """
     data = Warehouse(spark, data_dir)
-    repaired = repair(materialize(merge_history(data.read("readings"), load_live_writes(data))))
-    latest = hourly_features(keep_last(repaired, ["city"], ["ts"], HOURLY.lookback + 1))
-    store = OnlineStore(Warehouse(spark, output_dir))
-    store.start_from(data)
-    return store.push(latest, HOURLY.features, order=["ts"])
+    records = online.last_known_fields(latest_merged_features(data), HOURLY.features)
+    return _publish(Warehouse(spark, output_dir), records, starting_from=data)
 
 
 def online_lookup(

@@ -1,26 +1,28 @@
-"""Planning history requests and getting them answered, from a recording or over HTTP."""
+"""Planning requests for history and for the present day, and getting them answered, from a recording or over HTTP."""
 
 import itertools
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.names import text_array
+from hazecast.functions.times import as_utc, floor_hour, moment
 from hazecast.runtime import materialize
 from hazecast.sources.payloads import FEEDS
 from hazecast.sources.schemas import SCHEMAS
 
 REQUEST_KEY = ("city", "feed", "start_date", "end_date")
+POLL_KEY = ("city", "run_hour")
 HISTORY_DAYS = 730
 CHUNK_DAYS = 30
 RANGES_PER_CITY = HISTORY_DAYS // CHUNK_DAYS + 1
@@ -67,6 +69,52 @@ def request_outcomes(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def plan_polls(locations: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """One poll per location and `run_hour`, the full hour of each of `times`."""
+    listed = text_array(as_utc(each).isoformat() for each in times).cast("array<timestamp_ntz>")
+    return locations.withColumn("run_hour", F.explode(F.array_distinct(F.transform(listed, floor_hour))))
+
+
+def ask_both_feeds(polls: DataFrame, source: AnswerSource, clock: datetime) -> DataFrame:
+    """Make planned polls at `clock`, each for its hour's whole day. Returns rows of live_polls.
+
+    A feed that does not answer with status 200 leaves its payload null.
+    """
+    day = F.col("run_hour").cast("date")
+    responses = source(plan_requests(polls.withColumns({"start_date": day, "end_date": day})))
+
+    def body(feed: str) -> Column:
+        answered = (F.col("feed") == feed) & (F.col("http_status") == 200)
+        return F.max_by("payload", F.when(answered, F.col("response_id")))
+
+    return responses.groupBy("city").agg(
+        F.max("response_id").alias("poll_id"),
+        moment(clock).alias("polled_at"),
+        body("air_quality").alias("aq_payload"),
+        body("weather").alias("wx_payload"),
+    )
+
+
+def poll_outcomes(polls: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Each planned poll as 'ok' or 'no_weather', with its latest success, or as 'failed' or 'unanswered'."""
+    poll = F.struct("poll_id", "polled_at", "aq_payload", "wx_payload", "has_weather")
+    tally = attempts.groupBy(*POLL_KEY).agg(
+        F.count("*").alias("n_attempts"),
+        F.count_if(~F.col("has_air_quality")).alias("n_failed"),
+        F.max_by(poll, F.when(F.col("has_air_quality"), F.struct("polled_at", "poll_id"))).alias("success"),
+    )
+    return polls.join(tally, list(POLL_KEY), "left").selectExpr(
+        *POLL_KEY,
+        "latitude",
+        "longitude",
+        "coalesce(n_attempts, 0) as n_attempts",
+        "coalesce(n_failed, 0) as n_failed",
+        "case when n_attempts is null then 'unanswered' when success is null then 'failed' "
+        "when success.has_weather then 'ok' else 'no_weather' end as outcome",
+        "success.* except (has_weather)",
+    )
+
+
 @dataclass(frozen=True)
 class RecordedAnswers:
     """Answers requests with the responses that were recorded for them."""
@@ -100,8 +148,8 @@ class HttpAnswers:
     get: Callable[[str], tuple[int, str]] = http_get
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        # Ids start from the time, so that those of a later run are higher, as arrival order demands.
-        answer = partial(self._answer_batches, int(time.time()) << 32)
+        # Ids count up from the time in nanoseconds, so those of a later call are higher, as arrival order demands.
+        answer = partial(self._answer_batches, time.time_ns())
         lanes = requests.repartition(self.connections, *REQUEST_KEY)
         # Stored at once, so that reading the answers twice does not call the service twice.
         return materialize(lanes.mapInPandas(answer, SCHEMAS["backfill_responses"]))

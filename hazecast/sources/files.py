@@ -13,14 +13,24 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match `pattern`, sorted."""
-        return sorted(status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or [])
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The names in `folder` that match `pattern`, sorted."""
+        found = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
+        return sorted(status.getPath().getName() for status in found)
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def signature(self, path: str) -> str:
+        """A text that changes when a file does, or when files are added to a folder, taken from it or replaced."""
+        summary, status = self._system.getContentSummary(self._path(path)), self._system.getFileStatus(self._path(path))
+        return f"{summary.getFileCount()} files, {summary.getLength()} bytes, {status.getModificationTime()}"
+
+    def qualified(self, path: str) -> str:
+        """One spelling for all ways to write `path`."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -1,6 +1,7 @@
 """The trainers' CSV reports: writing them, and reading them, each with its own header, into one typed table."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +31,11 @@ def write_metric_report(output: Warehouse, family: str, metrics: DataFrame, hori
     output.report(f"{family}_metrics").write(metrics.select(present), order=[horizon])
 
 
-def file_metric_reports(output: Warehouse, families: Sequence[str]) -> None:
-    """Enter the families' latest reports in the table metric_files under today's date."""
+def file_metric_reports(output: Warehouse, families: Sequence[str], run_date: date) -> None:
+    """Enter the families' latest reports in the table metric_files under the training day `run_date`."""
     reports = ({"model_family": family, "csv_text": output.report(f"{family}_metrics").text()} for family in families)
     files = small_frame(output.spark, reports, "model_family string, csv_text string")
-    dated = files.selectExpr("current_date() as run_date", "*")
+    dated = files.select(F.lit(run_date).alias("run_date"), "*")
     output.table("metric_files").upsert(dated, ["run_date", "model_family"])
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hazecast.domain import AIR_MEASURES, SERIES_KEY, WEATHER
 from hazecast.functions.numbers import parse_number
 from hazecast.functions.times import floor_hour, parse_wall_clock
+from hazecast.runtime import tune
 
 # Per feed, the service's variable for each measure.
 FEEDS = {
@@ -39,17 +40,18 @@ FEEDS = {
 def with_hourly(rows: DataFrame, payload: str, variables: Iterable[str], name: str = "hourly") -> DataFrame:
     """Add a struct of the payload's `time` and `variables` arrays; null without valid JSON that has `hourly`.
 
-    Spark's parser stops at the end of the first value, so the payload is parsed inside a list whose last
-    element is reached only if no text trails it. The one-row generator keeps the optimizer from copying
-    the parse into later filters.
+    Spark's parser stops at the end of the first value, so the payload is parsed inside a list whose second
+    element, its own hash, is reached only if no text trails it. Of repeated keys, the last counts. The one-row
+    generator keeps the optimizer from copying the parse into later filters.
     """
+    tune(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     arrays = ", ".join(f"{variable} array<string>" for variable in ("time", *variables))
 
     def hourly(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "string") == "end"
+        is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(payload)
         return F.when(is_whole, F.try_variant_get(parsed, "$[0].hourly", f"struct<{arrays}>"))
 
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]')))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.format_string(",%s]", F.xxhash64(payload))))
     return rows.withColumn(name, F.explode(F.transform(F.array(wrapped), hourly)))
 
 
@@ -121,6 +123,18 @@ def combine_feeds(decoded: DataFrame) -> DataFrame:
     )
 
 
+def judge_polls(polls: DataFrame) -> DataFrame:
+    """Each distinct poll with its `run_hour`, whether it `has_air_quality`, and whether it `has_weather` up to then."""
+    parsed = with_hourly(with_hourly(polls.dropDuplicates(["poll_id"]), "aq_payload", (), "air"), "wx_payload", ())
+    run_hour = floor_hour(F.col("polled_at"))
+    findings = {
+        "has_air_quality": F.array_size(positions(F.col("air"))) > 0,
+        "has_weather": F.exists(positions(F.col("hourly")), lambda position: position["ts"] <= run_hour),
+    }
+    judged = {"run_hour": run_hour} | {name: F.coalesce(found, F.lit(False)) for name, found in findings.items()}
+    return parsed.withColumns(judged).drop("air", "hourly")
+
+
 def poll_readings(polls: DataFrame) -> DataFrame:
     """The reading that each poll stands for, with a null `ts` if its air-quality payload has no position.
 

@@ -12,9 +12,9 @@ _FEATURES = ", ".join(
 
 _TERM = "struct<feature string, center double, spread double, weight double>"
 # A split on a category lists the values that go left in `left_values` and has no threshold.
-_NODE = (
-    "struct<tree_no int, node_no int, feature string, threshold double, left_no int, right_no int, "
-    "leaf_value double, cover bigint, gain double, left_values array<double>>"
+NODE_FIELDS = (
+    "tree_no int, node_no int, feature string, threshold double, left_no int, right_no int, "
+    "leaf_value double, cover bigint, gain double, left_values array<double>"
 )
 
 SCHEMAS = {
@@ -38,8 +38,28 @@ SCHEMAS = {
     ),
     # `fills` holds, per feature, the value that the model was trained to see in place of a null.
     "model_artifacts": (
-        f"run_id string, intercept double, features array<string>, terms array<{_TERM}>, nodes array<{_NODE}>, "
-        "fills array<double>"
+        f"run_id string, intercept double, features array<string>, terms array<{_TERM}>, "
+        f"nodes array<struct<{NODE_FIELDS}>>, fills array<double>"
+    ),
+    # The trees that are trained here can have millions of nodes, so these are rows instead of one array.
+    "model_nodes": f"run_id string, {NODE_FIELDS}",
+    "sequence_artifacts": (
+        "run_id string, scaling array<struct<feature string, center double, spread double>>, "
+        "intercepts array<struct<horizon_h int, intercept double>>, "
+        "terms array<struct<horizon_h int, step int, feature string, weight double>>"
     ),
     "metric_files": "run_date date, model_family string, csv_text string",
 }
+
+# For the tables that are both delivered and written by jobs: what tells whether a delivered row is already there.
+DELIVERY_KEYS = {
+    "readings": ("city", "ts"),
+    "features": ("city", "ts"),
+    "backfill_responses": ("response_id",),
+    "online_fields": ("city",),
+    "model_versions": ("run_id",),
+    "model_artifacts": ("run_id",),
+    "model_nodes": ("run_id",),
+    "sequence_artifacts": ("run_id",),
+    "metric_files": ("run_date", "model_family"),
+}

@@ -3,28 +3,31 @@
 Every write goes to a new numbered folder and counts once a marker file stands in it. A stopped write
 therefore leaves the table as it was, a job may replace a table that it is reading, and what earlier
 runs wrote is never deleted. A table has one writer at a time.
+
+A change to a table rewrites only the partitions that it touches, and notes which earlier folder holds each of the
+others. So reading is a plain scan of one folder per partition, however many changes there have been.
 """
 
 import hashlib
 import json
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.errors import MissingInputError
+from hazecast.functions.times import as_utc
 from hazecast.operators.dedup import keep_last
+from hazecast.runtime import checkpoint
 from hazecast.sources.files import Files
 
-# Upserts are merged into one folder once there are this many and they outweigh the rest of the table.
-# Rewriting then costs a constant factor of what was upserted, however large the table is.
-MIN_UPSERTS_TO_MERGE = 8
-
 _MARKER = "_COMMITTED"
 _DESCRIPTION = "_table.json"
-_WRITE_NO = "write_no"
+# Folders are named like Spark's partitions, write=NUMBER.TAG/part=VALUE, so that one scan can span several writes.
+_WRITE, _PART = "write", "part"
+_WHOLE = ""
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -40,12 +43,6 @@ def content_digest(rows: DataFrame) -> str:
     return digest(*rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first())
 
 
-class _Write(NamedTuple):
-    folder: str
-    kind: str
-    tag: str
-
-
 class _Versioned:
     """A folder of numbered writes."""
 
@@ -53,113 +50,179 @@ class _Versioned:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        self._own_folders: list[str] = []
+        self._own_writes: list[str] = []
+
+    def latest_write(self) -> str | None:
+        """The name of the last completed write. It changes whenever the content may have."""
+        return next((write for write in reversed(self._attempts()) if self._is_complete(write)), None)
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return self.latest_write() is not None
 
     def tags(self) -> list[str]:
         """The tags of all completed writes, oldest first. A job tags a write to recognize it after a restart."""
-        return [write.tag for write in self._writes()]
+        return [write.partition(".")[2] for write in self._attempts() if self._is_complete(write)]
+
+    def _latest_folder(self) -> str:
+        if write := self.latest_write():
+            return f"{self.path}/{write}"
+        raise MissingInputError(f"There is no table at {self.path}.")
+
+    def _attempts(self) -> list[str]:
+        return self._files.names(self.path, f"{_WRITE}=*")
+
+    def _is_complete(self, write: str) -> bool:
+        return self._files.exists(f"{self.path}/{write}/{_MARKER}")
+
+    def _commit(self, tag: str, write_to: Callable[[str], None]) -> None:
+        numbers = [int(write.removeprefix(f"{_WRITE}=").partition(".")[0]) for write in self._attempts()]
+        write = f"{_WRITE}={max(numbers, default=0) + 1:08d}.{tag}"
+        write_to(f"{self.path}/{write}")
+        self._files.create_text(f"{self.path}/{write}/{_MARKER}")
+        self._own_writes.append(write)
+
+
+class Table(_Versioned):
+    """A Parquet table that can be overwritten, or changed partition by partition.
+
+    `partitioning` is the SQL expression of a row's partition. It takes effect when the table is overwritten. Without
+    one, the table is a single partition, which suits small tables and those that are only written whole.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partitioning: str | None = None):
+        super().__init__(spark, path)
+        self._partitioning = partitioning
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The present rows. Later writes do not change the returned DataFrame.
+
+        For a table partitioned by day or month, `since` skips the partitions that end before that time.
+        """
+        description = self._describe()
+        rows = self._scan(description, list(description["folders"]))
+        if since and _PART in rows.columns:
+            rows = rows.where(F.col(_PART) >= F.left(F.lit(as_utc(since).isoformat()), F.length(_PART)))
+        return rows.drop(_PART)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The present rows of just the partitions that `rows` fall in."""
+        description = self._describe()
+        return self._scan(description, self._touched(description, rows)).drop(_PART)
+
+    def sources(self) -> dict[str, str]:
+        """What the job that last overwrote the table said it was built from."""
+        return self._describe()["sources"]
 
     def folders(self) -> list[str]:
-        """The folders that make up the present content: the last full write and the upserts since."""
-        writes = self._writes()
-        if not writes:
-            raise MissingInputError(f"There is no table at {self.path}.")
-        start = max(position for position, write in enumerate(writes) if write.kind == "full")
-        return [write.folder for write in writes[start:]]
+        """The folders that make up the present content, one per partition."""
+        return sorted(f"{self.path}/{folder}" for folder in self._describe()["folders"].values())
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for the storage's retention policy to expire."""
-        oldest_needed = self.folders()[0]
-        return [folder for folder in self._attempts() if folder < oldest_needed]
+        latest = self.latest_write()
+        return self._superseded([write for write in self._attempts() if write < latest])
 
     def drop_own_superseded(self) -> None:
         """Remove the superseded folders that this very object wrote. For state that nobody else reads."""
-        superseded = {folder.rpartition("/")[2] for folder in self.superseded_folders()}
-        for folder in [each for each in self._own_folders if each.rpartition("/")[2] in superseded]:
+        for folder in self._superseded(self._own_writes[:-1]):
             self._files.remove_folder(folder)
-            self._own_folders.remove(folder)
-
-    def _attempts(self) -> list[str]:
-        return self._files.glob(f"{self.path}/[0-9]*.*")
-
-    def _writes(self) -> list[_Write]:
-        folders = [marker.rpartition("/")[0] for marker in self._files.glob(f"{self.path}/[0-9]*.*/{_MARKER}")]
-        return [_Write(folder, *folder.rpartition("/")[2].split(".", 2)[1:]) for folder in folders]
+        self._own_writes = list(filter(self._is_complete, self._own_writes))
 
-    def _next_number(self) -> int:
-        attempts = self._attempts()
-        return int(attempts[-1].rpartition("/")[2].partition(".")[0]) + 1 if attempts else 1
-
-    def _commit(self, kind: str, tag: str, write: Callable[[str], None]) -> str:
-        folder = f"{self.path}/{self._next_number():08d}.{kind}.{tag}"
-        write(folder)
-        self._files.create_text(f"{folder}/{_MARKER}")
-        self._own_folders.append(folder)
-        return folder
+    def overwrite(self, rows: DataFrame, tag: str = "run", sources: Mapping[str, str] | None = None) -> DataFrame:
+        """Replace the content with `rows` and return them as stored."""
+        return self._store(rows, tag, {"partitioning": self._partitioning, "sources": sources or {}, "folders": {}})
 
+    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the partitions that the rows `touching` fall in by `change` of their rows, and return the new rows.
 
-class Table(_Versioned):
-    """A Parquet table that can be overwritten or upserted."""
-
-    def read(self) -> DataFrame:
-        """The present rows. Later writes do not change the returned DataFrame."""
-        base, *upserts = folders = self.folders()
-        description = self._describe(folders[-1])
-        scan = self.spark.read.schema(StructType.fromJson(description["schema"])).parquet
-        if not upserts:
-            return scan(base)
-        keys, order = description["keys"], [*description["order"], _WRITE_NO]
-        if self._outweigh(upserts, base):
-            return keep_last(scan(*folders), keys, order).drop(_WRITE_NO)
-        # Only the keys that were upserted need settling; the bulk of the table streams past them.
-        old, new = scan(base), scan(*upserts)
-        contested = new.unionByName(old.join(new, keys, "left_semi")) if description["order"] else new
-        return keep_last(contested, keys, order).unionByName(old.join(new, keys, "left_anti")).drop(_WRITE_NO)
-
-    def overwrite(self, rows: DataFrame, tag: str = "run") -> DataFrame:
-        """Replace the content with `rows` and return them as stored."""
-        return self._store(rows, "full", tag, {"schema": rows.schema.jsonValue()})
+        Those must fall in the same partitions. New columns widen the table.
+        """
+        description = self._describe()
+        touched = self._touched(description, touching)
+        untouched = {part: folder for part, folder in description["folders"].items() if part not in touched}
+        changed = change(self._scan(description, touched).drop(_PART))
+        return self._store(changed, "run", description | {"folders": untouched})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-        """Add `rows`, whose keys are unique and not null, creating the table if it is absent. Returns them as stored.
+        """Add `rows`, whose keys are unique and not null, creating the table if it is absent. Returns them, computed.
 
-        Of a stored and a new row with equal `keys`, the one that is greater in the `order` columns wins
-        whole, and the new one on a tie; so repeating an upsert changes nothing. New columns widen the
-        table. Only `rows` are written: keys are settled when the table is read.
+        Of a stored and a new row with equal `keys`, which must share a partition, the one that is greater in the
+        `order` columns wins whole, and the new one on a tie; so repeating an upsert changes nothing.
         """
         if not self.exists():
             return self.overwrite(rows)
-        numbered = rows.withColumn(_WRITE_NO, F.lit(self._next_number()))
-        description = {"schema": self._widened(numbered.schema).jsonValue(), "keys": list(keys), "order": list(order)}
-        stored = self._store(numbered, "upsert", "run", description)
-        base, *upserts = self.folders()
-        if len(upserts) >= MIN_UPSERTS_TO_MERGE and self._outweigh(upserts, base):
-            self.overwrite(self.read())
-        return stored.drop(_WRITE_NO)
-
-    def _outweigh(self, upserts: Sequence[str], base: str) -> bool:
-        return sum(map(self._files.size, upserts)) >= self._files.size(base)
-
-    def _widened(self, incoming: StructType) -> StructType:
-        fields = {field.name: field for field in StructType.fromJson(self._describe(self.folders()[-1])["schema"])}
-        for field in incoming:
-            stored_type = fields.setdefault(field.name, field).dataType.simpleString()
-            if stored_type != field.dataType.simpleString():
-                raise ValueError(f"Column {field.name} of {self.path} is {stored_type} and cannot change its type.")
-        return StructType(list(fields.values()))
-
-    def _describe(self, folder: str) -> dict:
-        return json.loads(self._files.read_text(f"{folder}/{_DESCRIPTION}"))
-
-    def _store(self, rows: DataFrame, kind: str, tag: str, description: dict) -> DataFrame:
-        def write(folder: str) -> None:
-            rows.write.parquet(folder)
+        rows = checkpoint(rows)
+
+        def settled(old: DataFrame) -> DataFrame:
+            both = self._widened(old.withColumn("_is_new", F.lit(False)), rows.withColumn("_is_new", F.lit(True)))
+            return keep_last(both, keys, [*order, "_is_new"]).drop("_is_new")
+
+        self.rewrite(rows, settled)
+        return rows
+
+    def replace(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in the place of all stored rows that match a row of `groups`, so a group can also become empty."""
+        if self.exists():
+            self.rewrite(groups, lambda old: self._widened(old.join(groups, groups.columns, "left_anti"), rows))
+        else:
+            self.overwrite(rows)
+
+    def _widened(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        new_types = dict(new.dtypes)
+        for name, stored_type in old.dtypes:
+            if new_types.get(name, stored_type) != stored_type:
+                raise ValueError(f"Column {name} of {self.path} is {stored_type} and cannot change its type.")
+        return old.unionByName(new, allowMissingColumns=True)
+
+    def _describe(self) -> dict:
+        return json.loads(self._files.read_text(f"{self._latest_folder()}/{_DESCRIPTION}"))
+
+    def _touched(self, description: dict, rows: DataFrame) -> list[str]:
+        """The stored partitions that `rows` fall in."""
+        if not description["partitioning"]:
+            return [_WHOLE]
+        parts = {row[0] for row in rows.selectExpr(description["partitioning"]).distinct().collect()}
+        return [part for part in description["folders"] if part in parts]
+
+    def _scan(self, description: dict, parts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(description["schema"])
+        folders = [f"{self.path}/{description['folders'][part]}" for part in parts]
+        if not (description["partitioning"] and folders):
+            return self.spark.read.schema(schema).parquet(*folders)
+        schema = schema.add(_WRITE, "string").add(_PART, "string")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop(_WRITE)
+
+    def _partitions_in(self, write: str) -> dict[str, str]:
+        names = self._files.names(f"{self.path}/{write}", f"{_PART}=*")
+        return {name.removeprefix(f"{_PART}="): f"{write}/{name}" for name in names}
+
+    def _superseded(self, writes: Sequence[str]) -> list[str]:
+        needed, superseded = set(self._describe()["folders"].values()), []
+        for write in writes:
+            parts = set(self._partitions_in(write).values())
+            superseded += sorted(parts - needed) if needed & {write, *parts} else [write]
+        return [f"{self.path}/{folder}" for folder in superseded]
+
+    def _store(self, rows: DataFrame, tag: str, description: dict) -> DataFrame:
+        """Write `rows` beside the folders that `description` keeps."""
+        description, written = description | {"schema": rows.schema.jsonValue()}, {}
+
+        def write_to(folder: str) -> None:
+            write = folder.rpartition("/")[2]
+            if description["partitioning"]:
+                filed = rows.withColumn(_PART, F.expr(description["partitioning"]))
+                filed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
+                written.update(self._partitions_in(write))
+            else:
+                rows.write.parquet(folder)
+                written[_WHOLE] = write
+            if strays := written.keys() & description["folders"].keys():
+                raise ValueError(f"Rows for {self.path} fall in partitions that are not rewritten: {sorted(strays)}.")
+            description["folders"] = description["folders"] | written
             self._files.create_text(f"{folder}/{_DESCRIPTION}", json.dumps(description))
 
-        return self.spark.read.schema(rows.schema).parquet(self._commit(kind, tag, write))
+        self._commit(tag, write_to)
+        return self._scan(description, list(written)).drop(_PART)
 
 
 class Report(_Versioned):
@@ -167,13 +230,15 @@ class Report(_Versioned):
 
     def write(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
         one_file = rows.coalesce(1).sortWithinPartitions(*order) if order else rows.coalesce(1)
-        self._commit("full", "run", one_file.write.options(**_CSV_OPTIONS).csv)
+        self._commit("run", one_file.write.options(**_CSV_OPTIONS).csv)
 
     def text(self) -> str:
         """The latest report as it stands in its file."""
-        return "".join(map(self._files.read_text, self._files.glob(f"{self.folders()[0]}/*.csv")))
+        folder = self._latest_folder()
+        return "".join(self._files.read_text(f"{folder}/{name}") for name in self._files.names(folder, "*.csv"))
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The latest report; without a `schema`, all cells are text."""
         # With the default null value, quoted empty text would be read as null like an empty cell.
-        return self.spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue="\0").csv(self.folders(), schema)
+        reader = self.spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue="\0")
+        return reader.csv(self._latest_folder(), schema)

@@ -1,14 +1,18 @@
 """A folder of named tables. Jobs read from one and write to one, which may be the same."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.errors import MissingInputError
 from hazecast.functions.names import quoted
+from hazecast.functions.times import moment
 from hazecast.runtime import scratch_folder, small_frame, tune
 from hazecast.sources.files import Files
-from hazecast.sources.schemas import SCHEMAS
+from hazecast.sources.layouts import partitioning
+from hazecast.sources.schemas import DELIVERY_KEYS, SCHEMAS
 from hazecast.sources.tables import Report, Table
 
 
@@ -31,8 +35,9 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
 class Warehouse:
     """The tables below `root`; without a root, a scratch folder that lasts as long as the application.
 
-    A table NAME is either the `Table` that a job wrote to `root/NAME` or, failing that, plain Parquet that
-    someone else delivered as `root/NAME.parquet`, be it a file or a folder.
+    A table NAME is the `Table` that a job wrote to `root/NAME`, or plain Parquet that someone else delivered as
+    `root/NAME.parquet`, be it a file or a folder. Where there are both, they are read together, unless the written
+    table was built from the delivery as it now stands. So a later delivery is never lost.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -45,7 +50,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name))
+        return Table(self.spark, self.path(name), partitioning(self.spark, name))
 
     def report(self, name: str) -> Report:
         return Report(self.spark, self.path(f"reports/{name}"))
@@ -53,21 +58,38 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return self._files.exists(self.path(f"{name}.parquet")) or self.table(name).exists()
 
-    def read(self, name: str) -> DataFrame:
-        """A table in its declared schema, with NaN as null. An absent table is an error."""
+    def delivery(self, name: str) -> dict[str, str]:
+        """The place and present state of a table's delivery, if it has one, as `Table.overwrite` records sources."""
+        path = self.path(f"{name}.parquet")
+        return {self._files.qualified(path): self._files.signature(path)} if self._files.exists(path) else {}
+
+    def version(self, name: str) -> dict[str, str]:
+        """Like `delivery`, but for all that `read` returns. It comes from file listings alone."""
+        state = (self.table(name).latest_write(), *self.delivery(name).values())
+        return {self._files.qualified(self.path(name)): "; ".join(filter(None, state))}
+
+    def is_settled(self, name: str) -> bool:
+        """Whether a job has written the table, and nothing has been delivered that it does not hold."""
         table = self.table(name)
-        if table.exists():
-            declared = small_frame(self.spark, [], SCHEMAS[name])
-            return nan_to_null(declared.unionByName(table.read(), allowMissingColumns=True).select(declared.columns))
-        return nan_to_null(self.spark.read.schema(SCHEMAS[name]).parquet(self._delivered(name)))
+        return table.exists() and self.delivery(name).items() <= table.sources().items()
+
+    def read(self, name: str, since: datetime | None = None) -> DataFrame:
+        """A table in its declared schema, with NaN as null. An absent table is an error.
+
+        With `since`, only the rows from that `ts` on; older partitions are not opened.
+        """
+        declared = small_frame(self.spark, [], SCHEMAS[name])
+        rows = self._rows(name, SCHEMAS[name], since)
+        if rows.dtypes != declared.dtypes:
+            rows = declared.unionByName(rows, allowMissingColumns=True).select(declared.columns)
+        return nan_to_null(rows.where(F.col("ts") >= moment(since)) if since else rows)
 
     def read_or_empty(self, name: str) -> DataFrame:
         return self.read(name) if self.has(name) else small_frame(self.spark, [], SCHEMAS[name])
 
     def read_as_stored(self, name: str) -> DataFrame:
         """A table with just the columns that it has, for jobs that describe whatever they are given."""
-        table = self.table(name)
-        return nan_to_null(table.read() if table.exists() else self.spark.read.parquet(self._delivered(name)))
+        return nan_to_null(self._rows(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A delivered table as a stream of its files, oldest first, in its declared schema."""
@@ -81,7 +103,21 @@ class Warehouse:
     def size(self, name: str) -> int:
         """The bytes that a table takes on disk."""
         table = self.table(name)
-        return sum(map(self._files.size, table.folders() if table.exists() else [self._delivered(name)]))
+        written = table.folders() if table.exists() else []
+        return sum(map(self._files.size, written if self.is_settled(name) else [*written, self._delivered(name)]))
+
+    def _rows(self, name: str, schema: str | None = None, since: datetime | None = None) -> DataFrame:
+        table = self.table(name)
+        if self.is_settled(name):
+            return table.read(since)
+        delivered = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self._delivered(name))
+        if not table.exists():
+            return delivered
+        # A written row stays, unless it is a live reading that only stood in for the history.
+        written, keys = table.read(since), list(DELIVERY_KEYS[name])
+        final = written.where("source != 'live'") if "source" in written.columns else written
+        added = delivered.join(final, keys, "left_anti")
+        return written.join(added, keys, "left_anti").unionByName(added, allowMissingColumns=True)
 
     def _delivered(self, name: str) -> str:
         path = self.path(f"{name}.parquet")

@@ -6,6 +6,8 @@ shuffle and the features stay the JVM windows that the batch jobs use.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +16,14 @@ from hazecast.domain import SERIES_KEY
 from hazecast.feature_sets import LIVE
 from hazecast.operators.dedup import keep_last
 from hazecast.operators.features import add_live_features
-from hazecast.runtime import run_together
+from hazecast.runtime import checkpoint, run_together
 from hazecast.sources.tables import Table
 from hazecast.sources.warehouse import Warehouse
 
 # A change to one of a city's last so many rows is handled from the state alone.
 OPEN_ROWS = 48
+# The rows that an older change depends on are first looked for this far back.
+NEAR_PAST = timedelta(days=7)
 
 
 class RecentReadings:
@@ -31,16 +35,19 @@ class RecentReadings:
         self._order = order
 
     def read(self) -> DataFrame | None:
-        """The state before the present batch. Asking for it also clears away this run's older states."""
+        """The state before the present batch. It stays readable until the batch after this one is stored."""
+        return self.table.read() if self.table.exists() else None
+
+    def advance(self, readings: DataFrame) -> DataFrame:
+        """Store the state after `readings`. Only their cities' buckets are rewritten, and those are returned."""
+
+        def latest(known: DataFrame) -> DataFrame:
+            return keep_last(keep_last(known, SERIES_KEY, self._order), ["city"], ["ts"], self.size)
+
         if not self.table.exists():
-            return None
+            return self.table.overwrite(latest(readings))
         self.table.drop_own_superseded()
-        return self.table.read()
-
-    def advance(self, state: DataFrame | None, readings: DataFrame) -> DataFrame:
-        """Store and return the state after `readings`."""
-        known = readings if state is None else state.unionByName(readings)
-        return self.table.overwrite(keep_last(keep_last(known, SERIES_KEY, self._order), ["city"], ["ts"], self.size))
+        return self.table.rewrite(readings, lambda state: latest(state.unionByName(readings)))
 
 
 class LiveFeatureTable:
@@ -70,7 +77,7 @@ class LiveFeatureTable:
             readings.sparkSession,
             [
                 lambda: self._table.upsert(self._changed_rows(state, readings), SERIES_KEY),
-                lambda: self._recent.advance(state, readings),
+                lambda: self._recent.advance(readings),
             ],
         )
         return written
@@ -87,8 +94,14 @@ class LiveFeatureTable:
         """The touched cities' known readings. The table is read only for a change that reaches behind the state."""
         recent = state.join(touched, "city")
         is_short = F.expr(f"count(*) = {self._recent.size} and count_if(ts < changed_from) < {LIVE.lookback}")
-        behind = recent.groupBy("city").agg(is_short.alias("is_short")).where("is_short")
-        history = recent.select(self._reading)
-        if self._table.exists() and not behind.isEmpty():
-            history = history.unionByName(self._table.read().select(self._reading).join(behind, "city", "left_semi"))
-        return history
+        behind = recent.groupBy("city", "changed_from").agg(is_short.alias("is_short")).where("is_short")
+        earliest = behind.agg(F.min("changed_from")).first()[0] if self._table.exists() else None
+        if earliest is None:
+            return recent.select(self._reading)
+
+        # Older days are opened only for the cities that have too few rows in the near past.
+        near = self._table.read(since=earliest - NEAR_PAST).join(behind, "city")
+        served = near.where("ts < changed_from").groupBy("city").count().where(F.col("count") >= LIVE.lookback)
+        sparse = checkpoint(behind.join(served, "city", "left_anti"))
+        far = [] if sparse.isEmpty() else [self._table.read().join(sparse, "city", "left_semi")]
+        return reduce(DataFrame.union, (rows.select(self._reading) for rows in (recent, near, *far)))

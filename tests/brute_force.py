@@ -49,8 +49,10 @@ def ridge(train: pd.DataFrame, inputs: list[str], label: str, alpha: float) -> C
     return lambda rows: y.mean() + (rows[inputs].to_numpy(float) - center) / spread @ weights
 
 
-def tuned_ridge(train: pd.DataFrame, val: pd.DataFrame) -> tuple[float, Callable[[pd.DataFrame], np.ndarray]]:
-    fits = ((alpha, ridge(train, FEATURES, "delta", alpha)) for alpha in ALPHAS)
+def tuned_ridge(
+    train: pd.DataFrame, val: pd.DataFrame, inputs: list[str] = FEATURES
+) -> tuple[float, Callable[[pd.DataFrame], np.ndarray]]:
+    fits = ((alpha, ridge(train, inputs, "delta", alpha)) for alpha in ALPHAS)
     return min(fits, key=lambda fit: rmse(val.delta, fit[1](val)))
 
 

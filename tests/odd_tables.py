@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
-from hazecast.domain import MEASURES, MODEL_MEASURES, WEATHER
+from hazecast.domain import HORIZONS, MEASURES, MODEL_MEASURES, WEATHER
 from hazecast.feature_sets import HOURLY, RECURSIVE_FEATURES
 from hazecast.sources.payloads import FEEDS
 from tests.support import deliver, hour
@@ -261,6 +261,24 @@ def model_artifacts() -> list[dict]:
     ]
 
 
+def sequence_artifacts() -> list[dict]:
+    random, features = Random(9), ["humidity_lag_6h", "aqi", "precipitation", "aqi_change_1h"]
+    terms = [
+        {"horizon_h": horizon, "step": step, "feature": name, "weight": random.uniform(-0.3, 0.3)}
+        for horizon in HORIZONS
+        for step in range(1, 25)
+        for name in features
+    ]
+    return [
+        {
+            "run_id": "sequence_multihorizon/2",
+            "scaling": [{"feature": name, "center": 20.0 + n, "spread": 30.0 - n} for n, name in enumerate(features)],
+            "intercepts": [{"horizon_h": horizon, "intercept": horizon / 10} for horizon in reversed(HORIZONS)],
+            "terms": random.sample(terms, len(terms)),
+        }
+    ]
+
+
 def model_versions() -> list[dict]:
     versions = [
         ("ridge_1h", 1, "Production", 10),
@@ -339,6 +357,6 @@ def locations() -> list[dict]:
 def write_all(folder: Path) -> None:
     for build in (
         *(locations, readings, backfill_responses, live_polls, live_readings, online_fields),
-        *(feature_requests, forecast_log, model_versions, model_artifacts, metric_files),
+        *(feature_requests, forecast_log, model_versions, model_artifacts, sequence_artifacts, metric_files),
     ):
         deliver(folder, build.__name__, build())

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,16 @@ def hour(number: float, start: datetime = START) -> datetime:
     return start + timedelta(hours=number)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a setting that is otherwise unset a value for the duration of a block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def deliver(folder: Path | str, name: str, records: Iterable[Mapping], part: int | None = None) -> None:
     """Write an input table, or with `part` one more file of it. Fields that a record lacks are null."""
     path = Path(folder) / f"{name}.parquet"
@@ -37,6 +48,13 @@ def records_of(folder: Path | str, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def deliver_merged_history(source_dir: str, folder: Path) -> str:
+    """Write the history and live readings of `source_dir`, merged by their SQL definition, as the table readings."""
+    merged = by_sql("merge_history_live", source_dir).to_pylist()
+    deliver(folder, "readings", ({"reading_id": number, **row} for number, row in enumerate(merged)))
+    return str(folder)
+
+
 def by_sql(name: str, data_dir: Path | str) -> pa.Table:
     """The result of an SQL definition over the tables in a folder."""
     with duckdb.connect() as database:

@@ -6,7 +6,7 @@ from hazecast.cli import jobs
 from hazecast.sources.schemas import SCHEMAS
 from tests.support import deliver, records_of
 
-REGISTRY_TABLES = ("model_versions", "model_artifacts", "metric_files")
+REGISTRY_TABLES = ("model_versions", "model_artifacts", "sequence_artifacts", "metric_files")
 REGISTRY_JOBS = ("union_metrics", "champion_per_horizon", "promote_champions", "production_models", "native_importance")
 FIXED_ROWS = {"column_profile": 17, "dataset_overview": 1, "fitted_scaling": 96, "training_serving_skew": 96}
 

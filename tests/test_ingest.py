@@ -1,13 +1,15 @@
 """Fetching, the backfill and the live log: what the jobs store, and how they resume."""
 
 import json
+from datetime import datetime
 from urllib.parse import parse_qs, urlparse
 
 import pytest
 
 from hazecast.plans import ingest
-from hazecast.sources.fetch import HttpAnswers
+from hazecast.sources.fetch import HttpAnswers, RecordedAnswers
 from hazecast.sources.warehouse import Warehouse
+from hazecast.streaming.polls import hourly_update
 from tests.support import assert_same_rows, by_sql, deliver, hour, records_of, rows_of
 
 # Made-up addresses; the tests replace the transport, so nothing is ever sent.
@@ -30,7 +32,7 @@ def test_a_rerun_asks_only_for_what_has_not_succeeded(spark, tmp_path):
         return HttpAnswers(ENDPOINTS, connections=2, pause_seconds=0, get=get)
 
     def run(outage: bool) -> list[tuple]:
-        outcomes = ingest.fetch_payloads(spark, tmp_path, tmp_path, source=service(outage))
+        outcomes = ingest.fetch_payloads(spark, tmp_path, tmp_path, source=service(outage), ranges_per_commit=25)
         return rows_of(outcomes.groupBy("outcome", "n_attempts").count())
 
     assert run(outage=True) == [("failed", 1, 2), ("ok", 1, 48)]
@@ -41,6 +43,55 @@ def test_a_rerun_asks_only_for_what_has_not_succeeded(spark, tmp_path):
     assert rows_of(skipped, "problem") == [("HTTP status 502",), ("no answer",)]
 
 
+def test_a_stopped_crawl_keeps_the_answers_that_it_has(spark, odd_dir, tmp_path):
+    recorded, asked = RecordedAnswers(Warehouse(spark, odd_dir).read("backfill_responses")), []
+
+    def service(requests):
+        asked.append(rows_of(requests.select("chunk_no").distinct()))
+        if len(asked) == 3:
+            raise OSError("simulated stop")
+        answers = requests.selectExpr("xxhash64(city, feed, chunk_no) as response_id", "*", "503 as http_status")
+        return recorded(requests.limit(0)).unionByName(answers, allowMissingColumns=True)
+
+    with pytest.raises(OSError):
+        ingest.fetch_payloads(spark, odd_dir, tmp_path, source=service)
+    assert asked == [[(1,)], [(2,)], [(3,)]]
+    kept = Warehouse(spark, tmp_path).read("backfill_responses")
+    assert kept.count() == 2 * 2 * len(records_of(odd_dir, "locations"))
+
+
+def test_a_repeated_poll_asks_only_the_failed_cities_and_feeds_the_hourly_update(spark, tmp_path):
+    deliver(tmp_path, "locations", ({"city": c, "latitude": float(n), "longitude": 0.0} for n, c in enumerate("ABC")))
+
+    def poll(minute: int, outage: bool) -> list[tuple]:
+        def get(url: str) -> tuple[int, str]:
+            query = {name: values[0] for name, values in parse_qs(urlparse(url).query).items()}
+            if outage and (query["latitude"], "weather" in url) in (("1.0", False), ("2.0", True)):
+                raise TimeoutError
+            values = dict.fromkeys(query["hourly"].split(","), [minute])
+            return 200, json.dumps({"hourly": {"time": [f"{query['end_date']}T08:00"], **values}})
+
+        source, clock = HttpAnswers(ENDPOINTS, 2, 0, get), datetime(2025, 3, 1, 8, minute)
+        outcomes = ingest.hourly_poll(spark, tmp_path, tmp_path, clock=clock, source=source)
+        return rows_of(outcomes, "city", "outcome", "n_attempts")
+
+    assert poll(5, outage=True) == [("A", "ok", 1), ("B", "failed", 1), ("C", "no_weather", 1)]
+    assert poll(9, outage=False) == [("A", "ok", 1), ("B", "ok", 2), ("C", "no_weather", 1)]
+    assert Warehouse(spark, tmp_path).read("live_polls").count() == 3
+    live = hourly_update(spark, tmp_path, tmp_path)
+    assert rows_of(live, "city", "aqi", "humidity") == [("A", 5, 5), ("B", 9, 9), ("C", 5, None)]
+
+
+def test_a_payload_must_be_one_json_value_and_may_repeat_a_key(spark, tmp_path):
+    # Made-up bodies; all but the first are broken on purpose.
+    body = '{"hourly": {"us_aqi": [1], "time": ["2025-01-01T00:00"], "us_aqi": [2]}}'
+    payloads = [body, f'{body},"end"', f'{body},"end"] junk', f"{body},0"]
+    answered = {"feed": "air_quality", "http_status": 200}
+    responses = (answered | {"response_id": number, "payload": text} for number, text in enumerate(payloads))
+    deliver(tmp_path, "backfill_responses", responses)
+    assert rows_of(ingest.decode_responses(spark, tmp_path), "response_id", "aqi") == [(0, 2.0)]
+
+
 def test_replaying_recorded_answers_twice_counts_each_once(spark, odd_dir, tmp_path):
     ingest.fetch_payloads(spark, odd_dir, tmp_path, ranges_per_commit=12)
     assert_same_rows(ingest.fetch_payloads(spark, odd_dir, tmp_path), by_sql("fetch_payloads", odd_dir))
@@ -66,6 +117,25 @@ def test_merging_the_same_live_rows_again_changes_no_measure(spark, odd_dir, tmp
     assert_same_rows(ingest.merge_history_live(spark, tmp_path, tmp_path).drop("source"), once.drop("source"))
 
 
+def test_a_daily_merge_rewrites_only_live_months_and_loses_no_later_delivery(spark, tmp_path):
+    def reading(city: str, step: int, aqi: float) -> dict:
+        arrival = {"reading_id": step, "write_id": step, "written_at": hour(step)}
+        return arrival | {"city": city, "ts": hour(step), "aqi": aqi}
+
+    def merged() -> list[tuple]:
+        return rows_of(ingest.merge_history_live(spark, tmp_path, tmp_path), "city", "aqi")
+
+    table = Warehouse(spark, tmp_path).table("readings")
+    deliver(tmp_path, "readings", [reading("A", -2000, 1.0)], part=0)
+    deliver(tmp_path, "live_readings", [reading("A", 0, 2.0)], part=0)
+    assert merged() == [("A", 1.0), ("A", 2.0)]
+    old_month = table.folders()[0]
+    deliver(tmp_path, "live_readings", [reading("A", 1, 3.0)], part=1)
+    assert merged() == [("A", 1.0), ("A", 2.0), ("A", 3.0)] and table.folders()[0] == old_month
+    deliver(tmp_path, "readings", [reading("B", 0, 4.0), reading("A", 1, 5.0)], part=1)
+    assert merged() == [("A", 1.0), ("A", 2.0), ("A", 5.0), ("B", 4.0)]
+
+
 def test_an_absent_live_table_and_absent_columns_are_no_obstacle(spark, tmp_path):
     narrow = spark.createDataFrame(
         [(7.0, hour(0), "A", 1)], "aqi double, ts timestamp_ntz, city string, reading_id long"

@@ -85,8 +85,7 @@ def test_ninety_days_give_2089_rows_and_all_null_features_are_left_out(spark, tm
     assert written == [name for name in HOURLY.features if not name.startswith("so2")]
     assert "Left out 5 features" in caplog.text
 
-    # Later jobs read the stored table, even once the readings have changed.
-    deliver(tmp_path, "readings", [])
+    assert all("/features/" in file for file in features.load_features(Warehouse(spark, tmp_path)).inputFiles())
     sizes = datasets.split_summary(spark, tmp_path).where("horizon_h = 24")
     assert rows_of(sizes, "data_split", "n", "n_complete") == [
         ("test", 209 - 24, 0),
@@ -98,6 +97,16 @@ def test_ninety_days_give_2089_rows_and_all_null_features_are_left_out(spark, tm
     assert rows_of(folds, "fold", "data_split", "n_rows") == expected
 
 
+def test_stored_features_are_passed_over_once_their_readings_have_changed(spark, tmp_path, caplog):
+    for part, city in enumerate("AB"):
+        deliver(tmp_path, "readings", ({"reading_id": n, "city": city, "ts": hour(n)} for n in range(200)), part)
+        if city == "A":
+            features.batch_features(spark, tmp_path, tmp_path, window_days=4)
+    sizes = features.load_features(Warehouse(spark, tmp_path)).groupBy("city").count()
+    assert rows_of(sizes) == [("A", 25), ("B", 25)]
+    assert "have changed since batch_features ran" in caplog.text
+
+
 def test_examples_need_a_feature_table_with_labels(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no feature table"):
         datasets.training_examples(spark, tmp_path)

@@ -1,5 +1,8 @@
 """Promotion and the end-to-end jobs: what moves in the registry, and what a restart repeats."""
 
+from datetime import date
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +37,24 @@ def test_promotion_ends_in_the_same_registry_after_a_stop_or_a_rerun(spark, odd_
     assert output.report("winners").read().count() == 5
 
 
+def test_a_version_added_later_is_promoted_and_no_older_one_moves_up(spark, odd_dir, tmp_path):
+    def version(name: str, number: int) -> dict:
+        described = {"run_id": f"{name}/{number}", "model_name": name, "model_version": number}
+        return described | {"current_stage": "None", "creation_timestamp": number}
+
+    def in_production() -> list[tuple]:
+        changes = promotion.promote_champions(spark, tmp_path, tmp_path)
+        stored = Warehouse(spark, tmp_path).read("model_versions")
+        assert rows_of(changes, "run_id", "new_stage") == rows_of(stored, "run_id", "current_stage")
+        return rows_of(stored.where("current_stage = 'Production'"), "run_id")
+
+    deliver(tmp_path, "metric_files", records_of(odd_dir, "metric_files"))
+    deliver(tmp_path, "model_versions", [version("ridge_1h", 1), version("ridge_1h", 2)], part=0)
+    assert in_production() == [("ridge_1h/2",)]
+    deliver(tmp_path, "model_versions", [version("boost_48h", 1)], part=1)
+    assert in_production() == [("boost_48h/1",), ("ridge_1h/2",)]
+
+
 @pytest.mark.parametrize("job", [promotion.union_metrics, promotion.promote_champions])
 def test_no_report_at_all_is_an_error(spark, tmp_path, job):
     deliver(tmp_path, "metric_files", [])
@@ -45,8 +66,10 @@ def test_no_report_at_all_is_an_error(spark, tmp_path, job):
 def test_trained_models_are_promoted_served_and_explained(spark, tiny_dir, tmp_path):
     for name in ("readings", "online_fields"):
         deliver(tmp_path, name, records_of(tiny_dir, name))
-    for job in (training.train_ridge, training.train_ridge, training.train_boosted_categorical):
-        job(spark, tmp_path, tmp_path)
+    boosted = partial(training.train_boosted_categorical, effort="quick")
+    for job in (training.train_ridge, training.train_ridge, boosted):
+        job(spark, tmp_path, tmp_path, run_date=date(2024, 5, 1))
+    assert rows_of(Warehouse(spark, tmp_path).read("metric_files"), "run_date") == [(date(2024, 5, 1),)] * 2
     with pytest.raises(MissingInputError, match="no production model"):
         serving.serve_forecasts(spark, tmp_path)
 
@@ -69,8 +92,8 @@ def test_trained_models_are_promoted_served_and_explained(spark, tiny_dir, tmp_p
 def test_a_restarted_daily_run_registers_no_version_twice(spark, tiny_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Registry, "apply", stop)
-        retraining.daily_retrain(spark, tiny_dir, tmp_path)
-    standings = retraining.daily_retrain(spark, tiny_dir, tmp_path).toPandas()
+        retraining.daily_retrain(spark, tiny_dir, tmp_path, effort="quick")
+    standings = retraining.daily_retrain(spark, tiny_dir, tmp_path, effort="quick").toPandas()
     output = Warehouse(spark, tmp_path)
     assert stages_run(output) == ["promotion"]
 
@@ -99,13 +122,14 @@ def test_a_rebuild_reruns_only_what_follows_a_change(spark, tiny_dir, tmp_path):
         "train boostcat",
         "promotion",
     ]
-    first = retraining.staged_rebuild(spark, tiny_dir, tmp_path)
+    rebuild = partial(retraining.staged_rebuild, spark, tiny_dir, tmp_path, effort="quick")
+    first = rebuild()
     assert stages_run(output) == ["history", *downstream]
     assert rows_of(first.groupBy("model_version", "new_stage").count()) == [(1, "None", 12), (1, "Production", 6)]
 
-    assert rows_of(retraining.staged_rebuild(spark, tiny_dir, tmp_path)) == rows_of(first)
+    assert rows_of(rebuild()) == rows_of(first)
     assert stages_run(output) == []
 
-    shorter = retraining.staged_rebuild(spark, tiny_dir, tmp_path, window_days=20)
+    shorter = rebuild(window_days=20)
     assert stages_run(output) == downstream
     assert rows_of(shorter.select("model_version").distinct()) == [(2,)]

@@ -8,13 +8,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from hazecast.domain import HORIZONS
+from hazecast.domain import HORIZONS, MODEL_MEASURES
 from hazecast.models.moments import Moments
 from hazecast.models.screening import CANDIDATES
-from hazecast.plans import studies, training
+from hazecast.plans import features, studies, training
 from hazecast.sources.warehouse import Warehouse
 from tests import brute_force as slow
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, deliver, hour, records_of, rows_of
 
 
 def table(records) -> pa.Table:
@@ -28,7 +28,8 @@ def complete_splits(data_dir: str, horizon: int) -> list[pd.DataFrame]:
 def study_splits(data_dir: str, horizon: int) -> list[pd.DataFrame]:
     rows = slow.examples(data_dir, horizon)
     filled = rows.fillna(rows[list(CANDIDATES)].mean().fillna(0))
-    return [filled[filled.data_split == "train"], filled[filled.data_split != "train"]]
+    is_early = filled.groupby("city").cumcount() < filled.groupby("city").ts.transform("size") * 8 // 10
+    return [filled[is_early], filled[~is_early]]
 
 
 @given(arrays(float, (12, 3), elements=st.floats(-1e4, 1e4)), st.integers(1, 11))
@@ -141,6 +142,42 @@ def test_change_and_direct_labels_are_compared_on_one_scale(spark, odd_dir):
     assert_same_rows(studies.delta_vs_direct(spark, odd_dir), table(expected), 1e-8)
 
 
+def test_studies_split_the_labelled_rows_of_each_horizon(spark, tmp_path):
+    hours = ({"reading_id": n, "city": "A", "ts": hour(n), "aqi": float(n % 17)} for n in range(172))
+    deliver(tmp_path, "readings", hours)
+    # 172 hours give 100 feature rows, of which the last H lack the label of horizon H.
+    expected = [(1, 79, 20), (6, 75, 19), (12, 70, 18), (24, 60, 16), (48, 41, 11), (72, 22, 6)]
+    assert rows_of(studies.delta_vs_direct(spark, tmp_path), "horizon_h", "n_train", "n_test") == expected
+
+
+def test_cities_that_lack_the_same_measures_share_a_model_on_the_rest(spark, odd_dir, tmp_path):
+    reported, expected = slow.feature_rows(odd_dir).groupby("city")[slow.FEATURES].count() > 0, []
+    missing = reported[list(MODEL_MEASURES)].apply(lambda has: ",".join(has.index[~has]), axis=1)
+    for horizon in HORIZONS:
+        examples = slow.examples(odd_dir, horizon)
+        for lacking, rows in examples.groupby(examples.city.map(missing)):
+            inputs, (train, val, test) = list(reported.columns[reported.loc[rows.city.iloc[0]]]), slow.splits(rows)
+            if not (train.empty or val.empty or test.empty):
+                alpha, fit = slow.tuned_ridge(train, val, inputs)
+                described = test[["city", "ts", "horizon_h"]].assign(missing_measures=lacking, n_features=len(inputs))
+                forecast = np.clip(test.aqi + fit(test), 0, 500)
+                expected.append(described.assign(actual=test.actual, forecast=forecast, alpha=alpha))
+    expected = pd.concat(expected)
+    assert set(expected.n_features) == {54, 96}
+    assert_same_rows(training.train_reported_features(spark, odd_dir, tmp_path), table(expected), 1e-7)
+
+
+def test_a_stored_table_without_so2_is_trained_on(spark, tiny_dir, tmp_path):
+    deliver(tmp_path, "readings", (row | {"so2": None} for row in records_of(tiny_dir, "readings")))
+    features.batch_features(spark, tmp_path, tmp_path)
+    assert not training.train_reported_features(spark, tmp_path, tmp_path).where("n_features = 91").isEmpty()
+    output = Warehouse(spark, tmp_path)
+    model = output.table("measure_group_models").read().where("missing_measures = 'so2' and horizon_h = 1").first()
+    left_out = output.table("measure_groups").read().where("missing_measures = 'so2'").first().left_out
+    assert model.features == [name for name in slow.FEATURES if name not in left_out]
+    assert len(left_out) == 5 and min(model.n_train, model.n_val, model.n_test) > 0
+
+
 def test_window_comparison_trains_once_per_window(spark, small_dir):
     compared = studies.training_window_comparison(spark, small_dir).toPandas().set_index(["window_days", "horizon_h"])
     assert len(compared) == 12

@@ -6,11 +6,12 @@ import pytest
 
 from hazecast.domain import HORIZONS
 from hazecast.feature_sets import HOURLY, RECURSIVE_LAGS
-from hazecast.models.sequence import SequenceModel, lag_profiles, open_windows
+from hazecast.models.registry import Registry
+from hazecast.models.sequence import lag_profiles, open_windows
 from hazecast.plans import datasets, explain, recursion, sequences
 from hazecast.sources.warehouse import Warehouse
 from tests import brute_force as slow
-from tests.support import by_sql, deliver, hour, rows_of
+from tests.support import by_sql, deliver, hour, records_of, rows_of
 
 
 @pytest.fixture
@@ -59,7 +60,7 @@ def test_a_fold_is_fitted_as_ridge_on_its_windows(spark, odd_dir, tiny_arrow_bat
 def test_the_sequence_model_beats_no_change_and_is_stored_whole(spark, small_dir, tmp_path):
     forecasts = sequences.train_sequence_model(spark, small_dir, tmp_path).toPandas().sort_values(["city", "ts"])
     output = Warehouse(spark, tmp_path)
-    model = SequenceModel.from_record(output.table("sequence_models").read().first())
+    model = Registry(output).latest(["sequence_multihorizon"])[0].model
     _, test, windows = fold_windows(small_dir, 0, "test")
     errors = []
     for horizon, deltas in zip(HORIZONS, model.predict(windows).T):
@@ -112,10 +113,22 @@ def test_the_daily_model_refuses_too_few_windows(spark, tiny_dir, tmp_path, capl
     assert not Warehouse(spark, tmp_path).has("model_versions")
 
 
-def test_shuffling_the_steps_ranks_real_signals_first(spark, small_dir):
-    ranked = explain.sequence_permutation_importance(
-        spark, small_dir, horizon=6
-    ).toPandas().sort_values("importance_rank")
+def test_the_registered_sequence_model_is_scored_and_reported_with_the_others(spark, odd_dir, tiny_dir, tmp_path):
+    deliver(tmp_path, "readings", records_of(tiny_dir, "readings"))
+    for name in ("model_versions", "model_artifacts", "sequence_artifacts"):
+        deliver(tmp_path, name, records_of(odd_dir, name))
+    explain.permutation_importance(spark, tmp_path, tmp_path)
+    ranked = explain.sequence_permutation_importance(spark, tmp_path, tmp_path)
+    used = sorted((each["feature"],) for each in records_of(odd_dir, "sequence_artifacts")[0]["scaling"])
+    assert rows_of(ranked.where("importance != 0"), "feature") == used
+    columns = Warehouse(spark, tmp_path).report("permutation_importance").read().columns
+    assert columns == ["feature", "boost_24h", "boostcat_24h", "ridge_24h", "sequence_multihorizon"]
+
+
+def test_shuffling_the_steps_ranks_real_signals_first(spark, small_dir, tmp_path):
+    (tmp_path / "readings.parquet").symlink_to(f"{small_dir}/readings.parquet")
+    ranked = explain.sequence_permutation_importance(spark, tmp_path, horizon=6).toPandas()
+    ranked = ranked.sort_values("importance_rank")
     assert sorted(ranked.feature) == sorted(HOURLY.features)
     assert set(ranked.n) == {len(fold_windows(small_dir, 0, "test")[1])}
     assert ranked.importance.is_monotonic_decreasing
@@ -147,6 +160,7 @@ def test_the_recursive_model_is_rolled_from_each_citys_last_hour(spark, small_di
     rows = by_sql("lag_window_stats", small_dir).to_pandas().sort_values(["city", "ts"])
     assert len(rolled) == 72 * rows.city.nunique()
     artifact = Warehouse(spark, tmp_path).read("model_artifacts").first().asDict(recursive=True)
+    artifact["nodes"] = Warehouse(spark, tmp_path).read("model_nodes").toArrow().to_pylist()
     origin = rows.iloc[-1]
     steps = rolled[rolled.city == origin.city]
     assert list(steps.valid_at) == [hour(step, origin.ts) for step in range(1, 73)]

@@ -2,16 +2,20 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hazecast.errors import MissingInputError
 from hazecast.functions import aqi
-from hazecast.plans import serving, store
+from hazecast.models.serving import TYPICAL_MEASURES
+from hazecast.models.stored import MAX_NODES_SETTING
+from hazecast.plans import promotion, sequences, serving, store
 from hazecast.plans.features import load_features
 from hazecast.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, by_sql, deliver, records_of, rows_of
+from tests import brute_force as slow
+from tests.support import assert_same_rows, by_sql, deliver, deliver_merged_history, records_of, rows_of, setting
 
 
 def evaluate(spark, *columns) -> list:
@@ -92,9 +96,7 @@ def test_a_refresh_replaces_only_the_cities_in_its_range(spark, odd_dir, tmp_pat
 
 
 def test_published_features_are_those_that_training_would_see(spark, odd_dir, tmp_path):
-    merged = by_sql("merge_history_live", odd_dir).to_pylist()
-    deliver(tmp_path / "merged", "readings", ({"reading_id": number, **row} for number, row in enumerate(merged)))
-    cells = by_sql("present_feature_cells", tmp_path / "merged").to_pandas()
+    cells = by_sql("present_feature_cells", deliver_merged_history(odd_dir, tmp_path / "merged")).to_pandas()
     latest = cells[cells.ts == cells.groupby("city").ts.transform("max")]
     expected = pa.table(
         {"city": latest.city, "field_name": latest.feature, "field_value": latest.value, "ts": latest.ts}
@@ -105,6 +107,73 @@ def test_published_features_are_those_that_training_would_see(spark, odd_dir, tm
     assert store.online_lookup(spark, tmp_path).where("city = 'Long' and source = 'online'").count() == 96
 
 
+@pytest.mark.parametrize("loader", [store.feature_store_setup, store.materialize_latest, store.online_snapshot])
+def test_every_loader_fills_the_store_that_serving_reads(spark, tiny_dir, tmp_path, loader):
+    loaded = {row.city for row in loader(spark, tiny_dir, tmp_path).collect()}
+    answers = store.online_lookup(spark, tmp_path).where("feature = 'aqi'").collect()
+    assert {row.source for row in answers} == {"online"} and {row.city for row in answers} <= loaded
+
+
+def test_publishing_replaces_a_record_whole_but_never_with_an_older_one(spark, odd_dir, tmp_path):
+    deliver(tmp_path, "readings", records_of(odd_dir, "readings"))
+    times = {"Long": "1.0", "Gappy": "4102444800.0"}
+    fields = [(city, *field) for city in times for field in (("_timestamp", times[city]), ("left over", "1.0"))]
+    deliver(tmp_path, "online_fields", (dict(zip(("city", "field_name", "field_value"), each)) for each in fields))
+    store.publish_serving_features(spark, tmp_path, tmp_path)
+    stored = Warehouse(spark, tmp_path).read("online_fields")
+    assert rows_of(stored.where("city = 'Gappy'")) == fields[2:]
+    assert rows_of(stored.where("city = 'Long'"), "field_name") == sorted(zip([*slow.FEATURES, "_timestamp"]))
+
+
+def test_each_horizons_winner_is_served_whatever_its_family(spark, odd_dir, tmp_path):
+    def with_defaults(row: pd.Series) -> pd.Series:
+        """After the repair, a feature is null only where its measure is."""
+        typical = {name: TYPICAL_MEASURES.get(name.partition("_lag_")[0], 0.0) for name in slow.FEATURES}
+        return row.where(row.notna(), pd.Series(typical))
+
+    def from_window(steps: list[pd.Series], horizon: int) -> float | None:
+        model = records_of(odd_dir, "sequence_artifacts")[0]
+        scaling = {each["feature"]: each for each in model["scaling"]}
+        delta = next(each["intercept"] for each in model["intercepts"] if each["horizon_h"] == horizon)
+        for term in (term for term in model["terms"] if term["horizon_h"] == horizon and len(steps) == 24):
+            value, scale = steps[term["step"] - 1][term["feature"]], scaling[term["feature"]]
+            delta += term["weight"] * (value - scale["center"]) / scale["spread"]
+        return delta if len(steps) == 24 else None
+
+    expected, ridge = [], slow.artifacts(odd_dir)["ridge_6h/3"] | {"run_id": "ridge_1h/2"}
+    for city, rows in slow.feature_rows(deliver_merged_history(odd_dir, tmp_path / "merged")).groupby("city"):
+        steps = [with_defaults(row) for _, row in rows.tail(24).iterrows()]
+        served = {1: ("ridge_1h", 2, slow.worth(ridge, steps[-1])), 6: ("boost_6h", 1, None)}
+        served |= {horizon: ("sequence_multihorizon", 2, from_window(steps, horizon)) for horizon in (12, 24)}
+        expected += [(city, horizon, steps[-1].ts, *described) for horizon, described in served.items()]
+
+    for name in ("readings", "live_readings", "metric_files", "model_versions", "sequence_artifacts"):
+        deliver(tmp_path, name, records_of(odd_dir, name))
+    deliver(tmp_path, "model_artifacts", [ridge])
+    columns = ["city", "horizon_h", "ts", "model_name", "model_version", "predicted_delta"]
+    forecasts = serving.serve_any_champion(spark, tmp_path).select(columns)
+    assert_same_rows(forecasts, pa.Table.from_pandas(pd.DataFrame(expected, columns=columns)))
+
+
+def test_a_trained_sequence_model_is_served_before_and_after_its_promotion(spark, tiny_dir, tmp_path):
+    deliver(tmp_path, "readings", records_of(tiny_dir, "readings"))
+    for _ in range(2):
+        sequences.train_sequence_model(spark, tmp_path, tmp_path, length=12)
+    before = serving.serve_any_champion(spark, tmp_path)
+    promotion.promote_champions(spark, tmp_path, tmp_path)
+    assert rows_of(before.where("forecast is not null").select("model_name", "model_version").distinct()) == [
+        ("sequence_multihorizon", 2)
+    ]
+    assert_same_rows(serving.serve_any_champion(spark, tmp_path), before)
+
+
+def test_a_model_that_is_too_large_costs_only_its_own_horizon(spark, odd_dir, caplog):
+    with setting(spark, MAX_NODES_SETTING, 2):
+        forecasts = serving.serve_forecasts(spark, odd_dir)
+    assert rows_of(forecasts.where("predicted_delta is not null").select("horizon_h").distinct()) == [(6,)]
+    assert "forest_1h version 2 is not loaded" in caplog.text
+
+
 def test_expired_records_can_give_way_to_the_fallbacks(spark, odd_dir):
     def online_cities(clock: datetime) -> list[tuple]:
         looked_up = store.online_lookup(spark, odd_dir, clock=clock, expire=True)

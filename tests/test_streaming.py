@@ -1,5 +1,8 @@
 """Streams give the batch answer however their input is cut, ordered, repeated or interrupted."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +13,7 @@ from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming import polls, writes
 from hazecast.streaming.live_table import OPEN_ROWS
 from hazecast.streaming.runner import Pace
-from tests.support import assert_same_rows, by_sql, deliver, records_of, rows_of
+from tests.support import assert_same_rows, by_sql, deliver, hour, records_of, rows_of
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 STATIC_TABLES = ("live_readings", "online_fields", "model_versions", "model_artifacts")
@@ -38,14 +41,14 @@ def test_shuffled_batches_repeats_and_a_crash_change_nothing(spark, odd_dir, tmp
 
     deliver(data_dir, source, rows[1::12], part=1)
     deliver(data_dir, source, rows[::12] + rows[:20], part=2)
-    upsert = Table.upsert
+    rewrite = Table.rewrite
 
     def crash_after_writing(*arguments):
-        upsert(*arguments)
+        rewrite(*arguments)
         raise OSError("simulated stop between a write and the stream's checkpoint")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated stop"):
-        patch.setattr(Table, "upsert", crash_after_writing)
+        patch.setattr(Table, "rewrite", crash_after_writing)
         job(spark, data_dir, output_dir, pace=ONE_BY_ONE)
     assert_same_rows(job(spark, data_dir, output_dir, pace=ONE_BY_ONE), by_sql(job.__name__, odd_dir))
 
@@ -55,7 +58,7 @@ def test_writes_in_order_need_only_the_bounded_state(spark, odd_dir, tmp_path, m
     for part, batch in enumerate([rows[:100], rows[100:-40], rows[-40:]]):
         deliver(tmp_path, "live_readings", batch, part)
     read, tables_read = Table.read, []
-    monkeypatch.setattr(Table, "read", lambda table: tables_read.append(table.path) or read(table))
+    monkeypatch.setattr(Table, "read", lambda table, **bound: tables_read.append(table.path) or read(table, **bound))
     result = writes.stream_features(spark, tmp_path, tmp_path, pace=ONE_BY_ONE)
     assert tables_read.count(f"{tmp_path}/streamed_features") == 1
     assert_same_rows(result, by_sql("stream_features", odd_dir))
@@ -63,7 +66,8 @@ def test_writes_in_order_need_only_the_bounded_state(spark, odd_dir, tmp_path, m
     output = Warehouse(spark, tmp_path)
     state = output.table("state/streamed_features")
     assert result.where("city = 'Long'").count() > state.read().where("city = 'Long'").count() == 72 + OPEN_ROWS
-    assert len(state.tags()) == 2
+    versions_per_bucket = Counter(folder.name for folder in Path(state.path).glob("write=*/part=*"))
+    assert max(versions_per_bucket.values()) == 2
     late = {row["write_id"] for row in rows if (row["written_at"] - row["ts"]).total_seconds() > 7200}
     assert rows_of(output.table("late_writes").read(), "write_id") == [(number,) for number in sorted(late)]
     assert "humidity_rolling_24h" in output.table("streamed_features").read().columns
@@ -118,6 +122,24 @@ def test_a_promotion_takes_effect_with_the_next_batch(spark, odd_dir, tmp_path):
     ) == [("Long", h) for h in (1, 6, 24)]
 
 
+def test_a_revision_withdraws_its_alerts_and_rewrites_one_bucket(spark, odd_dir, tmp_path):
+    def write(number: int, city: str, aqi: float) -> dict:
+        return {"write_id": number, "city": city, "ts": hour(0), "written_at": hour(number), "aqi": aqi}
+
+    copy_static_tables(odd_dir, tmp_path, "live_readings")
+    output, cities = Warehouse(spark, tmp_path), [f"City {number}" for number in range(120)]
+    tables = [output.table(name) for name in ("state/current_forecasts", "current_forecasts", "alerts")]
+    deliver(tmp_path, "live_readings", [write(0, city, 400.0) for city in cities], part=0)
+    writes.stream_forecasts(spark, tmp_path, tmp_path)
+    before = [set(table.folders()) for table in tables]
+
+    deliver(tmp_path, "live_readings", [write(1, cities[0], 20.0)], part=1)
+    current = writes.stream_forecasts(spark, tmp_path, tmp_path)
+    assert [(len(old), len(old - set(table.folders()))) for old, table in zip(before, tables)] == [(8, 1)] * 3
+    assert_same_rows(tables[2].read(), current.where("is_alert").drop("is_alert"))
+    assert rows_of(tables[2].read().select("city").distinct()) == sorted((city,) for city in cities[1:])
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "live_readings.parquet").mkdir()
     assert writes.stream_daily_means(spark, tmp_path, tmp_path).isEmpty()

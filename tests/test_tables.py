@@ -4,13 +4,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from hazecast.errors import MissingInputError
-from hazecast.runtime import materialize, shared_folder
-from hazecast.sources.tables import MIN_UPSERTS_TO_MERGE, content_digest
+from hazecast.runtime import materialize, shared_folder, small_frame
+from hazecast.sources.tables import content_digest
 from hazecast.sources.warehouse import Warehouse
 from tests.support import deliver, hour, rows_of
 
+LIVE_SCHEMA = "city string, ts timestamp_ntz, aqi double"
+
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
@@ -35,7 +38,7 @@ def test_a_failed_write_leaves_the_old_rows_and_can_be_repeated(spark, warehouse
 
 def test_files_without_the_marker_are_not_part_of_the_table(spark, warehouse):
     table = warehouse.table("t")
-    keyed(spark, ("half written", 1, 1.0)).write.parquet(f"{table.path}/00000001.full.run")
+    keyed(spark, ("half written", 1, 1.0)).write.parquet(f"{table.path}/write=00000001.run")
     assert not table.exists()
     table.upsert(keyed(spark, ("a", 1, 1.0)), ["key"])
     assert rows_of(table.read(), "key") == [("a",)]
@@ -64,13 +67,39 @@ def test_new_columns_widen_the_table_but_types_are_fixed(spark, warehouse):
         table.upsert(keyed(spark, ("c", "x"), schema="key string, value string"), ["key"])
 
 
-def test_many_upserts_are_merged_into_one_folder(spark, warehouse):
-    table = warehouse.table("t")
-    for version in range(MIN_UPSERTS_TO_MERGE + 2):
-        table.upsert(keyed(spark, ("same", version, 0.0), (f"key {version}", version, 0.0)), ["key"])
-    assert len(table.folders()) == 2
-    assert table.read().count() == MIN_UPSERTS_TO_MERGE + 3
-    assert table.read().where("key = 'same'").first().version == MIN_UPSERTS_TO_MERGE + 1
+def test_upserts_rewrite_only_their_days_and_leave_one_folder_per_day(spark, warehouse):
+    def readings(*steps):
+        return small_frame(spark, ({"city": "A", "ts": hour(step), "aqi": aqi} for step, aqi in steps), LIVE_SCHEMA)
+
+    table = warehouse.table("live")
+    table.overwrite(readings(*((step, -1.0) for step in range(240))))
+    untouched = table.folders()[:9]
+    for number in range(50):
+        table.upsert(readings((230 + number % 20, float(number))), ["city", "ts"])
+    assert (table.folders()[:9], len(table.folders())) == (untouched, 11)
+    assert [aqi for _, aqi in rows_of(table.read(), "ts", "aqi")] == [-1] * 230 + [*range(40, 50), *range(30, 40)]
+    assert table.read(since=hour(239)).count() == 24 + 10
+    assert len(table.superseded_folders()) == 49 and not set(table.superseded_folders()) & set(table.folders())
+
+
+def test_a_stopped_change_leaves_every_partition_as_it_was(spark, warehouse):
+    table = warehouse.table("live")
+    rows = small_frame(spark, ({"city": "A", "ts": hour(step), "aqi": 1.0} for step in (0, 30, 60)), LIVE_SCHEMA)
+    table.overwrite(rows)
+    with pytest.raises(PySparkException):
+        table.rewrite(rows.limit(2), lambda old: old.withColumn("aqi", F.expr("double(raise_error('lost'))")))
+    with pytest.raises(ValueError, match="partitions that are not rewritten"):
+        table.rewrite(rows.limit(1), lambda _: rows)
+    assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_a_replaced_group_can_become_empty(spark, warehouse):
+    table, rows = warehouse.table("alerts"), keyed(spark, ("A", 1), ("A", 6), ("B", 1), schema="city string, h int")
+    table.overwrite(rows)
+    table.replace(rows.where("city = 'A'").select("city"), rows.limit(0))
+    assert rows_of(table.read()) == [("B", 1)]
+    table.replace(rows.select("city"), rows.limit(0))
+    assert (table.read().columns, table.read().count()) == (["city", "h"], 0)
 
 
 def test_only_a_runs_own_superseded_writes_are_removed(spark, warehouse):
@@ -88,11 +117,14 @@ def test_a_report_reads_back_to_the_same_values(spark, warehouse):
     assert warehouse.report("r").read(rows.schema).collect() == rows.orderBy("version").collect()
 
 
-def test_a_written_table_takes_the_place_of_a_delivered_one(spark, warehouse):
+def test_a_written_table_replaces_a_delivered_one_only_if_it_was_built_from_it(spark, warehouse):
     deliver(warehouse.root, "readings", [{"reading_id": 1, "city": "A", "ts": hour(0), "aqi": float("nan")}])
     assert rows_of(warehouse.read("readings"), "city", "aqi") == [("A", None)]
     declared = warehouse.read("readings").dtypes
-    warehouse.table("readings").overwrite(keyed(spark, (7.0, "B", "x"), schema="aqi double, city string, other string"))
+    written = keyed(spark, (7.0, "B", hour(0), "x"), schema="aqi double, city string, ts timestamp_ntz, other string")
+    warehouse.table("readings").overwrite(written)
+    assert rows_of(warehouse.read("readings"), "city", "aqi") == [("A", None), ("B", 7.0)]
+    warehouse.table("readings").overwrite(written, sources=warehouse.delivery("readings"))
     assert warehouse.read("readings").dtypes == declared
     assert rows_of(warehouse.read("readings"), "city", "aqi", "pm25") == [("B", 7.0, None)]
 

@@ -1,5 +1,6 @@
 """Tree families: export from MLlib, early stopping, and accuracy on held-out hours."""
 
+import inspect
 import json
 from dataclasses import replace
 
@@ -7,15 +8,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hazecast.cli import jobs
 from hazecast.domain import HORIZONS
+from hazecast.errors import ModelTooLargeError
 from hazecast.functions.names import value_array
-from hazecast.models import families, trees
+from hazecast.models import ensembles, families, trees
 from hazecast.models.families import Candidate
+from hazecast.models.stored import MAX_NODES_SETTING
 from hazecast.plans import training
 from hazecast.plans.datasets import load_split_features
 from hazecast.sources.warehouse import Warehouse
 from tests import brute_force as slow
-from tests.support import rows_of
+from tests.support import rows_of, setting
 
 INPUTS = ["hour", "wind_speed"]
 
@@ -27,13 +31,21 @@ def rush_hours() -> pd.DataFrame:
     rows = pd.DataFrame({"hour": random.integers(0, 23, 900), "wind_speed": random.uniform(0, 30, 900)})
     rows["label"] = 20.0 * rows.hour.isin([2, 8, 17, 21]) + random.normal(size=900)
     rows.loc[::7, "wind_speed"] = None
-    return rows.assign(data_split=["train"] * 700 + ["val"] * 200)
+    return rows.assign(city="A", ts=rows.index, data_split=["train"] * 700 + ["val"] * 200)
 
 
-def tune(spark, rows: pd.DataFrame, family: families.TreeFamily, candidates: list[Candidate]):
-    frame = spark.createDataFrame(rows).replace(np.nan, None).coalesce(1).withColumn("inputs", value_array(INPUTS))
-    with trees.open_trainer(frame, INPUTS, family, ["label"]) as trainer:
-        return trainer.tune("label", candidates)
+def tune(spark, rows: pd.DataFrame, family: families.TreeFamily, candidates: list[Candidate], partitions: int = 1):
+    frame = spark.createDataFrame(rows).replace(np.nan, None).withColumn("inputs", value_array(INPUTS))
+    with setting(spark, trees.PARTITIONS_SETTING, partitions):
+        with trees.open_trainer(frame, INPUTS, family, ["label"]) as trainer:
+            return trainer.tune("label", candidates)
+
+
+def val_curve(fit, rows: pd.DataFrame) -> np.ndarray:
+    """The stored model's val RMSE after each of its trees."""
+    val = rows[rows.data_split == "val"]
+    stages = fit.model.parts(fit.model.own_inputs(val[INPUTS].to_numpy(float), INPUTS)).cumsum(axis=0)
+    return np.array([slow.rmse(val.label, predicted) for predicted in stages])
 
 
 @pytest.mark.parametrize(
@@ -41,7 +53,7 @@ def tune(spark, rows: pd.DataFrame, family: families.TreeFamily, candidates: lis
     [([3, 2, 1], (3, False)), ([3, 1, 2, 2], (2, True)), ([3, 1, 1, 2, 0], (2, True)), ([2, 3, 1, 4], (3, False))],
 )
 def test_early_stop_keeps_the_best_tree_before_patience_runs_out(errors, expected):
-    assert trees.early_stop(errors, patience=2) == expected
+    assert ensembles.early_stop(errors, patience=2) == expected
 
 
 @pytest.mark.parametrize(
@@ -52,8 +64,9 @@ def test_the_stored_model_predicts_what_mllib_did(spark, rush_hours, family):
     val = rush_hours[rush_hours.data_split == "val"]
     predicted = fit.model.predict(fit.model.own_inputs(val[INPUTS].to_numpy(float), INPUTS))
     assert slow.rmse(val.label, predicted) == pytest.approx(min(rmse for _, rmse in fit.trials))
-    assert predicted[1] == pytest.approx(slow.worth(fit.artifact, val.iloc[1]))
-    nodes = {(node["tree_no"], node["node_no"]): node for node in fit.artifact["nodes"]}
+    artifact = fit.artifact | {"nodes": fit.nodes.toArrow().to_pylist()}
+    assert predicted[1] == pytest.approx(slow.worth(artifact, val.iloc[1]))
+    nodes = {(node["tree_no"], node["node_no"]): node for node in artifact["nodes"]}
     for (tree, _), node in nodes.items():
         if node["feature"]:
             assert node["cover"] == nodes[tree, node["left_no"]]["cover"] + nodes[tree, node["right_no"]]["cover"]
@@ -65,9 +78,39 @@ def test_hours_are_unordered_categories_and_unseen_ones_score(spark, rush_hours)
     assert np.isfinite(fit.model.predict(np.array([[23.0, 5.0], [99.0, 5.0], [-1.0, 5.0]]))).all()
 
 
-def test_boosting_stops_long_before_its_last_tree(spark, rush_hours):
-    fit = tune(spark, rush_hours, replace(families.BOOST, patience=3), [Candidate(0.9, depth=5, trees=5000)])
-    assert fit.params["trees_used"] == len({node["tree_no"] for node in fit.artifact["nodes"]}) < 20
+def test_boosting_resumes_until_75_trees_bring_nothing_and_grows_none_twice(spark, rush_hours, monkeypatch):
+    grown, fit_chunk = [], ensembles.GBTRegressor.fit
+    monkeypatch.setattr(
+        ensembles.GBTRegressor, "fit", lambda self, rows: grown.append(self.getMaxIter()) or fit_chunk(self, rows)
+    )
+    rows = rush_hours.assign(label=rush_hours.label + rush_hours.wind_speed.fillna(0) / 10)
+    fit = tune(spark, rows, families.BOOST_CATEGORICAL, [Candidate(0.5, depth=1, trees=5000)])
+    curve = val_curve(fit, rows)
+    assert len(grown) > 1 and sum(grown) == fit.params["trees_used"] + 75
+    assert (len(curve), curve.argmin()) == (fit.params["trees_used"], len(curve) - 1)
+
+
+def test_an_ensemble_of_several_chunks_is_stored_as_it_was_judged(spark, rush_hours):
+    rows = rush_hours.assign(label=rush_hours.label + rush_hours.wind_speed.fillna(0))
+    fit = tune(spark, rows, replace(families.BOOST, patience=3), [Candidate(0.3, depth=3, trees=30, sampling=0.7)])
+    assert fit.params["trees_used"] > 8
+    assert val_curve(fit, rows)[-1] == pytest.approx(fit.trials[0][1])
+
+
+def test_the_model_depends_on_the_rows_but_not_on_how_they_arrive(spark, rush_hours):
+    forest = families.FOREST
+    once, again = (tune(spark, rows, forest, forest.quick, partitions=3) for rows in (rush_hours, rush_hours[::-1]))
+    assert [rmse for _, rmse in once.trials] == pytest.approx([rmse for _, rmse in again.trials])
+
+
+def test_a_model_beyond_the_node_limit_is_not_loaded(spark, rush_hours):
+    with setting(spark, MAX_NODES_SETTING, 5), pytest.raises(ModelTooLargeError):
+        tune(spark, rush_hours, families.FOREST, families.FOREST.quick[:1])
+
+
+def test_every_job_defaults_to_the_full_grid():
+    efforts = [inspect.signature(job).parameters.get("effort") for job in jobs().values()]
+    assert [effort.default for effort in efforts if effort] == ["full"] * 7
 
 
 def test_full_effort_picks_the_candidates_of_the_horizon():
@@ -94,7 +137,7 @@ def test_a_failing_horizon_is_reported_and_the_others_go_on(spark, tiny_dir, cap
     ],
 )
 def test_training_scores_every_test_example_and_beats_the_naive_forecast(spark, small_dir, tmp_path, job, family):
-    forecasts = job(spark, small_dir, tmp_path).toPandas()
+    forecasts = job(spark, small_dir, tmp_path, effort="quick").toPandas()
     assert forecasts.forecast.between(0, 500).all()
     for horizon in HORIZONS:
         train, _, test = slow.splits(slow.examples(small_dir, horizon))
@@ -113,7 +156,8 @@ def test_training_scores_every_test_example_and_beats_the_naive_forecast(spark,
     importances = output.report(f"{family}_importances").read().toPandas().astype({"importance": float})
     np.testing.assert_allclose(importances.groupby("model_name").importance.sum(), np.ones(6))
     if family in ("forest", "boostabs"):
-        train_rows = slow.splits(slow.feature_rows(small_dir))[0]
-        np.testing.assert_allclose(
-            output.read("model_artifacts").first().fills, train_rows[slow.FEATURES].median(), atol=1e-9
-        )
+        stored = output.read("model_versions").join(output.read("model_artifacts"), "run_id")
+        fills = dict(stored.select("model_name", "fills").collect())
+        for horizon in HORIZONS:
+            train = slow.splits(slow.examples(small_dir, horizon))[0]
+            np.testing.assert_allclose(fills[f"{family}_{horizon}h"], train[slow.FEATURES].median(), atol=1e-9)
