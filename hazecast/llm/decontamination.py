@@ -2,8 +2,9 @@
 
 Every window of words is represented by the least hash of its k-grams. Neighbouring windows mostly share it, so few
 fingerprints are kept, yet equal windows always have the same one: no shared span of a window's length is missed.
-Fingerprints of documents and items are joined, and each hit is extended to the item's whole window and compared word
-by word. Only built-in functions are used.
+Fingerprints of documents and items are joined. Each hit is extended to a whole window, which is then looked up among
+the items' windows by its words. So a phrase that many documents and many items share never pairs them all. Only
+built-in functions are used.
 """
 
 from functools import reduce
@@ -49,12 +50,11 @@ def _selected(hashes: list[Column]) -> dict[str, Column]:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each item's distinct windows, as `words` and a digest, `window_id`. A shorter item is one window."""
+    """The `words` of each item's distinct windows. A shorter item is one window."""
     items = benchmark.select("item_id", _words()).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     windows = items.withColumn("start", F.explode(starts)).withColumn("words", F.slice("words", "start", window))
-    digest = F.unhex(F.sha2(F.array_join("words", " "), 256))
-    return windows.select("item_id", "words", digest.alias("window_id")).distinct()
+    return windows.drop("start").distinct()
 
 
 def _schemes(windows: DataFrame, k: int) -> list[_Scheme]:
@@ -65,9 +65,10 @@ def _schemes(windows: DataFrame, k: int) -> list[_Scheme]:
 
 
 def _item_fingerprints(windows: DataFrame, scheme: _Scheme) -> DataFrame:
-    distinct = windows.select("window_id", "words").distinct().withColumn("hashes", _gram_hashes(scheme.k))
-    chosen = distinct.withColumns(_selected([F.get("hashes", index) for index in range(scheme.grams)]))
-    return chosen.select("fingerprint", "shift", "window_id", F.col("words").alias("wanted"))
+    """Each `fingerprint` with the few ways in which it lies in a window: `shift` words into one of `length`."""
+    hashed = windows.withColumn("hashes", _gram_hashes(scheme.k))
+    chosen = hashed.withColumns(_selected([F.get("hashes", index) for index in range(scheme.grams)]))
+    return chosen.select("fingerprint", "shift", F.size("words").alias("length")).distinct()
 
 
 def _winnow(documents: DataFrame, scheme: _Scheme) -> DataFrame:
@@ -92,8 +93,8 @@ def _sift(fingerprints: DataFrame, index: DataFrame) -> DataFrame:
     return sifted.where(F.col("passed") | F.col("opening"))
 
 
-def _occurrences(documents: DataFrame, windows: DataFrame, scheme: _Scheme, window: int) -> DataFrame:
-    """Rows of `doc_id` and `n_words`; where a hit extends to a window, with its `window_id` and `span`."""
+def _extended_hits(documents: DataFrame, windows: DataFrame, scheme: _Scheme, window: int) -> DataFrame:
+    """Rows of `doc_id` and `n_words`; for a hit, with the `start` and the `words` of the window that it extends to."""
     index = _item_fingerprints(windows, scheme)
     context_start = F.greatest(F.col("position") - scheme.grams + 1, F.lit(0))
     seeds = _sift(_winnow(documents, scheme), index).select(
@@ -104,14 +105,22 @@ def _occurrences(documents: DataFrame, windows: DataFrame, scheme: _Scheme, wind
         "position",
         F.when(F.col("passed"), F.slice("words", context_start + 1, scheme.grams - 1 + window)).alias("context"),
     )
-    start, length = F.col("position") - F.col("shift"), F.size("wanted")
-    extends = F.when(start >= 0, F.slice("context", start - context_start + 1, length) == F.col("wanted"))
-    return seeds.join(index.hint("shuffle_hash"), "fingerprint", "left").select(
-        "doc_id",
-        "n_words",
-        F.when(extends, F.col("window_id")).alias("window_id"),
-        F.when(extends, F.struct(start.alias("start"), (start + length).alias("end"))).alias("span"),
+    start = F.col("position") - F.col("shift")
+    words = F.when(start >= 0, F.slice("context", start - context_start + 1, F.col("length")))
+    hits = seeds.join(index.hint("shuffle_hash"), "fingerprint", "left")
+    return hits.select("doc_id", "n_words", start.alias("start"), words.alias("words"))
+
+
+def _coverage(occurrences: DataFrame) -> DataFrame:
+    """Per document with occurrences of windows: the `n_hit` words that they cover, and the maximal `spans` of those."""
+    covered = F.collect_list(F.sequence("start", F.col("start") + F.size("words") - 1))
+    hit = occurrences.groupBy("doc_id").agg(F.array_distinct(F.flatten(covered)).alias("hit"))
+    spans = F.transform(
+        F.filter("edges", lambda _, at: at % 2 == 0),
+        lambda start, at: F.struct(start.alias("start"), F.get("edges", 2 * at + 1).alias("end")),
     )
+    with_edges = hit.withColumn("edges", run_edges(F.col("hit")))
+    return with_edges.select("doc_id", F.size("hit").cast("long").alias("n_hit"), spans.alias("spans"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, gram_words: int = 5) -> DataFrame:
@@ -129,26 +138,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     """
     k = min(gram_words, window)
     documents, windows = texts_by_id(docs).select("doc_id", _words()), stage(_item_windows(benchmark, window))
-    occurrences = (
-        _occurrences(documents, windows.where(F.least(F.size("words"), F.lit(k)) == scheme.k), scheme, window)
+    by_scheme = (
+        _extended_hits(documents, windows.where(F.least(F.size("words"), F.lit(k)) == scheme.k), scheme, window)
         for scheme in _schemes(windows, k)
     )
-    covered = F.transform(F.collect_set("span"), lambda span: F.sequence(span["start"], span["end"] - 1))
-    hits = reduce(DataFrame.union, occurrences).groupBy("doc_id").agg(
-        F.max("n_words").cast("long").alias("n_words"),
-        F.array_distinct(F.flatten(covered)).alias("hit"),
-        F.collect_set("window_id").alias("window_ids"),
-    )
-    hits = stage(hits.withColumns({"n_hit": F.size("hit").cast("long"), "edges": run_edges(F.col("hit"))}).drop("hit"))
-
-    quoted = hits.select("doc_id", F.explode("window_ids").alias("window_id")).join(windows, "window_id")
-    items = quoted.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    spans = F.transform(
-        F.filter("edges", lambda _, at: at % 2 == 0),
-        lambda start, at: F.struct(start.alias("start"), F.get("edges", 2 * at + 1).alias("end")),
-    )
-    return hits.join(items, "doc_id", "left").select(
-        "doc_id", "n_words", "n_hit", spans.alias("spans"), F.coalesce("item_ids", F.array()).alias("item_ids")
+    hits = stage(reduce(DataFrame.union, by_scheme))
+    occurrences = hits.join(windows, "words", "left_semi")
+    quoted = hits.select("doc_id", "words").distinct().join(windows, "words")
+    return (
+        hits.groupBy("doc_id")
+        .agg(F.max("n_words").cast("long").alias("n_words"))
+        .join(_coverage(occurrences), "doc_id", "left")
+        .join(quoted.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "doc_id", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
+        .fillna({"n_hit": 0})
     )
 
 

@@ -42,6 +42,14 @@ def test_repetitive_texts_and_short_items_match_brute_force(spark, vocabulary, s
     assert 5 < sum(bool(item_ids) for _, _, item_ids in found.values()) < len(texts)
 
 
+def test_a_phrase_that_all_items_and_documents_share_counts_only_with_its_own_ending(spark):
+    phrase = "which of the following statements best describes the"
+    items = [(key, f"{phrase} {prose(key, 6)}") for key in range(300)]
+    texts = {key: f"{prose(-key, 5)} {phrase} {prose(key + 290, 2)}" for key in range(300)}
+    found = findings(find_contamination(documents(spark, texts), benchmark(spark, items)))
+    assert {key: item_ids for key, (_, _, item_ids) in found.items() if item_ids} == {n: [n + 290] for n in range(10)}
+
+
 def test_odd_rows(spark, odd_docs):
     items = [(1, SHARED), (1, SHARED), (1, "la di da " * 4), (10, SHARED[:150])]
     items += [(None, ODD_TEXTS[4]), (2, None), (3, "?!")]
