@@ -1,13 +1,16 @@
 """Finding toxic passages by a maximum-scoring segment search over the log-odds of words.
 
-Training counts words in a bounded sample of labelled documents and keeps those that are significantly more frequent
-in toxic ones. Scoring needs no shuffle: one scan finds each text's maximal segments, an extreme-value law says how
-surprising each is in a text of that length, and the significant ones add up to the document's score.
+Training counts tokens in a bounded sample of labelled documents and keeps those that are significantly more frequent
+in toxic ones. A token is a whole word, written with a space after it, or a stem: the first letters of a word. Scoring
+needs no shuffle: one scan finds each text's maximal segments, an extreme-value law says how surprising each is in a
+text of that length, and the significant ones add up to the document's score.
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from hazecast.llm.staging import staged
 from hazecast.llm.words import shingles, split_words
 
 # Inflected forms share their first letters, so a stem speaks for the forms that training did not see often enough.
-STEM_LETTERS = 4
+STEM_LETTERS = range(3, 9)
 # A token must be about seven times as frequent in toxic text. Weaker ones tell of topic or language.
 MIN_LOG_ODDS = 2.0
 # The Dirichlet prior: so many imagined occurrences of each token, divided between the classes by their sizes.
@@ -31,6 +34,7 @@ PRIOR_COUNT = 1.0
 MAX_E_VALUE = 0.5
 FOLDS = 5
 
+_CLASSES = ("toxic", "clean")
 _MIN_DRIFT = 1e-3
 _RESULT = "score double, passages array<struct<start: int, end: int, log_odds: double, e_value: double, words: string>>"
 
@@ -41,19 +45,22 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of toxic words and stems. Every other word scores `-drift`."""
+    """The log-odds of toxic tokens. A word scores as its longest token, or `-drift` if it has none."""
 
-    words: dict[str, float]
-    stems: dict[str, float]
+    log_odds: dict[str, float]
     drift: float
 
+    def _score(self, word: str) -> float:
+        tokens = (f"{word} ", *(word[:letters] for letters in reversed(STEM_LETTERS)))
+        return next((self.log_odds[token] for token in tokens if token in self.log_odds), -self.drift)
+
     def segments(self, words: pa.Array, offsets: np.ndarray) -> list[list[Segment]]:
         """The maximal segments of each row of a ragged array of words."""
-        scores = np.full(len(words), -self.drift)
-        for tokens, table in ((pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), self.stems), (words, self.words)):
-            entries = pc.index_in(tokens, pa.array(list(table), tokens.type)).fill_null(-1).to_numpy()
-            known = np.flatnonzero(entries >= 0)
-            scores[known] = np.fromiter(table.values(), float)[entries[known]]
+        # Few words even begin like a token, and only those are looked up.
+        beginnings = pa.array({token[: STEM_LETTERS[0]].rstrip(" ") for token in self.log_odds}, words.type)
+        suspects = np.flatnonzero(pc.is_in(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS[0]), beginnings))
+        coded, scores = words.take(suspects).dictionary_encode(), np.full(len(words), -self.drift)
+        scores[suspects] = np.array([self._score(word) for word in coded.dictionary.to_pylist()])[coded.indices]
         return [segments_of(scores[start:end]) for start, end in pairwise(offsets.tolist())]
 
 
@@ -107,7 +114,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _token_counts(examples: DataFrame) -> DataFrame:
-    """Per word and stem, its `toxic` and `clean` counts in each fold. A word counts once per document."""
+    """Per `token`, its `toxic` and `clean` counts in each fold. A word counts once per document."""
 
     def word_lists(texts: pa.Array) -> pa.Array:
         words, offsets = _words(texts)
@@ -115,60 +122,70 @@ def _token_counts(examples: DataFrame) -> DataFrame:
 
     listed = examples.withColumn("words", map_texts(F.col("text"), word_lists, "array<string>"))
     words = listed.select("toxic", "fold", F.explode(F.array_distinct("words")).alias("word"))
-    counts = words.groupBy("word", "toxic", "fold").count()
-    tokens = counts.selectExpr("*", f"stack(2, word, false, left(word, {STEM_LETTERS}), true) as (token, is_stem)")
-
-    def by_fold(toxic: bool) -> Column:
-        cells = ((F.col("toxic") == toxic) & (F.col("fold") == fold) for fold in range(FOLDS))
-        return F.array(*(F.sum(F.when(cell, F.col("count")).otherwise(0)) for cell in cells))
-
-    return tokens.groupBy("token", "is_stem").agg(by_fold(True).alias("toxic"), by_fold(False).alias("clean"))
+    cells = {
+        f"{name}_{fold}": F.count_if((F.col("toxic") == (name == "toxic")) & (F.col("fold") == fold))
+        for name in _CLASSES
+        for fold in range(FOLDS)
+    }
+    counts = words.groupBy("word").agg(*(count.alias(cell) for cell, count in cells.items()))
+    stems = (F.when(F.length("word") >= letters, F.left("word", F.lit(letters))) for letters in STEM_LETTERS)
+    tokens = counts.withColumn("token", F.explode(F.array(F.concat("word", F.lit(" ")), *stems))).dropna()
+    by_fold = (F.array(*(F.sum(f"{name}_{fold}") for fold in range(FOLDS))).alias(name) for name in _CLASSES)
+    return tokens.groupBy("token").agg(*by_fold)
 
 
 @dataclass(frozen=True)
 class _Counts:
-    """The counts of the tokens that lean to the toxic side, and of all words, with a column per fold."""
-
-    tokens: np.ndarray
-    is_stem: np.ndarray
-    toxic: np.ndarray
-    clean: np.ndarray
-    all_toxic: np.ndarray
-    all_clean: np.ndarray
+    """The `counts` of the tokens that lean to the toxic side, and the `totals` of all words, by class and fold."""
+
+    tokens: list[str]
+    counts: np.ndarray
+    totals: np.ndarray
     vocabulary: int
 
     @classmethod
     def collect(cls, counts: DataFrame, max_tokens: int) -> "_Counts":
-        sums = (F.array(*(F.sum(F.col(name)[fold]) for fold in range(FOLDS))) for name in ("toxic", "clean"))
-        *totals, vocabulary = counts.where(~F.col("is_stem")).agg(*sums, F.count("*")).first()
-        all_toxic, all_clean = (np.array([count or 0 for count in total]) for total in totals)
-
-        toxic, clean = (sum(F.col(name)[fold] for fold in range(FOLDS)) for name in ("toxic", "clean"))
-        leaning = counts.where((toxic > 1) & (toxic * float(all_clean.sum()) > 2 * clean * float(all_toxic.sum())))
-        table = leaning.orderBy(toxic.desc(), "token", "is_stem").limit(max_tokens).toArrow()
-        by_fold = (pc.list_flatten(table[name]).to_numpy().reshape(-1, FOLDS) for name in ("toxic", "clean"))
-        return cls(table["token"].to_numpy(), table["is_stem"].to_numpy(), *by_fold, all_toxic, all_clean, vocabulary)
+        sums = (F.array(*(F.sum(F.col(name)[fold]) for fold in range(FOLDS))) for name in _CLASSES)
+        *totals, vocabulary = counts.where(F.col("token").endswith(" ")).agg(*sums, F.count("*")).first()
+        totals = np.array([[count or 0 for count in by_fold] for by_fold in totals])
+
+        all_toxic, all_clean = map(float, totals.sum(axis=1))
+        toxic, clean = (sum(F.col(name)[fold] for fold in range(FOLDS)) for name in _CLASSES)
+        leaning = counts.where((toxic > 1) & (toxic * all_clean > 2 * clean * all_toxic))
+        table = leaning.orderBy(toxic.desc(), "token").limit(max_tokens).toArrow()
+        by_class = [pc.list_flatten(table[name]).to_numpy().reshape(-1, FOLDS) for name in _CLASSES]
+        return cls(table["token"].to_pylist(), np.stack(by_class, axis=1), totals, vocabulary)
+
+    def _verdicts(self, counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds of pairs of a toxic and a clean count, and whether they are large and significant."""
+        rates = (counts + PRIOR_COUNT * totals / totals.sum()) / totals
+        pooled_rates = (counts.sum(axis=-1, keepdims=True) + PRIOR_COUNT) / totals.sum()
+        log_odds, evidence = np.log(rates[..., 0] / rates[..., 1]), (counts * np.log(rates / pooled_rates)).sum(axis=-1)
+        # By chance alone, about one token of the whole vocabulary reaches this likelihood ratio.
+        return log_odds, (log_odds >= MIN_LOG_ODDS) & (evidence >= math.log(self.vocabulary))
 
     def lexicon(self, left_out: int | None = None) -> Lexicon:
-        """The lexicon that all folds but `left_out` support."""
+        """The lexicon that all folds but `left_out` support.
+
+        A stem is judged without the most frequent of its longer tokens, so it is kept only if it speaks for more.
+        """
         folds = np.arange(FOLDS) != left_out
-        toxic, clean = self.toxic[:, folds].sum(axis=1), self.clean[:, folds].sum(axis=1)
-        all_toxic, all_clean = self.all_toxic[folds].sum(), self.all_clean[folds].sum()
-        if not (all_toxic and all_clean):
-            return Lexicon({}, {}, _MIN_DRIFT)
-        share = all_toxic / (all_toxic + all_clean)
-        toxic_rate = (toxic + PRIOR_COUNT * share) / all_toxic
-        clean_rate = (clean + PRIOR_COUNT * (1 - share)) / all_clean
-        pooled_rate = (toxic + clean + PRIOR_COUNT) / (all_toxic + all_clean)
-        log_odds = np.log(toxic_rate / clean_rate)
-
-        # By chance alone, less than one token of the whole vocabulary reaches this likelihood ratio.
-        evidence = toxic * np.log(toxic_rate / pooled_rate) + clean * np.log(clean_rate / pooled_rate)
-        kept = (log_odds >= MIN_LOG_ODDS) & (evidence >= math.log(self.vocabulary))
-        kinds = (kept & ~self.is_stem, kept & self.is_stem)
-        # The log-odds of all other words together is, to first order, the surplus of the kept ones.
-        drift = max(_MIN_DRIFT, *(float((toxic_rate - clean_rate)[kind].sum()) for kind in kinds))
-        return Lexicon(*(dict(zip(self.tokens[kind], log_odds[kind].tolist())) for kind in kinds), drift)
+        counts, totals = self.counts[..., folds].sum(axis=-1), self.totals[..., folds].sum(axis=-1)
+        if not totals.all():
+            return Lexicon({}, _MIN_DRIFT)
+        kept, largest_below, surplus_below = {}, defaultdict(lambda: np.zeros(2)), defaultdict(float)
+        promising = np.flatnonzero(self._verdicts(counts, totals)[1])
+        for index in sorted(promising, key=lambda index: -len(self.tokens[index])):
+            token, own = self.tokens[index], counts[index]
+            log_odds, significant = self._verdicts(own - largest_below[token], totals)
+            if significant:
+                kept[token] = float(log_odds)
+                added = own[0] / totals[0] - own[1] / totals[1] - surplus_below[token]
+                for stem in (token[:letters] for letters in range(len(token))):
+                    largest_below[stem] = max(largest_below[stem], own, key=itemgetter(0))
+                    surplus_below[stem] += added
+        # The log-odds of all other words together is, to first order, minus the surplus of the kept ones.
+        return Lexicon(kept, max(_MIN_DRIFT, float(surplus_below[""])))
 
 
 def _held_out_scores(examples: DataFrame, lexicons: list[Lexicon]) -> pa.Table:
