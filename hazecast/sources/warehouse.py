@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazecast.errors import MissingInputError
 from hazecast.functions.names import quoted
@@ -78,9 +79,9 @@ class Warehouse:
 
         With `since`, only the rows from that `ts` on; older partitions are not opened.
         """
-        declared = small_frame(self.spark, [], SCHEMAS[name])
         rows = self._rows(name, SCHEMAS[name], since)
-        if rows.dtypes != declared.dtypes:
+        if rows.schema != StructType.fromDDL(SCHEMAS[name]):
+            declared = small_frame(self.spark, [], SCHEMAS[name])
             rows = declared.unionByName(rows, allowMissingColumns=True).select(declared.columns)
         return nan_to_null(rows.where(F.col("ts") >= moment(since)) if since else rows)
 

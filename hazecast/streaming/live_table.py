@@ -34,9 +34,9 @@ class RecentReadings:
         self.size = size
         self._order = order
 
-    def read(self) -> DataFrame | None:
-        """The state before the present batch. It stays readable until the batch after this one is stored."""
-        return self.table.read() if self.table.exists() else None
+    def before(self, readings: DataFrame) -> DataFrame | None:
+        """The stored buckets of the readings' cities. They stay readable until the next batch but one is stored."""
+        return self.table.read_around(readings) if self.table.exists() else None
 
     def advance(self, readings: DataFrame) -> DataFrame:
         """Store the state after `readings`. Only their cities' buckets are rewritten, and those are returned."""
@@ -72,7 +72,7 @@ class LiveFeatureTable:
         whichever of them a stop left behind.
         """
         readings = readings.select(self._reading)
-        state = self._recent.read()
+        state = self._recent.before(readings)
         written, _ = run_together(
             readings.sparkSession,
             [
