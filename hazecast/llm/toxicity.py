@@ -156,7 +156,7 @@ class _Counts:
         by_class = [pc.list_flatten(table[name]).to_numpy().reshape(-1, FOLDS) for name in _CLASSES]
         return cls(table["token"].to_pylist(), np.stack(by_class, axis=1), totals, vocabulary)
 
-    def _verdicts(self, counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _weigh(self, counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log-odds of pairs of a toxic and a clean count, and whether they are large and significant."""
         rates = (counts + PRIOR_COUNT * totals / totals.sum()) / totals
         pooled_rates = (counts.sum(axis=-1, keepdims=True) + PRIOR_COUNT) / totals.sum()
@@ -174,10 +174,10 @@ class _Counts:
         if not totals.all():
             return Lexicon({}, _MIN_DRIFT)
         kept, largest_below, surplus_below = {}, defaultdict(lambda: np.zeros(2)), defaultdict(float)
-        promising = np.flatnonzero(self._verdicts(counts, totals)[1])
+        promising = np.flatnonzero(self._weigh(counts, totals)[1])
         for index in sorted(promising, key=lambda index: -len(self.tokens[index])):
             token, own = self.tokens[index], counts[index]
-            log_odds, significant = self._verdicts(own - largest_below[token], totals)
+            log_odds, significant = self._weigh(own - largest_below[token], totals)
             if significant:
                 kept[token] = float(log_odds)
                 added = own[0] / totals[0] - own[1] / totals[1] - surplus_below[token]
