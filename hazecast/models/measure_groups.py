@@ -62,9 +62,10 @@ def score_groups(split_rows: DataFrame, models: DataFrame) -> DataFrame:
         "terms.center as centers",
         "transform(terms, term -> term.weight / term.spread) as slopes",
     )
-    parts = (f"coalesce((inputs[{n}] - centers[{n}]) * slopes[{n}], 0)" for n in range(len(HOURLY.features)))
+    distances = F.zip_with("inputs", "centers", lambda value, center: value - center)
+    parts = F.zip_with(distances, "slopes", lambda distance, slope: F.coalesce(distance * slope, F.lit(0.0)))
     examples = by_horizon(split_rows, [*SERIES_KEY, "missing_measures", "data_split", "aqi", "inputs"])
     # There is at most one model for each horizon and set of the 13 measures.
     scored = examples.join(F.broadcast(dense), ["missing_measures", "horizon_h"])
-    scored = scored.withColumn("level", F.expr(f"aqi + intercept + {' + '.join(parts)}"))
+    scored = scored.withColumn("level", F.aggregate(parts, F.expr("aqi + intercept"), lambda total, part: total + part))
     return scored.withColumn("forecast", on_scale(F.col("level")))

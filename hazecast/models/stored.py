@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.errors import ModelTooLargeError
-from hazecast.functions.numbers import double_literal
 from hazecast.models.arrays import from_matrix, to_matrix, to_vector
 
 # A loaded node takes about 60 bytes, in the application's own process and in every Python worker.
@@ -26,8 +25,6 @@ DEFAULT_MAX_NODES = 10_000_000
 
 # Rows are scored in slices of about this many row-and-part cells, which fit the processor's cache.
 _CELLS_PER_SLICE = 32_768
-# Beyond this many terms, compiling their SQL takes longer than a trip to Python.
-_MAX_SQL_TERMS = 1_000
 
 
 def node_limit(spark: SparkSession) -> int:
@@ -101,19 +98,6 @@ class LinearModel(StoredModel):
     def parts_using(self, columns: Sequence[int]) -> np.ndarray:
         return np.flatnonzero(np.isin(self.column, columns))
 
-    def as_sql(self, inputs: str, names: Sequence[str]) -> str:
-        """The model's output for the array `inputs`, whose elements are the features `names`."""
-
-        def value(column: int) -> str:
-            element = f"{inputs}[{names.index(self.features[column])}]"
-            return element if self._fills is None else f"coalesce({element}, {double_literal(self._fills[column])})"
-
-        terms = (
-            f"({value(column)} - {double_literal(center)}) * {double_literal(slope)}"
-            for column, center, slope in zip(self.column, self.center, self.slope)
-        )
-        return " + ".join([double_literal(self.intercept), *terms])
-
 
 class TreeEnsemble(StoredModel):
     """Each tree adds one leaf's value. The nodes of all trees lie in flat arrays; a leaf is its own child."""
@@ -197,12 +181,11 @@ class Fit:
 def predictions(models: Sequence[StoredModel], inputs: str, names: Sequence[str]) -> Column:
     """An array with each model's output for the array column `inputs`, whose elements are the features `names`.
 
-    Linear models are plain column arithmetic. Otherwise all models share one trip to Python, where trees run as
-    vectorized look-ups, since SQL for thousands of nodes would exceed what the JVM can compile.
+    All models share one trip to Python and run as vectorized look-ups and products, since SQL for hundreds of terms
+    or thousands of nodes exceeds what the JVM can compile.
     """
-    are_linear = all(isinstance(model, LinearModel) for model in models)
-    if are_linear and sum(model.n_parts for model in models) <= _MAX_SQL_TERMS:
-        return F.array(*(F.expr(model.as_sql(inputs, names)) for model in models)).cast("array<double>")
+    if not models:
+        return F.array().cast("array<double>")
 
     @F.arrow_udf("array<double>")
     def predict(lists: pa.Array) -> pa.Array:

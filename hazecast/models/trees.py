@@ -39,19 +39,19 @@ def _learn_fills(train: DataFrame, width: int, labels: Sequence[str], family: Tr
     return input_medians(train, width, labels)
 
 
-def _feature_vector(features: Sequence[str], fills: Sequence[float], family: TreeFamily) -> Column:
-    """The filled `inputs` as an MLlib vector, with metadata that tells the trees which features are categories."""
+def _feature_vector(features: Sequence[str], fills: Sequence[float], family: TreeFamily, ready: str = "") -> Column:
+    """The filled `inputs` as an MLlib vector, unless the column `ready` has one. Metadata names the categories."""
     attributes = defaultdict(list)
     for slot, name in enumerate(features):
         if family.calendar_categories and name in CALENDAR_DOMAINS:
             attributes["nominal"].append({"idx": slot, "name": name, "num_vals": CALENDAR_DOMAINS[name]})
         else:
             attributes["numeric"].append({"idx": slot, "name": name})
-    # An array literal is not part of the generated code, so all labels share one compiled projection.
     stand_ins = F.expr(f"array({', '.join(map(double_literal, fills))})")
-    filled = F.when(F.col("has_nulls"), F.zip_with("inputs", stand_ins, lambda value, fill: F.coalesce(value, fill)))
+    filled = F.zip_with("inputs", stand_ins, lambda value, fill: F.coalesce(value, fill))
     metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(features)}}
-    return array_to_vector(filled.otherwise(F.col("inputs"))).alias("features", metadata=metadata)
+    vector = F.coalesce(ready, array_to_vector(filled)) if ready else array_to_vector(filled)
+    return vector.alias("features", metadata=metadata)
 
 
 class TreeTrainer:
@@ -89,7 +89,9 @@ class TreeTrainer:
 
     def _examples(self, split: str, label: str, weight: str | None) -> DataFrame:
         rows = self._rows.where(f"data_split = '{split}' and {label} is not null")
-        vector = _feature_vector(self._features, self._fills[label], self._family)
+        vector = F.col("features")
+        if "inputs" in rows.columns:
+            vector = _feature_vector(self._features, self._fills[label], self._family, ready="features")
         return rows.select(vector, F.col(label).alias("label"), F.expr(weight or "1D").alias("weight"))
 
 
@@ -106,9 +108,14 @@ def open_trainer(
     partitions = int(spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
     dealt = split_rows.where("data_split != 'test'").repartition(partitions, *SERIES_KEY)
     dealt = dealt.sortWithinPartitions(*SERIES_KEY)
-    has_nulls = F.exists("inputs", F.isnull).alias("has_nulls")
-    with cached(dealt.select("data_split", *labels, *weights, "inputs", has_nulls)) as rows:
-        fills = _learn_fills(rows.where("data_split = 'train'"), len(features), labels, family)
+    fills = _learn_fills(split_rows.where("data_split = 'train'"), len(features), labels, family)
+    # Vectors are made once. Only rows with nulls wait for their label, if the labels fill them differently.
+    columns = [_feature_vector(features, fills[labels[0]], family)]
+    if any(own != fills[labels[0]] for own in fills.values()):
+        inputs, has_nulls = F.col("inputs"), F.exists("inputs", F.isnull)
+        complete = F.when(~has_nulls, array_to_vector(inputs))
+        columns = [complete.alias("features"), F.when(has_nulls, inputs).alias("inputs")]
+    with cached(dealt.select("data_split", *labels, *weights, *columns)) as rows:
         yield TreeTrainer(rows, features, fills, family)
 
 
