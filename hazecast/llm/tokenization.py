@@ -1,7 +1,7 @@
 """Token ids of many texts at once, from a tokenizer file of the `tokenizers` library."""
 
-from functools import partial
-from itertools import batched
+import os
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -10,15 +10,25 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from hazecast.llm.arrays import offsets_of
+from hazecast.llm.arrays import offsets_of, ranges
 from hazecast.llm.words import split_words
 
 # How much a worker may remember of the words that it has encoded.
 MEMO_BYTES = 64 << 20
 
 _IDS = pa.list_(pa.uint32())
-_TEXTS_AT_ONCE = 512
-_PROBE = " It's  two\twords,\n\nand 42 (more). \r\n"
+_AT_ONCE = 64
+_PROBE = " It's  TWO\tWords,\n\nand... 42 (more?). \r\n"
+
+
+def _ragged(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+
+
+def _in_places(*parts: tuple[np.ndarray, pa.Array]) -> pa.Array:
+    """One array from several, each given with the places that its elements take."""
+    places, arrays = zip(*parts)
+    return pa.concat_arrays(arrays).take(np.argsort(np.concatenate(places)))
 
 
 class TextEncoder:
@@ -28,32 +38,55 @@ class TextEncoder:
         # Each worker keeps its own copy of a broadcast value between tasks, so this also holds what it has built.
         self._state = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
-    def _id_lists(self, texts: list[str]) -> pa.ListArray:
+    @property
+    def _tokenizer(self) -> Tokenizer:
         state = self._state.value
         if "tokenizer" not in state:
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["tokenizer"] = Tokenizer.from_str(state["definition"])
             state["tokenizer"].no_truncation()
             state["tokenizer"].no_padding()
-        encode = partial(state["tokenizer"].encode, add_special_tokens=False)
-        parts = ([encode(text).ids for text in some] for some in batched(texts, _TEXTS_AT_ONCE))
-        return pa.chunked_array([pa.array(part, _IDS) for part in parts], _IDS).combine_chunks()
+        return state["tokenizer"]
+
+    def _id_lists(self, texts: list[str]) -> pa.ListArray:
+        encode = self._tokenizer.encode_batch_fast
+        batches = (encode(some, add_special_tokens=False) for some in batched(texts, _AT_ONCE))
+        return pa.array((encoding.ids for encoding in chain.from_iterable(batches)), _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of `texts`, without added special tokens, as a ragged array."""
-        ids = self._id_lists(texts.to_pylist())
-        return ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())
+        return _ragged(self._id_lists(texts.to_pylist()))
 
 
 class WordEncoder(TextEncoder):
-    """For tokenizers that drop white space and never merge across it: the same ids, several times faster.
+    """The same ids several times faster, for a tokenizer that marks word ends and ignores case and white space.
 
-    The ids of a text are then those of its words in turn, so a word that was seen before is only looked up.
+    The ids of a text are then those of its words and their closing punctuation in turn, so a word that was seen
+    before is only looked up.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         super().__init__(spark, tokenizer_file)
-        if self._id_lists([_PROBE]).flatten() != self._id_lists(_PROBE.split()).flatten():
-            raise ValueError("This tokenizer's ids depend on white space; use a TextEncoder.")
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        probe = pa.array([_PROBE])
+        if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
+            raise ValueError("This tokenizer's ids depend on white space or case; use a TextEncoder.")
+
+    def _ids_of_letter_runs(self, words: list[str]) -> pa.ListArray:
+        """Many words are cheaper to encode as one text. They are parted again if each has got just one word end."""
+        ids = self._id_lists([" ".join(some) for some in batched(words, _AT_ONCE)]).flatten()
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        return pa.ListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(words) else self._id_lists(words)
+
+    def _ids_of_new(self, words: pa.Array) -> pa.ListArray:
+        letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        return _in_places(
+            (np.flatnonzero(letters), self._ids_of_letter_runs(words.filter(letters).to_pylist())),
+            (np.flatnonzero(~letters), self._id_lists(words.filter(~letters).to_pylist())),
+        )
 
     def _ids_of_distinct(self, words: pa.Array) -> pa.ListArray:
         known_words, known_ids = self._state.value.get("memo", (pa.array([], words.type), pa.array([], _IDS)))
@@ -63,15 +96,19 @@ class WordEncoder(TextEncoder):
         unseen = np.ones(len(words), bool)
         unseen[places[remembered]] = False
         new_words = words.filter(unseen)
-        new_ids = self._id_lists(new_words.to_pylist())
+        new_ids = self._ids_of_new(new_words)
         if known_words.nbytes + known_ids.nbytes < MEMO_BYTES:
             memo = pa.concat_arrays([known_words, new_words]), pa.concat_arrays([known_ids, new_ids])
             self._state.value["memo"] = memo
-        ids = pa.concat_arrays([known_ids.take(remembered), new_ids])
-        return ids.take(np.argsort(np.concatenate([places[remembered], np.flatnonzero(unseen)])))
+        return _in_places((places[remembered], known_ids.take(remembered)), (np.flatnonzero(unseen), new_ids))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, offsets = split_words(texts)
-        coded = words.dictionary_encode()
-        ids = self._ids_of_distinct(coded.dictionary).take(coded.indices)
-        return ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())[offsets]
+        words, offsets = split_words(pc.replace_substring_regex(texts, "([A-Za-z])([.,;:!?])", r"\1 \2"))
+        spellings = words.dictionary_encode()
+        # Only plain words are folded, since a special token is recognized by its exact spelling.
+        distinct = spellings.dictionary
+        forms = pc.if_else(pc.utf8_is_alpha(distinct), pc.ascii_lower(distinct), distinct).dictionary_encode()
+        ids, bounds = _ragged(self._ids_of_distinct(forms.dictionary))
+        used = forms.indices.to_numpy()[spellings.indices.to_numpy()]
+        counts = np.diff(bounds)[used]
+        return ids[ranges(bounds[used], counts)], offsets_of(counts)[offsets]

@@ -13,9 +13,8 @@ from hazecast.llm.tokenization import TextEncoder, WordEncoder
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import rows_of
 
-TRICKY = st.lists(
-    st.sampled_from([*" \n\t\x0b\x1c\x85 ́ aİΣß1.'", "'s", "<|endoftext|>", "\U0001f600"]) | st.text(max_size=3)
-).map("".join)
+SPECIAL = [*" \n\t\x0b\x1c\x85\u00a0\u0301aAİΣß1.,!'", "'s", "'S", "<|endoftext|>", "<|ENDOFTEXT|>", "\U0001f600"]
+TRICKY = st.lists(st.sampled_from(SPECIAL) | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +57,7 @@ def test_least_squares_finds_the_perfect_packing_that_greed_misses():
     assert sorted(patterns) == [(0, (27, 27, 23, 23), 3000), (0, (51, 26, 23), 6000)]
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=500)
 @given(st.lists(TRICKY, min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(word_encoder, texts):
     for by_word, whole in zip(word_encoder.encode(pa.array(texts)), TextEncoder.encode(word_encoder, pa.array(texts))):
