@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.staging import stage
+from hazecast.operators.joins import summarize_for_join
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+    return summarize_for_join(edges, "high", lowest=F.min("low")).withColumnRenamed("high", node)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from hazecast.llm.components import connected_components, relabel
 from hazecast.llm.corpus import texts_by_id, without
 from hazecast.llm.staging import stage, staged
 from hazecast.llm.words import Shingles, shingles
+from hazecast.operators.joins import summarize_for_join
 
 # A document takes up one place in a block, and another for each so many shingles.
 _SHINGLES_PER_PLACE = 1000
@@ -78,8 +79,8 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     bands = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.registers // width - 1))))
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * size + 1, size))
     members = bands.select(bucket.alias("bucket"), "doc_id")
-    leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    return members.join(stage(leaders.where("size > 1").drop("size")).hint("shuffle_hash"), "bucket")
+    leaders = summarize_for_join(members, "bucket", leader=F.min("doc_id"), size=F.count("*"))
+    return members.join(leaders.where("size > 1").drop("size").hint("shuffle_hash"), "bucket")
 
 
 def _merging_links(
@@ -146,9 +147,8 @@ def _seats_by_leader(followers: DataFrame, circles: DataFrame) -> DataFrame:
 def _crowds(buckets: DataFrame) -> DataFrame:
     """The members of the buckets that hold several groups, pooled under each bucket's largest group as `leader`."""
     groups = buckets.groupBy("bucket", "group").count()
-    mixed = groups.groupBy("bucket").agg(
-        F.max_by("group", F.struct("count", "group")).alias("leader"), F.count("*").alias("groups")
-    )
+    largest = F.max_by("group", F.struct("count", "group"))
+    mixed = summarize_for_join(groups, "bucket", leader=largest, groups=F.count("*"))
     return buckets.join(mixed.where("groups > 1"), "bucket").select("leader", "doc_id", "group").distinct()
 
 
@@ -175,8 +175,8 @@ def _linkable(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 def _seats_in_crowds(crowds: DataFrame, similarity: Similarity) -> DataFrame:
     """A tile for each block of a crowd's outsiders with each block of the crowd. Insiders need not meet each other."""
     outside, outer, inner = F.col("group") != F.col("leader"), F.col("outer"), F.col("inner")
-    sizes = crowds.groupBy("leader").agg(
-        _blocks_needed(similarity, outside).alias("outer"), _blocks_needed(similarity, ~outside).alias("inner")
+    sizes = summarize_for_join(
+        crowds, "leader", outer=_blocks_needed(similarity, outside), inner=_blocks_needed(similarity, ~outside)
     )
     seats = crowds.join(sizes.where(outer > 0), "leader").select(
         "leader",
@@ -193,7 +193,7 @@ def _merges(buckets: DataFrame, candidates: DataFrame, similarity: Similarity) -
     """The components found around each leader and then, if any bucket is still open, those found in crowds."""
     followers = buckets.select("leader", "doc_id").distinct()
     followers = stage(followers.join(candidates.select("doc_id", "n_shingles"), "doc_id"))
-    circles = followers.groupBy("leader").agg(_blocks_needed(similarity, F.lit(True)).alias("blocks"))
+    circles = summarize_for_join(followers, "leader", blocks=_blocks_needed(similarity, F.lit(True)))
     near_leaders = _merge_in_tiles(_seats_by_leader(followers, circles), candidates, similarity)
 
     divided = buckets.join(circles.where("blocks > 1"), "leader", "left_semi")
@@ -214,8 +214,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     texts = texts_by_id(docs)
     with staged(_sketches(texts, similarity)) as sketches:
-        firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-        copies = stage(sketches.join(stage(firsts), "digest", "left").select("doc_id", "n_shingles", "first"))
+        firsts = summarize_for_join(sketches.where("n_shingles > 0"), "digest", first=F.min("doc_id"))
+        copies = stage(sketches.join(firsts, "digest", "left").select("doc_id", "n_shingles", "first"))
         distinct = sketches.join(copies.where("doc_id = first").hint("shuffle_hash"), "doc_id", "left_semi")
         buckets = stage(_shared_buckets(distinct, similarity))
         colliding = sketches.join(buckets.select("doc_id").distinct().hint("shuffle_hash"), "doc_id").drop("digest")
