@@ -15,40 +15,46 @@ from hazecast.llm.arrays import GOLDEN, mix
 from hazecast.llm.batches import map_texts
 from hazecast.llm.words import shingles
 
-SAMPLE_DIGITS = 8
-_UNIFORM_BITS = 23
-_UNIFORMS_PER_SAMPLE = 5
+SAMPLE = np.dtype(">u2")
+SAMPLE_DIGITS = 2 * SAMPLE.itemsize
 
+# The bits of the float 1.0. Filling its 23-bit fraction gives a number from 1 to 2.
+_ONE, _FRACTION_BITS = np.float32(1).view(np.uint32), 23
 
-def _uniform(terms: np.ndarray, multiplier: np.uint64) -> np.ndarray:
-    """A number in (0, 1) that depends only on each term, by multiply-shift hashing."""
-    draws = ((terms * multiplier) >> (64 - _UNIFORM_BITS)).astype(np.int32).astype(np.float32)
-    return (draws + 0.5) * 2.0**-_UNIFORM_BITS
+
+def _uniform(seeds: np.ndarray, multiplier: np.uint32) -> np.ndarray:
+    """A number in (0, 1) that depends only on each 32-bit seed, by multiply-shift hashing."""
+    bits = seeds * multiplier
+    bits >>= 32 - _FRACTION_BITS
+    bits |= _ONE
+    return bits.view(np.float32) - (1 - 2.0 ** -(_FRACTION_BITS + 1))
 
 
 def weighted_samples(terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, samples: int) -> np.ndarray:
-    """A row of 32-bit samples for each row of a ragged array of 64-bit hashes with positive weights; zeros if empty."""
+    """A row of 16-bit samples for each row of a ragged array of 64-bit hashes with positive weights; zeros if empty."""
     _, firsts, pairs = np.unique(terms + mix(weights.view(np.uint64)), return_index=True, return_inverse=True)
-    terms, log_weights = terms[firsts], np.log(weights[firsts]).astype(np.float32)
-    names, filled = terms.astype(np.int32), np.flatnonzero(np.diff(offsets))
-    multipliers = mix(np.arange(1, 1 + samples * _UNIFORMS_PER_SAMPLE, dtype=np.uint64) * GOLDEN) | 1
-
-    # Positive floats sort as their bits do, so one minimum finds the first arrival and carries its sample along.
-    entries = np.empty(len(terms), [("sample", "<i4"), ("arrival", "<f4")])
-    signatures = np.zeros((len(offsets) - 1, samples), np.uint32)
-    for sample, own_multipliers in enumerate(multipliers.reshape(samples, -1)):
-        r1, r2, c1, c2, shift = (_uniform(terms, multiplier) for multiplier in own_multipliers)
+    log_weights, filled = np.log(weights[firsts]).astype(np.float32), np.flatnonzero(np.diff(offsets))
+    name_seeds, *seeds = mix(terms[firsts] + np.arange(6, dtype=np.uint64)[:, None] * GOLDEN).astype(np.uint32)
+    multipliers = mix(np.arange(1, 1 + samples, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
+
+    # Positive floats sort as their bits do, so one minimum finds the first arrival and tells which term it is.
+    entries = np.empty(len(firsts), [("pair", "<i4"), ("arrival", "<f4")])
+    entries["pair"] = np.arange(len(firsts))
+    signatures = np.zeros((len(offsets) - 1, samples), SAMPLE)
+    for sample, multiplier in enumerate(multipliers):
+        r1, r2, c1, c2, shift = (_uniform(seed, multiplier) for seed in seeds)
         # Both are Gamma(2, 1): the sum of two exponential variables.
         spacing, scale = -np.log(r1 * r2), -np.log(c1 * c2)
         step = np.floor(log_weights / spacing + shift)
-        entries["sample"] = names + step.astype(np.int32)
         entries["arrival"] = scale * np.exp(spacing * (shift - step - 1))
-        signatures[filled, sample] = np.minimum.reduceat(entries.view("<i8").take(pairs), offsets[filled])
+        winners = np.minimum.reduceat(entries.view("<i8").take(pairs), offsets[filled]).astype(np.int32)
+        names = (name_seeds[winners].astype(np.int64) << 32) + step[winners].astype(np.int64)
+        signatures[filled, sample] = mix(names.view(np.uint64) + multiplier)
     return signatures
 
 
 def fingerprint(text: Column, *, samples: int = 64, shingle_words: int = 1) -> Column:
-    """The fingerprint of a whole text, as eight hexadecimal digits per sample.
+    """The fingerprint of a whole text, as four hexadecimal digits per sample.
 
     A term is `shingle_words` consecutive words between white space, in lower case. It weighs 1 + ln(count), so that
     frequent words count for more without drowning out the rest. A null or wordless text has a fingerprint of zeros.
@@ -57,7 +63,7 @@ def fingerprint(text: Column, *, samples: int = 64, shingle_words: int = 1) -> C
     def sign(texts: pa.Array) -> list[str]:
         terms = shingles(pc.utf8_lower(texts), shingle_words)
         signatures = weighted_samples(terms.hashes, 1 + np.log(terms.counts), terms.offsets, samples)
-        return [row.tobytes().hex() for row in signatures.astype(">u4")]
+        return [row.tobytes().hex() for row in signatures]
 
     return map_texts(text, sign, "string")
 

@@ -36,6 +36,6 @@ def test_odd_rows_are_fingerprinted_one_by_one(odd_docs):
     rows = signed.withColumn("own", likeness(F.col("fingerprint"), F.col("fingerprint"))).collect()
     assert len(rows) == odd_docs.count()
     assert len({(row.text, row.fingerprint) for row in rows}) == len({row.text for row in rows})
-    assert {row.fingerprint for row in rows if not (row.text or "").strip()} == {"0" * 512}
-    assert {(len(row.fingerprint), row.own) for row in rows} == {(512, 1)}
+    assert {row.fingerprint for row in rows if not (row.text or "").strip()} == {"0" * 256}
+    assert {(len(row.fingerprint), row.own) for row in rows} == {(256, 1)}
     assert signed.limit(0).collect() == []
