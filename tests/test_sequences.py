@@ -156,7 +156,7 @@ def test_a_rollout_feeds_its_forecasts_back_in(spark, request, tables):
 
 
 def test_the_recursive_model_is_rolled_from_each_citys_last_hour(spark, small_dir, tmp_path):
-    rolled = recursion.train_recursive_model(spark, small_dir, tmp_path).toPandas().sort_values("step")
+    rolled = recursion.train_recursive_model(spark, small_dir, tmp_path, effort="quick").toPandas().sort_values("step")
     rows = by_sql("lag_window_stats", small_dir).to_pandas().sort_values(["city", "ts"])
     assert len(rolled) == 72 * rows.city.nunique()
     artifact = Warehouse(spark, tmp_path).read("model_artifacts").first().asDict(recursive=True)
