@@ -36,6 +36,12 @@ def build_session(app_name: str = "hazecast", settings: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # One job generates several hundred classes. An evicted one is compiled again and starts out interpreted.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        # Streams and caches run in clones of the session, which share compiled code only with one class loader.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Recording the call site of every column expression takes several round trips to the JVM.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -4,26 +4,23 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
 
 from hazecast.cli import jobs
+from hazecast.runtime import build_session
 from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     """The zone has daylight saving and a half-hour offset, so any time arithmetic that depends on it shows."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("hazecast tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
