@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.feature_sets import LIVE
 from hazecast.operators.dedup import newest_writes
 from hazecast.operators.reshape import pack
-from hazecast.runtime import cached, run_together
+from hazecast.runtime import checkpoint, run_together
 from hazecast.sources.online_store import OnlineStore
 from hazecast.sources.payloads import poll_readings
 from hazecast.sources.warehouse import Warehouse
@@ -21,7 +21,8 @@ POLL_ORDER = ("polled_at", "poll_id")
 
 
 def _decode(polls: DataFrame) -> DataFrame:
-    return poll_readings(polls.dropDuplicates(["poll_id"]))
+    """A batch's readings, parsed once. A cache would be passed over by the plans that join them to stored tables."""
+    return checkpoint(poll_readings(polls.dropDuplicates(["poll_id"])))
 
 
 def _report_skipped(decoded: DataFrame, output: Warehouse) -> None:
@@ -38,9 +39,9 @@ def stream_ingest(
     table = output.table("poll_readings")
 
     def handle(polls: DataFrame) -> None:
-        with cached(_decode(polls)) as decoded:
-            readings = decoded.where("ts is not null")
-            run_together(spark, [lambda: table.upsert(readings, ["poll_id"]), lambda: _report_skipped(decoded, output)])
+        decoded = _decode(polls)
+        readings = decoded.where("ts is not null")
+        run_together(spark, [lambda: table.upsert(readings, ["poll_id"]), lambda: _report_skipped(decoded, output)])
 
     run_stream(Warehouse(spark, data_dir), "live_polls", handle, output, "poll_readings", pace)
     return table.read()
@@ -64,9 +65,9 @@ def hourly_update(
             live.apply(newest_writes(data.read_or_empty("live_readings")).withColumns(unpolled))
 
     def handle(polls: DataFrame) -> None:
-        with cached(_decode(polls)) as decoded:
-            readings = decoded.where("ts is not null")
-            written, _ = run_together(spark, [lambda: live.apply(readings), lambda: _report_skipped(decoded, output)])
+        decoded = _decode(polls)
+        readings = decoded.where("ts is not null")
+        written, _ = run_together(spark, [lambda: live.apply(readings), lambda: _report_skipped(decoded, output)])
         try:
             store.push(written, LIVE.features, order=["ts"])
         except Exception:

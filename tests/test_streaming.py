@@ -11,7 +11,7 @@ from hazecast.sources.online_store import OnlineStore
 from hazecast.sources.tables import Table
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming import polls, writes
-from hazecast.streaming.live_table import OPEN_ROWS
+from hazecast.streaming.live_table import OPEN_ROWS, LiveFeatureTable
 from hazecast.streaming.runner import Pace
 from tests.support import assert_same_rows, by_sql, deliver, hour, records_of, rows_of
 
@@ -91,6 +91,14 @@ def test_polled_readings_reach_the_online_store_and_the_history(spark, odd_dir,
     assert rows_of(output.table("skipped_polls").read(), "poll_id") == [(number,) for number in sorted(skipped)]
 
 
+def test_polls_are_parsed_before_they_meet_the_state(spark, odd_dir, monkeypatch, capsys):
+    apply = LiveFeatureTable.apply
+    monkeypatch.setattr(LiveFeatureTable, "apply", lambda table, readings: readings.explain() or apply(table, readings))
+    polls.hourly_update(spark, odd_dir)
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 2 and "aq_payload" not in plans
+
+
 def test_a_failed_push_does_not_undo_the_table_write(spark, odd_dir, monkeypatch, caplog):
     def refuse(*_, **__):
         raise OSError("store unavailable")
