@@ -47,8 +47,8 @@ def _feature_vector(features: Sequence[str], fills: Sequence[float], family: Tre
             attributes["nominal"].append({"idx": slot, "name": name, "num_vals": CALENDAR_DOMAINS[name]})
         else:
             attributes["numeric"].append({"idx": slot, "name": name})
-    stand_ins = F.expr(f"array({', '.join(map(double_literal, fills))})")
-    filled = F.zip_with("inputs", stand_ins, lambda value, fill: F.coalesce(value, fill))
+    values = (f"coalesce(inputs[{slot}], {double_literal(fill)})" for slot, fill in enumerate(fills))
+    filled = F.expr(f"array({', '.join(values)})")
     metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(features)}}
     vector = F.coalesce(ready, array_to_vector(filled)) if ready else array_to_vector(filled)
     return vector.alias("features", metadata=metadata)
