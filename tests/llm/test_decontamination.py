@@ -50,6 +50,13 @@ def test_a_phrase_that_all_items_and_documents_share_counts_only_with_its_own_en
     assert {key: item_ids for key, (_, _, item_ids) in found.items() if item_ids} == {n: [n + 290] for n in range(10)}
 
 
+def test_a_very_long_text_full_of_quotes_has_a_span_for_each(spark):
+    quote = prose(0, 12)
+    text = "\n".join(f"{quote} é {prose(1 + line % 50, 7)}" for line in range(10_000))
+    found = findings(find_contamination(documents(spark, {1: text}), benchmark(spark, [(7, quote)])))
+    assert found == {1: (200_000, [(start, start + 12) for start in range(0, 200_000, 20)], [7])}
+
+
 def test_odd_rows(spark, odd_docs):
     items = [(1, SHARED), (1, SHARED), (1, "la di da " * 4), (10, SHARED[:150])]
     items += [(None, ODD_TEXTS[4]), (2, None), (3, "?!")]
