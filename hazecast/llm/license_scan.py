@@ -57,8 +57,8 @@ def _shingle_at(position: Column, scan: Scan) -> Column:
     return F.xxhash64(*(F.get("words", position + offset) for offset in range(scan.shingle_words)))
 
 
-def _shingles_between(first: Column, last: Column, scan: Scan) -> Column:
-    positions = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.size("words") - scan.shingle_words))
+def _shingles(scan: Scan) -> Column:
+    positions = F.sequence(F.lit(0), F.size("words") - scan.shingle_words)
     return F.transform(positions, lambda position: _shingle_at(position, scan))
 
 
@@ -95,15 +95,16 @@ def _matches(texts: DataFrame, templates: DataFrame, scan: Scan) -> DataFrame:
         "template",
         "license",
         F.size("words").alias("length"),
-        F.array_distinct(_shingles_between(F.lit(0), F.size("words"), scan)).alias("wanted"),
+        F.array_distinct(_shingles(scan)).alias("wanted"),
     )
     windows = _banded_windows(texts.select("doc_id", _words("text").alias("words")), scan)
     hits = windows.join(F.broadcast(index), "bucket").join(F.broadcast(wanted), "template")
 
     reach = F.col("length") + scan.window_shingles
     first = F.greatest(F.col("position") - reach, F.lit(0))
-    hits = hits.withColumn("around", _shingles_between(first, F.col("position") + reach, scan))
-    hits = hits.withColumn("held", F.array_intersect("around", "wanted"))
+    # A hit is copied when it leaves generated code, so it takes along only the words around its window.
+    hits = hits.withColumn("words", F.slice("words", first + 1, F.col("position") + reach + scan.shingle_words - first))
+    hits = hits.withColumn("around", _shingles(scan)).withColumn("held", F.array_intersect("around", "wanted"))
     containment = F.size("held") / F.size("wanted")
     start, last = (first + F.array_position("around", F.try_element_at("held", F.lit(end))) - 1 for end in (1, -1))
     match = F.struct(

@@ -44,6 +44,15 @@ def test_a_document_can_state_several_licences(spark):
     assert licenses(scan_licenses(documents(spark, texts))) == {1: ["Apache-2.0", "MIT"], 2: []}
 
 
+def test_a_very_long_text_full_of_notices_is_scanned_to_its_end(spark):
+    text = "\n".join(f"{prose(line % 50, 17)} All rights reserved." for line in range(10_000))
+    matches = by_id(scan_licenses(documents(spark, {1: f"{text} Under the MIT License"})))[1]["matches"]
+    assert [(match["license"], match["start"], match["end"]) for match in matches] == [
+        ("MIT", 200_000, 200_004),
+        ("LicenseRef-All-Rights-Reserved", 199_997, 200_000),
+    ]
+
+
 def test_a_template_shorter_than_a_shingle_is_refused(spark):
     with pytest.raises(ValueError, match="fewer than 3 words"):
         scan_licenses(documents(spark, {}), {"MIT": ["MIT License"]})
