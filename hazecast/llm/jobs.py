@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the table `documents` of a folder, as a report with digests in place of texts."""
+"""Each corpus operator applied to the `documents` or `embeddings` of a folder, with digests in place of texts."""
 
 import os
 
@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from hazecast.errors import MissingInputError
 from hazecast.llm.corpus import text_or_empty, texts_by_id
 from hazecast.llm.decontamination import find_contamination
+from hazecast.llm.fill_in_middle import fill_in_middle, restore
 from hazecast.llm.fingerprints import fingerprint
+from hazecast.llm.hard_negatives import mine_hard_negatives
 from hazecast.llm.language_id import fit_languages
 from hazecast.llm.license_scan import scan_licenses
 from hazecast.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from hazecast.llm.near_dedup import Similarity, near_duplicate_groups
 from hazecast.llm.packing import assign_sequences, cut_pieces
+from hazecast.llm.quality_rules import assess_quality
 from hazecast.llm.substring_dedup import remove_repeated_words
 from hazecast.llm.suffix_dedup import remove_repeated_bytes
 from hazecast.llm.tokenization import WordEncoder
@@ -22,6 +25,7 @@ from hazecast.runtime import tune
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+ANCHOR_SPACING = 50
 
 # Rows are whole documents, so a batch of Spark's usual size would take far more memory than the kernels do.
 TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
@@ -145,6 +149,32 @@ def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | No
     return assign_sequences(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, and whether it is long and varied enough to be kept."""
+    base_rules = F.lit(["too_short", "repeated_words"])
+    return assess_quality(read_table(spark, data_dir, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        F.arrays_overlap("violations", base_rules).alias("base_failed"),
+        *("kept", "repeat_chars", "longest_repeat"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and arranged for infilling, with digests of the example and of the text restored."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_chars").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id of the table `embeddings`, its five best positives, each with three hard negatives."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % ANCHOR_SPACING == 0)
+
+
 JOBS = (
     repeated_lines,
     near_duplicates,
@@ -156,4 +186,7 @@ JOBS = (
     document_fingerprints,
     document_languages,
     packed_pieces,
+    quality_verdicts,
+    infilling_examples,
+    hard_negatives,
 )

@@ -16,7 +16,10 @@ from tests.llm import brute_force as slow
 from tests.llm.support import by_id
 from tests.support import assert_same_rows, records_of
 
-SQL_JOBS = [jobs.repeated_lines, jobs.near_duplicates, jobs.repeated_words, jobs.benchmark_overlap]
+SQL_JOBS = [
+    *(jobs.repeated_lines, jobs.near_duplicates, jobs.repeated_words, jobs.benchmark_overlap),
+    *(jobs.infilling_examples, jobs.hard_negatives),
+]
 
 
 def texts_in(folder):
@@ -26,7 +29,7 @@ def texts_in(folder):
 @pytest.mark.parametrize("job", SQL_JOBS)
 def test_job_matches_its_sql(spark, small_dir, job):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             database.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
         assert_same_rows(job(spark, small_dir), database.sql(statement(job.__name__)).to_arrow_table())
 
@@ -89,10 +92,10 @@ def test_packed_pieces_hold_every_id_once_with_little_padding(spark, small_dir,
 
 @pytest.mark.parametrize("job", jobs.JOBS)
 def test_empty_tables_give_no_rows(spark, tiny_dir, tmp_path, job):
-    for name in ("documents", "labels", "benchmark"):
+    for name in ("documents", "labels", "benchmark", "embeddings"):
         pq.write_table(pq.read_schema(f"{tiny_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     result = job(spark, str(tmp_path))
-    assert result.columns[0] == "doc_id" and result.collect() == []
+    assert result.columns[0] == ("anchor_id" if job is jobs.hard_negatives else "doc_id") and result.collect() == []
 
 
 def test_the_command_line_writes_a_jobs_result(spark, tiny_dir, tmp_path, monkeypatch):
