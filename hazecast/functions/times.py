@@ -1,7 +1,7 @@
 """Time expressions over `timestamp_ntz` columns that mean UTC. None depends on the session's time zone."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,8 +74,22 @@ def ceil_hour(time: Column) -> Column:
     return floor_hour(time + F.expr("interval '59:59.999999' minute to second"))
 
 
+def epoch_micros(time: Column) -> Column:
+    return micros_between(moment(EPOCH), time)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    return moment(EPOCH) + F.expr("interval 1 microsecond") * micros
+
+
+def span_number(time: Column, width: timedelta) -> Column:
+    """The number of the span of `width` that `time` lies in. Span 0 starts at the epoch."""
+    micros, width_micros = epoch_micros(time), F.lit(width // timedelta.resolution)
+    return F.call_function("div", micros - F.pmod(micros, width_micros), width_micros)
+
+
 def epoch_seconds(time: Column) -> Column:
-    return micros_between(moment(EPOCH), time) / 1_000_000
+    return epoch_micros(time) / 1_000_000
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

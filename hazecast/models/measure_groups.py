@@ -1,5 +1,7 @@
 """Ridge models for cities that lack a measure altogether: cities with the same measures share a model."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +10,15 @@ from pyspark.sql.types import StructType
 
 from hazecast.domain import SERIES_KEY
 from hazecast.feature_sets import HOURLY
-from hazecast.functions.aqi import on_scale
+from hazecast.functions.aqi import band, guarded_forecast, on_scale
+from hazecast.functions.names import text_array
 from hazecast.models.moments import HorizonMoments, horizon_partials
 from hazecast.models.ridge import RidgeSearch
+from hazecast.models.serving import current_aqi
 from hazecast.operators.examples import by_horizon
+from hazecast.operators.joins import join_summary
+
+GROUP_KEY = ("missing_measures", "horizon_h")
 
 _MODEL_SCHEMA = (
     "missing_measures string, horizon_h int, alpha double, intercept double, features array<string>, "
@@ -25,6 +32,15 @@ def missing_measures() -> Column:
     return F.expr(f"concat_ws(',', {', '.join(absent)})")
 
 
+def _n_features() -> Column:
+    return F.size(F.array_compact("inputs")).alias("n_features")
+
+
+def group_model_name() -> Column:
+    """The registry name of a group's model, such as ridge_without[so2,pressure]_6h. No other job serves such names."""
+    return F.format_string("ridge_without[%s]_%dh", *GROUP_KEY)
+
+
 def fit_groups(split_rows: DataFrame) -> DataFrame:
     """Tune a model per value of `missing_measures` and horizon, on the group's own examples and features.
 
@@ -49,23 +65,40 @@ def fit_groups(split_rows: DataFrame) -> DataFrame:
     return groups.applyInArrow(tune_group, _MODEL_SCHEMA)
 
 
-def score_groups(split_rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Every example whose group has a model at its horizon, with that model's `forecast`."""
-    terms = F.map_from_arrays("features", "terms")
-    aligned = F.transform(F.lit(list(HOURLY.features)), lambda name: F.try_element_at(terms, name))
+def _with_outputs(rows: DataFrame, models: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join vectorized rows to their computed `models` on `key`, and add each one's `alpha` and `predicted_delta`."""
+    terms = F.map_from_arrays("terms.feature", "terms")
+    aligned = F.transform(text_array(HOURLY.features), lambda name: F.try_element_at(terms, name))
     dense = models.withColumn("terms", aligned).selectExpr(
-        "missing_measures",
-        "horizon_h",
+        *key,
         "alpha",
         "intercept",
-        "size(features) as n_features",
         "terms.center as centers",
         "transform(terms, term -> term.weight / term.spread) as slopes",
     )
     distances = F.zip_with("inputs", "centers", lambda value, center: value - center)
     parts = F.zip_with(distances, "slopes", lambda distance, slope: F.coalesce(distance * slope, F.lit(0.0)))
-    examples = by_horizon(split_rows, [*SERIES_KEY, "missing_measures", "data_split", "aqi", "inputs"])
-    # There is at most one model for each horizon and set of the 13 measures.
-    scored = examples.join(F.broadcast(dense), ["missing_measures", "horizon_h"])
-    scored = scored.withColumn("level", F.aggregate(parts, F.expr("aqi + intercept"), lambda total, part: total + part))
-    return scored.withColumn("forecast", on_scale(F.col("level")))
+    output = F.aggregate(parts, "intercept", lambda total, part: total + part)
+    return join_summary(rows, dense, key, spread_by="city", how=how).withColumn("predicted_delta", output)
+
+
+def score_groups(split_rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Every example whose group has a model at its horizon, with that model's `forecast`."""
+    examples = by_horizon(split_rows, [*SERIES_KEY, "missing_measures", "data_split", "aqi", "inputs", _n_features()])
+    scored = _with_outputs(examples, models, GROUP_KEY)
+    return scored.withColumn("forecast", on_scale(F.col("aqi") + F.col("predicted_delta")))
+
+
+def forecast_by_group(wanted: DataFrame, models: DataFrame) -> DataFrame:
+    """The guarded forecast for each vectorized row of `wanted`, by the one of `models` that its `model_name` asks for.
+
+    Without that model, the name and the forecast are null.
+    """
+    scored = _with_outputs(wanted, models, ["model_name"], "left").withColumn("current_aqi", current_aqi())
+    forecast = guarded_forecast(F.col("current_aqi"), F.col("predicted_delta"), F.col("horizon_h"))
+    return scored.select(
+        *("city", "horizon_h", "ts", "missing_measures", _n_features()),
+        F.expr("if(intercept is null, null, model_name) as model_name"),
+        *("alpha", "current_aqi", "predicted_delta"),
+        forecast.alias("forecast"),
+    ).withColumn("band", band(F.col("forecast")))

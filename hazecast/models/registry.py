@@ -52,9 +52,16 @@ class Registry:
     def versions(self) -> DataFrame:
         return self._warehouse.read("model_versions")
 
+    def artifacts(self) -> DataFrame:
+        return self._warehouse.read_or_empty("model_artifacts")
+
+    def runs(self) -> DataFrame:
+        """The parameters and metrics of every run that was registered here."""
+        return self._warehouse.table("model_runs").read()
+
     def nodes(self) -> DataFrame:
         """The nodes of all tree models by `run_id`, whether they are stored in their artifact or as rows."""
-        inside = self._warehouse.read_or_empty("model_artifacts").select("run_id", F.inline("nodes"))
+        inside = self.artifacts().select("run_id", F.inline("nodes"))
         return inside.unionByName(self._warehouse.read_or_empty("model_nodes"))
 
     def served(self) -> list[RegisteredModel]:
@@ -128,6 +135,13 @@ class Registry:
         staged = moved.withColumn("current_stage", F.coalesce("new_stage", "current_stage")).drop("new_stage")
         self._warehouse.table("model_versions").overwrite(staged, tag)
 
+    def release(self, runs: DataFrame) -> None:
+        """Make the registered `runs` Production without a contest. Each archives only versions of its own name."""
+        versions = self.versions()
+        namesakes = versions.join(runs.selectExpr("model_name", "run_id as released"), "model_name")
+        stage = "case when run_id = released then 'Production' when current_stage = 'Production' then 'Archived' end"
+        self.apply(versions, namesakes.withColumn("new_stage", F.expr(stage)))
+
     def load(self, chosen: DataFrame, features: Sequence[str] = HOURLY.features) -> list[RegisteredModel]:
         """Fetch the models of a few chosen versions. One that is absent, broken or too large is reported and None."""
         versions = chosen.toArrow().to_pylist()

@@ -34,6 +34,8 @@ TYPICAL_MEASURES = {
     "cloud_cover": 20.0,
 }
 
+FORECAST_COLUMNS = {horizon: f"forecast_{horizon}h" for horizon in HOURLY.horizons}
+
 _FEATURES = HOURLY.features
 
 
@@ -51,21 +53,26 @@ def one_row_per_city(looked_up: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
+def _stand_in(feature: str, typical: Mapping[str, float]) -> str:
+    measure = feature.partition("_lag_")[0]
+    return f"if({measure} != 0, {measure}, {double_literal(typical[measure])})" if measure in typical else "0"
+
+
+def current_aqi() -> Column:
+    """The AQI that a forecast starts from: the row's own or, if that is absent or zero, the typical one."""
+    return F.expr(_stand_in("aqi", TYPICAL_MEASURES))
+
+
 def with_model_inputs(rows: DataFrame, typical: Mapping[str, float] = TYPICAL_MEASURES) -> DataFrame:
     """Add `current_aqi` and the array `inputs`: every training feature in order, with defaults for missing ones.
 
     A missing calendar feature comes from `ts`. A missing measure or lag takes the row's measure or, if that
     is absent or zero, its `typical` value. Anything else that is missing becomes 0.
     """
-
-    def stand_in(feature: str) -> str:
-        measure = feature.partition("_lag_")[0]
-        return f"if({measure} != 0, {measure}, {double_literal(typical[measure])})" if measure in typical else "0"
-
     complete = with_sql(rows, {name: "double(null)" for name in _FEATURES if name not in rows.columns})
     dated = complete.withColumns({name: F.coalesce(name, clock) for name, clock in calendar_features("ts").items()})
-    values = (name if name in CALENDAR else f"coalesce({name}, {stand_in(name)})" for name in _FEATURES)
-    return with_sql(dated, {"inputs": f"array({', '.join(values)})", "current_aqi": stand_in("aqi")})
+    values = (name if name in CALENDAR else f"coalesce({name}, {_stand_in(name, typical)})" for name in _FEATURES)
+    return with_sql(dated, {"inputs": f"array({', '.join(values)})", "current_aqi": _stand_in("aqi", typical)})
 
 
 def input_vectors(rows: DataFrame, served: Sequence[RegisteredModel]) -> DataFrame:
@@ -94,6 +101,18 @@ def forecast(rows: DataFrame, served: Sequence[RegisteredModel], keep: Sequence[
     return _score(with_model_inputs(rows), _FEATURES, served, keep)
 
 
+def with_forecasts(rows: DataFrame, served: Sequence[RegisteredModel]) -> DataFrame:
+    """`rows` with each horizon's guarded forecast in its one of `FORECAST_COLUMNS`; null without a served model."""
+    usable = [each for each in served if each.model]
+    deltas = predictions([each.model for each in usable], "inputs", _FEATURES)
+    scored = with_model_inputs(rows).withColumn("outputs", deltas)
+    forecasts = dict.fromkeys(FORECAST_COLUMNS, F.lit(None).cast("double")) | {
+        each.horizon_h: guarded_forecast(F.col("current_aqi"), F.col("outputs")[slot], F.lit(each.horizon_h))
+        for slot, each in enumerate(usable)
+    }
+    return scored.select(*rows.columns, *(forecasts[horizon].alias(name) for horizon, name in FORECAST_COLUMNS.items()))
+
+
 def _score(
     vectors: DataFrame, names: Sequence[str], served: Sequence[RegisteredModel], keep: Sequence[Column | str]
 ) -> DataFrame:

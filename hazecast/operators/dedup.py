@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from hazecast.domain import MEASURES, SERIES_KEY
 
 WRITE_ORDER = ("written_at", "write_id")
+# Where a row of the merged history came from and, for a live one, which write it was.
+PROVENANCE = "source string, written_at timestamp_ntz, write_id bigint"
+
 _LAST_ARRIVAL = 2**63 - 1
 
 
@@ -63,7 +66,7 @@ def one_row_per_time(rows: DataFrame) -> DataFrame:
 
 
 def merge_history(history: DataFrame, live: DataFrame) -> DataFrame:
-    """One row per city and time from either table, with its `source`.
+    """One row per city and time from either table, with the columns of `PROVENANCE`.
 
     The history's first arrival beats every live write, because history comes from the service's settled
     archive. Columns are matched by name; one that a side lacks is null in that side's rows.
@@ -73,7 +76,14 @@ def merge_history(history: DataFrame, live: DataFrame) -> DataFrame:
     )
     order = ["source", "reading_id", *map(F.desc, WRITE_ORDER)]
     values = [name for name in both.columns if name not in (*SERIES_KEY, "source", "reading_id", *WRITE_ORDER)]
-    return keep_first(both, SERIES_KEY, order).select("ts", "city", *values, "source")
+    return keep_first(both, SERIES_KEY, order).select("ts", "city", *values, "source", *WRITE_ORDER)
+
+
+def unmerge(merged: DataFrame, live: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The true history within a `merged` one, and the writes `live` together with those that only stood in there."""
+    stands_in = F.col("source").eqNullSafe("live")
+    history = merged.where(~stands_in).drop("source", *WRITE_ORDER)
+    return history, live.unionByName(merged.where(stands_in).select(live.columns))
 
 
 def unmerged_history(history: DataFrame, live: DataFrame) -> DataFrame:

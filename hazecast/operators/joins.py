@@ -20,8 +20,10 @@ def summarize_for_join(rows: DataFrame, key: str, **aggregates: Column) -> DataF
     return rows.groupBy(F.struct(key).alias("_key")).agg(*named).select("_key.*", *aggregates)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner-join `rows` to `summary`, which has one row per key and has been computed already, as by `checkpoint`.
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to `summary`, which has one row per key and has been computed already, as by `checkpoint`.
 
     The summary grows with the number of keys, so it is measured. A small one is broadcast and `rows` stay
     where they are. A large one is joined on the keys plus a salt taken from the column `spread_by`. The salt
@@ -30,7 +32,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], sprea
     """
     size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        return rows.join(F.broadcast(summary), list(keys))
+        return rows.join(F.broadcast(summary), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -9,7 +9,7 @@ from hazecast.domain import GASES
 from hazecast.errors import MissingInputError
 from hazecast.feature_sets import HOURLY, LIVE
 from hazecast.operators import repair
-from hazecast.operators.dedup import newest_writes
+from hazecast.operators.dedup import keep_last, newest_writes
 from hazecast.operators.examples import feature_columns
 from hazecast.operators.features import add_live_features, hourly_features, lag_window_features, roll_up_daily
 from hazecast.operators.repair import DEFAULT_WINDOW_DAYS
@@ -46,6 +46,11 @@ def load_features(data: Warehouse, stretch: Callable[[DataFrame], DataFrame] = l
     return hourly_features(stretch(repair.repair(data.read("readings"), window_days)))
 
 
+def latest_features(data: Warehouse) -> DataFrame:
+    """Feature rows that include each city's latest, derived from just the hours that it depends on."""
+    return load_features(data, lambda rows: keep_last(rows, ["city"], ["ts"], HOURLY.lookback + 1))
+
+
 def load_live_features(data: Warehouse) -> DataFrame:
     """The live features of the newest write for each city and time, with a column per feature."""
     return add_live_features(newest_writes(data.read("live_readings")).select("ts", "city", *LIVE.measures))

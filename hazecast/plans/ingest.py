@@ -1,6 +1,7 @@
 """Getting readings in: history requests, hourly polls, their responses, and the live log."""
 
 import logging
+from collections.abc import Iterator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazecast.domain import DEFAULT_BACKFILL_DATE, DEFAULT_CLOCK, MEASURES, SERIES_KEY
 from hazecast.functions.times import floor_hour, moment
-from hazecast.operators.dedup import WRITE_ORDER, first_arrivals, merge_history, newest_writes
+from hazecast.operators.dedup import PROVENANCE, WRITE_ORDER, first_arrivals, merge_history, newest_writes, unmerge
 from hazecast.operators.quality import null_shares
 from hazecast.runtime import checkpoint, run_together
 from hazecast.sources import fetch, payloads
@@ -156,19 +157,23 @@ def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_arrivals(Warehouse(spark, data_dir).read("readings"))
 
 
+def arrival_batches(writes: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """A log of live writes cut into so many equal spans of arrival time, oldest first."""
+    first, last = writes.agg(F.min("written_at"), F.max("written_at")).first()
+    cuts = [first + (last - first) * number / batches for number in range(1, batches)] if first else []
+    for start, end in zip([None, *cuts], [*cuts, None]):
+        batch = writes.where(F.col("written_at") >= moment(start)) if start else writes
+        yield batch.where(F.col("written_at") < moment(end)) if end else batch
+
+
 def upsert_live(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 3) -> DataFrame:
     """Replay the log of live writes into the table live, so that the newest write wins for each city and hour.
 
     The log is applied in `batches` equal spans of arrival time. Each is committed on its own, so a stopped
     replay leaves a readable table and can simply be run again.
     """
-    writes = Warehouse(spark, data_dir).read("live_readings")
     table = Warehouse(spark, output_dir).table("live")
-    first, last = writes.agg(F.min("written_at"), F.max("written_at")).first()
-    cuts = [first + (last - first) * number / batches for number in range(1, batches)] if first else []
-    for start, end in zip([None, *cuts], [*cuts, None]):
-        batch = writes.where(F.col("written_at") >= moment(start)) if start else writes
-        batch = batch.where(F.col("written_at") < moment(end)) if end else batch
+    for batch in arrival_batches(Warehouse(spark, data_dir).read("live_readings"), batches):
         table.upsert(newest_writes(batch), SERIES_KEY, WRITE_ORDER)
     return table.read().select(*SERIES_KEY, "write_id", "written_at", *MEASURES)
 
@@ -185,18 +190,26 @@ def load_live_writes(data: Warehouse, since: datetime | None = None) -> DataFram
     return writes.unionByName(as_writes.where("write_id is not null"))
 
 
+def load_history_and_writes(data: Warehouse, since: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """The archive's readings, and all live writes, those that an earlier merge put into the history included."""
+    return unmerge(data.read("readings", since, extra=PROVENANCE), load_live_writes(data, since))
+
+
 def write_merged_history(data: Warehouse, output: Warehouse) -> DataFrame:
     """Write the history with the live readings folded in to the table readings, and return it.
 
-    When that table is itself the input, only the months that have live readings are rewritten.
+    A live row is stored with the write that it came from, so a newer write or the archive can still replace it, and any
+    series of merges gives what one merge of all deliveries would. When that table is itself the input, only the months
+    that have live readings are rewritten.
     """
-    table, live = output.table("readings"), load_live_writes(data)
-    if data.root == output.root and data.is_settled("readings") and "source" in table.read().columns:
-        no_id = F.lit(None).cast("bigint")
-        table.rewrite(live, lambda months: merge_history(months.drop("source").withColumn("reading_id", no_id), live))
-        return table.read()
-    delivery = data.delivery("readings")
-    return table.overwrite(merge_history(data.read("readings"), live), sources=delivery)
+    table = output.table("readings")
+    if data.root == output.root and data.is_settled("readings") and set(WRITE_ORDER) <= set(table.read().columns):
+        live, no_id = load_live_writes(data), F.lit(None).cast("bigint")
+        table.rewrite(live, lambda months: merge_history(*unmerge(months.withColumn("reading_id", no_id), live)))
+    else:
+        delivery = data.delivery("readings")
+        table.overwrite(merge_history(*load_history_and_writes(data)), sources=delivery)
+    return table.read().drop(*WRITE_ORDER)
 
 
 def merge_history_live(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from hazecast.operators.features import hourly_features
 from hazecast.operators.repair import repair
 from hazecast.operators.reshape import melt, pack, slot_name, with_sql
 from hazecast.plans.features import load_features, load_live_features
-from hazecast.plans.ingest import load_live_writes
+from hazecast.plans.ingest import load_history_and_writes, load_live_writes
 from hazecast.runtime import run_together, small_frame
 from hazecast.sources.online_store import OnlineStore
 from hazecast.sources.warehouse import Warehouse
@@ -107,7 +107,7 @@ def feature_store_setup(
 
 def latest_readings(data: Warehouse, end: datetime, span: timedelta) -> DataFrame:
     """Each city's latest whole reading, from history or live, in the `span` up to `end`."""
-    merged = merge_history(data.read("readings", since=end - span), load_live_writes(data, since=end - span))
+    merged = merge_history(*load_history_and_writes(data, since=end - span))
     return keep_last(online.within(merged, end, span), ["city"], ["ts"]).select(*SERIES_KEY, "source", *MEASURES)
 
 
@@ -121,11 +121,14 @@ def materialize_latest(
 ) -> DataFrame:
     """Refresh the online store with each city's latest whole reading in the range. Other cities keep theirs.
 
-    Writes the rows to online_readings and their records to online_fields.
+    Writes the rows to online_readings. In online_fields it replaces the measures and the time, and leaves a city the
+    lags and means that serving needs.
     """
     data, output, span = Warehouse(spark, data_dir), Warehouse(spark, output_dir), timedelta(hours=range_hours)
     stored = output.table("online_readings").upsert(latest_readings(data, end, span), ["city"])
-    _publish(output, online.last_known_fields(stored, MEASURES))
+    store = OnlineStore(output)
+    store.start_from(output)
+    store.replace(online.last_known_fields(stored, MEASURES), only=MEASURES)
     return stored
 
 
@@ -148,7 +151,7 @@ def online_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def latest_merged_features(data: Warehouse, rows_per_city: int = 1) -> DataFrame:
     """The training features of each city's last hours, derived from history and live readings together."""
-    repaired = repair(unmerged_history(data.read("readings"), load_live_writes(data)))
+    repaired = repair(unmerged_history(*load_history_and_writes(data)))
     return hourly_features(keep_last(repaired, ["city"], ["ts"], HOURLY.lookback + rows_per_city))
 
 

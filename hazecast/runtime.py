@@ -86,11 +86,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: for wide tables of which each later pass reads a part."""
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: for wide tables of which each later pass reads a part.
+
+    The result can belong to another `session`, since that of a stateful stream has adaptive execution turned off.
+    """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

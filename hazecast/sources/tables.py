@@ -10,7 +10,7 @@ others. So reading is a plain scan of one folder per partition, however many cha
 
 import hashlib
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,7 @@ class _Versioned:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        self._own_writes: list[str] = []
+        self._own_writes: set[str] = set()
 
     def latest_write(self) -> str | None:
         """The name of the last completed write. It changes whenever the content may have."""
@@ -77,9 +77,9 @@ class _Versioned:
     def _commit(self, tag: str, write_to: Callable[[str], None]) -> None:
         numbers = [int(write.removeprefix(f"{_WRITE}=").partition(".")[0]) for write in self._attempts()]
         write = f"{_WRITE}={max(numbers, default=0) + 1:08d}.{tag}"
+        self._own_writes.add(write)
         write_to(f"{self.path}/{write}")
         self._files.create_text(f"{self.path}/{write}/{_MARKER}")
-        self._own_writes.append(write)
 
 
 class Table(_Versioned):
@@ -122,11 +122,22 @@ class Table(_Versioned):
         latest = self.latest_write()
         return self._superseded([write for write in self._attempts() if write < latest])
 
-    def drop_own_superseded(self) -> None:
-        """Remove the superseded folders that this very object wrote. For state that nobody else reads."""
-        for folder in self._superseded(self._own_writes[:-1]):
-            self._files.remove_folder(folder)
-        self._own_writes = list(filter(self._is_complete, self._own_writes))
+    def own_superseded(self) -> list[str]:
+        """The folders that this very object wrote, or began to, and that new readers do not need."""
+        if not (self._own_writes and self.exists()):
+            return []
+        return self._superseded(sorted(self._own_writes.intersection(self._attempts()) - {self.latest_write()}))
+
+    def drop_own_superseded(self, among: Collection[str] | None = None) -> None:
+        """Remove the folders of `own_superseded`, or just those that are `among` an earlier answer of it."""
+        for folder in self.own_superseded():
+            if among is None or folder in among:
+                self._files.remove_folder(folder)
+        self._own_writes.intersection_update(self._attempts())
+
+    def all_copies(self, schema: str) -> DataFrame:
+        """The chosen columns of every data file below the table's folder, superseded or not."""
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
     def overwrite(self, rows: DataFrame, tag: str = "run", sources: Mapping[str, str] | None = None) -> DataFrame:
         """Replace the content with `rows` and return them as stored."""

@@ -46,12 +46,17 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
         self._files = Files(spark, self.root)
+        self._tables: dict[str, Table] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name), partitioning(self.spark, name))
+        """The same object for every call, so that it knows which writes are this run's own."""
+        return self._tables.setdefault(name, Table(self.spark, self.path(name), partitioning(self.spark, name)))
+
+    def opened_tables(self) -> list[Table]:
+        return list(self._tables.values())
 
     def report(self, name: str) -> Report:
         return Report(self.spark, self.path(f"reports/{name}"))
@@ -74,14 +79,15 @@ class Warehouse:
         table = self.table(name)
         return table.exists() and self.delivery(name).items() <= table.sources().items()
 
-    def read(self, name: str, since: datetime | None = None) -> DataFrame:
-        """A table in its declared schema, with NaN as null. An absent table is an error.
+    def read(self, name: str, since: datetime | None = None, extra: str | None = None) -> DataFrame:
+        """A table in its declared schema and any `extra` columns, with NaN as null. An absent table is an error.
 
         With `since`, only the rows from that `ts` on; older partitions are not opened.
         """
         rows = self._rows(name, SCHEMAS[name], since)
-        if rows.schema != StructType.fromDDL(SCHEMAS[name]):
-            declared = small_frame(self.spark, [], SCHEMAS[name])
+        schema = f"{SCHEMAS[name]}, {extra}" if extra else SCHEMAS[name]
+        if rows.schema != StructType.fromDDL(schema):
+            declared = small_frame(self.spark, [], schema)
             rows = declared.unionByName(rows, allowMissingColumns=True).select(declared.columns)
         return nan_to_null(rows.where(F.col("ts") >= moment(since)) if since else rows)
 
@@ -116,7 +122,7 @@ class Warehouse:
             return delivered
         # A written row stays, unless it is a live reading that only stood in for the history.
         written, keys = table.read(since), list(DELIVERY_KEYS[name])
-        final = written.where("source != 'live'") if "source" in written.columns else written
+        final = written.where("source is distinct from 'live'") if "source" in written.columns else written
         added = delivered.join(final, keys, "left_anti")
         return written.join(added, keys, "left_anti").unionByName(added, allowMissingColumns=True)
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hazecast.runtime import small_frame
-from hazecast.sources.schemas import SCHEMAS
 from hazecast.sources.warehouse import Warehouse
 
 
@@ -21,14 +20,29 @@ class Pace:
 def run_stream(
     data: Warehouse, source: str, handle: Callable[[DataFrame], object], output: Warehouse, sink: str, pace: Pace
 ) -> None:
-    """Feed the table `source` to `handle` batch by batch, resuming from the checkpoint kept for the table `sink`.
+    """`drain` the table `source` as it is."""
+    drain(data.stream(source, pace.files_per_batch), source, handle, output, sink, pace)
 
-    If no file has arrived yet, an empty batch is handled, so that the output tables exist afterwards.
+
+def drain(
+    stream: DataFrame, source: str, handle: Callable[[DataFrame], object], output: Warehouse, sink: str, pace: Pace
+) -> None:
+    """Feed a stream over the table `source` to `handle` batch by batch, resuming from the checkpoint of the table `sink`.
+
+    A copy that this run has written and superseded is removed a whole batch later, which leaves its readers that long
+    to finish. If no file has arrived yet, an empty batch is handled, so that the output tables exist afterwards.
     """
+
+    def handle_and_tidy(batch: DataFrame, _: int) -> None:
+        before = [(table, table.latest_write(), table.own_superseded()) for table in output.opened_tables()]
+        handle(batch)
+        for table, write, superseded in before:
+            if superseded and table.latest_write() != write:
+                table.drop_own_superseded(among=superseded)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        data.stream(source, pace.files_per_batch)
-        .writeStream.foreachBatch(lambda batch, _: handle(batch))
+        stream.writeStream.foreachBatch(handle_and_tidy)
         .option("checkpointLocation", output.path(f"checkpoints/{sink}_from_{source}"))
         .trigger(**trigger)
         .start()
@@ -38,4 +52,4 @@ def run_stream(
     finally:
         query.stop()
     if not output.table(sink).exists():
-        handle(small_frame(data.spark, [], SCHEMAS[source]))
+        handle(small_frame(output.spark, [], stream.schema.toDDL()))

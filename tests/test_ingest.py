@@ -114,7 +114,7 @@ def test_neither_batch_cuts_nor_a_second_replay_change_the_live_table(spark, odd
 def test_merging_the_same_live_rows_again_changes_no_measure(spark, odd_dir, tmp_path):
     once = ingest.merge_history_live(spark, odd_dir, tmp_path)
     deliver(tmp_path, "live_readings", records_of(odd_dir, "live_readings"))
-    assert_same_rows(ingest.merge_history_live(spark, tmp_path, tmp_path).drop("source"), once.drop("source"))
+    assert_same_rows(ingest.merge_history_live(spark, tmp_path, tmp_path), once)
 
 
 def test_a_daily_merge_rewrites_only_live_months_and_loses_no_later_delivery(spark, tmp_path):
@@ -136,6 +136,22 @@ def test_a_daily_merge_rewrites_only_live_months_and_loses_no_later_delivery(spa
     assert merged() == [("A", 1.0), ("A", 2.0), ("A", 5.0), ("B", 4.0)]
 
 
+def test_a_merged_live_row_yields_to_a_newer_write_and_then_to_the_archive(spark, tmp_path):
+    def merged(table: str, aqi: float, arrival: int, part: int) -> list[tuple]:
+        stamps = {"reading_id": arrival, "write_id": arrival, "written_at": hour(arrival)}
+        deliver(tmp_path, table, [stamps | {"city": "A", "ts": hour(0), "aqi": aqi}], part)
+        return rows_of(ingest.merge_history_live(spark, tmp_path, tmp_path), "aqi", "source")
+
+    deliver(tmp_path, "readings", [], part=0)
+    assert merged("live_readings", 400.0, arrival=1, part=0) == [(400.0, "live")]
+    assert merged("live_readings", 20.0, arrival=3, part=1) == [(20.0, "live")]
+    # The log loses its newest write and gains an older one, while the archive delivers nothing for this hour.
+    deliver(tmp_path, "readings", [], part=1)
+    assert merged("live_readings", 30.0, arrival=2, part=1) == [(20.0, "live")]
+    assert merged("readings", 55.0, arrival=4, part=2) == [(55.0, "history")]
+    assert merged("live_readings", 70.0, arrival=5, part=2) == [(55.0, "history")]
+
+
 def test_an_absent_live_table_and_absent_columns_are_no_obstacle(spark, tmp_path):
     narrow = spark.createDataFrame(
         [(7.0, hour(0), "A", 1)], "aqi double, ts timestamp_ntz, city string, reading_id long"

@@ -1,12 +1,14 @@
 """The AQI rules, the feature store's tables, and serving when models are missing or broken."""
 
 from datetime import datetime, timedelta, timezone
+from itertools import product
 
 import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast.domain import MEASURES
 from hazecast.errors import MissingInputError
 from hazecast.functions import aqi
 from hazecast.models.serving import TYPICAL_MEASURES
@@ -114,6 +116,25 @@ def test_every_loader_fills_the_store_that_serving_reads(spark, tiny_dir, tmp_pa
     assert {row.source for row in answers} == {"online"} and {row.city for row in answers} <= loaded
 
 
+def test_a_refresh_replaces_the_measures_and_leaves_warm_cities_warm(spark, small_dir, tmp_path):
+    for name in ("locations", "readings", "live_readings", "online_fields"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+
+    def records_and_warm_cities() -> tuple[dict, list]:
+        fields = {(city, name): value for city, name, value in Warehouse(spark, tmp_path).read("online_fields").collect()}
+        return fields, rows_of(store.online_health(spark, tmp_path).where("not is_cold_start"), "city")
+
+    before, warm_before = records_and_warm_cities()
+    refreshed = store.materialize_latest(spark, tmp_path, tmp_path).collect()
+    after, warm_after = records_and_warm_cities()
+    assert set(warm_before) <= set(warm_after) and len(warm_before) > 50
+    assert {name for (_, name), _ in before.items() ^ after.items()} <= {*MEASURES, "_timestamp"}
+    renewed = [row for row in refreshed if after[row.city, "_timestamp"] != before.get((row.city, "_timestamp"))]
+    assert len(renewed) > 50
+    for row, name in product(renewed, MEASURES):
+        assert row[name] == (float(after[row.city, name]) if (row.city, name) in after else None)
+
+
 def test_publishing_replaces_a_record_whole_but_never_with_an_older_one(spark, odd_dir, tmp_path):
     deliver(tmp_path, "readings", records_of(odd_dir, "readings"))
     times = {"Long": "1.0", "Gappy": "4102444800.0"}
