@@ -7,6 +7,8 @@ from hazecast.domain import AQI_AND_POLLUTANTS, HORIZONS, MEASURES, MODEL_MEASUR
 
 CALENDAR_FIELDS = ("hour", "day", "month", "day_of_week", "is_weekend")
 CALENDAR = (*CALENDAR_FIELDS, "hour_sin", "hour_cos", "month_sin", "month_cos")
+# The number of category codes of each calendar field. Domains are complete, so an unseen value still scores.
+CALENDAR_DOMAINS = dict(zip(CALENDAR_FIELDS, (24, 32, 13, 7, 2)))
 
 _SUBJECTS = {"aqi": ("aqi",), "pollutant": POLLUTANTS, "weather": WEATHER}
 

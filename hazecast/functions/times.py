@@ -98,6 +98,10 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.when(in_range, moment(EPOCH) + F.expr("interval 1 second") * F.floor(seconds))
 
 
+def calendar_sql(time_column: str, names: Sequence[str] = CALENDAR) -> dict[str, str]:
+    return {name: _CALENDAR_SQL[name].format(time=time_column) for name in names}
+
+
 def calendar_features(time_column: str, names: Sequence[str] = CALENDAR) -> dict[str, Column]:
     """Calendar fields (Monday is 0) and their sine and cosine encodings, by name."""
-    return {name: F.expr(_CALENDAR_SQL[name].format(time=time_column)) for name in names}
+    return {name: F.expr(sql) for name, sql in calendar_sql(time_column, names).items()}

@@ -1,36 +1,35 @@
-"""Growing one random forest or boosted ensemble with MLlib, and exporting its nodes."""
+"""Growing a random forest of any size with MLlib, and what it shares with `boosting`."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.ml import Transformer
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.domain import SEED
+from hazecast.domain import SEED, SERIES_KEY
 from hazecast.functions.names import text_array
 from hazecast.models.families import Candidate
-from hazecast.runtime import checkpoint, scratch_folder
+from hazecast.runtime import materialize, scratch_folder
 
+# MLlib holds the trees of a fit in the application's JVM, at a few hundred bytes a node.
+FIT_NODES_SETTING = "spark.hazecast.nodesPerFit"
+DEFAULT_FIT_NODES = 1_000_000
 
-class Chunk(NamedTuple):
-    """The trees of one MLlib fit, numbered from `first_tree`. Its first tree may weigh differently from the rest."""
-
-    model: RandomForestRegressionModel | GBTRegressionModel
-    first_tree: int
-    first_weight: float
-    weight: float
+# MLlib adds a partition's number to the seed, so the seeds of two fits must lie further apart than that.
+_SEED_SPACING = 1_000_003
 
 
 class Trial(NamedTuple):
-    """A candidate as it was grown: the first `trees_used` trees of its chunks."""
+    """A candidate as it was grown: an intercept and `trees_used` trees, whose `n_nodes` nodes are rows."""
 
     candidate: Candidate
-    chunks: list[Chunk]
+    intercept: float
+    nodes: DataFrame
+    n_nodes: int
     trees_used: int
     val_rmse: float
 
@@ -51,7 +50,11 @@ def early_stop(errors: Sequence[float], patience: int) -> tuple[int, bool]:
     return best + 1, False
 
 
-def _shared_params(candidate: Candidate, seed: int) -> dict[str, Any]:
+def fit_seed(fit_no: int) -> int:
+    return SEED + _SEED_SPACING * fit_no
+
+
+def tree_params(candidate: Candidate, seed: int) -> dict[str, Any]:
     return {
         "maxDepth": candidate.depth,
         "minInstancesPerNode": candidate.min_leaf_rows,
@@ -61,77 +64,23 @@ def _shared_params(candidate: Candidate, seed: int) -> dict[str, Any]:
     }
 
 
-def grow_forest(train: DataFrame, val: DataFrame, candidate: Candidate) -> Trial:
-    model = RandomForestRegressor(numTrees=candidate.trees, **_shared_params(candidate, SEED)).fit(train)
-    chunk = Chunk(model, 0, 1 / candidate.trees, 1 / candidate.trees)
-    return Trial(candidate, [chunk], candidate.trees, RegressionEvaluator().evaluate(model.transform(val)))
-
-
-def _less(examples: DataFrame, model: Transformer, weight: float) -> DataFrame:
-    """`examples` with `weight` times the model's prediction taken off their labels."""
-    if weight == 0:
-        return examples
-    residual = F.col("label") - weight * F.col("prediction")
-    return model.transform(examples).withColumn("label", residual).drop("prediction")
-
-
-def _grow_chunk(
-    train: DataFrame, val: DataFrame, candidate: Candidate, first_tree: int, trees: int
-) -> tuple[Chunk, list[float]]:
-    """More trees for the residuals in `label`, and the val error after each.
-
-    MLlib gives a fit's first tree full weight. That suits the start of an ensemble; later it may be too large a
-    step, so it is also tried at the learning rate, and val decides.
-    """
-    # MLlib's gradient of the squared error is twice the residual, hence half the rate.
-    step, params = candidate.rate / 2, _shared_params(candidate, SEED + first_tree)
-    model = GBTRegressor(maxIter=trees, stepSize=step, subsamplingRate=candidate.sampling, **params).fit(train)
-    curves = {1.0: list(model.evaluateEachIteration(val, "squared"))}
-    if first_tree:
-        shrunk = _less(val, model.trees[0], candidate.rate - 1)
-        curves[candidate.rate] = list(model.evaluateEachIteration(shrunk, "squared"))
-    first_weight = min(curves, key=lambda weight: min(curves[weight]))
-    return Chunk(model, first_tree, first_weight, step), curves[first_weight]
-
-
-def _residuals(examples: DataFrame, chunk: Chunk) -> DataFrame:
-    return checkpoint(_less(_less(examples, chunk.model, 1), chunk.model.trees[0], chunk.first_weight - 1))
-
-
-def boost(train: DataFrame, val: DataFrame, candidate: Candidate, patience: int | None) -> Trial:
-    """Boost until `patience` trees in a row have not lowered the val error, and keep the trees up to the best.
-
-    MLlib can neither wait out a plateau nor resume. So the ensemble grows in chunks, each fitted to the residuals
-    of those before and just long enough for the patience to run out. No tree is grown twice, or in vain.
-    """
-    chunks, errors, kept = [], [], 1
-    while (last_tree := min(candidate.trees, kept + (patience or candidate.trees))) > len(errors):
-        if chunks:
-            train, val = _residuals(train, chunks[-1]), _residuals(val, chunks[-1])
-        chunk, more_errors = _grow_chunk(train, val, candidate, len(errors), last_tree - len(errors))
-        chunks.append(chunk)
-        errors += more_errors
-        kept = early_stop(errors, patience)[0] if patience else len(errors)
-    return Trial(candidate, chunks, kept, errors[kept - 1] ** 0.5)
-
-
-def _chunk_nodes(spark: SparkSession, chunk: Chunk, features: Sequence[str]) -> DataFrame:
+def _saved_nodes(spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str]) -> DataFrame:
+    """The trees as rows of nodes, read by the executors from MLlib's own saved form."""
     folder = f"{scratch_folder(spark)}/model"
-    chunk.model.save(folder)
+    model.save(folder)
     is_split, is_category = F.col("leftChild") >= 0, F.col("split.numCategories") >= 0
     rule = F.col("split.leftCategoriesOrThreshold")
-    weight = F.when(F.col("treeID") == 0, chunk.first_weight).otherwise(chunk.weight)
     return (
         spark.read.parquet(f"{folder}/data")
         .select("treeID", "nodeData.*")
         .select(
-            (F.col("treeID") + chunk.first_tree).alias("tree_no"),
+            F.col("treeID").alias("tree_no"),
             F.col("id").alias("node_no"),
             F.when(is_split, F.get(text_array(features), F.col("split.featureIndex"))).alias("feature"),
             F.when(is_split & ~is_category, F.get(rule, 0)).alias("threshold"),
             F.when(is_split, F.col("leftChild")).alias("left_no"),
             F.when(is_split, F.col("rightChild")).alias("right_no"),
-            F.when(~is_split, F.col("prediction") * weight).alias("leaf_value"),
+            F.when(~is_split, F.col("prediction")).alias("leaf_value"),
             F.col("rawCount").alias("cover"),
             F.when(is_split, F.col("gain") * F.get("impurityStats", 0)).alias("gain"),
             F.when(is_split & is_category, rule).alias("left_values"),
@@ -139,7 +88,32 @@ def _chunk_nodes(spark: SparkSession, chunk: Chunk, features: Sequence[str]) ->
     )
 
 
-def export_nodes(spark: SparkSession, trial: Trial, features: Sequence[str]) -> DataFrame:
-    """The kept trees as rows of nodes, read by the executors from MLlib's own saved form."""
-    used = (_chunk_nodes(spark, chunk, features) for chunk in trial.chunks if chunk.first_tree < trial.trees_used)
-    return reduce(DataFrame.union, used).where(F.col("tree_no") < trial.trees_used)
+def plan_forest(candidate: Candidate, n_train: int, fit_nodes: int) -> tuple[Candidate, int]:
+    """The candidate as it can be grown, and how many of its trees are sure to stay within `fit_nodes` together.
+
+    If a single tree might not, its leaves must hold more rows. All rows are still used.
+    """
+    most_leaves = (fit_nodes + 1) // 2
+    if 2**candidate.depth > most_leaves:
+        candidate = replace(candidate, min_leaf_rows=max(candidate.min_leaf_rows, math.ceil(n_train / most_leaves)))
+    leaves = min(2**candidate.depth, max(1, n_train // candidate.min_leaf_rows))
+    return candidate, fit_nodes // (2 * leaves - 1)
+
+
+def grow_forest(examples: DataFrame, features: Sequence[str], candidate: Candidate, n_train: int) -> Trial:
+    """Grow a few trees at a time. Each fit leaves its nodes and val predictions in the shared folder and is forgotten."""
+    spark, train, val = examples.sparkSession, examples.where("not is_val"), examples.where("is_val")
+    candidate, per_fit = plan_forest(candidate, n_train, int(spark.conf.get(FIT_NODES_SETTING, str(DEFAULT_FIT_NODES))))
+
+    def grow(first_tree: int) -> tuple[DataFrame, int, DataFrame]:
+        trees = min(per_fit, candidate.trees - first_tree)
+        model = RandomForestRegressor(numTrees=trees, **tree_params(candidate, fit_seed(first_tree))).fit(train)
+        in_forest = {"tree_no": F.col("tree_no") + first_tree, "leaf_value": F.col("leaf_value") / candidate.trees}
+        share = (F.col("prediction") * trees / candidate.trees).alias("share")
+        shares = materialize(model.transform(val).select(*SERIES_KEY, "label", share))
+        return _saved_nodes(spark, model, features).withColumns(in_forest), model.totalNumNodes, shares
+
+    nodes, sizes, shares = zip(*map(grow, range(0, candidate.trees, per_fit)))
+    errors = reduce(DataFrame.union, shares).groupBy(*SERIES_KEY).agg(F.expr("max(label) - sum(share) as error"))
+    val_rmse = errors.selectExpr("sqrt(avg(error * error))").first()[0]
+    return Trial(candidate, 0.0, reduce(DataFrame.union, nodes), sum(sizes), candidate.trees, val_rmse)

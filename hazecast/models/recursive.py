@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.domain import AQI_CEILING, AQI_FLOOR
 from hazecast.feature_sets import RECURSIVE_FEATURES, RECURSIVE_LAGS, RECURSIVE_SPANS
 from hazecast.models.arrays import from_matrix, to_matrix
-from hazecast.models.stored import StoredModel
+from hazecast.models.stored import TabularModel
 
 ROLLOUT_HOURS = 72
 
@@ -21,11 +21,12 @@ def _advance(features: np.ndarray, forecast: np.ndarray) -> np.ndarray:
     return np.column_stack([forecast, lags, *means, *spreads])
 
 
-def rollout(model: StoredModel, inputs: Column, steps: int = ROLLOUT_HOURS) -> Column:
+def rollout(model: TabularModel, inputs: Column, steps: int = ROLLOUT_HOURS) -> Column:
     """From the array `inputs` of the recursive features, the array of forecasts 1 to `steps` hours ahead.
 
     Steps depend on each other but origins do not, so a task advances a whole batch of origins together.
     """
+    model = model.whole()
 
     @F.arrow_udf("array<double>")
     def roll(origins: pa.Array) -> pa.Array:

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import accumulate
+from operator import itemgetter
 from typing import TypeVar
 
 import pyarrow.compute as pc
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 from hazecast.domain import COMPETING_FAMILIES, SEQUENCE_MODEL
 from hazecast.errors import ModelTooLargeError
 from hazecast.feature_sets import HOURLY
-from hazecast.models.sequence import SequenceModel
-from hazecast.models.stored import MAX_NODES_SETTING, StoredModel, node_limit
+from hazecast.models.network import SequenceNetwork
+from hazecast.models.sequence import SequenceModel, WindowModel
+from hazecast.models.shards import ShardedEnsemble
+from hazecast.models.stored import StoredModel, TabularModel, node_limit
 from hazecast.operators.dedup import keep_last
 from hazecast.operators.promotion import served_versions
 from hazecast.runtime import run_together
@@ -26,7 +30,7 @@ log = logging.getLogger(__name__)
 
 ARTIFACT_COLUMNS = ("intercept", "features", "terms", "nodes", "fills")
 
-_Model = TypeVar("_Model", StoredModel, SequenceModel)
+_Model = TypeVar("_Model", TabularModel, WindowModel)
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ class RegisteredModel:
     run_id: str | None = None
     test_rmse: float | None = None
     test_r2: float | None = None
-    model: StoredModel | SequenceModel | None = None
+    model: TabularModel | WindowModel | None = None
 
 
 class Registry:
@@ -84,7 +88,8 @@ class Registry:
 
     def start_from(self, source: Warehouse) -> None:
         """Take over the tables of another registry, unless this one has been written to already."""
-        for name in ("metric_files", "model_artifacts", "model_nodes", "sequence_artifacts", "model_versions"):
+        stored_models = ("model_artifacts", "model_nodes", SequenceModel.TABLE, SequenceNetwork.TABLE)
+        for name in ("metric_files", *stored_models, "model_versions"):
             table = self._warehouse.table(name)
             if source.has(name) and not table.exists():
                 table.overwrite(source.read(name), sources=source.delivery(name))
@@ -143,31 +148,35 @@ class Registry:
         self.apply(versions, namesakes.withColumn("new_stage", F.expr(stage)))
 
     def load(self, chosen: DataFrame, features: Sequence[str] = HOURLY.features) -> list[RegisteredModel]:
-        """Fetch the models of a few chosen versions. One that is absent, broken or too large is reported and None."""
+        """Fetch the models of a few chosen versions. One that is absent or cannot be used is reported and None."""
         versions = chosen.toArrow().to_pylist()
         sequences = [version["run_id"] for version in versions if version["model_name"] == SEQUENCE_MODEL]
         builders = self._tabular_builders([version["run_id"] for version in versions])
-        if sequences:
-            found = self._warehouse.read_or_empty("sequence_artifacts").where(F.col("run_id").isin(sequences))
+        for kind in (SequenceModel, SequenceNetwork) if sequences else ():
+            found = self._warehouse.read_or_empty(kind.TABLE).where(F.col("run_id").isin(sequences))
             for artifact in found.toArrow().to_pylist():
-                builders[artifact["run_id"]] = partial(SequenceModel.from_artifact, artifact)
+                builders[artifact["run_id"]] = partial(kind.from_artifact, artifact)
         return [
             RegisteredModel(**version, model=_build(version, builders.get(version["run_id"]), features))
             for version in versions
         ]
 
-    def _tabular_builders(self, run_ids: Sequence[str]) -> dict[str, Callable[[], StoredModel]]:
-        """For those of the runs that have a stored model, a function that builds it. Nodes are counted first."""
+    def _tabular_builders(self, run_ids: Sequence[str]) -> dict[str, Callable[[], TabularModel]]:
+        """For those of the runs that have a stored model, a function that builds it.
+
+        Nodes are counted first. The smallest models are loaded while they fit the node limit together.
+        """
         spark, wanted = self._warehouse.spark, F.col("run_id").isin(run_ids)
-        artifacts = self._warehouse.read_or_empty("model_artifacts").where(wanted).drop("nodes")
-        nodes = self.nodes().where(wanted)
+        artifacts, nodes = self.artifacts().where(wanted).drop("nodes"), self.nodes().where(wanted)
         rows, sizes = run_together(spark, [artifacts.toArrow, nodes.groupBy("run_id").count().collect])
-        too_large = [run_id for run_id, size in sizes if size > node_limit(spark)]
-        loaded = nodes.where(~F.col("run_id").isin(too_large)).toArrow()
-
-        def build(artifact: dict) -> StoredModel:
-            if artifact["run_id"] in too_large:
-                raise ModelTooLargeError(f"It has more nodes than {MAX_NODES_SETTING} allows.")
+        sizes.sort(key=itemgetter("count", "run_id"))
+        totals = accumulate(size for _, size in sizes)
+        sharded = [run_id for (run_id, _), total in zip(sizes, totals) if total > node_limit(spark)]
+        loaded = nodes.where(~F.col("run_id").isin(sharded)).toArrow()
+
+        def build(artifact: dict) -> TabularModel:
+            if artifact["run_id"] in sharded:
+                return ShardedEnsemble(artifact, nodes.where(F.col("run_id") == artifact["run_id"]))
             return StoredModel.from_artifact(artifact, loaded.filter(pc.field("run_id") == artifact["run_id"]))
 
         return {artifact["run_id"]: partial(build, artifact) for artifact in rows.to_pylist()}

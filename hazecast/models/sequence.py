@@ -7,7 +7,7 @@ and lets one pass over the data train all horizons and all cross-validation fold
 Windows are never written out. Rows arrive sorted, and a task slides over them with a view.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import cycle, product
@@ -26,6 +26,7 @@ from hazecast.functions.aqi import on_scale
 from hazecast.functions.names import value_array, window_inputs
 from hazecast.models.arrays import from_matrix, to_matrix, to_vector
 from hazecast.models.moments import Moments, pooled, reduce_moments, split_by_key
+from hazecast.models.network import SequenceNetwork
 from hazecast.models.ridge import CONSTANT_RANGE, RidgeSolver
 from hazecast.models.stored import LinearModel
 from hazecast.operators.examples import mark_windows
@@ -64,6 +65,12 @@ class SequenceModel:
     weights: np.ndarray
     penalties: np.ndarray | None = None
 
+    TABLE = "sequence_artifacts"
+
+    @property
+    def params(self) -> dict[str, list[float]]:
+        return {"penalties": self.penalties.tolist()}
+
     @property
     def window_length(self) -> int:
         return self.weights.shape[1]
@@ -102,6 +109,9 @@ class SequenceModel:
         return SequenceModel(features, horizons, *arrays, weights.reshape(len(horizons), len(steps), len(features)))
 
 
+WindowModel = SequenceModel | SequenceNetwork
+
+
 def _sliding(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Each batch with a view of the window that ends on each of its rows, whether or not that window is valid."""
     carried = np.zeros((length - 1, width))
@@ -116,7 +126,7 @@ class SequenceData:
     """The windows of a table, for fitting and scoring. Get one from `open_windows`."""
 
     def __init__(self, ordered_rows: DataFrame, feature_set: FeatureSet, length: int):
-        self.rows, self._feature_set, self._length = ordered_rows, feature_set, length
+        self.rows, self.feature_set, self.length = ordered_rows, feature_set, length
         self._moments = self._summarize()
 
     def window_count(self, *stretches: str | int) -> int:
@@ -124,14 +134,23 @@ class SequenceData:
         windows = self._windows(*stretches)
         return windows.n if windows else 0
 
+    def scaling(self, train_stretches: Sequence[str | int]) -> tuple[np.ndarray, np.ndarray]:
+        """Each feature's mean and population deviation over the stretches' complete rows; 1 for a constant."""
+        rows = pooled(self._moments.get(f"row/{stretch}") for stretch in train_stretches)
+        return rows.mean, np.where(rows.high - rows.low > CONSTANT_RANGE, rows.spread, 1.0)
+
+    def label_size(self, train_stretches: Sequence[str | int]) -> float:
+        """The root mean square of all labels of the stretches' windows, or 1 if they are all 0."""
+        windows = self._windows(*train_stretches)
+        return float(np.mean((windows.mean**2 + windows.spread**2)[-len(self.feature_set.horizons) :])) ** 0.5 or 1.0
+
     def fit(self, train_stretches: list[str | int], val_stretch: str | int) -> SequenceModel:
         """Fit scaling and weights on the train stretches; the val stretch only picks each horizon's penalty."""
-        features, horizons = self._feature_set.features, self._feature_set.horizons
+        features, horizons = self.feature_set.features, self.feature_set.horizons
         train, val = self._windows(*train_stretches), self._windows(val_stretch)
-        rows = pooled(self._moments.get(f"row/{stretch}") for stretch in train_stretches)
-        spread = np.where(rows.high - rows.low > CONSTANT_RANGE, rows.spread, 1.0)
+        center, spread = self.scaling(train_stretches)
 
-        profiles = lag_profiles(self._length)
+        profiles = lag_profiles(self.length)
         n_inputs = len(profiles) * len(features)
         solver = RidgeSolver(train, range(n_inputs), np.tile(spread, len(profiles)))
         fits = []
@@ -139,11 +158,11 @@ class SequenceData:
             tried = [solver.fit(label, penalty * train.n) for penalty in (PENALTIES if val else [PENALTY_WITHOUT_VAL])]
             fits.append(min(tried, key=lambda fit: fit.mse(val or train)))
 
-        window_at_center = np.outer(profiles.sum(axis=1), rows.mean).ravel()
+        window_at_center = np.outer(profiles.sum(axis=1), center).ravel()
         return SequenceModel(
             features,
             horizons,
-            rows.mean,
+            center,
             spread,
             penalties=np.array([fit.alpha / train.n for fit in fits]),
             intercepts=np.array([fit.predict(window_at_center) for fit in fits]),
@@ -155,7 +174,7 @@ class SequenceData:
 
         The columns are the last row's key and `aqi`, the `stretch`, and the `actual` and `forecast` AQI.
         """
-        feature_set, length = self._feature_set, self._length
+        feature_set, length = self.feature_set, self.length
         by_stretch = {str(stretch): model for stretch, model in models.items()}
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +202,7 @@ class SequenceData:
         )
 
     def _summarize(self) -> dict[str, Moments]:
-        feature_set, length = self._feature_set, self._length
+        feature_set, length = self.feature_set, self.length
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Moments]]:
             for batch, windows in _sliding(batches, length, len(feature_set.features)):

@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.feature_sets import CALENDAR, HOURLY
+from hazecast.feature_sets import HOURLY
 from hazecast.functions.aqi import band, guarded_forecast
 from hazecast.functions.names import value_array, window_inputs
 from hazecast.functions.numbers import double_literal
-from hazecast.functions.times import calendar_features, moment
+from hazecast.functions.times import calendar_sql, moment
 from hazecast.models.registry import RegisteredModel
-from hazecast.models.sequence import SequenceModel
-from hazecast.models.stored import predictions
+from hazecast.models.sequence import WindowModel
+from hazecast.models.shards import with_outputs
 from hazecast.operators.reshape import with_sql
 from hazecast.runtime import small_frame
 
@@ -63,16 +63,21 @@ def current_aqi() -> Column:
     return F.expr(_stand_in("aqi", TYPICAL_MEASURES))
 
 
-def with_model_inputs(rows: DataFrame, typical: Mapping[str, float] = TYPICAL_MEASURES) -> DataFrame:
-    """Add `current_aqi` and the array `inputs`: every training feature in order, with defaults for missing ones.
+def input_sql(typical: Mapping[str, float] = TYPICAL_MEASURES) -> dict[str, str]:
+    """For every training feature in order, the SQL of its value with a default for a missing one.
 
     A missing calendar feature comes from `ts`. A missing measure or lag takes the row's measure or, if that
     is absent or zero, its `typical` value. Anything else that is missing becomes 0.
     """
+    defaults = {name: _stand_in(name, typical) for name in _FEATURES} | calendar_sql("ts")
+    return {name: f"coalesce({name}, {default})" for name, default in defaults.items()}
+
+
+def with_model_inputs(rows: DataFrame, typical: Mapping[str, float] = TYPICAL_MEASURES) -> DataFrame:
+    """Add `current_aqi` and the array `inputs`, with the values of `input_sql`."""
     complete = with_sql(rows, {name: "double(null)" for name in _FEATURES if name not in rows.columns})
-    dated = complete.withColumns({name: F.coalesce(name, clock) for name, clock in calendar_features("ts").items()})
-    values = (name if name in CALENDAR else f"coalesce({name}, {_stand_in(name, typical)})" for name in _FEATURES)
-    return with_sql(dated, {"inputs": f"array({', '.join(values)})", "current_aqi": _stand_in("aqi", typical)})
+    inputs = f"array({', '.join(input_sql(typical).values())})"
+    return with_sql(complete, {"inputs": inputs, "current_aqi": _stand_in("aqi", typical)})
 
 
 def input_vectors(rows: DataFrame, served: Sequence[RegisteredModel]) -> DataFrame:
@@ -104,8 +109,7 @@ def forecast(rows: DataFrame, served: Sequence[RegisteredModel], keep: Sequence[
 def with_forecasts(rows: DataFrame, served: Sequence[RegisteredModel]) -> DataFrame:
     """`rows` with each horizon's guarded forecast in its one of `FORECAST_COLUMNS`; null without a served model."""
     usable = [each for each in served if each.model]
-    deltas = predictions([each.model for each in usable], "inputs", _FEATURES)
-    scored = with_model_inputs(rows).withColumn("outputs", deltas)
+    scored = with_outputs(with_model_inputs(rows), [each.model for each in usable], _FEATURES)
     forecasts = dict.fromkeys(FORECAST_COLUMNS, F.lit(None).cast("double")) | {
         each.horizon_h: guarded_forecast(F.col("current_aqi"), F.col("outputs")[slot], F.lit(each.horizon_h))
         for slot, each in enumerate(usable)
@@ -127,16 +131,16 @@ def _score(
         "slot int, horizon_h int, model_family string, model_name string, model_version int, n_features int, "
         "test_rmse double, test_r2 double",
     )
-    deltas = predictions([each.model for each in entries if each.model], "inputs", names)
     slots = F.lit(list(range(len(entries)))).cast("array<int>")
     # There is one description per horizon.
     return (
-        vectors.select(*keep, "current_aqi", deltas.alias("deltas"))
+        with_outputs(vectors.select(*keep, "current_aqi", "inputs"), [each.model for each in entries if each.model], names)
+        .drop("inputs")
         .withColumn("slot", F.explode(slots))
-        .withColumn("predicted_delta", F.nanvl(F.get("deltas", "slot"), F.lit(None)))
+        .withColumn("predicted_delta", F.nanvl(F.get("outputs", "slot"), F.lit(None)))
         .join(F.broadcast(described), "slot")
         .withColumn("forecast", guarded_forecast(F.col("current_aqi"), F.col("predicted_delta"), F.col("horizon_h")))
-        .drop("slot", "deltas")
+        .drop("slot", "outputs")
     )
 
 
@@ -152,7 +156,7 @@ def published_forecast(rows: DataFrame, served: Sequence[RegisteredModel], keep:
 
 def rows_needed(served: Sequence[RegisteredModel]) -> int:
     """How many of a city's last feature rows the served models read. They include at most one sequence model."""
-    return max((each.model.window_length for each in served if isinstance(each.model, SequenceModel)), default=1)
+    return max((each.model.window_length for each in served if isinstance(each.model, WindowModel)), default=1)
 
 
 def forecast_from_windows(last_rows: DataFrame, served: Sequence[RegisteredModel]) -> DataFrame:
@@ -171,7 +175,7 @@ def forecast_from_windows(last_rows: DataFrame, served: Sequence[RegisteredModel
         F.concat(latest["inputs"], window).alias("inputs"),
     )
     flat = [
-        replace(each, model=each.model.flattened(each.horizon_h)) if isinstance(each.model, SequenceModel) else each
+        replace(each, model=each.model.flattened(each.horizon_h)) if isinstance(each.model, WindowModel) else each
         for each in served
     ]
     return _as_published(_score(vectors, [*_FEATURES, *window_inputs(_FEATURES, length)], flat, ["city", "ts"]))

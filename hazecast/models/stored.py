@@ -6,7 +6,7 @@ Scoring and explaining need nothing else.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.errors import ModelTooLargeError
 from hazecast.models.arrays import from_matrix, to_matrix, to_vector
 
-# A loaded node takes about 60 bytes, in the application's own process and in every Python worker.
+# A loaded node takes about 60 bytes, in the application's own process and in every Python worker. The limit holds for
+# all models of a job together; those beyond it are used in `shards`.
 MAX_NODES_SETTING = "spark.hazecast.maxModelNodes"
 DEFAULT_MAX_NODES = 10_000_000
 
@@ -31,23 +31,37 @@ def node_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_NODES_SETTING, str(DEFAULT_MAX_NODES)))
 
 
-def load_nodes(nodes: DataFrame, at_most: int) -> pa.Table:
-    """The nodes of one model, which are known to be `at_most` so many, provided that is within the limit."""
-    if at_most > node_limit(nodes.sparkSession):
-        raise ModelTooLargeError(f"{at_most} nodes exceed {MAX_NODES_SETTING}; raise that or min_leaf_rows.")
-    return nodes.toArrow()
+class TabularModel(ABC):
+    """A model over one row of `features`, whether it is loaded or not."""
 
+    def __init__(self, artifact: Mapping[str, Any]):
+        self.features: tuple[str, ...] = tuple(artifact["features"])
+        self.intercept: float = artifact["intercept"]
+
+    @abstractmethod
+    def shards(self) -> Iterator["StoredModel"]:
+        """Models whose outputs add up to this one's, each loaded only when it is reached."""
 
-class StoredModel(ABC):
+    @abstractmethod
+    def whole(self) -> "StoredModel":
+        """The model in one piece, for the few uses that are not sums over trees."""
+
+
+class StoredModel(TabularModel):
     """An intercept plus a sum of parts. Matrices have one row per example and the model's own feature order."""
 
     def __init__(self, artifact: Mapping[str, Any], n_parts: int):
-        self.features: tuple[str, ...] = tuple(artifact["features"])
-        self.intercept: float = artifact["intercept"]
+        super().__init__(artifact)
         self.n_parts = n_parts
         self._fills = np.array(artifact["fills"], dtype=float) if artifact.get("fills") else None
         self._column_of = {name: column for column, name in enumerate(self.features)}
 
+    def shards(self) -> Iterator["StoredModel"]:
+        yield self
+
+    def whole(self) -> "StoredModel":
+        return self
+
     @staticmethod
     def from_artifact(artifact: Mapping[str, Any], nodes: pa.Table | None = None) -> "StoredModel":
         """The model of a model_artifacts row, with the row's own nodes unless `nodes` are given."""
@@ -74,11 +88,14 @@ class StoredModel(ABC):
         inputs = x.take([position[name] for name in self.features], axis=1)
         return inputs if self._fills is None else np.where(np.isnan(inputs), self._fills, inputs)
 
+    def row_slices(self, n_rows: int) -> Iterator[slice]:
+        step = max(64, _CELLS_PER_SLICE // max(self.n_parts, 1))
+        return (slice(start, start + step) for start in range(0, n_rows, step))
+
     def predict(self, x: np.ndarray) -> np.ndarray:
         output = np.full(len(x), self.intercept, dtype=float)
-        step = max(64, _CELLS_PER_SLICE // max(self.n_parts, 1))
-        for start in range(0, len(x), step):
-            output[start : start + step] += self.parts(x[start : start + step]).sum(axis=0)
+        for rows in self.row_slices(len(x)):
+            output[rows] += self.parts(x[rows]).sum(axis=0)
         return output
 
 
@@ -104,9 +121,10 @@ class TreeEnsemble(StoredModel):
 
     def __init__(self, artifact: Mapping[str, Any], nodes: pa.Table):
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-        trees, self._tree = np.unique(to_vector(nodes["tree_no"]), return_inverse=True)
+        trees, self.tree = np.unique(to_vector(nodes["tree_no"]), return_inverse=True)
         super().__init__(artifact, len(trees))
-        keys = (self._tree << 32) | to_vector(nodes["node_no"])
+        self._tree_numbers, self._node_numbers = trees, to_vector(nodes["node_no"])
+        keys = (self.tree << 32) | self._node_numbers
 
         def positions(tree: np.ndarray, node_no: np.ndarray | int) -> np.ndarray:
             found = np.searchsorted(keys, (tree << 32) | node_no)
@@ -120,46 +138,57 @@ class TreeEnsemble(StoredModel):
         self.roots = positions(np.arange(len(trees)), 0)
         self.is_leaf = to_vector(nodes["left_no"].is_null())
         sides = (np.where(self.is_leaf, numbers("node_no"), numbers(side)) for side in ("left_no", "right_no"))
-        self.children = np.column_stack([positions(self._tree, side.astype(np.int64)) for side in sides])
+        self.children = np.column_stack([positions(self.tree, side.astype(np.int64)) for side in sides])
         columns = pc.index_in(nodes["feature"].cast(pa.string()), pa.array(self.features, pa.string()))
         if (to_vector(columns.is_null()) & ~self.is_leaf).any():
             raise ValueError("A split uses a feature that the model does not list.")
         self.column = to_vector(columns.fill_null(0)).astype(np.intp)
-        self.value, self.cover, self._threshold = map(numbers, ("leaf_value", "cover", "threshold"))
+        self.value, self.cover, self.threshold = map(numbers, ("leaf_value", "cover", "threshold"))
 
         # Bit v is set if category v goes left. Calendar categories are all below 32.
         masks = np.zeros(len(keys), np.int64)
         if "left_values" in nodes.column_names:
             listed = nodes["left_values"].cast(pa.list_(pa.int64())).combine_chunks()
             np.bitwise_or.at(masks, to_vector(listed.value_parent_indices()), 1 << to_vector(listed.flatten()))
-        self._left_masks = masks if masks.any() else None
-        self._depth = self._measure_depth()
+        self.left_masks = masks if masks.any() else None
+        self._depth = sum(1 for _ in self.split_levels())
 
     def goes_left(self, node: np.ndarray | int, value: np.ndarray) -> np.ndarray:
         """Whether `value` takes the left branch at `node`. A category that the split does not list goes right."""
-        left = value <= self._threshold[node]
-        if self._left_masks is not None:
+        left = value <= self.threshold[node]
+        if self.left_masks is not None:
             category = np.where((value >= 0) & (value < 63), value, 63).astype(np.int64)
-            left |= (self._left_masks[node] >> category & 1).astype(bool)
+            left |= (self.left_masks[node] >> category & 1).astype(bool)
         return left
 
-    def parts(self, x: np.ndarray, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def leaves(self, x: np.ndarray, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The position of the node that each example ends at, one row per chosen tree."""
         cells, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
         node = np.repeat(self.roots[which, np.newaxis], len(x), axis=1)
         for _ in range(self._depth):
             left = self.goes_left(node, cells.take(row_starts + self.column.take(node)))
             node = self.children.take(2 * node + ~left)
-        return self.value.take(node)
+        return node
+
+    def parts(self, x: np.ndarray, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return self.value.take(self.leaves(x, which))
 
     def parts_using(self, columns: Sequence[int]) -> np.ndarray:
-        return np.unique(self._tree[np.isin(self.column, columns) & ~self.is_leaf])
+        return np.unique(self.tree[np.isin(self.column, columns) & ~self.is_leaf])
+
+    def node_keys(self) -> dict[str, np.ndarray]:
+        """The `tree_no` and `node_no` that each position is stored under."""
+        return {"tree_no": self._tree_numbers[self.tree], "node_no": self._node_numbers}
 
-    def _measure_depth(self) -> int:
+    def split_levels(self) -> Iterator[np.ndarray]:
+        """The positions of the splits at each depth, from the roots down."""
         level = self.roots
-        for depth in range(len(self.is_leaf)):
-            level = np.unique(self.children[level[~self.is_leaf[level]]])
-            if not level.size:
-                return depth
+        for _ in range(len(self.is_leaf) + 1):
+            splits = level[~self.is_leaf[level]]
+            if not splits.size:
+                return
+            yield splits
+            level = np.unique(self.children[splits])
         raise ValueError("The nodes do not form trees.")
 
 
@@ -167,7 +196,7 @@ class TreeEnsemble(StoredModel):
 class Fit:
     """What tuning gives: the winner, also as a model_artifacts row and any `nodes`, and each candidate's val RMSE."""
 
-    model: StoredModel
+    model: TabularModel
     artifact: dict[str, Any]
     params: dict[str, Any]
     trials: list[tuple[dict[str, Any], float]]

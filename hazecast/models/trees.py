@@ -8,22 +8,23 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.domain import SERIES_KEY
-from hazecast.feature_sets import HOURLY
+from hazecast.feature_sets import CALENDAR_DOMAINS, HOURLY
 from hazecast.functions.numbers import double_literal
-from hazecast.models.ensembles import Trial, boost, export_nodes, grow_forest
+from hazecast.models.boosting import boost
+from hazecast.models.category_codes import CodedInputs, with_codes
+from hazecast.models.ensembles import Trial, grow_forest
 from hazecast.models.families import Candidate, Effort, TreeFamily
 from hazecast.models.scaling import input_medians
-from hazecast.models.stored import Fit, TreeEnsemble, load_nodes
+from hazecast.models.shards import load_trees
+from hazecast.models.stored import Fit
 from hazecast.runtime import cached, run_together
 
 log = logging.getLogger(__name__)
 
-# The number of category codes of each calendar field. Domains are complete, so an unseen value still scores.
-CALENDAR_DOMAINS = {"hour": 24, "day": 32, "month": 13, "day_of_week": 7, "is_weekend": 2}
 BELOW_ALL_VALUES = -1e9
 
 # MLlib samples per partition, so the same rows give the same model as long as this stays the same. Default: the cores.
@@ -39,7 +40,9 @@ def _learn_fills(train: DataFrame, width: int, labels: Sequence[str], family: Tr
     return input_medians(train, width, labels)
 
 
-def _feature_vector(features: Sequence[str], fills: Sequence[float], family: TreeFamily, ready: str = "") -> Column:
+def _feature_vector(
+    features: Sequence[str], fills: Sequence[float], family: TreeFamily, ready: str = "", codes: CodedInputs | None = None
+) -> Column:
     """The filled `inputs` as an MLlib vector, unless the column `ready` has one. Metadata names the categories."""
     attributes = defaultdict(list)
     for slot, name in enumerate(features):
@@ -47,7 +50,9 @@ def _feature_vector(features: Sequence[str], fills: Sequence[float], family: Tre
             attributes["nominal"].append({"idx": slot, "name": name, "num_vals": CALENDAR_DOMAINS[name]})
         else:
             attributes["numeric"].append({"idx": slot, "name": name})
-    values = (f"coalesce(inputs[{slot}], {double_literal(fill)})" for slot, fill in enumerate(fills))
+    values = [f"coalesce(inputs[{slot}], {double_literal(fill)})" for slot, fill in enumerate(fills)]
+    if codes:
+        values = [codes.input_sql(name, sql) if name in codes.final else sql for name, sql in zip(features, values)]
     filled = F.expr(f"array({', '.join(values)})")
     metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(features)}}
     vector = F.coalesce(ready, array_to_vector(filled)) if ready else array_to_vector(filled)
@@ -57,42 +62,66 @@ def _feature_vector(features: Sequence[str], fills: Sequence[float], family: Tre
 class TreeTrainer:
     """Fits one family on 'train' rows and tunes it on 'val' rows, for any label. Get one from `open_trainer`."""
 
-    def __init__(self, rows: DataFrame, features: Sequence[str], fills: Mapping[str, list[float]], family: TreeFamily):
-        self._rows, self._features, self._fills, self._family = rows, features, fills, family
-        self._sizes = rows.groupBy("data_split").agg(*(F.count(label).alias(label) for label in fills)).collect()
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Sequence[str],
+        fills: Mapping[str, list[float]],
+        family: TreeFamily,
+        codes: Mapping[str, CodedInputs],
+    ):
+        self._rows, self._features, self._fills, self._family, self._codes = rows, features, fills, family, codes
+        sizes = rows.groupBy("data_split").agg(*(F.count(label).alias(label) for label in fills)).collect()
+        self._sizes = {split.data_split: split for split in sizes}
         fits = rows.sparkSession.conf.get(CONCURRENT_FITS_SETTING, str(DEFAULT_CONCURRENT_FITS))
         self._running_fits = threading.Semaphore(int(fits))
 
     def can_tune(self, label: str) -> bool:
         """Whether `label` has both train and val examples."""
-        return sum(split[label] > 0 for split in self._sizes) == 2
+        return sum(split[label] > 0 for split in self._sizes.values()) == 2
 
     def tune(self, label: str, candidates: Sequence[Candidate], weight: str | None = None) -> Fit:
         """Fit every candidate on train and keep the one with the lowest val RMSE, the first on a tie."""
-        spark = self._rows.sparkSession
-        train, val = self._examples("train", label, weight), self._examples("val", label, None)
+        examples = self._examples(label, weight)
 
         def attempt(candidate: Candidate) -> Trial:
             with self._running_fits:
                 if candidate.rate is None:
-                    return grow_forest(train, val, candidate)
-                return boost(train, val, candidate, self._family.patience)
+                    return grow_forest(examples, self._features, candidate, self._sizes["train"][label])
+                return boost(examples, self._features, candidate, self._family.patience)
 
-        trials = run_together(spark, [partial(attempt, candidate) for candidate in candidates])
+        trials = run_together(examples.sparkSession, [partial(attempt, candidate) for candidate in candidates])
         for trial in trials:
             log.info("%s on %s with %s: val RMSE %.4f", self._family.name, label, trial.params, trial.val_rmse)
-        best = min(trials, key=lambda trial: trial.val_rmse)
-        nodes, fills = export_nodes(spark, best, self._features), self._fills[label]
-        artifact = {"intercept": 0.0, "features": list(self._features), "terms": [], "nodes": [], "fills": fills}
-        model = TreeEnsemble(artifact, load_nodes(nodes, sum(chunk.model.totalNumNodes for chunk in best.chunks)))
+        best, features = min(trials, key=lambda trial: trial.val_rmse), list(self._features)
+        nodes = self._codes[label].decode(best.nodes) if self._codes else best.nodes
+        artifact = {"intercept": best.intercept, "features": features, "terms": [], "nodes": []}
+        artifact["fills"] = self._fills[label]
+        model = load_trees(artifact, nodes, best.n_nodes, models_held=len(self._fills))
         return Fit(model, artifact, best.params, [(trial.params, trial.val_rmse) for trial in trials], nodes)
 
-    def _examples(self, split: str, label: str, weight: str | None) -> DataFrame:
-        rows = self._rows.where(f"data_split = '{split}' and {label} is not null")
-        vector = F.col("features")
+    def _examples(self, label: str, weight: str | None) -> DataFrame:
+        """The rows that have `label`, as `Booster` takes them. Val rows weigh 1."""
+        rows, vector = self._rows.where(f"{label} is not null"), F.col("features")
         if "inputs" in rows.columns:
-            vector = _feature_vector(self._features, self._fills[label], self._family, ready="features")
-        return rows.select(vector, F.col(label).alias("label"), F.expr(weight or "1D").alias("weight"))
+            ready = "features" if "features" in rows.columns else ""
+            vector = _feature_vector(self._features, self._fills[label], self._family, ready, self._codes.get(label))
+        return rows.select(
+            *SERIES_KEY,
+            vector,
+            F.col(label).alias("label"),
+            F.expr(f"if(data_split = 'val', 1D, {weight or '1D'}) as weight"),
+            F.expr("data_split = 'val' as is_val"),
+        )
+
+
+def training_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
+
+
+def in_training_order(rows: DataFrame) -> DataFrame:
+    """`rows` spread evenly over the training partitions, in an order that their keys alone decide."""
+    return rows.repartition(training_partitions(rows.sparkSession), *SERIES_KEY).sortWithinPartitions(*SERIES_KEY)
 
 
 @contextmanager
@@ -104,19 +133,21 @@ def open_trainer(
     weights: Sequence[str] = (),
 ) -> Iterator[TreeTrainer]:
     """Cache the train and val rows, whose array `inputs` holds `features`, in an order that their keys decide."""
-    spark = split_rows.sparkSession
-    partitions = int(spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
-    dealt = split_rows.where("data_split != 'test'").repartition(partitions, *SERIES_KEY)
-    dealt = dealt.sortWithinPartitions(*SERIES_KEY)
-    fills = _learn_fills(split_rows.where("data_split = 'train'"), len(features), labels, family)
-    # Vectors are made once. Only rows with nulls wait for their label, if the labels fill them differently.
-    columns = [_feature_vector(features, fills[labels[0]], family)]
-    if any(own != fills[labels[0]] for own in fills.values()):
+    fills, codes = _learn_fills(split_rows.where("data_split = 'train'"), len(features), labels, family), {}
+    # Vectors are made once. Only the rows that the labels see differently wait for theirs.
+    if family.ordered_codes:
+        split_rows, by_horizon = with_codes(split_rows)
+        codes = {HOURLY.delta(horizon): coded for horizon, coded in by_horizon.items()}
+        columns = ["inputs", *(coded.column for coded in codes.values())]
+    elif any(own != fills[labels[0]] for own in fills.values()):
         inputs, has_nulls = F.col("inputs"), F.exists("inputs", F.isnull)
         complete = F.when(~has_nulls, array_to_vector(inputs))
         columns = [complete.alias("features"), F.when(has_nulls, inputs).alias("inputs")]
-    with cached(dealt.select("data_split", *labels, *weights, *columns)) as rows:
-        yield TreeTrainer(rows, features, fills, family)
+    else:
+        columns = [_feature_vector(features, fills[labels[0]], family)]
+    dealt = in_training_order(split_rows.where("data_split != 'test'"))
+    with cached(dealt.select(*SERIES_KEY, "data_split", *labels, *weights, *columns)) as rows:
+        yield TreeTrainer(rows, features, fills, family, codes)
 
 
 def fit_horizons(split_rows: DataFrame, family: TreeFamily, effort: Effort) -> dict[int, Fit]:

@@ -62,15 +62,20 @@ def with_positions(rows: DataFrame) -> DataFrame:
     )
 
 
+def split_sql(train_until: float = 0.8, val_until: float = 0.9) -> str:
+    """The split of the row at `position` among a city's `n_rows`."""
+    return (
+        f"case when position < floor(n_rows * {train_until}) then 'train' "
+        f"when position < floor(n_rows * {val_until}) then 'val' else 'test' end"
+    )
+
+
 def chronological_split(rows: DataFrame, train_until: float = 0.8, val_until: float = 0.9) -> DataFrame:
     """Add `data_split`: each city's earliest rows train, the next validate and the latest test.
 
     The last training rows have labels that lie in the validation period; no embargo is left between them.
     """
-    split = (
-        f"case when position < floor(n_rows * {train_until}) then 'train' "
-        f"when position < floor(n_rows * {val_until}) then 'val' else 'test' end"
-    )
+    split = split_sql(train_until, val_until)
     return with_positions(rows).selectExpr("* except (position, n_rows)", f"{split} as data_split")
 
 

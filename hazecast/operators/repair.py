@@ -2,7 +2,8 @@
 
 Raw readings are never grouped by city alone. They are first cut to the window, matched to the grid and
 deduplicated; what is left of a city is at most one row per hour, 2,161 for 90 days, however many rows it
-had. All later steps are windows over that bounded series and share one shuffle.
+had. All later steps are windows over that bounded series and share one shuffle. `long_series` does the same
+for windows without a bound.
 """
 
 from collections.abc import Sequence
@@ -47,14 +48,8 @@ def trailing_spans(readings: DataFrame, days: int = DEFAULT_WINDOW_DAYS) -> Data
     return summarize_for_join(with_latest, "city", earliest=F.min(in_window), latest=F.max("ts"))
 
 
-def hourly_grid(
-    readings: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS, measures: Sequence[str] = MODEL_MEASURES
-) -> DataFrame:
-    """One row per city and hourly step, from its earliest time in the trailing window up to its latest.
-
-    A step takes the first arrival with exactly its time, or nulls. Readings between steps are dropped.
-    Without a `reading_id` column, `readings` must hold each city and time once.
-    """
+def match_to_grid(readings: DataFrame, window_days: int, measures: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each city's `grid_start` and exclusive `grid_end`, and the first arrival at each of its steps that has one."""
     grid_end = F.col("earliest") + hours(whole_hours_between(F.col("earliest"), F.col("latest")) + 1)
     spans = trailing_spans(readings, window_days)
     spans = checkpoint(spans.select("city", F.col("earliest").alias("grid_start"), grid_end.alias("grid_end")))
@@ -68,7 +63,18 @@ def hourly_grid(
     )
     if "reading_id" in readings.columns:
         observed = first_arrivals(observed, [*measures, "grid_end"])
+    return spans, observed
 
+
+def hourly_grid(
+    readings: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS, measures: Sequence[str] = MODEL_MEASURES
+) -> DataFrame:
+    """One row per city and hourly step, from its earliest time in the trailing window up to its latest.
+
+    A step takes the first arrival with exactly its time, or nulls. Readings between steps are dropped.
+    Without a `reading_id` column, `readings` must hold each city and time once.
+    """
+    _, observed = match_to_grid(readings, window_days, measures)
     # Each observed row also emits the empty hours up to the next one, which saves joining to a calendar.
     hours_covered = whole_hours_between(F.col("ts"), F.expr(f"coalesce(lead(ts) over ({BY_TIME}), grid_end)"))
     return (
@@ -117,9 +123,14 @@ def clip_gases(rows: DataFrame, gases: Sequence[str] = GASES) -> DataFrame:
     return with_sql(rows, {gas: f"if({gas} < 0, 0, {gas})" for gas in gases})
 
 
+def fill_gaps(readings: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """Grid, flag, carry forward and fill with medians, in that order."""
+    return median_fill(forward_fill(flag_gaps(hourly_grid(readings, window_days))))
+
+
 def repair(readings: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
-    """Grid, flag, carry forward, fill with medians and clip, in that order."""
-    return clip_gases(median_fill(forward_fill(flag_gaps(hourly_grid(readings, window_days)))))
+    """Fill the gaps, and then clip."""
+    return clip_gases(fill_gaps(readings, window_days))
 
 
 def repair_account(grid: DataFrame, measures: Sequence[str] = MODEL_MEASURES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.domain import GASES
 from hazecast.errors import MissingInputError
 from hazecast.feature_sets import HOURLY, LIVE
-from hazecast.operators import repair
+from hazecast.operators import long_series, repair
 from hazecast.operators.dedup import keep_last, newest_writes
 from hazecast.operators.examples import feature_columns
 from hazecast.operators.features import add_live_features, hourly_features, lag_window_features, roll_up_daily
@@ -20,9 +20,18 @@ from hazecast.sources.warehouse import Warehouse, require_columns
 log = logging.getLogger(__name__)
 
 
+def _filled(data: Warehouse, window_days: int) -> DataFrame:
+    fill_gaps = long_series.fill_gaps if long_series.is_long(window_days) else repair.fill_gaps
+    return fill_gaps(data.read("readings"), window_days).drop("gap_hours")
+
+
+def _features(repaired: DataFrame, window_days: int) -> DataFrame:
+    return long_series.hourly_features(repaired) if long_series.is_long(window_days) else hourly_features(repaired)
+
+
 def derive_features(data: Warehouse, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """The hourly training table computed from the warehouse's readings, with a column per feature and label."""
-    return hourly_features(repair.repair(data.read("readings"), window_days))
+    return _features(repair.clip_gases(_filled(data, window_days)), window_days)
 
 
 def load_features(data: Warehouse, stretch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -43,7 +52,7 @@ def load_features(data: Warehouse, stretch: Callable[[DataFrame], DataFrame] = l
     if not data.has("readings"):
         raise MissingInputError(f"{data.root} has no feature table, and no readings to build one from.")
     window_days = int(built_from.get("window_days", DEFAULT_WINDOW_DAYS))
-    return hourly_features(stretch(repair.repair(data.read("readings"), window_days)))
+    return _features(stretch(repair.clip_gases(_filled(data, window_days))), window_days)
 
 
 def latest_features(data: Warehouse) -> DataFrame:
@@ -59,9 +68,8 @@ def load_live_features(data: Warehouse) -> DataFrame:
 def write_features(data: Warehouse, output: Warehouse, window_days: int, tag: str = "run") -> None:
     """Write the table features, without the columns that hold no value, and report what the repair did."""
     sources = data.version("readings") | {"window_days": str(window_days)}
-    grid = repair.flag_gaps(repair.hourly_grid(data.read("readings"), window_days))
-    with cached(repair.median_fill(repair.forward_fill(grid))) as filled:
-        features = hourly_features(repair.clip_gases(filled))
+    with cached(_filled(data, window_days)) as filled:
+        features = _features(repair.clip_gases(filled), window_days)
         negatives = " + ".join(f"count_if({gas} < 0)" for gas in GASES)
         repairs, counts = run_together(
             output.spark,
@@ -94,7 +102,17 @@ def batch_features(
 
 def repair_series(spark: SparkSession, data_dir: str, *, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """Make each city's recent history a gap-free hourly series, with flags on what had to be filled."""
-    return repair.repair(Warehouse(spark, data_dir).read("readings"), window_days)
+    return repair.clip_gases(_filled(Warehouse(spark, data_dir), window_days))
+
+
+def repair_whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every city's whole history, however long, and tell each hour's gap length and split.
+
+    `gap_hours` is the length of the outage that an hour lies in or directly precedes, so a study can leave out what was
+    filled across a long one. No city is ever handled by a single task.
+    """
+    filled = long_series.fill_gaps(Warehouse(spark, data_dir).read("readings"))
+    return long_series.chronological_split(repair.clip_gases(filled))
 
 
 def imputation_report(spark: SparkSession, data_dir: str, *, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:

@@ -76,7 +76,7 @@ def rollout_errors(spark: SparkSession, data_dir: str, *, steps: int = ROLLOUT_H
 def _record(rows: DataFrame, fit: Fit, output: Warehouse, run_date: date) -> float | None:
     """Report and register a fit with the errors of its one-step forecasts, and return its test RMSE."""
     spark = output.spark
-    stepped = rows.withColumn("change", predictions([fit.model], "inputs", RECURSIVE_FEATURES)[0])
+    stepped = rows.withColumn("change", predictions([fit.model.whole()], "inputs", RECURSIVE_FEATURES)[0])
     metrics = stepped.agg(*split_metrics(F.expr("aqi + next_delta"), on_scale(F.expr("aqi + change"))))
     run = describe_run("recursive", 1, fit, uuid.uuid4().hex) | metrics.first().asDict()
     runs = small_frame(spark, [run], f"{RUN_SCHEMA}, {metrics.schema.toDDL()}")

@@ -2,22 +2,26 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.param.shared import HasPredictionCol
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.domain import DEFAULT_CLOCK, HORIZONS, SERIES_KEY
 from hazecast.errors import MissingInputError
 from hazecast.feature_sets import HOURLY
-from hazecast.functions.aqi import band, health_advice, is_alert
-from hazecast.functions.names import value_array
+from hazecast.functions.aqi import band, guarded_forecast, health_advice, is_alert
+from hazecast.functions.names import text_array, value_array
 from hazecast.functions.times import hours, moment
 from hazecast.models import serving
+from hazecast.models.pipelines import serving_pipeline
 from hazecast.models.registry import RegisteredModel, Registry
 from hazecast.operators.online import COLD_START_FEATURES
 from hazecast.plans.features import load_features
 from hazecast.plans.promotion import Election
 from hazecast.plans.store import latest_merged_features, online_lookup
 from hazecast.runtime import run_together
+from hazecast.sources.tables import SavedPipeline
 from hazecast.sources.warehouse import Warehouse
 
 
@@ -113,12 +117,52 @@ def forecast_summary(spark: SparkSession, data_dir: str, *, clock: datetime = DE
     )
 
 
+def _actuals() -> Column:
+    return F.map_from_arrays(F.lit(list(HORIZONS)), value_array(map(HOURLY.actual, HORIZONS))).alias("actuals")
+
+
 def score_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the production models over the whole feature table, next to what came true. Writes scored_history."""
     data = Warehouse(spark, data_dir)
     features, served = run_together(spark, [lambda: load_features(data), Registry(data).served])
-    actuals = F.map_from_arrays(F.lit(list(HORIZONS)), value_array(map(HOURLY.actual, HORIZONS))).alias("actuals")
-    scored = serving.forecast(features, [each for each in served if each.model], [*SERIES_KEY, actuals]).selectExpr(
+    scored = serving.forecast(features, [each for each in served if each.model], [*SERIES_KEY, _actuals()]).selectExpr(
         *SERIES_KEY, "horizon_h", "model_name", "predicted_delta", "forecast", "actuals[horizon_h] as actual"
     )
     return Warehouse(spark, output_dir).table("scored_history").overwrite(scored)
+
+
+def replay_pipeline(features: DataFrame, pipeline: PipelineModel) -> DataFrame:
+    """The rows of `score_history` from a `serving_pipeline`, whose output columns name its models and horizons."""
+    names = [stage.getPredictionCol() for stage in pipeline.stages if isinstance(stage, HasPredictionCol)]
+    by_model = pipeline.transform(features).select(
+        *SERIES_KEY,
+        serving.current_aqi().alias("current_aqi"),
+        _actuals(),
+        F.explode(F.map_from_arrays(text_array(names), value_array(names))).alias("model_name", "output"),
+    )
+    horizon, delta = F.regexp_extract("model_name", r"_(\d+)h$", 1).cast("int"), F.nanvl("output", F.lit(None))
+    return by_model.select(
+        *SERIES_KEY,
+        horizon.alias("horizon_h"),
+        "model_name",
+        delta.alias("predicted_delta"),
+        guarded_forecast(F.col("current_aqi"), delta, horizon).alias("forecast"),
+        F.col("actuals")[horizon].alias("actual"),
+    )
+
+
+def pipeline_score_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the production models as one Spark ML pipeline, load it again and replay it over the feature table.
+
+    The rows are those of `score_history`, but no Python runs on the executors. Writes scored_history, and the pipeline
+    below serving_pipeline, from where any Spark application can load it.
+    """
+    data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    saved = SavedPipeline(spark, output.path("serving_pipeline"))
+
+    def export() -> PipelineModel:
+        saved.save(serving_pipeline(spark, [each for each in Registry(data).served() if each.model]))
+        return saved.load()
+
+    scored = replay_pipeline(*run_together(spark, [lambda: load_features(data), export]))
+    return output.table("scored_history").overwrite(scored)

@@ -1,7 +1,6 @@
--- uses: dedup_readings
+-- uses: windowed_readings
 WITH recent AS (
-    SELECT * EXCLUDE (reading_id, nh3, n_copies) FROM dedup_readings
-    QUALIFY ts >= max(ts) OVER (PARTITION BY city) - INTERVAL 90 DAY
+    SELECT * EXCLUDE (reading_id, nh3, n_copies) FROM windowed_readings
 ), grid AS (
     SELECT * FROM (SELECT city, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM recent GROUP BY city)
     LEFT JOIN recent USING (city, ts)
@@ -16,7 +15,10 @@ WITH recent AS (
         sum(1 - max((observed IS NULL)::INT)) OVER (PARTITION BY city ORDER BY ts) AS island
     FROM cells GROUP BY city, ts
 ), flags AS (
-    SELECT city, ts, is_imputed, (sum(is_imputed) OVER (PARTITION BY city, island) > 6)::INT AS is_long_gap FROM islands
+    SELECT
+        city, ts, is_imputed, (sum(is_imputed) OVER (PARTITION BY city, island))::BIGINT AS gap_hours,
+        (gap_hours > 6)::INT AS is_long_gap
+    FROM islands
 )
 SELECT *, coalesce(carried, middle) AS filled, measure IN ('no2', 'o3', 'co', 'so2') AND filled < 0 AS is_clipped
 FROM cells JOIN medians USING (city, measure) JOIN flags USING (city, ts)

@@ -48,6 +48,11 @@ SCHEMAS = {
         "intercepts array<struct<horizon_h int, intercept double>>, "
         "terms array<struct<horizon_h int, step int, feature string, weight double>>"
     ),
+    "network_artifacts": (
+        "run_id string, scaling array<struct<feature string, center double, spread double>>, horizons array<int>, "
+        "architecture struct<steps int, inputs int, outputs int, step_units int, hidden_units int>, "
+        "label_scale double, weights array<double>"
+    ),
     "metric_files": "run_date date, model_family string, csv_text string",
 }
 
@@ -61,5 +66,6 @@ DELIVERY_KEYS = {
     "model_artifacts": ("run_id",),
     "model_nodes": ("run_id",),
     "sequence_artifacts": ("run_id",),
+    "network_artifacts": ("run_id",),
     "metric_files": ("run_date", "model_family"),
 }

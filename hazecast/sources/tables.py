@@ -13,6 +13,7 @@ import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -253,3 +254,13 @@ class Report(_Versioned):
         # With the default null value, quoted empty text would be read as null like an empty cell.
         reader = self.spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue="\0")
         return reader.csv(self._latest_folder(), schema)
+
+
+class SavedPipeline(_Versioned):
+    """A Spark ML pipeline in MLlib's saved form."""
+
+    def save(self, pipeline: PipelineModel) -> None:
+        self._commit("run", pipeline.save)
+
+    def load(self) -> PipelineModel:
+        return PipelineModel.load(self._latest_folder())

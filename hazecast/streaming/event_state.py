@@ -88,9 +88,9 @@ def with_recent_readings(writes: DataFrame, measures: Sequence[str], lookback: t
         if expiry <= state.getCurrentWatermarkMs():
             answer.append((city, "expired", day * DAY // timedelta.resolution, 0, 0, None))
             state.remove()
-        elif winners:
-            if renewed:
-                state.update((list(winners.values()),))
+        elif renewed:
+            # A day that is only called on keeps its stored timeout. Setting it again would rewrite the day.
+            state.update((list(winners.values()),))
             state.setTimeoutTimestamp(expiry)
         if answer:
             yield pd.DataFrame(answer, columns=["city", "role", *_WRITE])

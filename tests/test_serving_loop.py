@@ -106,8 +106,10 @@ def test_a_batch_stores_only_its_own_day_and_silent_cities_expire(spark, data_di
     assert rows_of(kept, "city", "day") == [*(("Busy", day) for day in range(5, 9)), ("Other", 7)]
     assert kept.where("city = 'Busy'").select("partition_id").distinct().count() > 1
 
-    deliver(data_dir, "live_readings", [write("Busy", 200, 4.0)], part=1)
+    # The second write moves the watermark past a day that the first has just called on.
+    deliver(data_dir, "live_readings", [write("Busy", 200, 4.0), write("New", 230, 5.0)], part=1)
     latest = stream_serving_loop(spark, data_dir, data_dir).where("aqi = 4").first()
     assert latest.aqi_lag_1_3_6_12_24_48_72h == [1.0] * 7
     changes = state(spark, data_dir, readChangeFeed=True, changeStartBatchId=2)
-    assert rows_of(changes, "city", "day", "change_type") == [("Busy", 8, "update")]
+    expected = [("Busy", 5, "delete"), ("Busy", 8, "update"), ("New", 9, "update")]
+    assert rows_of(changes, "city", "day", "change_type") == expected

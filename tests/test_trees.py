@@ -12,7 +12,7 @@ from hazecast.cli import jobs
 from hazecast.domain import HORIZONS
 from hazecast.errors import ModelTooLargeError
 from hazecast.functions.names import value_array
-from hazecast.models import ensembles, families, trees
+from hazecast.models import boosting, ensembles, families, trees
 from hazecast.models.families import Candidate
 from hazecast.models.stored import MAX_NODES_SETTING
 from hazecast.plans import training
@@ -45,7 +45,7 @@ def val_curve(fit, rows: pd.DataFrame) -> np.ndarray:
     """The stored model's val RMSE after each of its trees."""
     val = rows[rows.data_split == "val"]
     stages = fit.model.parts(fit.model.own_inputs(val[INPUTS].to_numpy(float), INPUTS)).cumsum(axis=0)
-    return np.array([slow.rmse(val.label, predicted) for predicted in stages])
+    return np.array([slow.rmse(val.label, fit.model.intercept + predicted) for predicted in stages])
 
 
 @pytest.mark.parametrize(
@@ -73,21 +73,41 @@ def test_the_stored_model_predicts_what_mllib_did(spark, rush_hours, family):
 
 
 def test_hours_are_unordered_categories_and_unseen_ones_score(spark, rush_hours):
-    fit = tune(spark, rush_hours, families.BOOST_CATEGORICAL, [Candidate(0.1, depth=1, trees=1)])
+    fit = tune(spark, rush_hours, families.BOOST_CATEGORICAL, [Candidate(1.0, depth=1, trees=1)])
     assert fit.trials[0][1] < 1.2
     assert np.isfinite(fit.model.predict(np.array([[23.0, 5.0], [99.0, 5.0], [-1.0, 5.0]]))).all()
 
 
-def test_boosting_resumes_until_75_trees_bring_nothing_and_grows_none_twice(spark, rush_hours, monkeypatch):
-    grown, fit_chunk = [], ensembles.GBTRegressor.fit
+def test_boosting_goes_on_until_75_trees_bring_nothing_and_grows_none_twice(spark, rush_hours, monkeypatch):
+    grown, search = [], boosting.RandomForestRegressor.fit
     monkeypatch.setattr(
-        ensembles.GBTRegressor, "fit", lambda self, rows: grown.append(self.getMaxIter()) or fit_chunk(self, rows)
+        boosting.RandomForestRegressor, "fit", lambda self, rows: grown.append(self.getNumTrees()) or search(self, rows)
     )
     rows = rush_hours.assign(label=rush_hours.label + rush_hours.wind_speed.fillna(0) / 10)
-    fit = tune(spark, rows, families.BOOST_CATEGORICAL, [Candidate(0.5, depth=1, trees=5000)])
+    fit = tune(spark, rows, families.BOOST_CATEGORICAL, [Candidate(0.05, depth=3, trees=5000)])
     curve = val_curve(fit, rows)
-    assert len(grown) > 1 and sum(grown) == fit.params["trees_used"] + 75
+    assert len(grown) > 1 and sum(grown[:-1]) < fit.params["trees_used"] + 75 <= sum(grown)
     assert (len(curve), curve.argmin()) == (fit.params["trees_used"], len(curve) - 1)
+    assert curve[-1] < 1.15
+
+
+def test_every_tree_carries_the_rate_and_the_penalties(spark):
+    rows = pd.DataFrame({"hour": [1] * 60 + [2] * 60, "wind_speed": 3.0, "label": [4.0] * 60 + [16.0] * 60})
+    rows = rows.assign(city="A", ts=rows.index, data_split=["train", "train", "val"] * 40)
+    fit = tune(spark, rows, families.BOOST, [Candidate(0.5, depth=1, trees=3, l1=40, l2=10)])
+    # Forty rows lie 6 above the mean: 0.5 * (240 - 40) / 50, then 0.5 * (160 - 40) / 50, then 0.5 * (112 - 40) / 50.
+    assert fit.model.intercept == 10
+    leaves = fit.model.parts(np.array([[1.0, 3.0], [2.0, 3.0]]))
+    np.testing.assert_allclose(leaves, [[-2, 2], [-1.2, 1.2], [-0.72, 0.72]])
+    assert rows_of(fit.nodes.where("tree_no = 0 and node_no = 0"), "cover", "gain") == [(80, 80 * 6**2)]
+
+
+def test_bootstrap_weights_are_exponential_draws_to_the_power_of_the_temperature(spark):
+    keys = spark.range(20_000).selectExpr("'A' as city", "id as ts")
+    weights = keys.select([boosting.bootstrap_weight(temperature, seed=1) for temperature in (0, 1, 2)]).toPandas()
+    cold, warm, hot = weights.to_numpy().T
+    assert (cold == 1).all() and (warm.mean(), warm.std()) == pytest.approx((1, 1), abs=0.03)
+    np.testing.assert_allclose(hot, warm**2)
 
 
 def test_an_ensemble_of_several_chunks_is_stored_as_it_was_judged(spark, rush_hours):
@@ -110,7 +130,7 @@ def test_a_model_beyond_the_node_limit_is_not_loaded(spark, rush_hours):
 
 def test_every_job_defaults_to_the_full_grid():
     efforts = [inspect.signature(job).parameters.get("effort") for job in jobs().values()]
-    assert [effort.default for effort in efforts if effort] == ["full"] * 7
+    assert [effort.default for effort in efforts if effort] == ["full"] * 8
 
 
 def test_full_effort_picks_the_candidates_of_the_horizon():
@@ -133,6 +153,7 @@ def test_a_failing_horizon_is_reported_and_the_others_go_on(spark, tiny_dir, cap
         (training.train_forest, "forest"),
         (training.train_boosted_delta, "boost"),
         (training.train_boosted_categorical, "boostcat"),
+        (training.train_boosted_ordered, "boostcat"),
         (training.train_boosted_absolute, "boostabs"),
     ],
 )
