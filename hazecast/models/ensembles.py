@@ -101,7 +101,7 @@ def plan_forest(candidate: Candidate, n_train: int, fit_nodes: int) -> tuple[Can
 
 
 def grow_forest(examples: DataFrame, features: Sequence[str], candidate: Candidate, n_train: int) -> Trial:
-    """Grow a few trees at a time. Each fit leaves its nodes and val predictions in the shared folder and is forgotten."""
+    """Grow a few trees at a time. A fit leaves its nodes and val predictions in the shared folder and is dropped."""
     spark, train, val = examples.sparkSession, examples.where("not is_val"), examples.where("is_val")
     candidate, per_fit = plan_forest(candidate, n_train, int(spark.conf.get(FIT_NODES_SETTING, str(DEFAULT_FIT_NODES))))
 

@@ -38,7 +38,8 @@ class Architecture(NamedTuple):
     def shapes(self) -> list[tuple[int, int]]:
         """Each layer's matrix, whose last row holds its biases."""
         joined = self.steps * self.step_units + self.inputs
-        return [(self.inputs + 1, self.step_units), (joined + 1, self.hidden_units), (self.hidden_units + 1, self.outputs)]
+        sizes = ((self.inputs, self.step_units), (joined, self.hidden_units), (self.hidden_units, self.outputs))
+        return [(inputs + 1, units) for inputs, units in sizes]
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Random hidden layers and a silent output layer, so that training starts from forecasting no change."""

@@ -33,9 +33,9 @@ _CATEGORIES = 128
 
 
 def _metadata(spark: SparkSession, kind: type, params: dict[str, Any], **sizes: int) -> str:
-    described = {"class": f"org.apache.spark.ml.regression.{kind.__name__}", "sparkVersion": spark.version, "timestamp": 0}
+    described = {"class": f"org.apache.spark.ml.regression.{kind.__name__}", "sparkVersion": spark.version}
     uid = f"{kind.__name__}_{params.get('predictionCol', 'part')}"
-    return json.dumps(described | {"uid": uid, "paramMap": params, "defaultParamMap": {}, **sizes})
+    return json.dumps(described | {"timestamp": 0, "uid": uid, "paramMap": params, "defaultParamMap": {}, **sizes})
 
 
 def _load(spark: SparkSession, kind: type, metadata: str, **tables: DataFrame) -> Transformer:
@@ -87,10 +87,10 @@ def _trees(spark: SparkSession, model: TreeEnsemble, slots: np.ndarray, width: i
         ) as nodeData""",
     )
     tree_metadata = F.lit(_metadata(spark, DecisionTreeRegressionModel, {}))
-    weights = spark.range(model.n_parts).select(F.col("id").cast("int"), tree_metadata, F.lit(1.0)).toDF("_1", "_2", "_3")
+    trees = spark.range(model.n_parts).select(F.col("id").cast("int"), tree_metadata, F.lit(1.0))
     params = params | {"impurity": "variance"}
     metadata = _metadata(spark, GBTRegressionModel, params, numFeatures=width, numTrees=model.n_parts)
-    return _load(spark, GBTRegressionModel, metadata, data=data, treesMetadata=weights)
+    return _load(spark, GBTRegressionModel, metadata, data=data, treesMetadata=trees.toDF("_1", "_2", "_3"))
 
 
 def as_regression_model(spark: SparkSession, model: StoredModel, names: Sequence[str], output: str) -> Transformer:

@@ -43,8 +43,8 @@ def split_changes(model: TreeEnsemble, leaf_masses: np.ndarray) -> np.ndarray:
 def prediction_changes(examples: DataFrame, model: TreeModel, names: Sequence[str], fills: np.ndarray) -> np.ndarray:
     """Each of the model's features' percentage of all change; zeros if its output is the same for all `examples`.
 
-    These have a `weight` and the array `inputs` of the features `names`, whose nulls take `fills`. Unlike split gain, this
-    needs nothing from training but the trees, and it reflects the leaf values as they are after penalties or a refit.
+    These have a `weight` and the array `inputs` of the features `names`, whose nulls take `fills`. Unlike split gain,
+    this needs nothing from training but the trees, and it reflects the leaf values after penalties or a refit.
     """
     changes = sum(split_changes(shard, _leaf_masses(examples, shard, names, fills)) for shard in model.shards())
     return 100 * changes / (changes.sum() or 1)

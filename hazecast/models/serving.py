@@ -132,9 +132,10 @@ def _score(
         "test_rmse double, test_r2 double",
     )
     slots = F.lit(list(range(len(entries)))).cast("array<int>")
+    models = [each.model for each in entries if each.model]
     # There is one description per horizon.
     return (
-        with_outputs(vectors.select(*keep, "current_aqi", "inputs"), [each.model for each in entries if each.model], names)
+        with_outputs(vectors.select(*keep, "current_aqi", "inputs"), models, names)
         .drop("inputs")
         .withColumn("slot", F.explode(slots))
         .withColumn("predicted_delta", F.nanvl(F.get("outputs", "slot"), F.lit(None)))

@@ -1,7 +1,7 @@
 """Tree models of any size: they stay a table of nodes and are used a few trees at a time.
 
-An ensemble is a sum of trees, and its predictions and Shapley values are sums too. So each shard makes its own pass over
-the rows and leaves only a narrow partial result. No process holds the whole model, and the answer is the same.
+An ensemble is a sum of trees, and its predictions and Shapley values are sums too. So each shard makes its own pass
+over the rows and leaves only a narrow partial result. No process holds the whole model, and the answer is the same.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence

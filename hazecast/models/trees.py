@@ -41,7 +41,11 @@ def _learn_fills(train: DataFrame, width: int, labels: Sequence[str], family: Tr
 
 
 def _feature_vector(
-    features: Sequence[str], fills: Sequence[float], family: TreeFamily, ready: str = "", codes: CodedInputs | None = None
+    features: Sequence[str],
+    fills: Sequence[float],
+    family: TreeFamily,
+    ready: str = "",
+    codes: CodedInputs | None = None,
 ) -> Column:
     """The filled `inputs` as an MLlib vector, unless the column `ready` has one. Metadata names the categories."""
     attributes = defaultdict(list)

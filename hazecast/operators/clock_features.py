@@ -10,14 +10,17 @@ from hazecast.functions.times import MICROS_PER_HOUR, calendar_features, epoch_m
 
 BLOCK = timedelta(days=30)
 
+_BY_CLOCK = "partition by city, _block order by _micros"
+
 
 def _frame(farthest: int, nearest: int) -> str:
-    return f"over (partition by city, _block order by _micros range between {farthest} preceding and {nearest} preceding)"
+    return f"over ({_BY_CLOCK} range between {farthest} preceding and {nearest} preceding)"
 
 
 def _window_sql(kind: str, measure: str, distance: int) -> str:
     earlier = f"first({measure}) {_frame(distance, distance)}"
-    return {"lag": earlier, "change": f"{measure} - {earlier}", "rolling": f"avg({measure}) {_frame(distance - 1, 0)}"}[kind]
+    mean = f"avg({measure}) {_frame(distance - 1, 0)}"
+    return {"lag": earlier, "change": f"{measure} - {earlier}", "rolling": mean}[kind]
 
 
 def add_clock_features(
@@ -26,8 +29,8 @@ def add_clock_features(
     """Append the calendar and history features to `readings`, which hold each city and time once.
 
     A lag of N hours is the value exactly N hours earlier, or null, so a missed hour shifts nothing. A rolling mean
-    covers the values after that moment, up to the row's own. With `changed`, the name of a boolean column, only the rows
-    whose features can depend on a marked row are returned.
+    covers the values after that moment, up to the row's own. With `changed`, the name of a boolean column, only the
+    rows whose features can depend on a marked row are returned.
 
     A series is cut into spans of `block`, each with a copy of the hours that it looks back to. A long series therefore
     spreads over tasks, and the result does not depend on `block`.

@@ -17,7 +17,8 @@ from hazecast.functions.times import calendar_features
 from hazecast.operators.dedup import top_per_group
 from hazecast.operators.features import daily_means
 from hazecast.operators.reshape import aggregate_each, melt, slot_name
-from hazecast.operators.statistics import exact_quantiles
+from hazecast.operators.statistics import exact_quantiles, with_median
+from hazecast.runtime import checkpoint
 
 HEALTH_THRESHOLDS = (100, 150, 200, 300)
 SEASONAL_DIMENSIONS = ("hour", "day_of_week", "month")
@@ -53,33 +54,32 @@ def overview(rows: DataFrame) -> DataFrame:
 
 def aqi_statistics(readings: DataFrame) -> DataFrame:
     """Per city: centre, spread and bias-corrected skewness of the AQI, and how often it reaches each threshold."""
-    n = F.count("aqi")
-    skew = F.when(F.min("aqi") == F.max("aqi"), 0.0).otherwise(F.skewness("aqi") * F.sqrt(n * (n - 1.0)) / (n - 2))
-    exceedances = {}
+    counts = checkpoint(readings.groupBy("city", F.col("aqi").alias("value")).agg(F.count("*").alias("n")))
+
+    def rows_with(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, n, 0))")
+
+    n, exceedances = rows_with("value is not null"), {}
     for threshold in HEALTH_THRESHOLDS:
-        reached = F.count_if(F.col("aqi") >= threshold)
+        reached = rows_with(f"value >= {threshold}")
         exceedances |= {f"n_ge_{threshold}": reached, f"pct_ge_{threshold}": percent(reached, n)}
-    exceedances["n_ge_500"] = F.count_if(F.col("aqi") >= 500)
-
-    moments = readings.groupBy("city").agg(
-        percent(n, F.count("*")).alias("valid_pct"),
-        *_summary_columns("aqi"),
-        F.when(n >= 3, skew).alias("aqi_skew"),
-        *(column.alias(name) for name, column in exceedances.items()),
-    )
-    medians = exact_quantiles(readings.selectExpr("city", "aqi as value"), ["city"], {"aqi_median": 0.5})
-    return moments.join(medians, "city", "left").selectExpr(
-        "city",
-        "n_valid",
-        "valid_pct",
-        "min_value as aqi_min",
-        "max_value as aqi_max",
-        "mean_value as aqi_mean",
-        "aqi_median",
-        "std_value as aqi_std",
-        "aqi_skew",
-        *exceedances,
-    )
+    # Distances are taken from the median, which is within one deviation of the mean, so no precision is lost.
+    m1, m2, m3 = (F.try_divide(F.expr(f"sum(n * pow(value - median, {power}))"), n) for power in (1, 2, 3))
+    variance, third_moment = m2 - m1 * m1, m3 - m1 * (3 * m2 - 2 * m1 * m1)
+    skew = F.when(variance == 0, 0.0).otherwise(F.try_divide(third_moment, variance**1.5))
+    columns = {
+        "n_valid": n,
+        "valid_pct": percent(n, F.sum("n")),
+        "aqi_min": F.min("value"),
+        "aqi_max": F.max("value"),
+        "aqi_mean": F.try_divide(F.expr("sum(n * value)"), n),
+        "aqi_median": F.max("median"),
+        "aqi_std": F.when(n >= 2, F.sqrt(variance * n / (n - 1))),
+        "aqi_skew": F.when(n >= 3, skew * F.sqrt(n * (n - 1.0)) / (n - 2)),
+        **exceedances,
+        "n_ge_500": rows_with("value >= 500"),
+    }
+    return with_median(counts, ["city"]).groupBy("city").agg(*(column.alias(name) for name, column in columns.items()))
 
 
 def measure_statistics(readings: DataFrame, measures: Sequence[str] = MEASURES[1:]) -> DataFrame:

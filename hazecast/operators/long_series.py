@@ -79,7 +79,8 @@ def median_fill(carried: DataFrame) -> DataFrame:
     found = exact_quantiles(melt(carried, ["city"], MODEL_MEASURES), ["city", "slot"], {"median": 0.5})
     medians = found.groupBy("city").agg(F.map_from_entries(F.collect_list(F.struct("slot", "median"))).alias("medians"))
     joined = join_summary(carried, checkpoint(medians), ["city"], spread_by="ts", how="left")
-    return with_sql(joined, {m: f"coalesce({m}, medians[{slot}])" for slot, m in enumerate(MODEL_MEASURES)}).drop("medians")
+    filled = {m: f"coalesce({m}, medians[{slot}])" for slot, m in enumerate(MODEL_MEASURES)}
+    return with_sql(joined, filled).drop("medians")
 
 
 def fill_gaps(readings: DataFrame, window_days: int = 0, block: timedelta = BLOCK) -> DataFrame:
@@ -104,4 +105,5 @@ def chronological_split(rows: DataFrame, block: timedelta = BLOCK) -> DataFrame:
     """`examples.chronological_split`, with positions carried across blocks. `rows` are read twice."""
     counts = {"rows_so_far": Running("sum", "1"), "n_rows": Running("sum", "1", "all")}
     numbered = scan(rows.withColumn("block", span_number(F.col("ts"), block)), ["city"], "block", "ts", counts)
-    return numbered.withColumn("position", F.col("rows_so_far") - 1).selectExpr(*rows.columns, f"{split_sql()} as data_split")
+    placed = numbered.withColumn("position", F.col("rows_so_far") - 1)
+    return placed.selectExpr(*rows.columns, f"{split_sql()} as data_split")

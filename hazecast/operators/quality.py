@@ -11,10 +11,9 @@ from hazecast.domain import MEASURES, SERIES_KEY, WEATHER
 from hazecast.feature_sets import HOURLY, LIVE
 from hazecast.functions.names import quoted
 from hazecast.functions.numbers import percent
-from hazecast.functions.times import hours_between, whole_hours_between
+from hazecast.functions.times import hours, hours_between, span_number, whole_hours_between
 from hazecast.operators.reshape import aggregate_each, slot_name
 from hazecast.operators.statistics import column_pairs
-from hazecast.operators.time_cells import span_start
 from hazecast.runtime import small_frame
 
 # The measures without which a backfill is of little use, and the share of nulls above which one is flagged.
@@ -128,22 +127,47 @@ def weather_coverage(table: DataFrame, features: Sequence[str]) -> DataFrame:
     return aggregate_each(table, ["city"], WEATHER, "measure", group_coverage)
 
 
+def _hourly_runs(readings: DataFrame, join_hours: bool) -> DataFrame:
+    """A city's times as runs one hour apart within a day, or singly: `first_ts`, `last_ts`, `n_times` and `n_rows`.
+
+    The times of a day that lie whole hours apart are folded into one row before the shuffle, with a bit for each hour.
+    Its first run answers for all its rows.
+    """
+    folded = readings.groupBy("city", (F.col("ts") - hours(F.hour("ts"))).alias("hour_zero")).agg(
+        F.expr("bit_or(shiftleft(1, hour(ts))) as present"), F.count("*").alias("n_rows")
+    )
+    starts, rest = "present & ~shiftleft(present, 1)" if join_hours else "present", "shiftright(present, hour)"
+    return (
+        folded.withColumn("hour", F.expr("explode(sequence(0, 23))"))
+        .where(f"bit_get({starts}, hour) = 1")
+        .selectExpr(
+            "city",
+            f"bit_count({rest} ^ ({rest} + 1)) - 1 as n_times" if join_hours else "1 as n_times",
+            f"if(shiftleft({rest}, hour) = present, n_rows, 0) as n_rows",
+            "hour_zero + hour * interval 1 hour as first_ts",
+            "first_ts + (n_times - 1) * interval 1 hour as last_ts",
+        )
+    )
+
+
 def _spans_with_gaps(readings: DataFrame, longer_than_hours: float) -> DataFrame:
-    """Per city and short span of time: its rows, its distinct times and their range, and any long gap before it.
+    """Per city and short span in which runs start: their rows, times and range, and any long gap before them.
 
     A span is too short to hold such a gap, so only its first and last time go on to the window that links the
     spans. That holds one row per span, however many times or copies lie in it.
     """
     limit = timedelta(hours=longer_than_hours)
+    earlier = Window.partitionBy("city").orderBy("first_ts").rowsBetween(Window.unboundedPreceding, -1)
     spans = (
-        readings.groupBy("city", span_start(max(limit, timedelta.resolution)))
+        _hourly_runs(readings, join_hours=longer_than_hours >= 1)
+        .groupBy("city", span_number(F.col("first_ts"), max(limit, timedelta.resolution)))
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("ts").alias("n_times"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_times").alias("n_times"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
         )
-        .withColumn("previous_ts", F.lag("last_ts").over(Window.partitionBy("city").orderBy("first_ts")))
+        .withColumn("previous_ts", F.max("last_ts").over(earlier))
     )
     previous, first = F.col("previous_ts"), F.col("first_ts")
     return spans.withColumn("gap_hours", F.when(first > previous + F.lit(limit), hours_between(previous, first)))

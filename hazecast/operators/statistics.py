@@ -18,6 +18,8 @@ from hazecast.runtime import checkpoint
 _VALUE_BUCKET = "coalesce(signum(value) * rint({steps} * (ln(abs(value)) + 750)), 0)"
 # A bucket has two million slices, and a slice can hold about as many distinct doubles.
 _BUCKET_STEPS, _SLICE_STEPS = 2**10, 2**31
+# The distinct values of one group that a task may hold.
+GROUP_VALUES = 100_000
 
 
 def _value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,6 +64,17 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Mapping[s
     return ranked.groupBy(*keys).agg(*(F.expr(interpolated(p)).alias(name) for name, p in positions.items()))
 
 
+def with_median(counts: DataFrame, keys: Sequence[str], max_values: int = GROUP_VALUES) -> DataFrame:
+    """Add its group's exact `median` to each row of `counts`, which hold each value once and have been computed.
+
+    Sensor values repeat, so a group usually has few distinct ones and a window is by far the cheapest. That is checked
+    first; with more than `max_values` in a group, `exact_quantiles` gives the same result.
+    """
+    if counts.groupBy(*keys).count().where(F.col("count") > max_values).isEmpty():
+        return counts.withColumn("median", F.percentile("value", 0.5, F.col("n")).over(Window.partitionBy(*keys)))
+    return join_summary(counts, checkpoint(exact_quantiles(counts, keys, {"median": 0.5})), keys, "value", "left")
+
+
 def histogram(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     """Per group with values, counts in `bins` equal-width bins over its range, empty bins included.
 

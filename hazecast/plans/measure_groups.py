@@ -58,7 +58,8 @@ def _production_models(registry: Registry, names: DataFrame) -> DataFrame:
 
 def _forecast(rows: DataFrame, output: Warehouse) -> DataFrame:
     latest = materialize(keep_last(rows.select("city", "ts", "aqi", "inputs", "missing_measures"), ["city"], ["ts"]))
-    wanted = latest.withColumn("horizon_h", F.explode(F.lit(list(HORIZONS)))).withColumn("model_name", group_model_name())
+    by_horizon = latest.withColumn("horizon_h", F.explode(F.lit(list(HORIZONS))))
+    wanted = by_horizon.withColumn("model_name", group_model_name())
     models = materialize(_production_models(Registry(output), wanted.select("model_name").distinct()))
     stored = output.table("group_forecasts").overwrite(forecast_by_group(wanted, models))
     unserved = stored.where("model_name is null").groupBy("horizon_h").agg(F.count("*"), F.min("city"))

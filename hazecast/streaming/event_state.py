@@ -39,7 +39,8 @@ def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         writes = pa.table(batch).sort_by([("written_at", "ascending"), ("write_id", "ascending")])
         numbered = writes.append_column("row", pa.array(np.arange(len(writes))))
-        newest, callers = (numbered.group_by(["city", by]).aggregate([("row", "max")])["row_max"] for by in ("ts", "day"))
+        groups = (numbered.group_by(["city", time]) for time in ("ts", "day"))
+        newest, callers = (group.aggregate([("row", "max")])["row_max"] for group in groups)
         yield from writes.take(newest).append_column("calls", pc.is_in(newest, callers)).to_batches()
 
 
@@ -59,11 +60,14 @@ def _messages(writes: DataFrame, measures: Sequence[str], reach_days: int) -> Da
         .withColumn("tick", F.expr("if(shift is null, timestamp_micros(written_at), null)"))
         .withWatermark("tick", "0 seconds")
         .where("tick is null")
-        .selectExpr("city", "day + shift as day", *_TIMES, "write_id", "if(shift = 0, measures, null) as measures", "tick")
+        .withColumns({"day": F.expr("day + shift"), "measures": F.expr("if(shift = 0, measures, null)")})
+        .drop("calls", "shift")
     )
 
 
-def with_recent_readings(writes: DataFrame, measures: Sequence[str], lookback: timedelta, lateness: timedelta) -> DataFrame:
+def with_recent_readings(
+    writes: DataFrame, measures: Sequence[str], lookback: timedelta, lateness: timedelta
+) -> DataFrame:
     """For each batch of a stream of `writes`, the readings within `lookback` before and after them.
 
     No write may come more than `lateness` after its `ts`. The result has the writes' key, order and `measures`, and a

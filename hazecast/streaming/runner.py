@@ -27,7 +27,7 @@ def run_stream(
 def drain(
     stream: DataFrame, source: str, handle: Callable[[DataFrame], object], output: Warehouse, sink: str, pace: Pace
 ) -> None:
-    """Feed a stream over the table `source` to `handle` batch by batch, resuming from the checkpoint of the table `sink`.
+    """Feed a stream over the table `source` to `handle` batch by batch, resuming from the checkpoint of `sink`.
 
     A copy that this run has written and superseded is removed a whole batch later, which leaves its readers that long
     to finish. If no file has arrived yet, an empty batch is handled, so that the output tables exist afterwards.

@@ -48,6 +48,7 @@ def test_one_city_with_a_million_hours_spreads_over_tasks(spark):
     readings = times.withColumns(dict.fromkeys(MODEL_MEASURES, F.col("id").cast("double")))
     carried = long_series.flag_and_carry(long_series.hourly_grid(readings))
     step = "((ts - timestamp_ntz'1910-01-01') div interval 1 hour)"
-    is_right = f"aqi <=> if({step} % 10000 <= 6, {step} div 10000 * 10000, null) and gap_hours = if({step} < 1e6, 9999, 0)"
+    aqi, gap = f"if({step} % 10000 <= 6, {step} div 10000 * 10000, null)", f"if({step} < 1e6, 9999, 0)"
+    is_right = f"aqi <=> {aqi} and gap_hours = {gap}"
     by_task = carried.groupBy(F.spark_partition_id()).agg(F.expr(f"count_if({is_right}) as n")).toPandas().n
     assert by_task.sum() == 1_000_001 and by_task.max() < 400_000

@@ -31,12 +31,14 @@ def test_every_city_is_forecast_by_its_own_groups_model_or_not_at_all(odd_dir, s
         examples = slow.examples(odd_dir, horizon)
         train, val, _ = slow.splits(examples[examples.city.map(missing) == missing[city]])
         if train.empty or val.empty:
-            assert [row[name] for name in ("model_name", "alpha", "predicted_delta", "band")] == [*[None] * 3, "Unknown"]
+            assert {row[name] for name in ("model_name", "alpha", "predicted_delta", "forecast")} == {None}
+            assert row["band"] == "Unknown"
             continue
         alpha, fit = slow.tuned_ridge(train, val, inputs)
         delta, limit = fit(latest.loc[[city]])[0], DELTA_LIMITS[horizon]
         forecast = np.clip(row["current_aqi"] + np.clip(delta, -limit, limit), 0, 500) if abs(delta) <= 130 else None
-        assert (row["alpha"], row["predicted_delta"], row["forecast"]) == pytest.approx((alpha, delta, forecast), abs=1e-5)
+        assert (row["predicted_delta"], row["forecast"]) == pytest.approx((delta, forecast), abs=1e-5)
+        assert row["alpha"] == alpha
     named = {(row["missing_measures"], row["horizon_h"], row["model_name"]) for row in rows if row["model_name"]}
     assert len(named) == len({each[:2] for each in named}) == len({each[2] for each in named}) > len(HORIZONS)
 

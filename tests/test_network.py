@@ -27,7 +27,7 @@ PLANTED = FeatureSet(measures=("aqi", "wind_speed"), calendar=(), groups=(), hor
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """The change is the size of the wind two hours ago times that of the present AQI, with no linear trace of either."""
+    """The change is the size of the wind two hours ago times that of the present AQI, which no linear model sees."""
     random = np.random.default_rng(0)
     rows = pd.DataFrame(random.normal(size=(12_000, 2)), columns=["aqi", "wind_speed"])
     change = 10 * (rows.wind_speed.shift(2, fill_value=0) * rows.aqi).abs()
@@ -46,8 +46,8 @@ def test_the_gradient_is_the_slope_of_the_error():
     weights = random.normal(size=len(shape.initial_weights(0)))
     batch = (random.normal(size=(7, 3, 4)), random.normal(size=(7, 2)), random.choice([0, 1.25], (7, 5)))
     nudges = 1e-6 * np.identity(len(weights))
-    slopes = [(shape.gradient(weights + by, *batch)[0] - shape.gradient(weights - by, *batch)[0]) / 2e-6 for by in nudges]
-    np.testing.assert_allclose(shape.gradient(weights, *batch)[1], slopes, atol=1e-5)
+    rises = [shape.gradient(weights + by, *batch)[0] - shape.gradient(weights - by, *batch)[0] for by in nudges]
+    np.testing.assert_allclose(shape.gradient(weights, *batch)[1], np.divide(rises, 2e-6), atol=1e-5)
 
 
 def test_it_learns_what_the_lag_regression_cannot_and_keeps_its_best_epoch(planted):

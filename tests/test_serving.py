@@ -121,7 +121,7 @@ def test_a_refresh_replaces_the_measures_and_leaves_warm_cities_warm(spark, smal
         (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
 
     def records_and_warm_cities() -> tuple[dict, list]:
-        fields = {(city, name): value for city, name, value in Warehouse(spark, tmp_path).read("online_fields").collect()}
+        fields = {row[:2]: row.field_value for row in Warehouse(spark, tmp_path).read("online_fields").collect()}
         return fields, rows_of(store.online_health(spark, tmp_path).where("not is_cold_start"), "city")
 
     before, warm_before = records_and_warm_cities()

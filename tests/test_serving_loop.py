@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from random import Random
+from statistics import fmean
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -32,7 +33,8 @@ def eventful_log() -> list[dict]:
     for city, steps in (("Steady", range(288)), ("Returning", [*range(30), *range(200, 288)]), ("Gone", range(50))):
         for step in steps:
             for _ in range(random.choice([0, 1, 1, 1, 2])):
-                time, delay = step + random.choice([0] * 9 + [0.5]), random.choice([-30, -0.2, 0.1, 0.1, 1.5, 2, 2.1, 40])
+                time = step + random.choice([0] * 9 + [0.5])
+                delay = random.choice([-30, -0.2, 0.1, 0.1, 1.5, 2, 2.1, 40])
                 values = {name: random.choice([None, random.uniform(-5, 150)]) for name in HOURLY.measures}
                 log.append(write(city, time, None, delay) | values | {"write_id": len(log)})
     return sorted(log, key=lambda each: each["written_at"])
@@ -56,10 +58,8 @@ def test_a_missed_hour_shifts_no_lag_in_blocks_of_any_width(spark, block):
     aqi = {step: float(step**2) for step in [*range(10), 10.5, *range(12, 40), 34.5, *range(90, 120)]}
     readings = small_frame(spark, (write("A", step, value) for step, value in aqi.items()), SCHEMAS["live_readings"])
     found = rows_of(add_clock_features(readings, block=block), "ts", "aqi_lag_24h", "aqi_lag_72h", "aqi_rolling_3h")
-    windows = {step: [value for other, value in aqi.items() if step - 3 < other <= step] for step in sorted(aqi)}
-    assert found == [
-        (hour(step), aqi.get(step - 24), aqi.get(step - 72), sum(window) / len(window)) for step, window in windows.items()
-    ]
+    means = {step: fmean(value for other, value in aqi.items() if step - 3 < other <= step) for step in sorted(aqi)}
+    assert found == [(hour(step), aqi.get(step - 24), aqi.get(step - 72), mean) for step, mean in means.items()]
 
 
 def test_cuts_repeats_and_a_crash_change_nothing_and_the_state_alone_suffices(spark, data_dir, monkeypatch, caplog):
