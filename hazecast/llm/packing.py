@@ -92,13 +92,17 @@ def assign_sequences(pieces: DataFrame, *, window: int = WINDOW) -> DataFrame:
 def assemble_sequences(placed: DataFrame, *, pad_id: int = 0, window: int = WINDOW) -> DataFrame:
     """One row per sequence: `sequence_id`, its `ids` padded to `window`, and its `pieces` in order, without their ids.
 
-    The pieces' offsets and lengths are what an attention mask needs.
+    A sequence whose length is a power of two batches well as it is and gets no padding. The pieces' offsets and lengths
+    are what an attention mask needs. Other columns are ignored, and no pieces give no sequences.
     """
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     sequences = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    last = F.element_at("pieces", -1)
+    used = (last["offset"] + last["length"]).cast("int")
+    length = F.when(F.bit_count(used) == 1, used).otherwise(window)
     return sequences.select(
         "sequence_id",
-        F.rpad(ids, window * TOKEN.itemsize, F.lit(np.array(pad_id, TOKEN).tobytes())).alias("ids"),
+        F.rpad(ids, length * TOKEN.itemsize, F.lit(np.array(pad_id, TOKEN).tobytes())).alias("ids"),
         F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
     )

@@ -3,16 +3,19 @@
 import os
 from itertools import batched, chain
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from hazecast.llm.arrays import offsets_of, ranges
 from hazecast.llm.words import split_words
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # How much a worker may remember of the words that it has encoded.
 MEMO_BYTES = 64 << 20
 
@@ -21,6 +24,13 @@ _AT_ONCE = 64
 _PROBE = " It's  TWO\tWords,\n\nand... 42 (more?). \r\n"
 
 
+def _tokenizer_class() -> type["Tokenizer"]:
+    """The package is optional and imported on first use, so that every other operator works without it."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer
+
+
 def _ragged(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
 
@@ -39,12 +49,12 @@ class TextEncoder:
         self._state = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     @property
-    def _tokenizer(self) -> Tokenizer:
+    def _tokenizer(self) -> "Tokenizer":
         state = self._state.value
         if "tokenizer" not in state:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["tokenizer"] = Tokenizer.from_str(state["definition"])
+            state["tokenizer"] = _tokenizer_class().from_str(state["definition"])
             state["tokenizer"].no_truncation()
             state["tokenizer"].no_padding()
         return state["tokenizer"]

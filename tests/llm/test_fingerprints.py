@@ -1,9 +1,12 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hazecast.llm.fingerprints import fingerprint, likeness, weighted_samples
 from tests.llm.support import prose
+from tests.support import records_of
 
 
 @pytest.mark.parametrize(("shift", "scale"), [(0, 1.0), (0, 3.0), (20, 1.0), (10, 0.4), (60, 1.0)])
@@ -31,6 +34,18 @@ def test_likeness_follows_the_whole_text(spark):
     assert (same, changed, unrelated) == (1, pytest.approx(0.6, abs=0.2), pytest.approx(0, abs=0.15))
 
 
+def test_the_likeness_of_documents_is_their_generalised_jaccard_similarity(spark, tiny_dir):
+    def weights(text: str) -> Counter:
+        return Counter({word: 1 + np.log(count) for word, count in Counter(text.lower().split()).items()})
+
+    texts = [row["text"] for row in records_of(tiny_dir, "documents")[:21]]
+    pairs = [(text, text[: len(text) * share // 20] + texts[20][:200]) for share, text in enumerate(texts[:20])]
+    estimate = likeness(*(fingerprint(F.col(side), samples=1024) for side in ("left", "right")))
+    for row in spark.createDataFrame(pairs, "left string, right string").withColumn("estimate", estimate).collect():
+        left, right = weights(row.left), weights(row.right)
+        assert row.estimate == pytest.approx((left & right).total() / (left | right).total(), abs=0.06)
+
+
 def test_odd_rows_are_fingerprinted_one_by_one(odd_docs):
     signed = odd_docs.withColumn("fingerprint", fingerprint(F.col("text")))
     rows = signed.withColumn("own", likeness(F.col("fingerprint"), F.col("fingerprint"))).collect()

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +42,32 @@ def test_a_foreign_text_is_rejected_and_a_whole_text_counts(spark, model):
     assert (result[1]["rejected"], result[1]["lang"] in model.languages, result[2]["lang"]) == (True, True, "cc")
 
 
+def test_scores_are_the_cosines_of_plain_tf_idf_vectors_and_a_tie_goes_to_the_first_language(spark):
+    def grams(text: str) -> Counter:
+        return Counter(f" {text} "[start : start + n] for n in range(1, 5) for start in range(len(text) + 3 - n))
+
+    def unit(weights: dict[str, float]) -> Counter:
+        length = np.linalg.norm(list(weights.values()))
+        return Counter({gram: weight / length for gram, weight in weights.items()})
+
+    def vector(text: str) -> Counter:
+        idf = {gram: 1 + np.log((1 + len(rows)) / (1 + holders[gram])) for gram in grams(text)}
+        return unit({gram: (1 + np.log(count)) * idf[gram] for gram, count in grams(text).items()})
+
+    letters = {"aa": "aeikl", "bb": "aeour", "twin of aa": "aeikl"}
+    rows = [(lang, prose(seed, 15, own)) for lang, own in letters.items() for seed in range(6)]
+    holders = Counter(gram for _, text in rows for gram in grams(text))
+    centroids = {lang: unit(sum((vector(text) for own, text in rows if own == lang), Counter())) for lang in letters}
+    records = ({"doc_id": key, "lang": lang, "text": text} for key, (lang, text) in enumerate(rows))
+    model = fit_languages(small_frame(spark, records, "doc_id long, lang string, text string"), clusters=1)
+
+    texts = {key: prose(100 + key, 20, ["aeikl", "aeour", "aeiklo"][key % 3]) for key in range(12)}
+    for key, row in by_id(identified(model, documents(spark, texts))).items():
+        own = vector(texts[key])
+        cosines = {lang: sum(own[gram] * centroid[gram] for gram in own) for lang, centroid in centroids.items()}
+        assert (row["lang"], row["score"]) == pytest.approx(max(cosines.items(), key=lambda pair: pair[1]), abs=0.02)
+
+
 def test_the_model_does_not_depend_on_the_partitioning(labelled, model):
     np.testing.assert_array_equal(fit_languages(labelled.repartition(5), per_language=80).centroids, model.centroids)
 

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,19 @@ def test_a_plan_holds_exactly_the_histogram(histogram, cells):
     assert all(sum(pattern.lengths) == 50 - pattern.free <= 50 and pattern.repeats > 0 for pattern in patterns)
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=7))
+def test_a_small_plan_takes_at_most_one_sequence_more_than_the_best_of_all_orders(lengths):
+    def sequences_needed(order: tuple[int, ...]) -> int:
+        count, free = 0, 0
+        for length in order:
+            count, free = (count, free - length) if length <= free else (count + 1, 20 - length)
+        return count
+
+    fewest = min(map(sequences_needed, permutations(lengths)))
+    assert fewest <= sum(pattern.repeats for pattern in packing_plan.plan_sequences(Counter(lengths), 20)) <= fewest + 1
+
+
 def test_least_squares_finds_the_perfect_packing_that_greed_misses():
     patterns = packing_plan.plan_sequences({51: 6000, 27: 6000, 26: 6000, 23: 12_000}, 100, depth=4)
     assert sorted(patterns) == [(0, (27, 27, 23, 23), 3000), (0, (51, 26, 23), 6000)]
@@ -79,7 +93,7 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, odd_docs, tokenize
             assert piece.offset == used
             unpacked[piece.doc_id][piece.start] = ids[used : used + piece.length]
             used += piece.length
-        assert ids[used:] == [9] * (300 - used)
+        assert ids[used:] == [9] * (300 - used) * (used.bit_count() > 1)
 
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{file}")
     assert {key: [n for start in sorted(parts) for n in parts[start]] for key, parts in unpacked.items()} == {
@@ -87,6 +101,16 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, odd_docs, tokenize
     }
 
 
+def test_a_sequence_of_a_power_of_two_is_not_padded_and_no_pieces_give_none(spark):
+    placed = spark.range(3, 6).selectExpr(
+        *("id as sequence_id", "0L as offset", "id as length", "id as doc_id", "0L as start"),
+        f"binary(repeat('x', int(id) * {TOKEN.itemsize})) as ids",
+    )
+    lengths = {row.sequence_id: len(row.ids) // TOKEN.itemsize for row in assemble_sequences(placed).collect()}
+    assert lengths == {3: 2048, 4: 4, 5: 2048}
+    assert assemble_sequences(placed.limit(0)).isEmpty()
+
+
 def test_equal_lengths_are_seated_alike_under_any_partitioning(spark, word_encoder):
     pieces = cut_pieces(documents(spark, {key: prose(key % 3, 20) for key in range(500)}), word_encoder, end_id=1)
     once, again = (rows_of(assign_sequences(pieces.repartition(n)), "sequence_id", "offset", "doc_id") for n in (1, 7))
