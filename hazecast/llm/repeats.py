@@ -5,15 +5,16 @@ it, so equal windows have equal anchors. Consecutive windows with one anchor for
 occurs once cannot hold a repeat and stays where it is. The others are sent to the shard of their anchor, where a
 text index finds the repeats exactly. Hashes only route; they never decide.
 
-An anchor with too many passages for one shard is split. Of its identical passages only the first goes on, since the
-others are repeats as a whole, and those left are divided by the anchors of longer cores. The last core is the whole
-window, so no crowd survives it.
+No shard takes more than about a set number of passages, so a common anchor is dealt into several. Each of them marks
+its own repeats and hands only its first occurrences on to the next round. There they are routed again, by longer cores,
+which part the passages that merely shared a short one. The longest core is the whole window, so from then on every
+round divides what is left of an anchor by the size of a shard.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from hazecast.llm.corpus import texts_by_id
 from hazecast.llm.staging import stage, staged
 from hazecast.llm.words import split_words
 
+# The passages in a shard.
 CROWD = 1000
 _WINDOWS_AT_ONCE = 1 << 15
 
@@ -110,53 +112,63 @@ def _excerpts(marked: DataFrame, unit: Unit, window: int) -> DataFrame:
         rows, firsts = owners(counts), passages.field("first").to_numpy()
         ends = firsts + passages.field("windows").to_numpy() + window - 1
         units = [unit.split(content) for content in batch["content"].to_pylist()]
-        return {name: passages.field(name) for name in ("anchor", "crowded", "windows")} | {
+        return {name: passages.field(name) for name in ("anchor", "shards", "windows")} | {
             "doc_id": batch["doc_id"].to_numpy()[rows],
             "start": batch["start"].to_numpy()[rows] + firsts,
             "content": [unit.join(units[row][a:b]) for row, a, b in zip(rows.tolist(), firsts.tolist(), ends.tolist())],
         }
 
-    schema = "anchor long, crowded boolean, windows int, doc_id long, start int, content binary"
+    schema = "anchor long, shards long, windows int, doc_id long, start int, content binary"
     return map_portions(marked, cut, schema, "content")
 
 
 def _shared_passages(pieces: DataFrame, unit: Unit, window: int, core: int, crowd: int) -> DataFrame:
-    """The passages whose anchor occurs more than once, marked as `crowded` if more than `crowd` times."""
+    """The passages whose anchor occurs more than once, with the number of `shards` that the anchor needs."""
     with staged(_anchors(pieces, unit, window, core)) as anchors:
         shared = anchors.groupBy("anchor").count().where("count > 1")
-        shared = stage(shared.select("anchor", (F.col("count") > crowd).alias("crowded")))
-        passages = F.sort_array(F.collect_list(F.struct("first", "windows", "anchor", "crowded"))).alias("passages")
+        shared = stage(shared.select("anchor", F.ceil(F.col("count") / crowd).alias("shards")))
+        passages = F.sort_array(F.collect_list(F.struct("first", "windows", "anchor", "shards"))).alias("passages")
         marks = stage(anchors.join(shared.hint("shuffle_hash"), "anchor").groupBy("doc_id", "start").agg(passages))
-    return stage(_excerpts(pieces.join(marks.hint("shuffle_hash"), ["doc_id", "start"]), unit, window))
+    return _excerpts(pieces.join(marks.hint("shuffle_hash"), ["doc_id", "start"]), unit, window)
 
 
-def _search_shards(passages: DataFrame, window: int, search: Search) -> DataFrame:
-    def search_shard(shard: pa.RecordBatch) -> dict:
-        shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        counts, repeated = shard["windows"].to_numpy(), search(shard["content"], window)
-        ids = np.repeat(shard["doc_id"].to_numpy(), counts)[repeated]
-        starts = ranges(shard["start"].to_numpy(), counts)[repeated]
-        runs = np.flatnonzero(changes(ids, starts - np.arange(len(starts))))
-        return {"doc_id": ids[runs], "start": starts[runs], "windows": np.diff(runs, append=len(starts))}
+def _search_shards(passages: DataFrame, unit: Unit, window: int, search: Search) -> DataFrame:
+    """Runs of consecutive windows: the repeated ones, and with their `content` those that another shard may repeat."""
 
-    return map_groups(passages, "anchor", search_shard, "doc_id long, start int, windows int", "content")
+    def search_shards(shards: pa.RecordBatch) -> dict:
+        shards = shards.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        counts, repeated = shards["windows"].to_numpy(), search(shards["content"], window)
+        rows, places = owners(counts), ranges(0, counts)
+        ids, starts = shards["doc_id"].to_numpy()[rows], shards["start"].to_numpy()[rows] + places
+
+        def runs(chosen: np.ndarray, within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = np.flatnonzero(chosen)
+            heads = np.flatnonzero(changes(within[at], starts[at] - np.arange(len(at))))
+            return at[heads], np.diff(heads, append=len(at))
+
+        settled = runs(repeated, ids)
+        firsts, lengths = runs(~repeated & (shards["shards"].to_numpy() > 1)[rows], rows)
+        cuts = zip(shards["content"].take(rows[firsts]).to_pylist(), places[firsts], lengths + window - 1)
+        contents = [unit.join(unit.split(content)[first : first + size]) for content, first, size in cuts]
+        heads, windows = map(np.concatenate, zip(settled, (firsts, lengths)))
+        found = {"doc_id": ids[heads], "start": starts[heads], "windows": windows}
+        return found | {"content": [None] * len(settled[0]) + contents}
+
+    dealt = passages.withColumn("shard", F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), "shards")))
+    schema = "doc_id long, start int, windows int, content binary"
+    return map_groups(dealt.drop("anchor"), "shard", search_shards, schema, "content")
 
 
 def _repeated_windows(contents: DataFrame, unit: Unit, window: int, search: Search, crowd: int) -> DataFrame:
     """Runs of windows that also start earlier in the corpus: `doc_id`, `start` and the number of `windows`."""
-    pieces, routed, copies = contents.withColumn("start", F.lit(0)), [], []
-    for core in sorted({max(1, window // 3), window - window // 10, window}):
-        passages = _shared_passages(pieces.select("doc_id", "start", "content"), unit, window, core, crowd)
-        routed.append(passages.where(~F.col("crowded")).drop("crowded"))
-        pieces = passages.where("crowded").drop("crowded")
+    pieces, repeats = contents.withColumn("start", F.lit(0)), []
+    for core in chain([max(1, window // 3), window - window // 10], repeat(window)):
+        with staged(_shared_passages(pieces, unit, window, core, crowd)) as passages:
+            runs = stage(_search_shards(passages, unit, window, search))
+        repeats.append(runs.where("content is null").drop("content"))
+        pieces = runs.where("content is not null").drop("windows")
         if pieces.isEmpty():
-            break
-        firsts = pieces.groupBy("anchor", "windows", "content").agg(F.min(F.struct("doc_id", "start")).alias("place"))
-        firsts = stage(firsts.select("anchor", "windows", "place.*", "content"))
-        copies.append(pieces.join(firsts, ["doc_id", "start"], "left_anti").select("doc_id", "start", "windows"))
-        pieces = firsts
-    found = _search_shards(reduce(DataFrame.unionByName, routed, pieces), window, search)
-    return reduce(DataFrame.unionByName, copies, found)
+            return reduce(DataFrame.union, repeats)
 
 
 def _merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
@@ -170,11 +182,11 @@ def remove_repeats(docs: DataFrame, unit: Unit, window: int, search: Search, cro
 
     Returns for every document `doc_id`, its `n_units`, how many were removed as `n_removed`, the maximal removed
     `spans` with `start` and exclusive `end`, and the `kept` bytes. Windows are judged on the input, may overlap their
-    earlier occurrence, and never cross documents. An anchor is split above `crowd` passages, which does not affect
-    the result.
+    earlier occurrence, and never cross documents. A shard holds about `crowd` passages, which does not affect the
+    result.
     """
-    if window < 1:
-        raise ValueError("A window must be at least one unit long.")
+    if window < 1 or crowd < 2:
+        raise ValueError("A window must be at least one unit long, and a shard must hold at least two passages.")
 
     def cut_out(batch: pa.RecordBatch) -> dict:
         runs, bounds = batch["runs"].values, batch["runs"].offsets.to_numpy()
