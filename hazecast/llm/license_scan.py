@@ -1,131 +1,185 @@
 """Finding licence statements anywhere in a text, with built-in functions only.
 
-Overlapping windows of a text are signed with MinHash, and bands of those signatures look up templates. Each template
-found is then verified: the text around the window must contain enough of its shingles. All of this happens while
-the text is scanned; only the matches are shuffled.
+Overlapping windows of a text are signed with MinHash, and bands of those signatures look up templates. However many
+bands and windows collide, they only mark blocks of the text for a template. Each marked block is then read once, and a
+sweep over the shingles that it holds gives the exact containment of every stretch of the template's length. So the work
+is linear in both the text and the template.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.corpus import texts_by_id
 from hazecast.llm.license_templates import TEMPLATES
+from hazecast.llm.staging import stage
 from hazecast.runtime import small_frame
 
-# The templates are broadcast, at about as many bytes as they have characters, plus their bands.
+# The templates' bands and shingles are broadcast, at about a hundred bytes per character.
 MAX_TEMPLATE_CHARACTERS = 1_000_000
 
 
+class Scale(NamedTuple):
+    """For templates of `shortest` shingles or more: windows of `width` shingles, of which one starts every `stride`."""
+
+    shortest: int
+    width: int
+    stride: int
+
+
 @dataclass(frozen=True)
 class Scan:
     """What counts as a match, and how surely it is found.
 
     A template matches a stretch of text of its own length that holds the share `min_containment` of its distinct
-    shingles of `shingle_words` words. A window has `window_shingles` shingles, at least two, and overlaps the next
-    by all but one word of a shingle, so that each shingle lies in a window.
+    shingles of `shingle_words` words, and all of its required ones. It is looked for at the last of the `scales` that
+    it is long enough for: narrow windows find notices, and wide ones keep common phrases from calling up long texts.
     """
 
-    shingle_words: int = 3
-    window_shingles: int = 4
+    shingle_words: int = 2
     min_containment: float = 0.8
-    rows_per_band: int = 1
+    scales: tuple[Scale, ...] = (Scale(shortest=2, width=2, stride=1), Scale(shortest=64, width=8, stride=4))
+    rows_per_band: int = 3
     miss_rate: float = 1e-4
 
-    @property
-    def bands(self) -> int:
-        """So many bands that a match collides in none of them with a probability of at most `miss_rate`.
+    def bands(self, scale: Scale) -> int:
+        """So many bands that a match with replaced words collides in none with a probability of at most `miss_rate`.
 
-        Take a template's t shingles together with a window of w around each of the c that the text holds: at most
-        t + c (w - 1) shingles. If the least hash among them is one of those c, it is the minimum of a window of the
-        text and of one of the template. Those two agree in each further row with at least 1 / (2 w - 1).
-        Containment means a low Jaccard similarity, hence bands of one row by default.
+        A match lacks few shingles, and they are spread over the disjoint windows within it. Templates are indexed at
+        every offset, so the window that lacks fewest has a counterpart of a known least Jaccard similarity.
         """
-        first_row = 1 / (1 / self.min_containment + self.window_shingles - 1)
-        collision = first_row / (2 * self.window_shingles - 1) ** (self.rows_per_band - 1)
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-collision))
+
+        def similarity(shingles: int) -> float:
+            windows = (shingles - scale.stride + 1) // scale.width
+            lacking = math.floor((1 - self.min_containment) * shingles + 1e-9) // windows if windows else scale.width
+            return (scale.width - lacking) / (scale.width + lacking)
+
+        least = min(map(similarity, range(scale.shortest, scale.shortest + 10 * scale.width)))
+        if least <= 0:
+            raise ValueError(f"No number of bands makes {scale} sure to find a containment of {self.min_containment}.")
+        return 1 if least == 1 else math.ceil(math.log(self.miss_rate) / math.log1p(-(least**self.rows_per_band)))
 
 
-def _words(text: str) -> Column:
+def _words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _shingle_at(position: Column, scan: Scan) -> Column:
-    return F.xxhash64(*(F.get("words", position + offset) for offset in range(scan.shingle_words)))
+def _shingle_at(words: Column, position: Column, scan: Scan) -> Column:
+    return F.xxhash64(*(F.get(words, position + offset) for offset in range(scan.shingle_words)))
 
 
-def _shingles(scan: Scan) -> Column:
-    positions = F.sequence(F.lit(0), F.size("words") - scan.shingle_words)
-    return F.transform(positions, lambda position: _shingle_at(position, scan))
+def _shingles(words: Column, scan: Scan) -> Column:
+    """The shingles of `words` in order, or null if there are too few words for one."""
+    last = F.size(words) - scan.shingle_words
+    return F.transform(F.when(last >= 0, F.sequence(F.lit(0), last)), lambda at: _shingle_at(words, at, scan))
 
 
-def _banded_windows(rows: DataFrame, scan: Scan) -> DataFrame:
+def _buckets(rows: DataFrame, scan: Scan, scale: Scale, stride: int) -> DataFrame:
     """A row for each band of each window of `words`, with the window's first word as `position`, and the `bucket`."""
-    last = F.size("words") - scan.shingle_words
-    positions = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(scan.window_shingles)))
-    shingles = {
-        f"shingle_{index}": _shingle_at(F.least(F.col("position") + index, last), scan)
-        for index in range(scan.window_shingles)
-    }
-    windows = rows.withColumn("position", F.explode(positions)).withColumns(shingles)
-    bands = windows.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(scan.bands - 1))))
-    seeds = [F.col("band") + row * scan.bands for row in range(scan.rows_per_band)]
+    words, position = F.col("words"), F.col("position")
+    last = F.size(words) - scan.shingle_words - scale.width + 1
+    windows = rows.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))))
+    shingles = {f"shingle_{index}": _shingle_at(words, position + index, scan) for index in range(scale.width)}
+    bands = windows.withColumns(shingles).withColumn("band", F.explode(F.lit(list(range(scan.bands(scale))))))
+    seeds = [F.col("band") * scan.rows_per_band + row for row in range(scan.rows_per_band)]
     minima = (F.least(*(F.xxhash64(F.col(name).bitwiseXOR(seed)) for name in shingles)) for seed in seeds)
     return bands.select(*rows.columns, "position", F.xxhash64(*minima).alias("bucket"))
 
 
 def _template_table(spark: SparkSession, templates: Mapping[str, Sequence[str]], scan: Scan) -> DataFrame:
+    """Each `template` with its `license`, `words`, `length` in shingles, and the shingles `wanted` and `required`."""
     wordings = [(name, text) for name, texts in templates.items() for text in texts]
     if sum(len(text) for _, text in wordings) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError("These templates are too many or too long to broadcast; scan for them in several calls.")
     records = ({"template": number, "license": name, "text": text} for number, (name, text) in enumerate(wordings))
-    table = small_frame(spark, records, "template int, license string, text string").withColumn("words", _words("text"))
-    if short := table.where(F.size("words") < scan.shingle_words).first():
-        raise ValueError(f"The template '{short.text}' has fewer than {scan.shingle_words} words.")
-    return table.drop("text")
-
-
-def _matches(texts: DataFrame, templates: DataFrame, scan: Scan) -> DataFrame:
-    """A `match` for each collision that the text around it bears out, with the span of the shingles held."""
-    index = _banded_windows(templates, scan).select("bucket", "template").distinct()
-    wanted = templates.select(
-        "template",
-        "license",
-        F.size("words").alias("length"),
-        F.array_distinct(_shingles(scan)).alias("wanted"),
+    table = small_frame(spark, records, "template int, license string, text string").withColumns(
+        {"words": _words("text"), "phrases": F.transform(F.regexp_extract_all("text", F.lit(r"\{([^}]*)\}")), _words)}
+    )
+    fewest = scan.scales[0].shortest + scan.shingle_words - 1
+    if short := table.where(F.size("words") < fewest).first():
+        raise ValueError(f"The template '{short.text}' has fewer than {fewest} words.")
+    required = F.flatten(F.array_compact(F.transform("phrases", lambda phrase: _shingles(phrase, scan))))
+    return table.select(
+        *("template", "license", "words"),
+        (F.size("words") - scan.shingle_words + 1).alias("length"),
+        F.array_distinct(_shingles(F.col("words"), scan)).alias("wanted"),
+        F.array_distinct(required).alias("required"),
+    )
+
+
+def _marked_blocks(texts: DataFrame, templates: DataFrame, scan: Scan) -> DataFrame:
+    """Per document with collisions, the `blocks` that a match through one of them can reach, each once per template."""
+    hits, worded = [], texts.select("doc_id", _words("text").alias("words"))
+    for scale, too_long in zip(scan.scales, [*(each.shortest for each in scan.scales[1:]), math.inf]):
+        own = templates.where(F.col("length").between(scale.shortest, too_long - 1))
+        index = _buckets(own, scan, scale, stride=1).select("bucket", "template", "length").distinct()
+        collisions = _buckets(worded, scan, scale, scale.stride).join(F.broadcast(index), "bucket")
+        hits.append(collisions.selectExpr("doc_id", "template", "length", "int(position div length) as block"))
+    neighbours = F.expr("explode(sequence(greatest(block - 1, 0), block + 1))")
+    reached = reduce(DataFrame.union, hits).withColumn("block", neighbours)
+    block = F.expr("struct(template, length, block * length as first)")
+    return reached.distinct().groupBy("doc_id").agg(F.collect_list(block).alias("blocks"))
+
+
+def _held_shingles(marked: DataFrame, templates: DataFrame, scan: Scan) -> DataFrame:
+    """Each `position` in the blocks of a text where a `shingle` of the block's template stands."""
+
+    def excerpt(block: Column) -> Column:
+        return block.withField("words", F.slice("words", block["first"] + 1, block["length"] + scan.shingle_words - 1))
+
+    blocks = marked.withColumn("words", _words("text")).select("doc_id", F.inline(F.transform("blocks", excerpt)))
+    shingles = blocks.select("*", F.posexplode(_shingles(F.col("words"), scan)).alias("offset", "shingle"))
+    flagged = F.transform("wanted", lambda each: F.struct(each, F.array_contains("required", each).cast("int")))
+    wanted = templates.select("template", F.inline(flagged).alias("shingle", "is_required"))
+    held = shingles.join(F.broadcast(wanted), ["template", "shingle"])
+    return held.selectExpr("doc_id", "template", "length", "shingle", "is_required", "first + offset as position")
+
+
+def _best_stretches(held: DataFrame, templates: DataFrame, scan: Scan) -> DataFrame:
+    """Per document and template, the `match` with the highest containment, if any is high enough.
+
+    A stretch slides along the text. An occurrence starts to count once it is the first of its shingle inside, and
+    stops when it leaves. The best stretch can be taken to begin at one, so the count is read just before each leaves.
+    """
+    pair = ("doc_id", "template")
+    previous = F.lag("position").over(Window.partitionBy(*pair, "shingle").orderBy("position"))
+    enters = F.greatest(previous, F.col("position") - F.col("length")) + 1
+    so_far = Window.partitionBy(*pair).orderBy("start", F.desc("change")).rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (
+        held.repartition(*pair)
+        .withColumn("enters", enters)
+        .selectExpr("*", "stack(2, enters, 1, position, -1) as (start, change)")
+        .select(
+            *(*pair, "start", "change"),
+            F.sum("change").over(so_far).cast("int").alias("n_shingles"),
+            F.sum(F.col("change") * F.col("is_required")).over(so_far).alias("n_required"),
+            (F.max("position").over(so_far) + scan.shingle_words).alias("end"),
+        )
+        .where("change = -1")
     )
-    windows = _banded_windows(texts.select("doc_id", _words("text").alias("words")), scan)
-    hits = windows.join(F.broadcast(index), "bucket").join(F.broadcast(wanted), "template")
-
-    reach = F.col("length") + scan.window_shingles
-    first = F.greatest(F.col("position") - reach, F.lit(0))
-    # A hit is copied when it leaves generated code, so it takes along only the words around its window.
-    hits = hits.withColumn("words", F.slice("words", first + 1, F.col("position") + reach + scan.shingle_words - first))
-    hits = hits.withColumn("around", _shingles(scan)).withColumn("held", F.array_intersect("around", "wanted"))
-    containment = F.size("held") / F.size("wanted")
-    start, last = (first + F.array_position("around", F.try_element_at("held", F.lit(end))) - 1 for end in (1, -1))
-    match = F.struct(
-        containment.alias("containment"),
-        F.size("held").alias("n_shingles"),
-        "license",
-        start.alias("start"),
-        (last + scan.shingle_words).alias("end"),
+    sizes = templates.selectExpr("template", "license", "size(wanted) as n_wanted", "size(required) as n_required")
+    measured = stretches.join(F.broadcast(sizes), ["template", "n_required"]).withColumns(
+        {"containment": F.expr("n_shingles / n_wanted"), "evidence": F.expr("n_shingles - (n_wanted - n_shingles)")}
     )
-    # Unlike a filter, a generator is not pushed into the join, where the shingles would be worked out twice.
-    return hits.select("doc_id", F.explode(F.when(containment >= scan.min_containment, F.array(match))).alias("match"))
+    match = F.struct("evidence", "containment", "n_shingles", "license", "start", "end")
+    best = F.max_by(match, F.struct("evidence", "end", -F.col("start")))
+    return measured.where(F.col("containment") >= scan.min_containment).groupBy(*pair).agg(best.alias("match"))
 
 
-def _unrivalled(matches: Column) -> Column:
-    """The matches that no better one overlaps. Related licences, such as two versions, share most of their wording."""
+def _reported(matches: Column) -> Column:
+    """Of the matches that no stronger one overlaps, each licence's best. Related licences share much wording."""
 
     def beats(rival: Column, match: Column) -> Column:
-        merit, rival_merit = (F.array(one["containment"], one["n_shingles"]) for one in (match, rival))
-        return (rival_merit > merit) & (rival["start"] < match["end"]) & (match["start"] < rival["end"])
+        overlaps = (rival["start"] < match["end"]) & (match["start"] < rival["end"])
+        return overlaps & (rival["evidence"] > match["evidence"])
 
-    return F.filter(matches, lambda match: ~F.exists(matches, lambda rival: beats(rival, match)))
+    ranked = F.sort_array(F.filter(matches, lambda match: ~F.exists(matches, lambda rival: beats(rival, match))), False)
+    return F.filter(ranked, lambda match, place: F.array_position(ranked["license"], match["license"]) == place + 1)
 
 
 def scan_licenses(
@@ -133,16 +187,18 @@ def scan_licenses(
 ) -> DataFrame:
     """For every document: `doc_id`, the sorted names of its `licenses`, and their `matches`, best first.
 
-    `templates` gives the wordings of each licence. Words are runs of letters and digits, in lower case, so
-    punctuation and line breaks do not matter. Each licence is reported with its best match: its `containment`, the
-    `n_shingles` held, and its `start` and exclusive `end` in words. Of equal matches, the last is taken.
+    `templates` gives the wordings of each licence, with the phrases that are required, such as name and version, in
+    braces. Words are runs of letters and digits, in lower case, so punctuation and line breaks do not matter.
+
+    Each licence is reported with its best match: its `containment`, the `n_shingles` held, its `start` and exclusive
+    `end` in words, and its `evidence`, the shingles held less those lacking. Where matches overlap, the one with more
+    evidence wins, so a wording beats one that it contains. Of equal matches, the last is taken.
 
-    A null or empty text, or one shorter than a shingle, has no licences. For other odd rows, see `corpus`.
+    A null or empty text, or one shorter than a window, has no licences. For other odd rows, see `corpus`.
     """
-    texts = texts_by_id(docs)
-    found = _matches(texts, _template_table(docs.sparkSession, templates, scan), scan)
-    best = found.groupBy("doc_id", "match.license").agg(F.max("match").alias("match")).drop("license")
+    texts, table = texts_by_id(docs), _template_table(docs.sparkSession, templates, scan)
+    marked = texts.join(stage(_marked_blocks(texts, table, scan)).hint("shuffle_hash"), "doc_id")
+    best = _best_stretches(_held_shingles(marked, table, scan), table, scan).drop("template")
     everyone = best.unionByName(texts.select("doc_id"), allowMissingColumns=True)
-    gathered = everyone.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
-    matches = F.sort_array(_unrivalled(F.col("matches")), asc=False)
-    return gathered.select("doc_id", F.sort_array(matches["license"]).alias("licenses"), matches.alias("matches"))
+    gathered = everyone.groupBy("doc_id").agg(_reported(F.collect_list("match")).alias("matches"))
+    return gathered.select("doc_id", F.sort_array("matches.license").alias("licenses"), "matches")

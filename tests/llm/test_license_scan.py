@@ -1,6 +1,10 @@
+import re
+from itertools import pairwise
+from random import Random
+
 import pytest
 
-from hazecast.llm.license_scan import Scan, scan_licenses
+from hazecast.llm.license_scan import Scale, Scan, scan_licenses
 from hazecast.llm.license_templates import TEMPLATES
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
@@ -21,7 +25,7 @@ def test_every_template_is_found_at_every_alignment_and_only_itself(spark, pytho
     assert [(match["containment"], match["start"]) for match in best] == [(1, before) for _, _, before in cases]
 
 
-@pytest.mark.parametrize("scan", [Scan(), Scan(window_shingles=2, rows_per_band=2)])
+@pytest.mark.parametrize("scan", [Scan(3), Scan(3, scales=(Scale(30, width=6, stride=3),), rows_per_band=2)])
 def test_containment_is_exact_and_local(spark, scan):
     words = prose(1, 32).split()
     texts = {
@@ -39,6 +43,59 @@ def test_containment_is_exact_and_local(spark, scan):
     }
 
 
+def shingles_of(text: str) -> list[tuple[str, str]]:
+    return list(pairwise(re.findall(r"[a-z0-9]+", text.lower())))
+
+
+def sliding_containment(template: str, text: str) -> float:
+    wanted, held = shingles_of(template), shingles_of(text)
+    required = {shingle for phrase in re.findall(r"\{(.*?)\}", template, re.S) for shingle in shingles_of(phrase)}
+    stretches = (set(held[start : start + len(wanted)]) for start in range(len(held)))
+    return max((len(own & set(wanted)) for own in stretches if required <= own), default=0) / len(set(wanted))
+
+
+def test_reflowed_and_edited_full_texts_match_a_sliding_window(spark):
+    names = ("Apache-2.0", "MIT", "BSD-3-Clause", "GPL-3.0", "ISC")
+    templates, texts, expected = {name: [max(TEMPLATES[name], key=len)] for name in names}, {}, {}
+    for key, (name, [template]) in enumerate(list(templates.items()) * 30):
+        random, words = Random(key), template.split()
+        for _ in range(len(words) * (key % 14) // 100):
+            place = random.randrange(len(words))
+            words[place : place + 1] = random.choice([[], ["quux"], [words[place], "zorp"], words[place - 2 : place]])
+        reflowed = "".join(word + random.choice([" ", " ", "\n# "]) for word in words)
+        texts[key] = f"{prose(key, key)} {reflowed}{prose(-key, key % 5)}"
+        containment = sliding_containment(template, texts[key])
+        expected[key] = [(name, containment)] * (containment >= 0.8)
+    found = by_id(scan_licenses(documents(spark, texts), templates))
+    assert {key: [(one["license"], one["containment"]) for one in found[key]["matches"]] for key in texts} == expected
+    assert 80 < sum(map(bool, expected.values())) < 140
+
+
+def test_related_licences_are_told_apart(spark):
+    header = max(TEMPLATES["GPL-2.0"], key=len)
+    cases = {
+        header: ["GPL-2.0"],
+        header.replace("GNU General", "GNU Lesser General").replace("program", "library"): ["LGPL-2.0"],
+        header.replace("GNU General", "GNU Library General"): ["LGPL-2.0"],
+        header.replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1"): ["LGPL-2.1"],
+        header.replace("version 2} of the License", "version 1"): ["GPL-1.0"],
+        header.replace("version 2", "version 7"): [],
+        max(TEMPLATES["BSD-3-Clause"], key=len).replace("the copyright holder", "Made-Up Widgets"): ["BSD-3-Clause"],
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    }
+    assert licenses(scan_licenses(documents(spark, dict(enumerate(cases))))) == dict(enumerate(cases.values()))
+
+
+def test_a_template_must_stand_together_and_may_be_very_long(spark):
+    short, long = prose(1, 40).split(), prose(2, 20_000)
+    scattered = " ".join(word for start in range(0, 40, 4) for word in [*short[start : start + 5], "quux zorp quux"])
+    templates = {"Short": [" ".join(short)], "Long": [long]}
+    found = by_id(scan_licenses(documents(spark, {1: scattered, 2: f"a b {long}"}), templates))
+    assert found[1]["matches"] == []
+    assert [(each["containment"], each["start"], each["end"]) for each in found[2]["matches"]] == [(1, 2, 20_002)]
+
+
 def test_a_document_can_state_several_licences(spark):
     texts = {1: "Under the MIT License or the Apache License, Version 2.0.", 2: "A license to drive; rights reserved."}
     assert licenses(scan_licenses(documents(spark, texts))) == {1: ["Apache-2.0", "MIT"], 2: []}
