@@ -1,5 +1,7 @@
 """An FM-index (Ferragina and Manzini, 2000) over integer symbols that answers many searches side by side."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from hazecast.llm.arrays import offsets_of
@@ -7,18 +9,24 @@ from hazecast.llm.suffix_sorting import suffix_ranks, terminated
 
 
 class _BitVector:
-    """Bits that can be counted in constant time. A block holds 32 of them below the number of ones before them."""
+    """Bits that can be counted in constant time, for a quarter more space.
+
+    The count of ones is sampled in full every 65,536 bits, and in 16 bits from there to each word of 64.
+    """
 
     def __init__(self, bits: np.ndarray):
         packed = np.packbits(bits, bitorder="little")
-        words = np.concatenate([packed, np.zeros(4 - len(packed) % 4, np.uint8)]).view("<u4")
-        ones = offsets_of(np.bitwise_count(words))
-        self._blocks = (ones[:-1] << 32) | words
+        self._words = np.concatenate([packed, np.zeros(8 - len(packed) % 8, np.uint8)]).view("<i8")
+        ones = offsets_of(np.bitwise_count(self._words.view(np.uint64)))
+        self._coarse = ones[:-1:1024].copy()
+        self._fine = (ones[:-1] - self._coarse[np.arange(len(self._words)) >> 10]).astype(np.uint16)
         self.zeros = len(bits) - int(ones[-1])
+        self.nbytes = self._words.nbytes + self._coarse.nbytes + self._fine.nbytes
 
     def ones_before(self, places: np.ndarray) -> np.ndarray:
-        blocks = self._blocks.take(places >> 5)
-        return (blocks >> 32) + np.bitwise_count((blocks << (64 - (places & 31))).view(np.uint64))
+        words = places >> 6
+        inside = np.bitwise_count((self._words.take(words) << (64 - (places & 63))).view(np.uint64))
+        return self._coarse.take(words >> 10) + (self._fine.take(words) + inside)
 
 
 class WaveletTree:
@@ -31,6 +39,7 @@ class WaveletTree:
             bits = (values & (1 << digit)) != 0
             self._levels.append((digit, _BitVector(bits)))
             values = np.concatenate([values.compress(~bits), values.compress(bits)])
+        self.nbytes = sum(bits.nbytes for _, bits in self._levels)
 
     def descend(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Follow `places` to the leaves of `values`: where the leaf starts, plus how often the value came before."""
@@ -40,58 +49,50 @@ class WaveletTree:
             places = zeros + ((values >> digit) & 1) * (ones + bits.zeros - zeros)
         return places
 
-    def minimum(self, intervals: np.ndarray) -> np.ndarray:
-        """The least value in each non-empty interval, given as a row of starts and a row of ends."""
-        least = np.zeros(intervals.shape[1], np.int64)
-        for digit, bits in self._levels:
-            ones = bits.ones_before(intervals)
-            zeros = intervals - ones
-            forced = (zeros[0] == zeros[1]).astype(np.int64)
-            intervals = zeros + forced * (ones + bits.zeros - zeros)
-            least |= forced << digit
-        return least
+
+class Matches(NamedTuple):
+    """For each search, the length matched, and the rank of the first and the number of suffixes that start so."""
+
+    lengths: np.ndarray
+    ranks: np.ndarray
+    occurrences: np.ndarray
 
 
 class FmIndex:
     """An index of the rows of a ragged array of symbols 0, 1, 2, ..., each of which occurs.
 
-    It keeps neither the text nor a plain suffix array. One wavelet tree holds the Burrows-Wheeler transform, for
-    backward search, and another the positions of the suffixes, to tell where a match first occurs.
+    It keeps neither the text nor any suffix positions: only the Burrows-Wheeler transform in a wavelet tree and one
+    number per symbol. Equal strings are told by reaching the same interval of ranks.
     """
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray):
         text, places = terminated(symbols, offsets)
-        ranks, terminators = suffix_ranks(text), len(offsets) - 1
-        preceding, positions = np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
-        preceding[ranks[places + 1]] = symbols + 1
-        positions[ranks[places]] = np.arange(len(symbols))
-        self._size, self._preceding, self._positions = len(text), WaveletTree(preceding), WaveletTree(positions)
+        preceding = np.zeros(len(text), np.int64)
+        preceding[suffix_ranks(text)[places + 1]] = symbols + 1
+        self._size, self._preceding = len(text), WaveletTree(preceding)
 
-        self._smaller = terminators + offsets_of(np.bincount(symbols))
-        alphabet = np.arange(len(self._smaller) - 1)
-        self._leaf_shifts = self._smaller[:-1] - self._preceding.descend(alphabet + 1, np.zeros_like(alphabet))
+        smaller = len(offsets) - 1 + offsets_of(np.bincount(symbols))[:-1]
+        alphabet = np.arange(len(smaller))
+        self._leaf_shifts = (smaller - self._preceding.descend(alphabet + 1, np.zeros_like(alphabet))).astype(np.int32)
+        self.nbytes = self._preceding.nbytes + self._leaf_shifts.nbytes
 
     def _extend(self, intervals: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """One step of backward search: the suffixes that are a symbol followed by a suffix of its interval."""
         return self._preceding.descend(symbols + 1, intervals) + self._leaf_shifts[symbols]
 
-    def matching_statistics(self, stream: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """The length of the longest string before each of `ends` that also starts earlier, up to positive `limits`.
+    def matching_statistics(self, stream: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> Matches:
+        """The longest string before each of `ends` that also occurs elsewhere, up to `limits` symbols.
 
         `stream` is the indexed symbols, read again, and no limit reaches beyond the start of its row.
         """
-        lengths, searches = np.zeros(len(ends), np.int64), np.arange(len(ends))
-        starts, counts = ends - 1, np.full(len(ends), self._size)
-        intervals = self._smaller[stream[starts] + np.array([[0], [1]])]
+        lengths, matched = np.zeros(len(ends), np.int64), np.repeat([[0], [self._size]], len(ends), axis=1)
+        searches, depth = np.flatnonzero(limits > 0), 0
         while len(searches):
-            # A string always finds itself. As long as no occurrence drops out, the earlier one is still among them.
-            found = intervals[1] - intervals[0]
-            matched = found > 1
-            doubtful = np.flatnonzero(matched & (found < counts))
-            matched[doubtful] = self._positions.minimum(intervals.take(doubtful, axis=1)) < starts[doubtful]
-            lengths[searches] += matched
-
-            going = np.flatnonzero(matched & (lengths[searches] < limits[searches]))
-            searches, starts, counts = searches[going], starts[going] - 1, found[going]
-            intervals = self._extend(intervals.take(going, axis=1), stream[starts])
-        return lengths
+            depth += 1
+            intervals = self._extend(matched.take(searches, axis=1), stream[ends[searches] - depth])
+            # A string always finds itself.
+            found = np.flatnonzero(intervals[1] - intervals[0] > 1)
+            searches = searches[found]
+            lengths[searches], matched[:, searches] = depth, intervals.take(found, axis=1)
+            searches = searches[limits[searches] > depth]
+        return Matches(lengths, matched[0], matched[1] - matched[0])

@@ -6,9 +6,9 @@ occurs once cannot hold a repeat and stays where it is. The others are sent to t
 text index finds the repeats exactly. Hashes only route; they never decide.
 
 No shard takes more than about a set number of passages, so a common anchor is dealt into several. Each of them marks
-its own repeats and hands only its first occurrences on to the next round. There they are routed again, by longer cores,
+its own repeats and hands only its first occurrences on to the next pass. There they are routed again, by longer cores,
 which part the passages that merely shared a short one. The longest core is the whole window, so from then on every
-round divides what is left of an anchor by the size of a shard.
+pass divides what is left of an anchor by the size of a shard.
 """
 
 from collections.abc import Callable, Sequence

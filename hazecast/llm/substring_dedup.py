@@ -1,8 +1,8 @@
 """Removing repeated word sequences with an FM-index per shard.
 
 Each shard from `repeats` is indexed by its words. Its passages are then streamed through the index backwards, which
-gives their matching statistics: how far back from a word the text agrees with some earlier text. Every stretch of
-at least a window's length is reported.
+gives their matching statistics: how far back from a word the text agrees with some other text. Every stretch of at
+least a window's length is reported, except for the first in the stream to reach its interval of the index.
 """
 
 import numpy as np
@@ -16,19 +16,32 @@ from hazecast.llm.repeats import CROWD, WORDS, remove_repeats
 from hazecast.llm.words import split_words
 
 
+def _visitors(keys: np.ndarray, matched: np.ndarray) -> np.ndarray:
+    """For the first search to reach a key, how many do; 0 for the later ones. One that is not `matched` is alone."""
+    visitors, searches = (~matched).astype(np.int64), np.flatnonzero(matched)
+    _, firsts, counts = np.unique(keys[searches], return_index=True, return_counts=True)
+    visitors[searches[firsts]] = counts
+    return visitors
+
+
 def repeated_sequences(passages: pa.Array, length: int) -> np.ndarray:
     """Marks each sequence of `length` words that also starts earlier."""
     words, offsets = split_words(passages)
     stream = words.dictionary_encode().indices.to_numpy().astype(np.int64)
     index, sizes = FmIndex(stream, offsets), np.diff(offsets)
     windows = sizes - length + 1
-    starts = ranges(offsets[:-1], windows)
 
-    # One search from its end settles a passage that is repeated as a whole. Other windows get a search of their own.
-    matched_from = offsets[1:] - index.matching_statistics(stream, offsets[1:], sizes)
-    repeated = starts >= np.repeat(matched_from, windows)
-    ends = starts[~repeated] + length
-    repeated[~repeated] = index.matching_statistics(stream, ends, np.full(len(ends), length)) == length
+    # One search from its end settles a passage that an earlier one equals.
+    whole = index.matching_statistics(stream, offsets[1:], sizes)
+    copies = _visitors((whole.ranks << 32) | sizes, whole.lengths == sizes)
+    # A second settles that earlier one, if the words that all its windows share occur nowhere but in its copies.
+    shared = np.maximum(length - windows + 1, 0) * (copies > 0)
+    core = index.matching_statistics(stream, offsets[:-1] + length, shared)
+    is_open = np.repeat((copies > 0) & (core.lengths == shared) & (core.occurrences > copies), windows)
+
+    repeated, ends = np.repeat(copies == 0, windows), ranges(offsets[:-1], windows)[is_open] + length
+    found = index.matching_statistics(stream, ends, np.full(len(ends), length))
+    repeated[is_open] = _visitors(found.ranks, found.lengths == length) == 0
     return repeated
 
 

@@ -1,13 +1,16 @@
+import pickle
+from itertools import chain
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hazecast.llm.arrays import offsets_of
 from hazecast.llm.fm_index import FmIndex, WaveletTree
-from hazecast.llm.substring_dedup import remove_repeated_words
+from hazecast.llm.substring_dedup import remove_repeated_words, repeated_sequences
 from tests.llm import brute_force as slow
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, spans_of
 
@@ -23,26 +26,39 @@ def assert_like_brute_force(frame, texts, window):
 
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=100))
-def test_a_wavelet_tree_counts_values_and_finds_minima(values):
-    tree, places = WaveletTree(np.array(values)), np.arange(len(values) + 1)
-    leaves = tree.descend(np.array(values[0]), places)
-    assert list(leaves - leaves[0]) == [values[:place].count(values[0]) for place in places]
-    tails = np.array([places[:-1], np.full(len(values), len(values))])
-    assert list(tree.minimum(tails)) == [min(values[place:]) for place in places[:-1]]
+def test_a_wavelet_tree_counts_values(values):
+    values = np.tile(values, 1 + 140_000 // len(values) * (len(values) % 10 == 0))
+    leaves = WaveletTree(values).descend(values[0], np.arange(len(values) + 1))
+    assert (leaves - leaves[0] == offsets_of(values == values[0])).all()
 
 
 @settings(deadline=None)
 @given(st.lists(st.text("abc", min_size=1, max_size=25), min_size=1, max_size=6))
-def test_matching_statistics_are_the_longest_earlier_matches(rows):
-    text, expected = "|".join(rows), []
-    for end in (place + 1 for place, letter in enumerate(text) if letter != "|"):
-        starts = range(text.rfind("|", 0, end) + 1, end)
-        expected.append(max((end - start for start in starts if text.find(text[start:end]) < start), default=0))
+def test_matching_statistics_are_the_longest_matches_elsewhere(rows):
+    def occurrences(string: str) -> int:
+        return sum(row.startswith(string, start) for row in rows for start in range(len(row) + 1))
 
+    prefixes = [row[: end + 1] for row in rows for end in range(len(row))]
+    longest = [next(text[n:] for n in range(len(text) + 1) if occurrences(text[n:]) > 1) for text in prefixes]
     stream = np.unique(list("".join(rows)), return_inverse=True)[1]
-    limits = np.concatenate([np.arange(len(row)) + 1 for row in rows])
     index = FmIndex(stream, offsets_of(np.array([len(row) for row in rows])))
-    assert list(index.matching_statistics(stream, np.arange(len(stream)) + 1, limits)) == expected
+    found = index.matching_statistics(stream, np.arange(len(stream)) + 1, np.array([len(text) for text in prefixes]))
+    assert list(zip(found.lengths, found.occurrences)) == [(len(string), occurrences(string)) for string in longest]
+    assert len(set(zip(found.lengths, found.ranks))) == len(set(zip(longest, found.ranks))) == len(set(longest))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("ab", min_size=5, max_size=9), min_size=1, max_size=6), st.integers(1, 5), st.randoms())
+def test_a_shard_marks_exactly_the_later_occurrences(rows, length, random):
+    rows = random.choices(rows, k=8)
+    marked = repeated_sequences(pa.array(map(" ".join, rows)), length)
+    assert list(marked) == list(chain(*slow.repeated_windows(rows, length)))
+
+
+def test_the_index_is_less_than_half_the_size_of_its_text():
+    words = Random(0).choices(prose(0, 10_000).split(), k=150_000)
+    index = FmIndex(np.unique(words, return_inverse=True)[1], np.arange(0, len(words) + 1, 25))
+    assert index.nbytes < len(pickle.dumps(index)) < len(" ".join(words)) / 2
 
 
 @pytest.mark.parametrize(("window", "crowd"), [(20, 1000), (20, 3), (1, 10)])
