@@ -71,15 +71,22 @@ class ExtremeValues:
         return self.base_rate + (1 - self.base_rate) * np.exp(-np.exp(-surprise))
 
     @classmethod
-    def fit(cls, best_scores: np.ndarray, lengths: np.ndarray, labels: np.ndarray, drift: float) -> "ExtremeValues":
+    def fit(
+        cls,
+        best_scores: np.ndarray,
+        lengths: np.ndarray,
+        labels: np.ndarray,
+        drift: float,
+        weights: np.ndarray | int = 1,
+    ) -> "ExtremeValues":
         """The parameters that best explain boolean `labels` from each sequence's best score, which is 0 for none.
 
         For true log-odds that fall by `drift` per step between rare rises, theory gives a decay of 1 and a rate of
         `drift`. The search is centred there and stays there if the labels say nothing.
         """
-        scored = best_scores > 0
-        base_rate = min(_MAX_BASE_RATE, (labels[~scored].sum() + 0.5) / ((~scored).sum() + 1))
-        best_scores, lengths, labels = best_scores[scored], lengths[scored], labels[scored]
+        scored, weights = best_scores > 0, np.broadcast_to(weights, len(labels))
+        base_rate = min(_MAX_BASE_RATE, (weights[labels & ~scored].sum() + 0.5) / (weights[~scored].sum() + 1))
+        best_scores, lengths, labels, weights = (values[scored] for values in (best_scores, lengths, labels, weights))
 
         def law(deviations: tuple[float, float]) -> ExtremeValues:
             decay, rate = np.exp(np.multiply(deviations, (_LOG_DECAY_SPREAD, _LOG_RATE_SPREAD)))
@@ -89,7 +96,7 @@ class ExtremeValues:
             candidate = law(deviations)
             chances = candidate.probability(candidate.surprise(best_scores, lengths))
             # A few labels are wrong, so no single one may count as impossible.
-            return np.log(np.where(labels, chances, 1 - chances) + 1e-3).sum() - np.square(deviations).sum() / 2
+            return weights @ np.log(np.where(labels, chances, 1 - chances) + 1e-3) - np.square(deviations).sum() / 2
 
         grid = np.linspace(-5, 5, 41)
         return law(max(((a, b) for a in grid[::2] for b in grid), key=log_posterior))

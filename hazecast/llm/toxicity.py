@@ -8,6 +8,8 @@ text of that length, and the significant ones add up to the document's score.
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 from operator import itemgetter
@@ -15,9 +17,10 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.llm.arrays import offsets_of, ranges
 from hazecast.llm.batches import map_portions, map_texts
 from hazecast.llm.corpus import texts_by_id
 from hazecast.llm.segments import ExtremeValues, Segment, segments_of
@@ -36,6 +39,9 @@ FOLDS = 5
 
 _CLASSES = ("toxic", "clean")
 _MIN_DRIFT = 1e-3
+_MARKS = 9
+# Weights are whole multiples of one such part, so they add up exactly in any order.
+_VOTE_PARTS = 2**20
 _RESULT = "score double, passages array<struct<start: int, end: int, log_odds: double, e_value: double, words: string>>"
 
 
@@ -95,35 +101,53 @@ class ToxicityModel:
         return map_texts(text, scan, _RESULT)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """At most `max_examples` texts with `toxic` and a `fold`. Copies are thinned out, so that they do not outvote."""
+def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """At most `max_examples` texts with `doc_id`, `toxic` and as `marks` the least hashes of their shingles."""
 
-    def least_shingles(texts: pa.Array) -> np.ndarray:
+    def least_shingles(texts: pa.Array) -> pa.Array:
         sets = shingles(texts, 5)
-        return np.where(sets.sizes > 0, np.append(sets.hashes.view(np.int64), 0)[sets.offsets[:-1]], 0)
+        counts = np.minimum(sets.sizes, _MARKS)
+        least = sets.hashes[ranges(sets.offsets[:-1], counts)]
+        return pa.ListArray.from_arrays(offsets_of(counts), least.view(np.int64))
 
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = texts_by_id(docs).join(F.broadcast(chosen), "doc_id")
-    labelled = labelled.withColumn("family", map_texts(F.col("text"), least_shingles, "long"))
-    place = F.row_number().over(Window.partitionBy("family", "toxic").orderBy("doc_id"))
-    distinct = labelled.withColumn("place", place).where("place = 1")
-    return distinct.select("text", "toxic", F.pmod(F.hash("family"), F.lit(FOLDS)).alias("fold"))
+    return labelled.withColumn("marks", map_texts(F.col("text"), least_shingles, "array<long>"))
+
+
+@contextmanager
+def training_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Iterator[DataFrame]:
+    """Every text of the sample, with `toxic`, a `fold` and a `weight` that keeps copies from outvoting other texts.
+
+    A text has as many copies as share the median one of its marks, and they divide one vote among them. A footer holds
+    few of a text's marks, so it takes nothing from the text's vote. Copies also share their fold.
+    """
+    with staged(_sample(docs, labels, max_examples)) as sample:
+        marks = sample.select("doc_id", "toxic", F.explode("marks").alias("mark"))
+        shared = marks.groupBy("toxic", "mark").count().where("count > 1")
+        holders = marks.join(F.broadcast(shared), ["toxic", "mark"], "left").fillna({"count": 1})
+        vote = F.ceil(_VOTE_PARTS / F.median("count")) / _VOTE_PARTS
+        votes = holders.groupBy("doc_id").agg(vote.alias("weight")).where("weight < 1")
+        with staged(votes) as shared_votes:
+            fold = F.pmod(F.hash(F.get("marks", 0)), F.lit(FOLDS)).alias("fold")
+            weighed = sample.join(F.broadcast(shared_votes), "doc_id", "left").fillna({"weight": 1.0})
+            yield weighed.select("text", "toxic", fold, "weight")
 
 
 def _token_counts(examples: DataFrame) -> DataFrame:
-    """Per `token`, its `toxic` and `clean` counts in each fold. A word counts once per document."""
+    """Per `token`, its `toxic` and `clean` counts in each fold. A word counts once per document, at its weight."""
 
     def word_lists(texts: pa.Array) -> pa.Array:
         words, offsets = _words(texts)
         return pa.ListArray.from_arrays(offsets, words.cast(pa.string()))
 
     listed = examples.withColumn("words", map_texts(F.col("text"), word_lists, "array<string>"))
-    words = listed.select("toxic", "fold", F.explode(F.array_distinct("words")).alias("word"))
+    words = listed.select("toxic", "fold", "weight", F.explode(F.array_distinct("words")).alias("word"))
     cells = {
-        f"{name}_{fold}": F.count_if((F.col("toxic") == (name == "toxic")) & (F.col("fold") == fold))
+        f"{name}_{fold}": F.expr(f"sum(if(toxic = {name == 'toxic'} and fold = {fold}, weight, 0))")
         for name in _CLASSES
         for fold in range(FOLDS)
     }
@@ -144,7 +168,8 @@ class _Counts:
     vocabulary: int
 
     @classmethod
-    def collect(cls, counts: DataFrame, max_tokens: int) -> "_Counts":
+    def collect(cls, counts: DataFrame) -> "_Counts":
+        """Tokens are tested where they lie, and all that any of the lexicons could hold are fetched."""
         sums = (F.array(*(F.sum(F.col(name)[fold]) for fold in range(FOLDS))) for name in _CLASSES)
         *totals, vocabulary = counts.where(F.col("token").endswith(" ")).agg(*sums, F.count("*")).first()
         totals = np.array([[count or 0 for count in by_fold] for by_fold in totals])
@@ -152,9 +177,24 @@ class _Counts:
         all_toxic, all_clean = map(float, totals.sum(axis=1))
         toxic, clean = (sum(F.col(name)[fold] for fold in range(FOLDS)) for name in _CLASSES)
         leaning = counts.where((toxic > 1) & (toxic * all_clean > 2 * clean * all_toxic))
-        table = leaning.orderBy(toxic.desc(), "token").limit(max_tokens).toArrow()
-        by_class = [pc.list_flatten(table[name]).to_numpy().reshape(-1, FOLDS) for name in _CLASSES]
-        return cls(table["token"].to_pylist(), np.stack(by_class, axis=1), totals, vocabulary)
+
+        def of(rows: pa.RecordBatch | pa.Table) -> _Counts:
+            by_class = [pc.list_flatten(rows[name]).to_numpy().reshape(-1, FOLDS) for name in _CLASSES]
+            return cls(rows["token"].to_pylist(), np.stack(by_class, axis=1), totals, vocabulary)
+
+        def promising(batch: pa.RecordBatch) -> dict:
+            passing = batch.filter(np.any(list(map(of(batch)._promising, (None, *range(FOLDS)))), axis=0))
+            return dict(zip(passing.column_names, passing.columns))
+
+        return of(map_portions(leaning, promising, leaning.schema.toDDL(), "token").toArrow())
+
+    def _without(self, left_out: int | None) -> tuple[np.ndarray, np.ndarray]:
+        folds = np.arange(FOLDS) != left_out
+        return self.counts[..., folds].sum(axis=-1), self.totals[..., folds].sum(axis=-1)
+
+    def _promising(self, left_out: int | None) -> np.ndarray:
+        counts, totals = self._without(left_out)
+        return self._weigh(counts, totals)[1] if totals.all() else np.zeros(len(counts), bool)
 
     def _weigh(self, counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log-odds of pairs of a toxic and a clean count, and whether they are large and significant."""
@@ -169,12 +209,9 @@ class _Counts:
 
         A stem is judged without the most frequent of its longer tokens, so it is kept only if it speaks for more.
         """
-        folds = np.arange(FOLDS) != left_out
-        counts, totals = self.counts[..., folds].sum(axis=-1), self.totals[..., folds].sum(axis=-1)
-        if not totals.all():
-            return Lexicon({}, _MIN_DRIFT)
+        counts, totals = self._without(left_out)
         kept, largest_below, surplus_below = {}, defaultdict(lambda: np.zeros(2)), defaultdict(float)
-        promising = np.flatnonzero(self._weigh(counts, totals)[1])
+        promising = np.flatnonzero(self._promising(left_out))
         for index in sorted(promising, key=lambda index: -len(self.tokens[index])):
             token, own = self.tokens[index], counts[index]
             log_odds, significant = self._weigh(own - largest_below[token], totals)
@@ -198,30 +235,29 @@ def _held_out_scores(examples: DataFrame, lexicons: list[Lexicon]) -> pa.Table:
             found = lexicons[fold].segments(words, offsets)
             best[folds == fold] = [max((segment.score for segment in segments), default=0) for segments in found]
             lengths[folds == fold] = np.diff(offsets)
-        return {"best": best, "length": lengths, "toxic": batch["toxic"]}
+        return {"best": best, "length": lengths, "toxic": batch["toxic"], "weight": batch["weight"]}
 
-    scores = map_portions(examples, score, "best double, length long, toxic boolean", "text").toArrow()
+    scores = map_portions(examples, score, "best double, length long, toxic boolean, weight double", "text").toArrow()
     return scores.sort_by([(name, "ascending") for name in scores.column_names])
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 50_000, max_tokens: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_examples: int = 50_000) -> ToxicityModel:
     """Learn from the documents that `labels`, a table of `doc_id` and `toxic` (0 or 1), marks.
 
-    The sample is the `max_examples` labelled documents with the lowest hashes of their ids, and the lexicon is chosen
-    among the `max_tokens` most frequent tokens that lean to the toxic side. The extreme-value law is fitted by
-    cross-validation, so it allows for the lexicon's own mistakes.
+    The sample is the `max_examples` labelled documents with the lowest hashes of their ids; it also bounds all that is
+    broadcast. Every text of it counts, and every token that passes the test enters the lexicon. The extreme-value law
+    is fitted by cross-validation, so it allows for the lexicon's own mistakes.
 
     Null labels and labels of unknown documents are ignored, and a document with both labels is toxic. Without
     examples of both kinds, the model finds nothing toxic. For other odd rows, see `corpus`.
     """
-    with staged(_examples(docs, labels, max_examples)) as examples:
+    with training_examples(docs, labels, max_examples) as examples:
         with staged(_token_counts(examples)) as token_counts:
-            counts = _Counts.collect(token_counts, max_tokens)
+            counts = _Counts.collect(token_counts)
         held_out = _held_out_scores(examples, [counts.lexicon(left_out=fold) for fold in range(FOLDS)])
     lexicon = counts.lexicon()
-    return ToxicityModel(lexicon, ExtremeValues.fit(*(column.to_numpy() for column in held_out.columns), lexicon.drift))
+    *judged, weights = (column.to_numpy() for column in held_out.columns)
+    return ToxicityModel(lexicon, ExtremeValues.fit(*judged, lexicon.drift, weights))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5) -> DataFrame:

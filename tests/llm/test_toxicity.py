@@ -1,3 +1,5 @@
+import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -7,9 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hazecast.llm.segments import ExtremeValues, segments_of
-from hazecast.llm.toxicity import drop_toxic, fit_toxicity
+from hazecast.llm.toxicity import drop_toxic, fit_toxicity, training_examples
 from hazecast.runtime import small_frame
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import by_id, documents, edited, prose
 
 # Made-up insults.
 INSULTS = ["wyxz", "cyzzy", "jyxqer", "jyxqing", "jyxqed"]
@@ -76,6 +78,39 @@ def test_each_toxic_passage_of_a_long_text_is_found(spark, model):
     assert [result[key]["score"] >= 0.5 for key in texts] == [True, False, True, False]
 
 
+def test_texts_that_share_a_footer_all_count_and_copies_divide_one_vote(spark):
+    texts = {key: f"{prose(key, 300)}\n{prose(-1, 12)}" for key in range(2, 1002)}
+    texts |= {-key: "copy " + edited(prose(0, 300), key, key % 2) for key in range(1, 501)}
+    with training_examples(documents(spark, texts), labels(spark, ((key, 0) for key in texts)), 5000) as examples:
+        weights = examples.toPandas()
+    is_copy = weights.text.str.startswith("copy ")
+    assert list(weights.weight[~is_copy]) == [1] * 1000
+    assert is_copy.sum() == 500 and weights.weight[is_copy].sum() == pytest.approx(1, abs=0.05)
+
+
+def test_lexicon_and_scores_match_a_plain_version(spark):
+    # No two of these share a stem, so the lexicon holds whole words only.
+    insults, random = ["wyxz", "cyzzy", "jyxq"], Random(0)
+    texts = {key: " ".join([prose(key, 30), *random.choices(insults, k=2 * (key % 6 == 0))]) for key in range(300)}
+    texts[1] += " wyxz"
+    model = fit_toxicity(documents(spark, texts), labels(spark, ((key, int(key % 6 == 0)) for key in texts)))
+
+    toxic, every = (Counter(word for key in range(0, 300, step) for word in set(texts[key].split())) for step in (6, 1))
+    clean = every - toxic
+    prior = 1 / (clean.total() + toxic.total())
+    log_odds = {w: math.log((toxic[w] / toxic.total() + prior) / (clean[w] / clean.total() + prior)) for w in insults}
+    drift = sum(toxic[word] / toxic.total() - clean[word] / clean.total() for word in insults)
+    assert model.lexicon.log_odds == pytest.approx({f"{word} ": value for word, value in log_odds.items()})
+    assert model.lexicon.drift == pytest.approx(drift)
+
+    law = model.law
+    for key, row in assessed(model, documents(spark, {key: texts[key] for key in range(20)})).items():
+        scores = [log_odds.get(word, -drift) for word in texts[key].split()]
+        segments = maximal_by_definition(scores, 0, len(scores))
+        expected = math.prod(law.rate * len(scores) * math.exp(-law.decay * score) for *_, score in segments)
+        assert row["score"] == pytest.approx(law.base_rate + (1 - law.base_rate) * math.exp(-expected) * bool(segments))
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     texts = {key: insulting(key, 150) if key % 2 else prose(key, 150) for key in range(5000, 5200)}
     assert by_id(drop_toxic(documents(spark, texts), model)).keys() == {key for key in texts if key % 2 == 0}
