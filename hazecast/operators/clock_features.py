@@ -5,49 +5,95 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.domain import SERIES_KEY
 from hazecast.feature_sets import HOURLY, FeatureSet
 from hazecast.functions.times import MICROS_PER_HOUR, calendar_features, epoch_micros, hours, span_number
+from hazecast.operators.scans import Running, scan
+from hazecast.operators.time_cells import CELL_ROWS, with_time_cells
+from hazecast.runtime import checkpoint
 
 BLOCK = timedelta(days=30)
 
-_BY_CLOCK = "partition by city, _block order by _micros"
+_Members = dict[str, tuple[str, str, int]]
 
 
-def _frame(farthest: int, nearest: int) -> str:
-    return f"over ({_BY_CLOCK} range between {farthest} preceding and {nearest} preceding)"
+def _in_frames(
+    readings: DataFrame, members: _Members, lookback: int, block: timedelta, changed: str, by_phase: bool
+) -> DataFrame:
+    """Add `members` and `_is_affected` from range frames. `by_phase` parts times that are not whole hours apart."""
+    ts, keys = F.col("ts"), ("city", "_block", "_phase")
 
+    def frame(farthest: int, nearest: int = 0) -> str:
+        series = f"partition by {', '.join(keys)} order by _micros"
+        return f"over ({series} range between {farthest} preceding and {nearest} preceding)"
 
-def _window_sql(kind: str, measure: str, distance: int) -> str:
-    earlier = f"first({measure}) {_frame(distance, distance)}"
-    mean = f"avg({measure}) {_frame(distance - 1, 0)}"
-    return {"lag": earlier, "change": f"{measure} - {earlier}", "rolling": mean}[kind]
+    def feature(kind: str, measure: str, step: int) -> str:
+        earlier = f"first({measure}) {frame(step * MICROS_PER_HOUR, step * MICROS_PER_HOUR)}"
+        mean = f"avg({measure}) {frame(step * MICROS_PER_HOUR - 1)}"
+        return {"lag": earlier, "change": f"{measure} - {earlier}", "rolling": mean}[kind]
+
+    own_block, last_block = (span_number(time, block) for time in (ts, ts + hours(lookback)))
+    phase = F.pmod(epoch_micros(ts), F.lit(MICROS_PER_HOUR if by_phase else 1))
+    windowed = [f"{feature(*member)} as {name}" for name, member in members.items()]
+    # The shuffle is spelt out because rows that are already partitioned by city would satisfy a window, unsplit.
+    return (
+        readings.withColumns({"_micros": epoch_micros(ts), "_phase": phase})
+        .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+        .repartition(*keys)
+        .selectExpr("*", *windowed, f"max({changed}) {frame(lookback * MICROS_PER_HOUR)} as _is_affected")
+        .where(F.col("_block") == own_block)
+    )
+
+
+def _from_running_totals(readings: DataFrame, means: _Members, lookback: int, changed: str, max_rows: int) -> DataFrame:
+    """Per city and time, the rolling `means` and `_is_affected`, from running totals at both ends of each span."""
+    ts, back = F.col("ts"), hours(F.col("back"))
+    measures, steps = ({member[field] for member in means.values()} for field in (1, 2))
+    asked = readings.withColumn("back", F.explode(F.lit(sorted({0, *steps})))).withColumn("ts", ts - back)
+    moments = asked.groupBy(*SERIES_KEY).agg(
+        F.collect_list("back").alias("backs"),
+        F.expr(f"max(if(back = 0 and {changed}, ts, null)) as changed_at"),
+        # Totals of decimals can be subtracted without losing the small difference.
+        *(F.expr(f"max(if(back = 0, try_cast({m} as decimal(27, 14)), null)) as {m}") for m in measures),
+    )
+    totals = {"last_change": Running("max", "changed_at")}
+    for m in measures:
+        totals |= {f"sum_{m}": Running("sum", m), f"n_{m}": Running("sum", f"int({m} is not null)")}
+    answers = scan(with_time_cells(checkpoint(moments), timedelta(days=1), max_rows), ["city"], "cell", "ts", totals)
+
+    def rise(total: str, step: int) -> str:
+        return f"double(sum(case back when 0 then {total} when {step} then -{total} end))"
+
+    ratios = (f"try_divide({rise(f'sum_{m}', n)}, {rise(f'n_{m}', n)}) as {name}" for name, (_, m, n) in means.items())
+    by_asker = answers.withColumn("back", F.explode("backs")).withColumn("ts", ts + back).groupBy(*SERIES_KEY)
+    return by_asker.agg((F.max("last_change") >= ts - hours(lookback)).alias("_is_affected"), *map(F.expr, ratios))
 
 
 def add_clock_features(
-    readings: DataFrame, feature_set: FeatureSet = HOURLY, block: timedelta = BLOCK, changed: str | None = None
+    readings: DataFrame,
+    feature_set: FeatureSet = HOURLY,
+    changed: str = "true",
+    block: timedelta = BLOCK,
+    block_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Append the calendar and history features to `readings`, which hold each city and time once.
 
     A lag of N hours is the value exactly N hours earlier, or null, so a missed hour shifts nothing. A rolling mean
-    covers the values after that moment, up to the row's own. With `changed`, the name of a boolean column, only the
-    rows whose features can depend on a marked row are returned.
+    covers the values after that moment, up to the row's own. Only the rows whose features can depend on a row for which
+    the SQL condition `changed` holds are returned.
 
-    A series is cut into spans of `block`, each with a copy of the hours that it looks back to. A long series therefore
-    spreads over tasks, and the result does not depend on `block`.
+    A series is cut into spans of `block`, each with a copy of the hours that it looks back to. If one holds more than
+    `block_rows`, its times lie far denser than hourly. Lags are then taken among the times that are whole hours apart,
+    and means from running totals, so that even one hour spreads over tasks. The result is the same either way.
     """
-    ts = F.col("ts")
-    own_block, last_block = (span_number(time, block) for time in (ts, ts + hours(feature_set.lookback)))
-    # The shuffle is spelt out because rows that are already partitioned by city would satisfy a window, unsplit.
-    dealt = readings.withColumn("_block", F.explode(F.sequence(own_block, last_block))).repartition("city", "_block")
-    windowed = [
-        f"{_window_sql(group.kind, measure, step * MICROS_PER_HOUR)} as {name}"
-        for group in feature_set.groups
-        for name, (measure, step) in group.members.items()
-    ]
-    is_affected = f"max({changed}) {_frame(feature_set.lookback * MICROS_PER_HOUR, 0)}" if changed else "true"
-    return (
-        dealt.withColumns({"_micros": epoch_micros(ts), **calendar_features("ts", feature_set.calendar)})
-        .selectExpr("*", *windowed, f"{is_affected} as _is_affected")
-        .where(F.col("_is_affected") & (F.col("_block") == own_block))
-        .drop("_block", "_micros", "_is_affected")
-    )
+    members = {name: (group.kind, *member) for group in feature_set.groups for name, member in group.members.items()}
+    sizes, lookback = readings.groupBy("city", span_number(F.col("ts"), block)).count(), feature_set.lookback
+    if sizes.where(F.col("count") > block_rows).isEmpty():
+        featured = _in_frames(readings, members, lookback, block, changed, by_phase=False)
+    else:
+        means = {name: member for name, member in members.items() if member[0] == "rolling"}
+        lags = {name: member for name, member in members.items() if name not in means}
+        lagged = _in_frames(readings, lags, lookback, block, changed, by_phase=True).drop("_is_affected")
+        featured = lagged.join(_from_running_totals(readings, means, lookback, changed, block_rows), list(SERIES_KEY))
+    dated = featured.where("_is_affected").withColumns(calendar_features("ts", feature_set.calendar))
+    return dated.selectExpr(*readings.columns, *feature_set.calendar, *members)

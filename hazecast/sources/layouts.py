@@ -32,6 +32,7 @@ _LAYOUTS = {
     "late_writes": by_day("written_at"),
     "polled_features": by_day("ts"),
     "streamed_features": by_day("ts"),
+    "serving_features": by_day("ts"),
     "hourly_air": by_day("ts"),
     "daily_means": by_day("reading_date"),
     "online_fields": _BY_CITY,

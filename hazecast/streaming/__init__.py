@@ -2,7 +2,8 @@
 
 Each job reads a folder of Parquet files as a stream and applies every micro-batch with the same operators as
 the batch jobs, so the two cannot drift apart. All writes are idempotent upserts, and progress is checkpointed
-beside the output: a restart replays at most one batch, which changes nothing.
+beside the output: a restart replays at most one batch, which changes nothing. The serving loop also keeps
+its recent readings in Spark's own state store; see `event_state`.
 
 By default a job takes the files that are there and stops. With `every` it keeps running.
 """

@@ -5,7 +5,10 @@ times out as a whole once no write that is on time can look back to it. A write
 which answer with their readings and store nothing.
 
 Event time is `written_at`. Only separate ticks carry it to the watermark, because Spark would silently drop a write
-that lags behind. Such a write is passed on instead, with a note of the days that the state can no longer supply.
+that lags behind. Such a write is passed on instead, with a note of the days that the state cannot supply.
+
+Only times on the full minute are kept, which bounds a day however densely a sensor reports. Any other write passes the
+state by and leaves a mark without measures, which gives its day the same note.
 """
 
 import math
@@ -16,12 +19,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hazecast.functions.names import value_array
-from hazecast.functions.times import epoch_micros, from_epoch_micros, span_number
+from hazecast.functions.times import epoch_micros, floor_day, from_epoch_micros, span_number
 
 DAY = timedelta(days=1)
 
@@ -31,6 +34,10 @@ _WRITE_FIELDS = ", ".join(f"{name} {kind}" for name, kind in _WRITE.items())
 _TIMES = ("ts", "written_at")
 
 
+def _is_kept() -> Column:
+    return epoch_micros(F.col("ts")) % (timedelta(minutes=1) // timedelta.resolution) == 0
+
+
 def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch's newest write per city and time, so that an hour rewritten without end is reduced before the shuffle.
 
@@ -45,13 +52,15 @@ def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _messages(writes: DataFrame, measures: Sequence[str], reach_days: int) -> DataFrame:
-    """What each city and `day` is sent: its writes, and calls from the days around, which have no `measures`."""
+    """What each city and `day` is sent: its writes or marks, and calls from the days around, with null `measures`."""
+    ts = F.col("ts")
     packed = writes.select(
         "city",
-        span_number(F.col("ts"), DAY).alias("day"),
-        *(epoch_micros(F.col(name)).alias(name) for name in _TIMES),
+        span_number(ts, DAY).alias("day"),
+        F.when(_is_kept(), epoch_micros(ts)).otherwise(epoch_micros(floor_day(ts)) + 1).alias("ts"),
+        epoch_micros(F.col("written_at")).alias("written_at"),
         "write_id",
-        value_array(measures).alias("measures"),
+        F.when(_is_kept(), value_array(measures)).otherwise(value_array([])).alias("measures"),
     )
     shifts = F.expr(f"if(calls, array_append(sequence({-reach_days}, {reach_days}), null), array(0))")
     return (
@@ -71,8 +80,9 @@ def with_recent_readings(
     """For each batch of a stream of `writes`, the readings within `lookback` before and after them.
 
     No write may come more than `lateness` after its `ts`. The result has the writes' key, order and `measures`, and a
-    `role`: a "new" write that now wins its city and time, a "known" one that did before, or "expired". A row of the
-    last kind only says that the day at its `ts` has left the state; that never happens to writes that come in order.
+    `role`: a "new" write that now wins its city and time, a "known" one that did before, or "absent". A row of the
+    last kind only says that the state lacks readings of the day at its `ts`, whose new writes may thus be no winners.
+    That never happens while writes come in order and on the full minute.
     """
 
     def remember(key: tuple[str, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -87,10 +97,11 @@ def with_recent_readings(
                     winners[ts] = (ts, *order, values.tolist())
                     renewed.add(ts)
 
-        answer = [(city, "new" if ts in renewed else "known", *write) for ts, write in winners.items()]
+        roles = ("absent" if not write[-1] else "new" if ts in renewed else "known" for ts, write in winners.items())
+        answer = [(city, role, *write) for role, write in zip(roles, winners.values())]
         expiry = ((day + 1) * DAY + lookback + lateness) // timedelta(milliseconds=1)
         if expiry <= state.getCurrentWatermarkMs():
-            answer.append((city, "expired", day * DAY // timedelta.resolution, 0, 0, None))
+            answer.append((city, "absent", day * DAY // timedelta.resolution, 0, 0, None))
             state.remove()
         elif renewed:
             # A day that is only called on keeps its stored timeout. Setting it again would rewrite the day.
@@ -110,10 +121,11 @@ def with_recent_readings(
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
     )
-    return answers.select(
+    unpacked = answers.select(
         "city",
         *(from_epoch_micros(F.col(name)).alias(name) for name in _TIMES),
         "write_id",
-        *(F.expr(f"nanvl(measures[{slot}], null) as {name}") for slot, name in enumerate(measures)),
+        *(F.expr(f"nanvl(get(measures, {slot}), null) as {name}") for slot, name in enumerate(measures)),
         "role",
     )
+    return unpacked.unionByName(writes.where(~_is_kept()).withColumn("role", F.lit("new")).select(unpacked.columns))

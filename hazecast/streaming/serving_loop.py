@@ -47,23 +47,24 @@ class _Publisher:
         roles = dict(rows.groupBy("role").count().collect())
         steps = []
         if "new" in roles or not self._features.exists():
-            steps.append(lambda: self._publish(self._readings(rows, roles.get("expired", 0))))
+            steps.append(lambda: self._publish(self._readings(rows, roles.get("absent", 0))))
         if "late" in roles or not self._late.exists():
             late = rows.where("role = 'late'").select(self._write_columns)
             steps.append(lambda: self._late.upsert(late.distinct(), ["write_id"]))
         run_together(self._spark, steps)
 
-    def _readings(self, rows: DataFrame, expired_days: int) -> DataFrame:
-        """The batch's new readings and those around them. Days that have left the state are read from the table."""
+    def _readings(self, rows: DataFrame, absent_days: int) -> DataFrame:
+        """The batch's new readings and those around them. Days that the state cannot supply are read from the table."""
         readings = rows.where("role in ('new', 'known')").selectExpr(*_READING, "role = 'new' as is_new")
-        if not (expired_days and self._features.exists()):
+        if not absent_days:
             return readings
-        log.warning("Writes came out of order; reading %d days of their cities from %s.", expired_days, TABLE)
-        expired, day = rows.where("role = 'expired'"), floor_day(F.col("ts"))
-        stored = self._features.read_around(expired).select(*_READING, day.alias("day"))
-        wanted = stored.join(expired.select("city", day.alias("day")), ["city", "day"], "left_semi")
-        both = readings.unionByName(wanted.selectExpr(*_READING, "false as is_new"))
-        return keep_last(both, SERIES_KEY, [*WRITE_ORDER, "is_new"])
+        if self._features.exists():
+            log.warning("Writes came out of order or off the minute; reading %d days from %s.", absent_days, TABLE)
+            absent, day = rows.where("role = 'absent'"), floor_day(F.col("ts")).alias("day")
+            stored = self._features.read_around(absent).select(*_READING, day)
+            wanted = stored.join(absent.select("city", day), ["city", "day"], "left_semi")
+            readings = readings.unionByName(wanted.selectExpr(*_READING, "false as is_new"))
+        return materialize(keep_last(readings, SERIES_KEY, [*WRITE_ORDER, "is_new"]))
 
     def _publish(self, readings: DataFrame) -> None:
         changed = add_clock_features(clip_gases(readings), changed="is_new").drop("is_new")

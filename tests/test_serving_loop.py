@@ -1,6 +1,7 @@
 """The serving loop: features by the clock, on state that expires by event time."""
 
 from datetime import datetime, timedelta
+from itertools import accumulate
 from random import Random
 from statistics import fmean
 
@@ -53,12 +54,14 @@ def state(spark, folder, **options):
     return stored.selectExpr("*", "key.city", f"key.day - {FIRST_DAY} as day")
 
 
-@pytest.mark.parametrize("block", [timedelta(days=30), timedelta(hours=7)])
-def test_a_missed_hour_shifts_no_lag_in_blocks_of_any_width(spark, block):
+@pytest.mark.parametrize("cut", [{}, {"block": timedelta(hours=7)}, {"block_rows": 5}])
+def test_a_missed_hour_shifts_no_lag_however_the_series_is_cut(spark, cut):
     aqi = {step: float(step**2) for step in [*range(10), 10.5, *range(12, 40), 34.5, *range(90, 120)]}
     readings = small_frame(spark, (write("A", step, value) for step, value in aqi.items()), SCHEMAS["live_readings"])
-    found = rows_of(add_clock_features(readings, block=block), "ts", "aqi_lag_24h", "aqi_lag_72h", "aqi_rolling_3h")
-    means = {step: fmean(value for other, value in aqi.items() if step - 3 < other <= step) for step in sorted(aqi)}
+    features = add_clock_features(readings, changed="aqi in (9, 400)", **cut)
+    found = rows_of(features, "ts", "aqi_lag_24h", "aqi_lag_72h", "aqi_rolling_3h")
+    affected = sorted(step for step in aqi if 3 <= step <= 20 + 72)
+    means = {step: fmean(value for other, value in aqi.items() if step - 3 < other <= step) for step in affected}
     assert found == [(hour(step), aqi.get(step - 24), aqi.get(step - 72), mean) for step, mean in means.items()]
 
 
@@ -98,6 +101,18 @@ def test_writes_far_behind_the_watermark_are_not_lost(spark, data_dir, caplog):
     assert "out of order" in caplog.text
 
 
+def test_an_hour_with_thousands_of_times_stays_out_of_the_state(spark, data_dir):
+    dense = [write("Hot", 30, n % 97) | {"ts": hour(30) + timedelta(microseconds=1 + n)} for n in range(4000)]
+    deliver(data_dir, "live_readings", [write("Hot", 29, 500.0), *dense, *dense[:9]], part=0)
+    deliver(data_dir, "live_readings", [write("Hot", 31, 7.0) | {"ts": dense[50]["ts"] + timedelta(hours=1)}], part=1)
+    result = stream_serving_loop(spark, data_dir, data_dir, pace=ONE_BY_ONE).toPandas().sort_values("ts")
+    values = [500, *(each["aqi"] for each in dense), 7]
+    assert list(result.aqi) == values and result.aqi_lag_1_3_6_12_24_48_72h.iloc[-1][0] == 50
+    means = [total / count for count, total in enumerate(accumulate(values), start=1)]
+    assert list(result.aqi_rolling_3_6_24_48_72h.str[0]) == pytest.approx(means, abs=1e-9)
+    assert rows_of(state(spark, data_dir).selectExpr("size(value.groupState.writes) as kept")) == [(2,)]
+
+
 def test_a_batch_stores_only_its_own_day_and_silent_cities_expire(spark, data_dir):
     busy = [write("Busy", step, 1.0, delay / 100) for step in range(200) for delay in range(30)]
     deliver(data_dir, "live_readings", [*busy, write("Silent", 5, 2.0), write("Other", 190, 3.0)], part=0)

@@ -103,7 +103,8 @@ def test_a_replaced_group_can_become_empty(spark, warehouse):
 
 
 def test_only_a_runs_own_superseded_writes_are_removed(spark, warehouse):
-    warehouse.table("t").overwrite(keyed(spark, ("a", 1, 1.0)), "earlier")
+    earlier_run = Warehouse(spark, warehouse.root)
+    earlier_run.table("t").overwrite(keyed(spark, ("a", 1, 1.0)), "earlier")
     table = warehouse.table("t")
     for tag in ("own", "current"):
         table.overwrite(keyed(spark, ("a", 2, 2.0)), tag)
