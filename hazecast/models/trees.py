@@ -21,7 +21,7 @@ from hazecast.models.families import Candidate, Effort, TreeFamily
 from hazecast.models.scaling import input_medians
 from hazecast.models.shards import load_trees
 from hazecast.models.stored import Fit
-from hazecast.runtime import cached, run_together
+from hazecast.runtime import cached, checkpoint, run_together
 
 log = logging.getLogger(__name__)
 
@@ -124,8 +124,12 @@ def training_partitions(spark: SparkSession) -> int:
 
 
 def in_training_order(rows: DataFrame) -> DataFrame:
-    """`rows` spread evenly over the training partitions, in an order that their keys alone decide."""
-    return rows.repartition(training_partitions(rows.sparkSession), *SERIES_KEY).sortWithinPartitions(*SERIES_KEY)
+    """`rows` spread evenly over the training partitions, in an order that their keys alone decide.
+
+    Their lineage is cut first. A fit runs hundreds of small queries, and each would plan the features again.
+    """
+    partitions = training_partitions(rows.sparkSession)
+    return checkpoint(rows).repartition(partitions, *SERIES_KEY).sortWithinPartitions(*SERIES_KEY)
 
 
 @contextmanager
@@ -149,8 +153,8 @@ def open_trainer(
         columns = [complete.alias("features"), F.when(has_nulls, inputs).alias("inputs")]
     else:
         columns = [_feature_vector(features, fills[labels[0]], family)]
-    dealt = in_training_order(split_rows.where("data_split != 'test'"))
-    with cached(dealt.select(*SERIES_KEY, "data_split", *labels, *weights, *columns)) as rows:
+    examples = split_rows.where("data_split != 'test'").select(*SERIES_KEY, "data_split", *labels, *weights, *columns)
+    with cached(in_training_order(examples)) as rows:
         yield TreeTrainer(rows, features, fills, family, codes)
 
 

@@ -40,6 +40,8 @@ def build_session(app_name: str = "hazecast", settings: Mapping[str, str] | None
         "spark.sql.codegen.cache.maxEntries": "5000",
         # Streams and caches run in clones of the session, which share compiled code only with one class loader.
         "spark.sql.artifact.isolation.enabled": "false",
+        # Every query and every adaptive step describes its plan to the listeners, which is slow for wide plans.
+        "spark.sql.ui.explainMode": "simple",
         # Recording the call site of every column expression takes several round trips to the JVM.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
