@@ -35,7 +35,7 @@ class Trial(NamedTuple):
 
     @property
     def params(self) -> dict[str, Any]:
-        given = {name: value for name, value in asdict(self.candidate).items() if value is not None}
+        given = {name: value for name, value in asdict(self.candidate).items() if value}
         return {**given, "trees_used": self.trees_used}
 
 

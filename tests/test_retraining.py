@@ -111,7 +111,9 @@ def test_a_restarted_daily_run_registers_no_version_twice(spark, tiny_dir, tmp_p
         assert list(
             zip(serving_now.model_name, serving_now.model_version)
         ) == [(names.iloc[0], rivals.model_version.iloc[0])]
-    assert_same_rows(output.table("readings").read(), by_sql("merge_history_live", tiny_dir))
+    merged = output.table("readings").read()
+    assert_same_rows(merged.drop("written_at", "write_id"), by_sql("merge_history_live", tiny_dir))
+    assert merged.where("(source = 'live') != (write_id is not null)").isEmpty()
 
 
 def test_a_rebuild_reruns_only_what_follows_a_change(spark, tiny_dir, tmp_path):
