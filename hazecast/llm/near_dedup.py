@@ -4,15 +4,16 @@
 2. Documents that agree in a band of registers share a bucket.
 3. Buckets are compared in tiles of a bounded size. A tile screens its pairs by their joint likelihood, verifies the
    rest on the full sets, and returns only the links that merge two groups. No pair ever becomes a row.
-4. Buckets that did not fit in one tile are by then mostly one group. Their remaining members are compared with all
-   others, tile by tile, so that no link is lost. Only this step grows faster than the input, with the number of
-   documents that resemble a crowd closely without belonging to it.
+4. Buckets that did not fit in one tile may still hold several groups. An exact prefix filter clears the members that
+   no other group can reach and divides the rest by their rarest shingles. What remains together is compared tile by
+   tile, so that no link is lost. Only that grows faster than the input, with the number of near misses of one crowd.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +27,7 @@ from hazecast.llm.arrays import changes, flat_bytes, offsets_of, ranges
 from hazecast.llm.batches import map_groups, map_portions
 from hazecast.llm.components import connected_components, relabel
 from hazecast.llm.corpus import texts_by_id, without
+from hazecast.llm.prefix_filter import neighbourhoods
 from hazecast.llm.staging import stage, staged
 from hazecast.llm.words import Shingles, shingles
 from hazecast.operators.joins import summarize_for_join
@@ -50,13 +52,16 @@ class Similarity:
     miss_rate: float = 1e-6
     block_documents: int = 320
 
+    @cached_property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
     def sets(self, texts: pa.Array) -> Shingles:
         return shingles(pc.ascii_lower(texts), self.shingle_words)
 
-    def reached(self, shared: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
+    def reached(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Whether `shared / union` is at least the threshold, in whole numbers."""
-        ratio = Fraction(str(self.threshold))
-        return shared * ratio.denominator >= union * ratio.numerator
+        return shared * self.ratio.denominator >= union * self.ratio.numerator
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,24 +157,16 @@ def _crowds(buckets: DataFrame) -> DataFrame:
     return buckets.join(mixed.where("groups > 1"), "bucket").select("leader", "doc_id", "group").distinct()
 
 
-def _linkable(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates that share enough shingles with all the others together to be linked with one of them.
-
-    This exact test takes linear time. It clears pages that have a template in common but a content of their own.
-    """
-
-    def holders(batch: pa.RecordBatch) -> dict:
-        sets = similarity.sets(batch["text"])
-        hashes, firsts, counts = np.unique(sets.hashes, return_index=True, return_counts=True)
-        ids = np.repeat(batch["doc_id"].to_numpy(), sets.sizes)
-        return {"shingle": hashes.view(np.int64), "doc_id": ids[firsts], "holders": counts}
-
-    texts = candidates.select("doc_id", "text")
-    counted = map_portions(texts, holders, "shingle long, doc_id long, holders long", "text")
-    unshared = counted.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
-    own = unshared.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    sizes = candidates.select("doc_id", "n_shingles").join(own, "doc_id", "left").fillna({"own": 0})
-    return sizes.where(similarity.reached(F.col("n_shingles") - F.col("own"), F.col("n_shingles"))).drop("own")
+def _open_crowds(buckets: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame | None:
+    """The `_crowds` that the prefix filter leaves of `buckets`, with each member's `n_shingles`, or None."""
+    crowded = stage(_crowds(buckets).select("doc_id", "group").distinct())
+    if crowded.isEmpty():
+        return None
+    members = candidates.join(crowded.hint("shuffle_hash"), "doc_id")
+    nearby = buckets.join(neighbourhoods(members, similarity.sets, similarity.ratio), "doc_id")
+    crowds = _crowds(nearby.withColumn("bucket", F.xxhash64("bucket", "neighbourhood")))
+    crowds = stage(crowds.join(candidates.select("doc_id", "n_shingles"), "doc_id"))
+    return None if crowds.isEmpty() else crowds
 
 
 def _seats_in_crowds(crowds: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,10 +195,9 @@ def _merges(buckets: DataFrame, candidates: DataFrame, similarity: Similarity) -
 
     divided = buckets.join(circles.where("blocks > 1"), "leader", "left_semi")
     divided = divided.select("bucket", "doc_id", F.col("doc_id").alias("group"))
-    crowds = stage(_crowds(relabel(divided, "group", near_leaders)))
-    if crowds.isEmpty():
+    crowds = _open_crowds(relabel(divided, "group", near_leaders), candidates, similarity)
+    if crowds is None:
         return [near_leaders]
-    crowds = stage(crowds.join(_linkable(stage(candidates.join(crowds, "doc_id", "left_semi")), similarity), "doc_id"))
     return [near_leaders, _merge_in_tiles(_seats_in_crowds(crowds, similarity), candidates, similarity)]
 
 

@@ -3,7 +3,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from hazecast.llm import setsketch
+from hazecast.llm import near_dedup, setsketch
 from hazecast.llm.components import connected_components
 from hazecast.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from hazecast.runtime import small_frame
@@ -66,6 +66,35 @@ def test_crowds_lose_no_link_however_they_are_tiled(spark, block_documents):
     assert {key: row["component_id"] for key, row in by_id(groups).items()} == expected
 
 
+def crowded_texts(size):
+    """A crowd of near copies with as many near misses, and as many pages of one template that each have a near copy."""
+    base, template = prose(1, 102).split(), prose(2, 80)
+
+    def variant(seed, edits):
+        places = Random(seed).sample(range(2, 100, 3), edits)
+        return " ".join(f"w{seed}x{place}" if place in places else word for place, word in enumerate(base))
+
+    texts = [variant(n, 1) for n in range(size)] + [variant(size + n, 4) for n in range(size)]
+    texts += [f"{template} {prose(10 + n // 2, 14)} page{n}" for n in range(size)]
+    return dict(zip(Random(size).sample(range(10**6), len(texts)), texts))
+
+
+def test_seats_grow_in_proportion_to_a_crowd_and_its_outsiders(spark, monkeypatch):
+    seats, merge_in_tiles = [], near_dedup._merge_in_tiles
+
+    def counting(seated, *rest):
+        seats[-1] += seated.count()
+        return merge_in_tiles(seated, *rest)
+
+    monkeypatch.setattr(near_dedup, "_merge_in_tiles", counting)
+    for size in (150, 300):
+        texts = crowded_texts(size)
+        seats.append(0)
+        groups = by_id(near_duplicate_groups(documents(spark, texts), Similarity(3, 0.85, block_documents=12)))
+        assert {key: row["component_id"] for key, row in groups.items()} == slow.near_duplicate_groups(texts, 3, 0.85)
+    assert seats[1] < 2.5 * seats[0], seats
+
+
 def test_the_threshold_itself_links_and_just_below_it_does_not(spark):
     words, others = prose(6, 22).split(), prose(7, 21).split()
     texts = {1: " ".join(words), 2: " ".join(words[:19]), 3: " ".join(others), 4: " ".join(others[:18])}
