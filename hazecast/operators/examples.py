@@ -1,7 +1,7 @@
 """From feature rows to training examples: time-ordered splits, folds, weights and sequence windows.
 
 These are windows over a city's gridded series, so they reuse the partitioning and order that building the
-features left behind.
+features left behind. `long_series` does the same for series that are too long for one task.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,7 @@ from hazecast.operators.reshape import with_sql
 
 FOLDS = 5
 SEQUENCE_HOURS = 24
+HALF_LIFE_SHARE = 0.4
 
 _WHOLE_SERIES = f"{BY_TIME} rows between unbounded preceding and unbounded following"
 _LABEL_PREFIXES = ("aqi_t_plus_", "aqi_delta_")
@@ -119,21 +120,34 @@ def summarize_splits(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def add_recency_weights(split_rows: DataFrame, half_life_share: float = 0.4) -> DataFrame:
-    """Add `age_Hh` and `weight_Hh` for each horizon H, null except on the horizon's training examples.
+def train_example_sql(horizon: int) -> str:
+    return f"data_split = 'train' and {HOURLY.delta(horizon)} is not null"
 
-    The weight halves over `half_life_share` of a city's n examples and averages 1 within the city. The raw
-    weights form a geometric series, whose closed-form sum saves another pass.
-    """
-    counts, weights = {}, {}
+
+def weigh_by_age(counted: DataFrame, half_life_share: float) -> DataFrame:
+    """`add_recency_weights` for rows that know their city's `n_Hh` training examples, `seen_Hh` of them so far."""
+    ages, weights = {}, {}
     for horizon in HOURLY.horizons:
-        is_example = f"data_split = 'train' and {HOURLY.delta(horizon)} is not null"
         n, age = f"n_{horizon}h", f"age_{horizon}h"
-        counts[n] = f"count_if({is_example}) over ({_WHOLE_SERIES})"
-        counts[age] = f"if({is_example}, {counts[n]} - count_if({is_example}) over ({BY_TIME}), null)"
+        ages[age] = f"if({train_example_sql(horizon)}, {n} - seen_{horizon}h, null)"
         decay = f"try_divide(-ln(2), {half_life_share!r}D * {n})"
         weights[f"weight_{horizon}h"] = f"exp({decay} * {age}) * {n} * expm1({decay}) / expm1({decay} * {n})"
-    return with_sql(with_sql(split_rows, counts), weights).drop(*(f"n_{horizon}h" for horizon in HOURLY.horizons))
+    counts = (f"{count}_{horizon}h" for horizon in HOURLY.horizons for count in ("n", "seen"))
+    return with_sql(with_sql(counted, ages), weights).drop(*counts)
+
+
+def add_recency_weights(split_rows: DataFrame, half_life_share: float = HALF_LIFE_SHARE) -> DataFrame:
+    """Add `age_Hh` and `weight_Hh` for each horizon H, null except on the horizon's training examples.
+
+    The weight halves over `half_life_share` of a city's n examples and averages 1 within the city. The raw
+    weights form a geometric series, whose closed-form sum saves another pass.
+    """
+    counts = {
+        f"{count}_{horizon}h": f"count_if({train_example_sql(horizon)}) over ({frame})"
+        for horizon in HOURLY.horizons
+        for count, frame in (("n", _WHOLE_SERIES), ("seen", BY_TIME))
+    }
+    return weigh_by_age(with_sql(split_rows, counts), half_life_share)
 
 
 def fully_labelled(features: DataFrame, feature_set: FeatureSet = HOURLY) -> DataFrame:
@@ -141,6 +155,17 @@ def fully_labelled(features: DataFrame, feature_set: FeatureSet = HOURLY) -> Dat
     return features.dropna(subset=[feature_set.delta(horizon) for horizon in feature_set.horizons])
 
 
+def walk_forward_sql(folds: int = FOLDS) -> tuple[str, str]:
+    """The `data_split` and `segment` of the row at `position` among a city's `n_rows`."""
+    usable = "(n_rows - n_rows div 10)"
+    length = f"({usable} div {folds + 1})"
+    return (
+        f"case when position < {usable} * 9 div 10 then 'train' when position < {usable} then 'val' "
+        "else 'test' end as data_split",
+        f"int(if(position < {length} * {folds + 1}, position div {length}, null)) as segment",
+    )
+
+
 def walk_forward_split(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add `data_split` for the final fit and `segment` for cross-validation.
 
@@ -148,14 +173,7 @@ def walk_forward_split(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     same rest is also cut into `folds + 1` equal segments, numbered from 0: fold k trains on the segments
     below k and validates on segment k. Rows in no segment have a null one.
     """
-    usable = "(n_rows - n_rows div 10)"
-    length = f"({usable} div {folds + 1})"
-    return with_positions(rows).selectExpr(
-        "* except (position, n_rows)",
-        f"case when position < {usable} * 9 div 10 then 'train' when position < {usable} then 'val' "
-        "else 'test' end as data_split",
-        f"int(if(position < {length} * {folds + 1}, position div {length}, null)) as segment",
-    )
+    return with_positions(rows).selectExpr("* except (position, n_rows)", *walk_forward_sql(folds))
 
 
 def summarize_folds(segmented: DataFrame, folds: int = FOLDS) -> DataFrame:

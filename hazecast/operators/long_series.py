@@ -1,10 +1,11 @@
-"""The repair, the features and the split for series of any length.
+"""The repair, the features and the training examples for series of any length.
 
 `repair` puts a city's grid in one task, which suits the months that training looks at. A whole history has no such
 bound. Here it is cut into blocks of time, and `scans` carries fills, gap lengths and positions across their borders.
 That costs two more shuffles and gives the same rows.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from hazecast.domain import GAP_FLAGS, MODEL_MEASURES, SERIES_KEY
 from hazecast.feature_sets import HOURLY
 from hazecast.functions.times import hours, span_number, whole_hours_between
-from hazecast.operators.examples import split_sql
+from hazecast.operators import examples
 from hazecast.operators.features import add_features
 from hazecast.operators.joins import join_summary
-from hazecast.operators.repair import CARRY_HOURS, match_to_grid
+from hazecast.operators.repair import CARRY_HOURS, count_repairs, match_to_grid, observed_flags
 from hazecast.operators.reshape import melt, with_sql
 from hazecast.operators.scans import Running, scan
 from hazecast.operators.statistics import exact_quantiles
@@ -49,8 +50,8 @@ def hourly_grid(readings: DataFrame, window_days: int = 0, block: timedelta = BL
     return materialize(grid.withColumn("block", span_number(F.col("ts"), block)))
 
 
-def flag_and_carry(grid: DataFrame, limit: int | None = CARRY_HOURS) -> DataFrame:
-    """`repair.flag_gaps` and `repair.forward_fill` for a grid in blocks.
+def flag_and_carry(grid: DataFrame, limit: int | None = CARRY_HOURS, keep: Sequence[str] = ()) -> DataFrame:
+    """`repair.flag_gaps` and `repair.forward_fill` for a grid in blocks, of whose other columns `keep` stay.
 
     It also adds `gap_hours`: the length of the run of imputed rows that a row lies in, or that directly follows it.
     """
@@ -67,6 +68,7 @@ def flag_and_carry(grid: DataFrame, limit: int | None = CARRY_HOURS) -> DataFram
     oldest = "first_ts" if limit is None else f"ts - interval {limit} hour"
     return scan(flagged, ["city"], "block", "ts", carried).selectExpr(
         *SERIES_KEY,
+        *keep,
         *(f"if(last_{m}.ts >= {oldest}, last_{m}.value, null) as {m}" for m in MODEL_MEASURES),
         "is_imputed",
         f"({gap}) div interval 1 hour - 1 as gap_hours",
@@ -88,6 +90,12 @@ def fill_gaps(readings: DataFrame, window_days: int = 0, block: timedelta = BLOC
     return median_fill(materialize(flag_and_carry(hourly_grid(readings, window_days, block))))
 
 
+def repair_account(grid: DataFrame) -> DataFrame:
+    """`repair.repair_account` for a grid in blocks."""
+    observed = observed_flags()
+    return count_repairs(flag_and_carry(with_sql(grid, observed), keep=list(observed)))
+
+
 def hourly_features(repaired: DataFrame, block: timedelta = BLOCK) -> DataFrame:
     """`features.hourly_features`, in blocks that each get a copy of the hours that they look back and ahead to."""
     ts = F.col("ts")
@@ -101,9 +109,49 @@ def hourly_features(repaired: DataFrame, block: timedelta = BLOCK) -> DataFrame:
     return features.where((F.col("row_no") > HOURLY.lookback) & (F.col("block") == own)).drop("block", "row_no")
 
 
+def _counted(rows: DataFrame, counts: dict[str, Running], block: timedelta) -> DataFrame:
+    """Add running `counts` of each city's rows, carried across blocks. `rows` are read twice."""
+    blocked = rows.withColumn("block", span_number(F.col("ts"), block))
+    return scan(blocked, ["city"], "block", "ts", counts).drop("block")
+
+
+def with_positions(rows: DataFrame, block: timedelta = BLOCK) -> DataFrame:
+    """`examples.with_positions` in blocks."""
+    counts = {"position": Running("sum", "1"), "n_rows": Running("sum", "1", "all")}
+    return _counted(rows, counts, block).withColumn("position", F.col("position") - 1)
+
+
 def chronological_split(rows: DataFrame, block: timedelta = BLOCK) -> DataFrame:
-    """`examples.chronological_split`, with positions carried across blocks. `rows` are read twice."""
-    counts = {"rows_so_far": Running("sum", "1"), "n_rows": Running("sum", "1", "all")}
-    numbered = scan(rows.withColumn("block", span_number(F.col("ts"), block)), ["city"], "block", "ts", counts)
-    placed = numbered.withColumn("position", F.col("rows_so_far") - 1)
-    return placed.selectExpr(*rows.columns, f"{split_sql()} as data_split")
+    """`examples.chronological_split` in blocks."""
+    return with_positions(rows, block).selectExpr(*rows.columns, f"{examples.split_sql()} as data_split")
+
+
+def walk_forward_split(rows: DataFrame, folds: int = examples.FOLDS, block: timedelta = BLOCK) -> DataFrame:
+    """`examples.walk_forward_split` in blocks."""
+    return with_positions(rows, block).selectExpr(*rows.columns, *examples.walk_forward_sql(folds))
+
+
+def add_recency_weights(
+    split_rows: DataFrame, half_life_share: float = examples.HALF_LIFE_SHARE, block: timedelta = BLOCK
+) -> DataFrame:
+    """`examples.add_recency_weights` in blocks."""
+    counts = {
+        f"{count}_{horizon}h": Running("sum", f"int({examples.train_example_sql(horizon)})", over)
+        for horizon in HOURLY.horizons
+        for count, over in (("n", "all"), ("seen", "so far"))
+    }
+    return examples.weigh_by_age(_counted(split_rows, counts, block), half_life_share)
+
+
+def sliding_windows(
+    split_rows: DataFrame, *, length: int = examples.SEQUENCE_HOURS, block: timedelta = BLOCK
+) -> DataFrame:
+    """`examples.sliding_windows` over consecutive hours.
+
+    Each block, with a copy of the hours that its first windows reach back to, passes for a city of its own.
+    """
+    own, last = (span_number(F.col("ts") + hours(shift), block) for shift in (0, length - 1))
+    dealt = split_rows.withColumn("block", F.explode(F.sequence(own, last)))
+    windows = examples.sliding_windows(dealt.withColumn("city", F.struct("city", "block")), HOURLY, length)
+    ends_here = F.col("city.block") == span_number(F.col("end_ts"), block)
+    return windows.where(ends_here).withColumn("city", F.col("city.city"))

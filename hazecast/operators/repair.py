@@ -133,14 +133,25 @@ def repair(readings: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataF
     return clip_gases(fill_gaps(readings, window_days))
 
 
-def repair_account(grid: DataFrame, measures: Sequence[str] = MODEL_MEASURES) -> DataFrame:
-    """Per city and measure, how many values of `grid` each step of the repair supplies or changes."""
-    flagged = with_sql(flag_gaps(grid, measures), {f"{m}_observed": f"{m} is not null" for m in measures})
+def observed_flags(measures: Sequence[str] = MODEL_MEASURES) -> dict[str, str]:
+    """Columns, as SQL, that still tell after a fill which values of a grid were there."""
+    return {f"{m}_observed": f"{m} is not null" for m in measures}
+
+
+def _median_is_negative(column: str) -> str:
+    """An aggregate that needs no sorting: the counts decide, or on a draw the two values on either side of zero."""
+    surplus = f"2 * count_if({column} < 0) - count({column})"
+    middle = f"max(if({column} < 0, {column}, null)) / 2 + min(if({column} >= 0, {column}, null)) / 2"
+    return f"{surplus} > 0 or ({surplus} = 0 and {middle} < 0)"
+
+
+def count_repairs(carried: DataFrame, measures: Sequence[str] = MODEL_MEASURES) -> DataFrame:
+    """`repair_account` from a flagged and carried grid with `observed_flags`, however it is partitioned."""
 
     def account(measure: str) -> dict[str, str]:
         # A median fills every remaining null of its city or none, so its effect follows from the counts.
         known, observed = f"count({measure})", f"count_if({measure}_observed)"
-        clipped = f"count_if({measure} < 0) + if(median({measure}) < 0, count(*) - {known}, 0)"
+        clipped = f"count_if({measure} < 0) + if({_median_is_negative(measure)}, count(*) - {known}, 0)"
         return {
             "n_rows": "count(*)",
             "n_observed": observed,
@@ -152,4 +163,10 @@ def repair_account(grid: DataFrame, measures: Sequence[str] = MODEL_MEASURES) ->
             "long_gap_pct": "100D * sum(is_long_gap) / count(*)",
         }
 
-    return aggregate_each(forward_fill(flagged, measures), ["city"], measures, "measure", account)
+    return aggregate_each(carried, ["city"], measures, "measure", account)
+
+
+def repair_account(grid: DataFrame, measures: Sequence[str] = MODEL_MEASURES) -> DataFrame:
+    """Per city and measure, how many values of `grid` each step of the repair supplies or changes."""
+    flagged = with_sql(flag_gaps(grid, measures), observed_flags(measures))
+    return count_repairs(forward_fill(flagged, measures), measures)

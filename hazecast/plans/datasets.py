@@ -1,31 +1,43 @@
 """Preparing training data: examples, splits, folds, weights, scaling and windows, and reports on them."""
 
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.domain import SERIES_KEY
 from hazecast.feature_sets import HOURLY
 from hazecast.models.scaling import fit_scaling, standardize
-from hazecast.operators import examples
+from hazecast.operators import examples, long_series
 from hazecast.operators.describe import label_statistics
 from hazecast.operators.reshape import melt
 from hazecast.operators.statistics import histogram
-from hazecast.plans.features import load_features
+from hazecast.plans.features import has_long_series, load_features
 from hazecast.runtime import cached, materialize, run_together, small_frame
 from hazecast.sources.warehouse import Warehouse
 
 
+def series_steps(data: Warehouse) -> ModuleType:
+    """The splits, weights and windows that suit the length of the warehouse's series. Both kinds give the same rows."""
+    return long_series if has_long_series(data) else examples
+
+
 def load_split_features(data: Warehouse) -> DataFrame:
     """What the per-horizon trainers read: the vectorized feature rows with their labels and `data_split`.
 
     The six horizons share each row, rather than holding six copies of its 96 features.
     """
-    return examples.chronological_split(examples.vectorize(load_features(data)))
+    return series_steps(data).chronological_split(examples.vectorize(load_features(data)))
+
+
+def load_weighted_features(data: Warehouse, half_life_share: float = examples.HALF_LIFE_SHARE) -> DataFrame:
+    """`load_split_features` with each horizon's recency weights."""
+    return series_steps(data).add_recency_weights(load_split_features(data), half_life_share)
 
 
 def load_walk_forward_rows(data: Warehouse) -> DataFrame:
     """What the sequence trainer reads: the fully labelled feature rows with their split and fold segment."""
-    return examples.walk_forward_split(examples.fully_labelled(examples.vectorize(load_features(data))))
+    return series_steps(data).walk_forward_split(examples.fully_labelled(examples.vectorize(load_features(data))))
 
 
 def _labels(data: Warehouse) -> DataFrame:
@@ -39,9 +51,9 @@ def training_examples(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes the table examples and the reports feature_list and split_sizes. An example's features are those
     of the row with its city and time in `load_split_features`.
     """
-    output = Warehouse(spark, output_dir)
-    features = load_features(Warehouse(spark, data_dir))
-    split_rows = examples.chronological_split(examples.vectorize(features))
+    data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    features = load_features(data)
+    split_rows = series_steps(data).chronological_split(examples.vectorize(features))
     names = examples.feature_columns(features)
     listed = ({"position": position, "feature": name} for position, name in enumerate(names))
     stored, _ = run_together(
@@ -79,8 +91,7 @@ def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recency_weights(spark: SparkSession, data_dir: str, *, half_life_share: float = 0.4) -> DataFrame:
     """Weight the training examples so that recent hours count more."""
-    weighted = examples.add_recency_weights(load_split_features(Warehouse(spark, data_dir)), half_life_share)
-    train = weighted.where("data_split = 'train'")
+    train = load_weighted_features(Warehouse(spark, data_dir), half_life_share).where("data_split = 'train'")
     return examples.by_horizon(train, SERIES_KEY, age="age_{h}h", weight="weight_{h}h").drop("actual", "delta")
 
 
@@ -109,5 +120,6 @@ def sequence_windows(
 
     `with_steps` adds each window's full matrix of values, by time and then by feature, for a trainer to consume.
     """
-    windows = examples.sliding_windows(load_walk_forward_rows(Warehouse(spark, data_dir)), HOURLY, length)
+    data = Warehouse(spark, data_dir)
+    windows = series_steps(data).sliding_windows(load_walk_forward_rows(data), length=length)
     return windows if with_steps else windows.drop("steps")

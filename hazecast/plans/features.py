@@ -34,6 +34,16 @@ def derive_features(data: Warehouse, window_days: int = DEFAULT_WINDOW_DAYS) ->
     return _features(repair.clip_gases(_filled(data, window_days)), window_days)
 
 
+def _built_from(data: Warehouse) -> dict[str, str]:
+    stored = data.table("features")
+    return stored.sources() if stored.exists() else {}
+
+
+def has_long_series(data: Warehouse) -> bool:
+    """Whether `load_features` covers a window that is too long for one task per city."""
+    return long_series.is_long(int(_built_from(data).get("window_days", DEFAULT_WINDOW_DAYS)))
+
+
 def load_features(data: Warehouse, stretch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """The hourly training table: the stored one if `batch_features` has written it here, else derived on the fly.
 
@@ -42,8 +52,7 @@ def load_features(data: Warehouse, stretch: Callable[[DataFrame], DataFrame] = l
     `stretch` may cut each city down to consecutive hours before its features are derived. It has to keep the 72
     hours before those that are wanted, and labels that lie beyond its end are null.
     """
-    stored = data.table("features")
-    built_from = stored.sources() if stored.exists() else {}
+    built_from = _built_from(data)
     if any(built_from.get(place, state) != state for place, state in data.version("readings").items()):
         log.warning("The readings in %s have changed since batch_features ran; deriving the features anew.", data.root)
     elif data.has("features"):
@@ -117,7 +126,8 @@ def repair_whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_report(spark: SparkSession, data_dir: str, *, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """Count, per city and measure, the values that were observed, carried forward, filled by median or clipped."""
-    return repair.repair_account(repair.hourly_grid(Warehouse(spark, data_dir).read("readings"), window_days))
+    steps = long_series if long_series.is_long(window_days) else repair
+    return steps.repair_account(steps.hourly_grid(Warehouse(spark, data_dir).read("readings"), window_days))
 
 
 def live_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,9 @@ from hazecast.models.families import TREE_FAMILIES, Effort
 from hazecast.models.registry import Registry
 from hazecast.models.ridge import ALPHAS
 from hazecast.operators.dedup import keep_first
-from hazecast.operators.examples import add_recency_weights
 from hazecast.operators.promotion import stage_changes
 from hazecast.operators.repair import DEFAULT_WINDOW_DAYS
-from hazecast.plans.datasets import load_split_features
+from hazecast.plans.datasets import load_weighted_features
 from hazecast.plans.features import write_features
 from hazecast.plans.ingest import write_history, write_merged_history
 from hazecast.plans.training import register_families, train_family
@@ -121,7 +120,7 @@ def _rebuild(
     tags = {name: digest(features_tag, setting) for name, setting in settings.items()}
     due = [name for name in family_names if stages.due(f"train {name}", f"training/{name}/runs", tags[name])]
     if due:
-        with cached(add_recency_weights(load_split_features(output))) as rows:
+        with cached(load_weighted_features(output)) as rows:
             run_together(spark, [partial(train_family, rows, name, output, effort, tags[name]) for name in due])
 
     promotion_tag = digest(tags)

@@ -1,5 +1,6 @@
 """Series that are cut into blocks give the rows of series that are not."""
 
+import re
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 from hazecast.domain import MODEL_MEASURES
 from hazecast.operators import examples, features, long_series, repair
 from hazecast.operators.scans import Running, scan
+from hazecast.plans import datasets
+from hazecast.plans.features import batch_features
+from hazecast.runtime import materialize
 from hazecast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
 
@@ -41,6 +45,40 @@ def test_an_unlimited_fill_is_carried_over_empty_blocks(spark, odd_dir):
     assert_same_rows(carried.select(expected.columns), expected)
 
 
+def test_the_repair_is_accounted_for_alike_in_blocks(spark, odd_dir):
+    readings = Warehouse(spark, odd_dir).read("readings")
+    blocked = long_series.repair_account(long_series.hourly_grid(readings, 0, timedelta(hours=5)))
+    assert_same_rows(blocked, repair.repair_account(repair.hourly_grid(readings, 0)))
+
+
+def test_median_fills_count_as_clipped_exactly_if_the_median_is_negative(spark):
+    values = spark.range(3000).selectExpr("string(id div 5) as city", "double(nullif(hash(id) % 4, 2)) as no2")
+    carried = values.selectExpr("*", "no2 is not null as no2_observed", "0 as is_imputed", "0 as is_long_gap")
+    filled = repair.median_fill(values, ["no2"]).groupBy("city").agg(F.expr("count_if(no2 < 0) as n_clipped"))
+    assert_same_rows(repair.count_repairs(carried, ["no2"]).select("city", "n_clipped"), filled)
+
+
+def test_folds_weights_and_windows_are_alike_in_blocks_shorter_than_a_window(spark, odd_dir):
+    rows, block = materialize(datasets.load_split_features(Warehouse(spark, odd_dir))), timedelta(hours=17)
+    assert_same_rows(long_series.add_recency_weights(rows, 0.3, block), examples.add_recency_weights(rows, 0.3))
+    labelled = examples.fully_labelled(rows.drop("data_split"))
+    folds = examples.walk_forward_split(labelled)
+    assert_same_rows(long_series.walk_forward_split(labelled, block=block), folds)
+    windows = examples.sliding_windows(folds).withColumn("steps", F.xxhash64("steps"))
+    assert not windows.isEmpty()
+    assert_same_rows(long_series.sliding_windows(folds, block=block).withColumn("steps", F.xxhash64("steps")), windows)
+
+
+def test_examples_from_a_stored_whole_history_never_order_a_whole_city(spark, odd_dir, tmp_path):
+    batch_features(spark, odd_dir, str(tmp_path), window_days=0)
+    for job in (datasets.split_summary, datasets.recency_weights, datasets.walk_forward_folds):
+        result = job(spark, str(tmp_path))
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert "windowspecdefinition(city#" in plan
+        assert not re.search(r"windowspecdefinition\(city#\d+, ts#", plan)
+        assert not result.isEmpty()
+
+
 def test_one_city_with_a_million_hours_spreads_over_tasks(spark):
     times = spark.range(0, 1_000_001, 10_000).selectExpr(
         "'A' as city", "timestamp_ntz'1910-01-01' + id * interval 1 hour as ts", "id"
