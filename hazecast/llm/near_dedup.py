@@ -4,9 +4,10 @@
 2. Documents that agree in a band of registers share a bucket.
 3. Buckets are compared in tiles of a bounded size. A tile screens its pairs by their joint likelihood, verifies the
    rest on the full sets, and returns only the links that merge two groups. No pair ever becomes a row.
-4. Buckets that did not fit in one tile may still hold several groups. An exact prefix filter clears the members that
-   no other group can reach and divides the rest by their rarest shingles. What remains together is compared tile by
-   tile, so that no link is lost. Only that grows faster than the input, with the number of near misses of one crowd.
+4. Buckets that did not fit in one tile are by then mostly one group. Their remaining members are compared with all
+   others, tile by tile, so that no link is lost. If they fill more than a few blocks, an exact prefix filter first
+   clears the members that no other group can reach and divides the rest by their rarest shingles. Only near misses
+   that even share those with a crowd make the work grow faster than the input.
 """
 
 import hashlib
@@ -34,6 +35,8 @@ from hazecast.operators.joins import summarize_for_join
 
 # A document takes up one place in a block, and another for each so many shingles.
 _SHINGLES_PER_PLACE = 1000
+# A crowd's texts travel once per block of outsiders. The prefix filter moves about as many bytes as so many blocks do.
+_FILTER_COST_IN_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ class Similarity:
     def sets(self, texts: pa.Array) -> Shingles:
         return shingles(pc.ascii_lower(texts), self.shingle_words)
 
-    def reached(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def reached(self, shared: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
         """Whether `shared / union` is at least the threshold, in whole numbers."""
         return shared * self.ratio.denominator >= union * self.ratio.numerator
 
@@ -157,25 +160,46 @@ def _crowds(buckets: DataFrame) -> DataFrame:
     return buckets.join(mixed.where("groups > 1"), "bucket").select("leader", "doc_id", "group").distinct()
 
 
-def _open_crowds(buckets: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame | None:
-    """The `_crowds` that the prefix filter leaves of `buckets`, with each member's `n_shingles`, or None."""
-    crowded = stage(_crowds(buckets).select("doc_id", "group").distinct())
-    if crowded.isEmpty():
-        return None
-    members = candidates.join(crowded.hint("shuffle_hash"), "doc_id")
-    nearby = buckets.join(neighbourhoods(members, similarity.sets, similarity.ratio), "doc_id")
-    crowds = _crowds(nearby.withColumn("bucket", F.xxhash64("bucket", "neighbourhood")))
-    crowds = stage(crowds.join(candidates.select("doc_id", "n_shingles"), "doc_id"))
-    return None if crowds.isEmpty() else crowds
+def _linkable(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidates that share enough shingles with all the others together to be linked with one of them.
+
+    This exact test takes linear time. It clears pages that have a template in common but a content of their own.
+    """
+
+    def holders(batch: pa.RecordBatch) -> dict:
+        sets = similarity.sets(batch["text"])
+        hashes, firsts, counts = np.unique(sets.hashes, return_index=True, return_counts=True)
+        ids = np.repeat(batch["doc_id"].to_numpy(), sets.sizes)
+        return {"shingle": hashes.view(np.int64), "doc_id": ids[firsts], "holders": counts}
+
+    texts = candidates.select("doc_id", "text")
+    counted = map_portions(texts, holders, "shingle long, doc_id long, holders long", "text")
+    unshared = counted.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
+    own = unshared.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    sizes = candidates.select("doc_id", "n_shingles").join(own, "doc_id", "left").fillna({"own": 0})
+    return sizes.where(similarity.reached(F.col("n_shingles") - F.col("own"), F.col("n_shingles"))).drop("own")
+
+
+def _divided_by_prefixes(crowds: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Smaller crowds that still hold every link between two groups of `crowds`."""
+    members = candidates.join(crowds.select("doc_id", "group").distinct().hint("shuffle_hash"), "doc_id")
+    nearby = crowds.join(neighbourhoods(members, similarity.sets, similarity.ratio), "doc_id")
+    parts = _crowds(nearby.select(F.xxhash64("leader", "neighbourhood").alias("bucket"), "doc_id", "group"))
+    return stage(parts.join(candidates.select("doc_id", "n_shingles"), "doc_id"))
+
+
+def _crowd_sizes(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `leader`, the `outer` blocks that its crowd's outsiders fill and the `inner` ones of its own group."""
+    outside = F.col("group") != F.col("leader")
+    return summarize_for_join(
+        crowds, "leader", outer=_blocks_needed(similarity, outside), inner=_blocks_needed(similarity, ~outside)
+    )
 
 
 def _seats_in_crowds(crowds: DataFrame, similarity: Similarity) -> DataFrame:
     """A tile for each block of a crowd's outsiders with each block of the crowd. Insiders need not meet each other."""
     outside, outer, inner = F.col("group") != F.col("leader"), F.col("outer"), F.col("inner")
-    sizes = summarize_for_join(
-        crowds, "leader", outer=_blocks_needed(similarity, outside), inner=_blocks_needed(similarity, ~outside)
-    )
-    seats = crowds.join(sizes.where(outer > 0), "leader").select(
+    seats = crowds.join(_crowd_sizes(crowds, similarity).where(outer > 0), "leader").select(
         "leader",
         "doc_id",
         "group",
@@ -195,9 +219,15 @@ def _merges(buckets: DataFrame, candidates: DataFrame, similarity: Similarity) -
 
     divided = buckets.join(circles.where("blocks > 1"), "leader", "left_semi")
     divided = divided.select("bucket", "doc_id", F.col("doc_id").alias("group"))
-    crowds = _open_crowds(relabel(divided, "group", near_leaders), candidates, similarity)
-    if crowds is None:
+    crowds = stage(_crowds(relabel(divided, "group", near_leaders)))
+    if crowds.isEmpty():
+        return [near_leaders]
+    crowds = stage(crowds.join(_linkable(stage(candidates.join(crowds, "doc_id", "left_semi")), similarity), "doc_id"))
+    outer_blocks = _crowd_sizes(crowds, similarity).agg(F.max("outer")).first()[0]
+    if not outer_blocks:
         return [near_leaders]
+    if outer_blocks > _FILTER_COST_IN_BLOCKS:
+        crowds = _divided_by_prefixes(crowds, candidates, similarity)
     return [near_leaders, _merge_in_tiles(_seats_in_crowds(crowds, similarity), candidates, similarity)]
 
 
