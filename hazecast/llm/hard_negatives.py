@@ -25,9 +25,12 @@ from hazecast.llm.heaps import NO_SCORE, Heaps
 from hazecast.llm.staging import stage, staged
 from hazecast.llm.strassen import inner_products, zero_padded
 from hazecast.operators.dedup import top_per_group
+from hazecast.runtime import shuffle_partitions
 
 # A tile of scores, with the partial products behind it, stays within the processor's cache.
 _TILE_ANCHORS, _TILE_CANDIDATES = 128, 1024
+# Pairs of blocks can outnumber the tasks that a stage can have, so beyond this a task takes several in turn.
+_TASKS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -161,13 +164,14 @@ class _Grid(NamedTuple):
     ) -> DataFrame:
         """Apply `kernel` to every block of `anchors` with every block of `candidates`."""
         blocks = {"anchor_block": self.anchor_blocks, "candidate_block": self.candidate_blocks}
+        tasks = min(math.prod(self), _TASKS_PER_PARTITION * shuffle_partitions(anchors.sparkSession))
 
         def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
             # Both sides may come from one table, and are told apart only once their columns are named anew.
             filed = rows.toDF(*rows.columns).withColumn(own, F.pmod(F.xxhash64("vec_id"), blocks[own]).cast("int"))
             copies = filed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
             # A pair of blocks is far more work than its bytes suggest, so adaptive execution must not merge tasks.
-            return copies.repartition(math.prod(self), *blocks).groupBy(*blocks)
+            return copies.repartition(tasks, *blocks).groupBy(*blocks)
 
         paired = dealt(anchors, *blocks).cogroup(dealt(candidates, *reversed(blocks)))
         return paired.applyInArrow(kernel, schema)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hazecast.llm import strassen
+from hazecast.llm import hard_negatives, strassen
 from hazecast.llm.hard_negatives import Mining, mine_hard_negatives
 from hazecast.llm.heaps import NO_SCORE, Heaps
 from hazecast.runtime import small_frame
@@ -85,6 +85,13 @@ def test_a_common_label_and_vector_give_the_same_triples_in_blocks_of_any_size(s
     assert mined(embeddings(spark, rows), 8, Mining(block_values=block_values)) == expected
 
 
+def test_pairs_of_blocks_that_outnumber_the_tasks_are_all_scored(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "_TASKS_PER_PARTITION", 1)
+    random = np.random.default_rng(1)
+    rows = list(zip(range(200), random.integers(0, 4, 200).tolist(), random.normal(0.1, 0.2, (200, 8)).tolist()))
+    assert mined(embeddings(spark, rows), 4, Mining(block_values=100)) == by_sorting(rows, 4) != []
+
+
 def test_both_edges_of_the_window_belong_to_it(spark):
     others = [(key, "other", [score]) for key, score in enumerate([96, 95, 95, 50, 49], start=2)]
     table = embeddings(spark, [(0, "own", [1]), (1, "own", [100]), *others], "string")
