@@ -66,3 +66,8 @@ def test_ambiguous_sentinels_are_refused(middle):
 
 def test_odd_rows(odd_docs):
     assert_like_slicing(odd_docs, ODD_TEXTS)
+
+
+def test_a_text_of_twenty_megabytes_is_cut_and_restored(spark):
+    texts = {3: "plain é 語 \U0001f600 " * 1_200_000, 4: "short"}
+    assert assert_like_slicing(documents(spark, texts), texts, Infilling(percent=100))[3]["form"] != "plain"

@@ -118,3 +118,10 @@ def test_odd_rows(odd_docs):
     assert_like_windows(result, ODD_TEXTS)
     assert {key for key, row in result.items() if row["kept"]} == {-(2**63), 2, 3, 2**63 - 1}
     assert drop_low_quality(odd_docs).columns == odd_docs.columns
+
+
+def test_a_repeat_is_found_across_twenty_megabytes(spark):
+    words = [f"w{number}" for number in range(2_400_000)]
+    row = by_id(assess_quality(documents(spark, {1: " ".join(words + words[:101])})))[1]
+    assert spans_of(row) == [(0, 101), (len(words), len(words) + 101)]
+    assert (row["n_words"], row["violations"]) == (len(words) + 101, ["long_repeat"])
