@@ -10,6 +10,7 @@ Windows are never written out. Rows arrive sorted, and a task slides over them w
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 from itertools import cycle, product
 from operator import itemgetter
 from typing import Any
@@ -30,6 +31,7 @@ from hazecast.models.network import SequenceNetwork
 from hazecast.models.ridge import CONSTANT_RANGE, RidgeSolver
 from hazecast.models.stored import LinearModel
 from hazecast.operators.examples import mark_windows
+from hazecast.operators.long_series import in_blocks
 from hazecast.runtime import cached
 
 # Ridge penalties per training window. Neighbouring windows are near copies, so useful ones grow with their number.
@@ -212,7 +214,7 @@ class SequenceData:
 
         keyed = self.rows.select(
             "inputs",
-            F.expr("if(is_complete, 'row/' || stretch, null) as row_key"),
+            F.expr("if(is_complete and not is_copy, 'row/' || stretch, null) as row_key"),
             F.expr("if(ends_window, if(within_stretch, 'within/', 'entering/') || stretch, null) as window_key"),
             value_array(map(feature_set.delta, feature_set.horizons)).alias("labels"),
         )
@@ -225,13 +227,22 @@ class SequenceData:
 
 @contextmanager
 def open_windows(
-    rows: DataFrame, feature_set: FeatureSet, length: int, stretch: str = "data_split"
+    rows: DataFrame, feature_set: FeatureSet, length: int, stretch: str = "data_split", block: timedelta | None = None
 ) -> Iterator[SequenceData]:
     """Cache fully labelled vectorized rows and make the one pass over their windows that all fits need.
 
-    The column `stretch` cuts each city into consecutive stretches: splits, or cross-validation segments.
+    The column `stretch` cuts each city into consecutive stretches: splits, or cross-validation segments. With a
+    `block`, hourly rows are cut into `series` of that length, so no task holds a whole city; the windows are the same.
     """
-    marked = mark_windows(rows, length, stretch).withColumn("stretch", F.col(stretch).cast("string"))
-    # Sliding needs each city whole and sorted. Marking has left the rows so, and Spark skips what is already true.
-    with cached(marked.repartition("city").sortWithinPartitions(*SERIES_KEY)) as ordered:
+
+    def mark(series: DataFrame) -> DataFrame:
+        marked = mark_windows(series, length, stretch).withColumn("stretch", F.col(stretch).cast("string"))
+        # Sliding needs each series whole and sorted. Marking has left it so, and Spark skips what is already true.
+        return marked.repartition("city").sortWithinPartitions(*SERIES_KEY)
+
+    if block:
+        ordered = in_blocks(rows, mark, length - 1, block)
+    else:
+        ordered = mark(rows).selectExpr("*", "false as is_copy", "city as series")
+    with cached(ordered):
         yield SequenceData(ordered, feature_set, length)

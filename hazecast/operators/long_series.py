@@ -5,7 +5,7 @@ bound. Here it is cut into blocks of time, and `scans` carries fills, gap length
 That costs two more shuffles and gives the same rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -143,15 +143,23 @@ def add_recency_weights(
     return examples.weigh_by_age(_counted(split_rows, counts, block), half_life_share)
 
 
-def sliding_windows(
-    split_rows: DataFrame, *, length: int = examples.SEQUENCE_HOURS, block: timedelta = BLOCK
+def in_blocks(
+    rows: DataFrame, operator: Callable[[DataFrame], DataFrame], back: int, block: timedelta = BLOCK
 ) -> DataFrame:
-    """`examples.sliding_windows` over consecutive hours.
+    """Apply an `operator` that works city by city, and looks at most `back` hours back, to each block on its own.
 
-    Each block, with a copy of the hours that its first windows reach back to, passes for a city of its own.
+    A block passes for a city, and begins with the `back` hours before it, which the column `is_copy` marks. In the
+    result, `series` names the city and block.
     """
-    own, last = (span_number(F.col("ts") + hours(shift), block) for shift in (0, length - 1))
-    dealt = split_rows.withColumn("block", F.explode(F.sequence(own, last)))
-    windows = examples.sliding_windows(dealt.withColumn("city", F.struct("city", "block")), HOURLY, length)
-    ends_here = F.col("city.block") == span_number(F.col("end_ts"), block)
-    return windows.where(ends_here).withColumn("city", F.col("city.city"))
+    own, last = (span_number(F.col("ts") + hours(shift), block) for shift in (0, back))
+    dealt = rows.withColumn("block", F.explode(F.sequence(own, last)))
+    disjoint = dealt.withColumns({"city": F.struct("city", "block"), "is_copy": F.col("block") != own})
+    return operator(disjoint.drop("block")).withColumns({"series": F.col("city"), "city": F.col("city.city")})
+
+
+def sliding_windows(
+    split_rows: DataFrame, *, length: int = examples.SEQUENCE_HOURS, block: timedelta = BLOCK
+) -> DataFrame:
+    """`examples.sliding_windows` over consecutive hours, in blocks. The copied hours are too few to end a window."""
+    windows = in_blocks(split_rows, lambda rows: examples.sliding_windows(rows, HOURLY, length), length - 1, block)
+    return windows.drop("series")

@@ -1,5 +1,6 @@
 """Preparing training data: examples, splits, folds, weights, scaling and windows, and reports on them."""
 
+from datetime import timedelta
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,11 @@ def series_steps(data: Warehouse) -> ModuleType:
     return long_series if has_long_series(data) else examples
 
 
+def series_block(data: Warehouse) -> timedelta | None:
+    """The blocks that the warehouse's series are cut into, or None if each fits one task."""
+    return long_series.BLOCK if has_long_series(data) else None
+
+
 def load_split_features(data: Warehouse) -> DataFrame:
     """What the per-horizon trainers read: the vectorized feature rows with their labels and `data_split`.
 

@@ -3,9 +3,14 @@
 import re
 from datetime import timedelta
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hazecast.domain import MODEL_MEASURES
+from hazecast.feature_sets import HOURLY
+from hazecast.models.network_training import Schedule, fit_network
+from hazecast.models.sequence import open_windows
 from hazecast.operators import examples, features, long_series, repair
 from hazecast.operators.scans import Running, scan
 from hazecast.plans import datasets
@@ -15,6 +20,11 @@ from hazecast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
 
 
+@pytest.fixture(scope="module")
+def split_rows(spark, odd_dir):
+    return materialize(datasets.load_split_features(Warehouse(spark, odd_dir)))
+
+
 def test_a_scan_equals_a_window_over_the_whole_series(spark):
     rows = spark.range(-200, 400).selectExpr("id % 3 as key", "id", "if(hash(id) % 4 = 0, hash(id, 1) % 50, null) as v")
     frames = {
@@ -58,10 +68,11 @@ def test_median_fills_count_as_clipped_exactly_if_the_median_is_negative(spark):
     assert_same_rows(repair.count_repairs(carried, ["no2"]).select("city", "n_clipped"), filled)
 
 
-def test_folds_weights_and_windows_are_alike_in_blocks_shorter_than_a_window(spark, odd_dir):
-    rows, block = materialize(datasets.load_split_features(Warehouse(spark, odd_dir))), timedelta(hours=17)
-    assert_same_rows(long_series.add_recency_weights(rows, 0.3, block), examples.add_recency_weights(rows, 0.3))
-    labelled = examples.fully_labelled(rows.drop("data_split"))
+def test_folds_weights_and_windows_are_alike_in_blocks_shorter_than_a_window(split_rows):
+    block = timedelta(hours=17)
+    weighted = long_series.add_recency_weights(split_rows, 0.3, block)
+    assert_same_rows(weighted, examples.add_recency_weights(split_rows, 0.3))
+    labelled = examples.fully_labelled(split_rows.drop("data_split"))
     folds = examples.walk_forward_split(labelled)
     assert_same_rows(long_series.walk_forward_split(labelled, block=block), folds)
     windows = examples.sliding_windows(folds).withColumn("steps", F.xxhash64("steps"))
@@ -69,6 +80,20 @@ def test_folds_weights_and_windows_are_alike_in_blocks_shorter_than_a_window(spa
     assert_same_rows(long_series.sliding_windows(folds, block=block).withColumn("steps", F.xxhash64("steps")), windows)
 
 
+def test_sequence_models_see_every_window_once_in_blocks(split_rows):
+    rows = examples.fully_labelled(split_rows)
+    with open_windows(rows, HOURLY, 6) as whole, open_windows(rows, HOURLY, 6, block=timedelta(hours=4)) as blocked:
+        for split in ("train", "val"):
+            assert blocked.window_count(split) == whole.window_count(split) > 0
+        model, other = (data.fit(["train"], "val") for data in (whole, blocked))
+        for name in ("center", "spread", "intercepts", "weights"):
+            np.testing.assert_allclose(getattr(other, name), getattr(model, name), rtol=1e-6, atol=1e-6)
+        assert_same_rows(blocked.forecasts({"val": model}), whole.forecasts({"val": model}))
+        frozen = Schedule(max_epochs=1, learning_rate=0.0, dropout=0.0)
+        epoch, other = (fit_network(data, ["train"], "val", frozen).epochs[-1] for data in (whole, blocked))
+        assert (other.train_error, other.val_error) == pytest.approx((epoch.train_error, epoch.val_error), rel=1e-4)
+
+
 def test_examples_from_a_stored_whole_history_never_order_a_whole_city(spark, odd_dir, tmp_path):
     batch_features(spark, odd_dir, str(tmp_path), window_days=0)
     for job in (datasets.split_summary, datasets.recency_weights, datasets.walk_forward_folds):
