@@ -54,8 +54,9 @@ def test_components_of_chains_and_hubs(spark):
     assert dict(connected_components(frame).collect()) == expected
 
 
-@pytest.mark.parametrize("block_documents", [320, 12])
-def test_crowds_lose_no_link_however_they_are_tiled(spark, block_documents):
+@pytest.mark.parametrize(("block_documents", "filter_cost"), [(320, 8), (12, 10**6), (12, 0)])
+def test_crowds_lose_no_link_however_they_are_tiled_or_filtered(spark, monkeypatch, block_documents, filter_cost):
+    monkeypatch.setattr(near_dedup, "_FILTER_COST_IN_BLOCKS", filter_cost)
     base, template = prose(1, 90), prose(2, 60)
     texts = [edited(base, seed, seed % 5) for seed in range(250)] + [f"{template} {prose(n, 14)}" for n in range(80)]
     texts += [" ".join(prose(4, 200).split()[shift : shift + 100]) for shift in range(0, 100, 5)] + [prose(5, 30)] * 50
