@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.corpus import lower_ascii, run_edges, text_or_empty, texts_by_id, without
 from hazecast.llm.staging import stage
+from hazecast.operators.joins import summarize_for_join
 
 # Everything in ASCII but digits and, once those are in lower case, letters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -111,6 +112,32 @@ def _extended_hits(documents: DataFrame, windows: DataFrame, scheme: _Scheme, wi
     return hits.select("doc_id", "n_words", start.alias("start"), words.alias("words"))
 
 
+def _hits_and_windows(
+    docs: DataFrame, benchmark: DataFrame, window: int, gram_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The extended hits of all documents, and the items' windows that they are to be looked up in, both computed."""
+    k = min(gram_words, window)
+    documents, windows = texts_by_id(docs).select("doc_id", _words()), stage(_item_windows(benchmark, window))
+    by_scheme = (
+        _extended_hits(documents, windows.where(F.least(F.size("words"), F.lit(k)) == scheme.k), scheme, window)
+        for scheme in _schemes(windows, k)
+    )
+    return stage(reduce(DataFrame.union, by_scheme)), windows
+
+
+def _quoted_items(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per document with occurrences of windows, the sorted `item_ids` that hold them.
+
+    The windows of a passage that many items share have the same list of items. Only its digest travels with the hits,
+    and a document gets each list once, so no row is made for a pair of a document and an item.
+    """
+    listed = summarize_for_join(windows, "words", item_ids=F.sort_array(F.collect_set("item_id")))
+    named = listed.withColumn("list_id", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
+    quoted = hits.join(named.select("words", "list_id"), "words").select("doc_id", "list_id").distinct()
+    lists = quoted.join(named.select("list_id", "item_ids").distinct(), "list_id").groupBy("doc_id")
+    return lists.agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
+
+
 def _coverage(occurrences: DataFrame) -> DataFrame:
     """Per document with occurrences of windows: the `n_hit` words that they cover, and the maximal `spans` of those."""
     covered = F.collect_list(F.sequence("start", F.col("start") + F.size("words") - 1))
@@ -136,25 +163,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     words but is not listed. For other odd rows, see `corpus`. Items of fewer than `gram_words` words cost one more
     scan of the documents for each such length.
     """
-    k = min(gram_words, window)
-    documents, windows = texts_by_id(docs).select("doc_id", _words()), stage(_item_windows(benchmark, window))
-    by_scheme = (
-        _extended_hits(documents, windows.where(F.least(F.size("words"), F.lit(k)) == scheme.k), scheme, window)
-        for scheme in _schemes(windows, k)
-    )
-    hits = stage(reduce(DataFrame.union, by_scheme))
+    hits, windows = _hits_and_windows(docs, benchmark, window, gram_words)
     occurrences = hits.join(windows, "words", "left_semi")
-    quoted = hits.select("doc_id", "words").distinct().join(windows, "words")
     return (
         hits.groupBy("doc_id")
         .agg(F.max("n_words").cast("long").alias("n_words"))
         .join(_coverage(occurrences), "doc_id", "left")
-        .join(quoted.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "doc_id", "left")
+        .join(_quoted_items(hits, windows), "doc_id", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
         .fillna({"n_hit": 0})
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, gram_words: int = 5) -> DataFrame:
     """The documents that hold no window of any benchmark item, with all their columns."""
-    return without(docs, find_contamination(docs, benchmark, window=window).where("n_hit > 0"))
+    hits, windows = _hits_and_windows(docs, benchmark, window, gram_words)
+    return without(docs, hits.join(windows, "words", "left_semi").select("doc_id").distinct())

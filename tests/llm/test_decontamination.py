@@ -50,6 +50,17 @@ def test_a_phrase_that_all_items_and_documents_share_counts_only_with_its_own_en
     assert {key: item_ids for key, (_, _, item_ids) in found.items() if item_ids} == {n: [n + 290] for n in range(10)}
 
 
+def test_a_passage_that_many_items_share_lists_each_of_them_once(spark):
+    instruction, notice = prose(1000, 40), prose(1001, 15)
+    items = [(key, f"{instruction} {prose(key, 12)} {notice if key % 2 else ''}") for key in range(120)]
+    items += [(500, notice), (501, prose(501, 12))]
+    quotes = [instruction, notice, f"{notice} {instruction} {notice}", f"{prose(501, 12)} {notice}", prose(7, 12), ""]
+    texts = {key: f"{prose(2000 + key, 5)} {quotes[key % len(quotes)]}" for key in range(60)}
+    found = findings(find_contamination(documents(spark, texts), benchmark(spark, items)))
+    assert found == slow.contamination(texts, items)
+    assert [len(found[key][2]) for key in range(len(quotes))] == [120, 61, 121, 62, 1, 0]
+
+
 def test_a_very_long_text_full_of_quotes_has_a_span_for_each(spark):
     quote = prose(0, 12)
     text = "\n".join(f"{quote} é {prose(1 + line % 50, 7)}" for line in range(10_000))
