@@ -1,6 +1,7 @@
 """Quick linear studies of which inputs and which kind of label work best, from one pass over the features."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from hazecast.feature_sets import HOURLY
 from hazecast.functions.names import value_array
 from hazecast.models.moments import HorizonMoments, Moments, pooled
 from hazecast.models.ridge import RidgeSolver
-from hazecast.operators.examples import split_of_labelled
+from hazecast.operators import examples, long_series
 
 STUDY_ALPHA = 100.0
 # The inputs under study, in the order of the feature table.
@@ -82,10 +83,10 @@ class HorizonStudy:
         return np.fmin(rows.low, used), np.fmax(rows.high, used)
 
 
-def study_horizons(features: DataFrame) -> list[HorizonStudy]:
-    """A study for each horizon that has labelled rows."""
+def study_horizons(features: DataFrame, block: timedelta | None = None) -> list[HorizonStudy]:
+    """A study for each horizon that has labelled rows. A `block` of time cuts series too long for one task."""
     rows = features.select(*SERIES_KEY, value_array(CANDIDATES).alias("inputs"), *HOURLY.labels)
-    rows = rows.withColumn("splits", F.concat_ws(" ", *(split_of_labelled(HOURLY.delta(h)) for h in HOURLY.horizons)))
+    rows = long_series.split_labelled(rows, block=block) if block else examples.split_labelled(rows)
     moments = HorizonMoments.gather(rows, F.col("splits"), lambda x, labels: (x, np.isnan(x), labels, labels**2))
     splits = {h: [moments.of(h, name) for name in ("train", "test")] for h in HOURLY.horizons}
     return [HorizonStudy(horizon, train, test) for horizon, (train, test) in splits.items() if train or test]

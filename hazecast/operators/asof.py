@@ -6,38 +6,47 @@ Requests have the columns `city` and `ts`; one with a null in either stays, unma
 each city and time once, and all values come from the one matched row, nulls included.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.domain import SERIES_KEY
-from hazecast.functions.times import ceil_hour, floor_hour, hours, whole_hours_between
+from hazecast.functions.times import ceil_hour, floor_hour, hours, span_number, whole_hours_between
 from hazecast.operators.dedup import keep_first
+from hazecast.operators.long_series import BLOCK, with_neighbours
 from hazecast.operators.repair import BY_TIME
+from hazecast.operators.scans import Running, scan
 from hazecast.operators.time_cells import CELL_ROWS, with_time_cells
 from hazecast.runtime import checkpoint
 
 
 def last_by_hour(
-    requests: DataFrame, data: DataFrame, values: Sequence[str], matched_time: str, arrival: Sequence[str] = ()
+    requests: DataFrame,
+    data: DataFrame,
+    values: Sequence[str],
+    matched_time: str,
+    arrival: Sequence[str] = (),
+    block: timedelta = BLOCK,
 ) -> DataFrame:
     """Attach the latest `data` row at or before each request's full hour, however old.
 
     Here `data` may repeat a time; the row that is first by the `arrival` columns counts. Of the rows since the
-    previous full hour only one can ever match, so a city's window has at most one reading and one request per
-    hour, however many of either the city has.
+    previous full hour only one can ever match, so a timeline has at most one reading and one request per hour, however
+    many of either the city has. It is scanned in spans of `block`, so no task gets a city's whole history.
     """
     hourly = requests.withColumn("_hour", floor_hour(F.col("ts")))
     filed = data.withColumn("_hour", ceil_hour(F.col("ts")))
     candidates = keep_first(filed, ["_hour", "city"], [F.desc("ts"), *arrival])
     row = F.struct(F.col("ts").alias(matched_time), *values)
     timeline = candidates.select("city", "_hour", F.lit(False).alias("_wanted"), row.alias("_row")).unionByName(
-        hourly.select("city", "_hour").distinct().withColumn("_wanted", F.lit(True)), allowMissingColumns=True
+        hourly.select("city", "_hour").dropna().distinct().withColumn("_wanted", F.lit(True)), allowMissingColumns=True
     )
-    so_far = Window.partitionBy("city").orderBy("_hour", "_wanted").rowsBetween(Window.unboundedPreceding, 0)
-    matches = timeline.withColumn("_row", F.last("_row", ignorenulls=True).over(so_far)).where("_wanted")
+    placed = timeline.withColumns({"_block": span_number(F.col("_hour"), block), "_at": F.struct("_hour", "_wanted")})
+    scanned = scan(placed, ["city"], "_block", "_at", {"latest": Running("max", "_row")})
+    matches = scanned.where("_wanted").selectExpr("city", "_hour", "latest as _row")
     return hourly.join(matches, ["city", "_hour"], "left").select(*requests.columns, "_row.*")
 
 
@@ -93,17 +102,21 @@ def nearest_in_day(
     return requests.join(matches, list(SERIES_KEY), "left").select(*requests.columns, "_row.*")
 
 
-def point_in_time(requests: DataFrame, grid: DataFrame, lifetime: timedelta, matched_time: str) -> DataFrame:
+def point_in_time(
+    requests: DataFrame, grid: DataFrame, lifetime: timedelta, matched_time: str, block: timedelta | None = None
+) -> DataFrame:
     """Attach the latest row of the hourly `grid` that is no later than the request and at most `lifetime` old.
 
     A row is current until the next one arrives or its lifetime ends. It is filed under the few clock hours
-    that this span touches, so a request meets only the one or two rows of its own hour.
+    that this span touches, so a request meets only the one or two rows of its own hour. A `block` of time cuts a
+    grid that is too long for one task per city, with the same result.
     """
-    replaced_at = F.expr(f"lead(ts) over ({BY_TIME}) - interval 1 microsecond")
+    packed = grid.selectExpr(*SERIES_KEY, "struct(* except (city, ts)) as _row")
+    replacement = {"_replaced_at": f"lead(ts) over ({BY_TIME}) - interval 1 microsecond"}
     first_hour = floor_hour(F.col(matched_time))
     filed = (
-        grid.selectExpr(*SERIES_KEY, "struct(* except (city, ts)) as _row")
-        .withColumn("_current_until", F.least(replaced_at, F.col("ts") + F.lit(lifetime)))
+        with_neighbours(packed, replacement, block, ahead=math.ceil(lifetime / timedelta(hours=1)))
+        .withColumn("_current_until", F.least("_replaced_at", F.col("ts") + F.lit(lifetime)))
         .withColumnsRenamed({"city": "_city", "ts": matched_time})
         .withColumn("_step", F.explode(F.sequence(F.lit(0), whole_hours_between(first_hour, F.col("_current_until")))))
         .withColumn("_hour", first_hour + hours(F.col("_step")))

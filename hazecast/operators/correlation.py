@@ -1,6 +1,10 @@
-"""Per-city correlations and trend lines. Each pair of columns uses the rows in which both are present."""
+"""Per-city correlations and trend lines. Each pair of columns uses the rows in which both are present.
 
-from collections.abc import Sequence
+A `block` of time cuts a grid that is too long for one task per city. It does not change a result.
+"""
+
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
@@ -10,8 +14,9 @@ from hazecast.domain import AQI_AND_POLLUTANTS, WEATHER
 from hazecast.functions.names import text_array
 from hazecast.functions.numbers import comparable
 from hazecast.operators.dedup import top_per_group
+from hazecast.operators.long_series import with_neighbours
 from hazecast.operators.repair import BY_TIME
-from hazecast.operators.reshape import slot_name, with_sql
+from hazecast.operators.reshape import slot_name
 from hazecast.operators.statistics import column_pairs, linear_relation
 
 AUTOCORRELATION_LAGS = (1, 2, 3, 6, 12, 24, 48, 72, 168)
@@ -42,10 +47,17 @@ def strongest_correlations(rows: DataFrame, columns: Sequence[str], count: int =
     return top_per_group(defined, ["city"], order, count, "corr_rank").select("city", "corr_rank", "column_name", "r")
 
 
-def autocorrelations(grid: DataFrame, lags: Sequence[int] = AUTOCORRELATION_LAGS) -> DataFrame:
+def _with_earlier_aqi(grid: DataFrame, lags: Mapping[str, int], block: timedelta | None) -> DataFrame:
+    earlier = {name: f"lag(aqi, {lag}) over ({BY_TIME})" for name, lag in lags.items()}
+    return with_neighbours(grid, earlier, block, back=max(lags.values()))
+
+
+def autocorrelations(
+    grid: DataFrame, lags: Sequence[int] = AUTOCORRELATION_LAGS, block: timedelta | None = None
+) -> DataFrame:
     """Per city and lag, the correlation of an hourly AQI series with its own past, and a word for its strength."""
-    earlier = {str(lag): f"lag(aqi, {lag}) over ({BY_TIME})" for lag in lags}
-    return relations_to_aqi(with_sql(grid, earlier), list(earlier)).selectExpr(
+    earlier = {str(lag): lag for lag in lags}
+    return relations_to_aqi(_with_earlier_aqi(grid, earlier, block), list(earlier)).selectExpr(
         "city",
         "int(column_name) as lag_h",
         "n_pairs",
@@ -54,10 +66,10 @@ def autocorrelations(grid: DataFrame, lags: Sequence[int] = AUTOCORRELATION_LAGS
     )
 
 
-def trend_lines(readings: DataFrame, grid: DataFrame) -> DataFrame:
+def trend_lines(readings: DataFrame, grid: DataFrame, block: timedelta | None = None) -> DataFrame:
     """Per city, lines of the AQI on raw fine particles, on each gridded weather measure and on itself a day earlier."""
     gridded = (*WEATHER, "aqi_24h_earlier")
-    with_earlier = with_sql(grid, {"aqi_24h_earlier": f"lag(aqi, 24) over ({BY_TIME})"})
+    with_earlier = _with_earlier_aqi(grid, {"aqi_24h_earlier": 24}, block)
     # A city too short for the feature table still gets its rows, with no pairs.
     expected = readings.select("city").distinct().withColumn("column_name", F.explode(text_array(gridded)))
     lines = expected.join(relations_to_aqi(with_earlier, gridded), ["city", "column_name"], "left")

@@ -22,6 +22,7 @@ HALF_LIFE_SHARE = 0.4
 
 _WHOLE_SERIES = f"{BY_TIME} rows between unbounded preceding and unbounded following"
 _LABEL_PREFIXES = ("aqi_t_plus_", "aqi_delta_")
+_COUNTS = tuple(f"{count}_{horizon}h" for horizon in HOURLY.horizons for count in ("n", "seen"))
 
 
 def numeric_columns(table: DataFrame) -> list[str]:
@@ -80,10 +81,23 @@ def chronological_split(rows: DataFrame, train_until: float = 0.8, val_until: fl
     return with_positions(rows).selectExpr("* except (position, n_rows)", f"{split} as data_split")
 
 
-def split_of_labelled(label: str, train_until: float = 0.8) -> Column:
-    """'train' for the earliest of each city's rows that have `label`, and 'test' for the others that have it."""
-    position, n_rows = (f"count({label}) over ({frame})" for frame in (BY_TIME, _WHOLE_SERIES))
-    return F.expr(f"if({label} is not null and {position} <= floor({n_rows} * {train_until}), 'train', 'test')")
+def split_by_counts(counted: DataFrame, train_until: float) -> DataFrame:
+    """`split_labelled` for rows that know their city's `n_Hh` labelled rows, `seen_Hh` of them so far."""
+    splits = (
+        f"if({HOURLY.delta(h)} is not null and seen_{h}h <= floor(n_{h}h * {train_until}), 'train', 'test')"
+        for h in HOURLY.horizons
+    )
+    return counted.withColumn("splits", F.concat_ws(" ", *map(F.expr, splits))).drop(*_COUNTS)
+
+
+def split_labelled(rows: DataFrame, train_until: float = 0.8) -> DataFrame:
+    """Add `splits`, with a word per horizon: 'train' for the earliest of a city's rows with its label, else 'test'."""
+    counts = {
+        f"{count}_{horizon}h": f"count({HOURLY.delta(horizon)}) over ({frame})"
+        for horizon in HOURLY.horizons
+        for count, frame in (("n", _WHOLE_SERIES), ("seen", BY_TIME))
+    }
+    return split_by_counts(with_sql(rows, counts), train_until)
 
 
 def label_bits(labels: Sequence[str]) -> Column:
@@ -132,8 +146,7 @@ def weigh_by_age(counted: DataFrame, half_life_share: float) -> DataFrame:
         ages[age] = f"if({train_example_sql(horizon)}, {n} - seen_{horizon}h, null)"
         decay = f"try_divide(-ln(2), {half_life_share!r}D * {n})"
         weights[f"weight_{horizon}h"] = f"exp({decay} * {age}) * {n} * expm1({decay}) / expm1({decay} * {n})"
-    counts = (f"{count}_{horizon}h" for horizon in HOURLY.horizons for count in ("n", "seen"))
-    return with_sql(with_sql(counted, ages), weights).drop(*counts)
+    return with_sql(with_sql(counted, ages), weights).drop(*_COUNTS)
 
 
 def add_recency_weights(split_rows: DataFrame, half_life_share: float = HALF_LIFE_SHARE) -> DataFrame:

@@ -5,7 +5,7 @@ bound. Here it is cut into blocks of time, and `scans` carries fills, gap length
 That costs two more shuffles and gives the same rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -126,6 +126,16 @@ def chronological_split(rows: DataFrame, block: timedelta = BLOCK) -> DataFrame:
     return with_positions(rows, block).selectExpr(*rows.columns, f"{examples.split_sql()} as data_split")
 
 
+def split_labelled(rows: DataFrame, train_until: float = 0.8, block: timedelta = BLOCK) -> DataFrame:
+    """`examples.split_labelled` in blocks."""
+    counts = {
+        f"{count}_{horizon}h": Running("sum", f"int({HOURLY.delta(horizon)} is not null)", over)
+        for horizon in HOURLY.horizons
+        for count, over in (("n", "all"), ("seen", "so far"))
+    }
+    return examples.split_by_counts(_counted(rows, counts, block), train_until)
+
+
 def walk_forward_split(rows: DataFrame, folds: int = examples.FOLDS, block: timedelta = BLOCK) -> DataFrame:
     """`examples.walk_forward_split` in blocks."""
     return with_positions(rows, block).selectExpr(*rows.columns, *examples.walk_forward_sql(folds))
@@ -144,19 +154,32 @@ def add_recency_weights(
 
 
 def in_blocks(
-    rows: DataFrame, operator: Callable[[DataFrame], DataFrame], back: int, block: timedelta = BLOCK
+    rows: DataFrame, operator: Callable[[DataFrame], DataFrame], back: int, block: timedelta = BLOCK, ahead: int = 0
 ) -> DataFrame:
-    """Apply an `operator` that works city by city, and looks at most `back` hours back, to each block on its own.
+    """Apply an `operator` that works city by city, and looks so many hours `back` and `ahead`, to each block alone.
 
-    A block passes for a city, and begins with the `back` hours before it, which the column `is_copy` marks. In the
+    A block passes for a city, and also holds those hours before and after it, which the column `is_copy` marks. In the
     result, `series` names the city and block.
     """
-    own, last = (span_number(F.col("ts") + hours(shift), block) for shift in (0, back))
-    dealt = rows.withColumn("block", F.explode(F.sequence(own, last)))
+    first, own, last = (span_number(F.col("ts") + hours(shift), block) for shift in (-ahead, 0, back))
+    dealt = rows.withColumn("block", F.explode(F.sequence(first, last)))
     disjoint = dealt.withColumns({"city": F.struct("city", "block"), "is_copy": F.col("block") != own})
     return operator(disjoint.drop("block")).withColumns({"series": F.col("city"), "city": F.col("city.city")})
 
 
+def with_neighbours(
+    grid: DataFrame, columns: Mapping[str, str], block: timedelta | None, *, back: int = 0, ahead: int = 0
+) -> DataFrame:
+    """Append `columns`, SQL windows over a city's series that reach so many hours `back` and `ahead`.
+
+    Without a `block` each city is one window, which needs no shuffle if the grid is already partitioned by city.
+    """
+    if block is None:
+        return with_sql(grid, columns)
+    blocks = in_blocks(grid, lambda rows: with_sql(rows, columns), back, block, ahead)
+    return blocks.where("not is_copy").drop("is_copy", "series")
+
+
 def sliding_windows(
     split_rows: DataFrame, *, length: int = examples.SEQUENCE_HOURS, block: timedelta = BLOCK
 ) -> DataFrame:

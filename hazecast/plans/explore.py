@@ -13,6 +13,7 @@ from hazecast.operators import correlation, describe, quality
 from hazecast.operators.dedup import first_arrivals, one_row_per_time
 from hazecast.operators.examples import by_horizon, numeric_columns
 from hazecast.operators.statistics import histogram
+from hazecast.plans.datasets import series_block
 from hazecast.plans.features import load_features
 from hazecast.runtime import run_together
 from hazecast.sources.warehouse import Warehouse, require_columns
@@ -82,12 +83,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit per-city trend lines of the AQI on fine particles, on each weather measure and on the AQI a day earlier."""
     data = Warehouse(spark, data_dir)
-    return correlation.trend_lines(data.read("readings"), load_features(data))
+    return correlation.trend_lines(data.read("readings"), load_features(data), series_block(data))
 
 
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each city's AQI remembers itself, at lags from one hour to one week."""
-    return correlation.autocorrelations(load_features(Warehouse(spark, data_dir)))
+    data = Warehouse(spark, data_dir)
+    return correlation.autocorrelations(load_features(data), block=series_block(data))
 
 
 def top_correlations(spark: SparkSession, data_dir: str, *, count: int = 15) -> DataFrame:

@@ -14,6 +14,7 @@ from hazecast.operators.dedup import first_arrivals, keep_last, merge_history, u
 from hazecast.operators.features import hourly_features
 from hazecast.operators.repair import repair
 from hazecast.operators.reshape import melt, pack, slot_name, with_sql
+from hazecast.plans.datasets import series_block
 from hazecast.plans.features import load_features, load_live_features
 from hazecast.plans.ingest import load_history_and_writes, load_live_writes
 from hazecast.runtime import run_together, small_frame
@@ -38,18 +39,21 @@ def asof_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def historical_features(
-    requests: DataFrame, features: DataFrame, names: Sequence[str] = online.ALL_VIEW_FEATURES
+    requests: DataFrame,
+    features: DataFrame,
+    names: Sequence[str] = online.ALL_VIEW_FEATURES,
+    block: timedelta | None = None,
 ) -> DataFrame:
     """For each request, the `view:feature` values known at its time, and the labels if it falls on a row's own hour."""
     offered = online.select_views(features, names, keep=HOURLY.labels)
-    joined = asof.point_in_time(requests, offered, online.FEATURE_LIFETIME, "feature_ts")
+    joined = asof.point_in_time(requests, offered, online.FEATURE_LIFETIME, "feature_ts", block)
     return with_sql(joined, {label: f"if(feature_ts = ts, {label}, null)" for label in HOURLY.labels})
 
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a training set without leakage: for each requested moment, the features then at most two hours old."""
     data = Warehouse(spark, data_dir)
-    return pack(historical_features(_requests(data), load_features(data)), HOURLY)
+    return pack(historical_features(_requests(data), load_features(data), block=series_block(data)), HOURLY)
 
 
 def _publish(output: Warehouse, records: DataFrame, starting_from: Warehouse | None = None) -> DataFrame:

@@ -7,17 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.domain import MODEL_MEASURES
+from hazecast.domain import MODEL_MEASURES, WEATHER
 from hazecast.feature_sets import HOURLY
+from hazecast.models.moments import HorizonMoments
 from hazecast.models.network_training import Schedule, fit_network
 from hazecast.models.sequence import open_windows
-from hazecast.operators import examples, features, long_series, repair
+from hazecast.operators import asof, correlation, examples, features, long_series, repair
 from hazecast.operators.scans import Running, scan
-from hazecast.plans import datasets
-from hazecast.plans.features import batch_features
+from hazecast.plans import datasets, explore, store, studies
+from hazecast.plans.features import batch_features, load_features
 from hazecast.runtime import materialize
 from hazecast.sources.warehouse import Warehouse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, by_sql, deliver, records_of
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +26,28 @@ def split_rows(spark, odd_dir):
     return materialize(datasets.load_split_features(Warehouse(spark, odd_dir)))
 
 
+@pytest.fixture(scope="module")
+def grid(spark, odd_dir):
+    return materialize(load_features(Warehouse(spark, odd_dir)).select("city", "ts", "aqi", *WEATHER))
+
+
+@pytest.fixture(scope="module")
+def whole_history_dir(spark, odd_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("whole_history"))
+    for name in ("readings", "feature_requests"):
+        deliver(folder, name, records_of(odd_dir, name))
+    batch_features(spark, folder, folder, window_days=0)
+    return folder
+
+
+def orders_a_whole_city(frame):
+    """Whether a window runs over a city's times. A struct of city and block that passes for a city does not count."""
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(city#" in plan
+    ordered = re.findall(r"windowspecdefinition\((city#\d+), (?:ts|_hour|_at)#", plan)
+    return bool(set(ordered) - set(re.findall(r"block, block#\w+\) AS (city#\d+)", plan)))
+
+
 def test_a_scan_equals_a_window_over_the_whole_series(spark):
     rows = spark.range(-200, 400).selectExpr("id % 3 as key", "id", "if(hash(id) % 4 = 0, hash(id, 1) % 50, null) as v")
     frames = {
@@ -94,14 +117,52 @@ def test_sequence_models_see_every_window_once_in_blocks(split_rows):
         assert (other.train_error, other.val_error) == pytest.approx((epoch.train_error, epoch.val_error), rel=1e-4)
 
 
-def test_examples_from_a_stored_whole_history_never_order_a_whole_city(spark, odd_dir, tmp_path):
-    batch_features(spark, odd_dir, str(tmp_path), window_days=0)
-    for job in (datasets.split_summary, datasets.recency_weights, datasets.walk_forward_folds):
-        result = job(spark, str(tmp_path))
-        plan = result._jdf.queryExecution().optimizedPlan().toString()
-        assert "windowspecdefinition(city#" in plan
-        assert not re.search(r"windowspecdefinition\(city#\d+, ts#", plan)
-        assert not result.isEmpty()
+def test_labelled_rows_are_split_alike_in_blocks(split_rows):
+    holes = (f"if(hash(ts, {slot}) % 3 = 0, null, {label}) as {label}" for slot, label in enumerate(HOURLY.labels))
+    rows = split_rows.selectExpr("city", "ts", *holes)
+    assert_same_rows(long_series.split_labelled(rows, block=timedelta(hours=17)), examples.split_labelled(rows))
+
+
+def test_correlations_reach_back_over_many_blocks(spark, odd_dir, grid):
+    readings, block = Warehouse(spark, odd_dir).read("readings"), timedelta(hours=17)
+    assert_same_rows(correlation.autocorrelations(grid, block=block), by_sql("autocorrelation", odd_dir))
+    assert_same_rows(correlation.trend_lines(readings, grid, block), by_sql("trend_fit", odd_dir))
+    assert orders_a_whole_city(correlation.autocorrelations(grid))
+    assert not orders_a_whole_city(correlation.autocorrelations(grid, block=block))
+
+
+@pytest.mark.parametrize("lifetime_hours", [0, 2, 4.5])
+def test_a_feature_row_is_replaced_by_one_in_a_later_block(grid, lifetime_hours):
+    requests = grid.selectExpr("city", "explode(array(ts, ts + interval 25 minute)) as ts")
+    sides = requests, grid.where("hash(ts) % 3 = 0"), timedelta(hours=lifetime_hours), "feature_ts"
+    assert_same_rows(asof.point_in_time(*sides, block=timedelta(hours=3)), asof.point_in_time(*sides))
+
+
+def test_the_last_weather_is_carried_over_blocks_without_any(spark, odd_dir):
+    data = Warehouse(spark, odd_dir)
+    sides = data.read("feature_requests").distinct(), data.read("readings")
+    matched = asof.last_by_hour(*sides, WEATHER, "weather_ts", ["reading_id"], block=timedelta(hours=2))
+    assert_same_rows(matched, by_sql("asof_weather", odd_dir))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        *(datasets.split_summary, datasets.recency_weights, datasets.walk_forward_folds),
+        *(explore.autocorrelation, explore.trend_fit, store.point_in_time_join, store.asof_weather),
+    ],
+)
+def test_jobs_on_a_stored_whole_history_never_order_a_whole_city(spark, whole_history_dir, job):
+    result = job(spark, whole_history_dir)
+    assert not orders_a_whole_city(result)
+    assert not result.isEmpty()
+
+
+def test_studies_of_a_stored_whole_history_never_order_a_whole_city(spark, whole_history_dir, monkeypatch):
+    gather, gathered = HorizonMoments.gather, []
+    monkeypatch.setattr(HorizonMoments, "gather", lambda rows, *rest: gathered.append(rows) or gather(rows, *rest))
+    assert not studies.delta_vs_direct(spark, whole_history_dir).isEmpty()
+    assert [orders_a_whole_city(rows) for rows in gathered] == [False]
 
 
 def test_one_city_with_a_million_hours_spreads_over_tasks(spark):
