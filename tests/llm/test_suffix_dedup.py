@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hazecast.llm import suffix_dedup
 from hazecast.llm.arrays import flat_bytes
 from hazecast.llm.suffix_dedup import remove_repeated_bytes, repeated_strings, suffix_order
 from tests.llm import brute_force as slow
@@ -58,3 +59,11 @@ def test_a_character_that_is_cut_through_leaves_valid_text(spark):
 
 def test_odd_rows(odd_docs):
     assert_like_brute_force(remove_repeated_bytes(odd_docs), ODD_TEXTS, 100)
+
+
+def test_copies_of_a_passage_do_not_grow_the_suffix_array(monkeypatch):
+    passages, sizes = [b"abcdef", b"xbcdey", b"abcdef", b"zzzzzz"] * 300, []
+    monkeypatch.setattr(suffix_dedup, "suffix_order", lambda *args: sizes.append(len(args[0])) or suffix_order(*args))
+    marks = repeated_strings(pa.array(passages), 4)
+    assert list(marks) == list(chain.from_iterable(slow.repeated_windows(passages, 4)))
+    assert sizes == [18]
