@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import ranges
 from hazecast.llm.fm_index import FmIndex
-from hazecast.llm.repeats import CROWD, WORDS, remove_repeats
+from hazecast.llm.repeats import CROWD, WORDS, distinct_passages, remove_repeats, with_copies
 from hazecast.llm.words import split_words
 
 
@@ -26,23 +26,20 @@ def _visitors(keys: np.ndarray, matched: np.ndarray) -> np.ndarray:
 
 def repeated_sequences(passages: pa.Array, length: int) -> np.ndarray:
     """Marks each sequence of `length` words that also starts earlier."""
-    words, offsets = split_words(passages)
+    distinct, numbers = distinct_passages(passages)
+    words, offsets = split_words(distinct)
     stream = words.dictionary_encode().indices.to_numpy().astype(np.int64)
-    index, sizes = FmIndex(stream, offsets), np.diff(offsets)
-    windows = sizes - length + 1
-
-    # One search from its end settles a passage that an earlier one equals.
-    whole = index.matching_statistics(stream, offsets[1:], sizes)
-    copies = _visitors((whole.ranks << 32) | sizes, whole.lengths == sizes)
-    # A second settles that earlier one, if the words that all its windows share occur nowhere but in its copies.
-    shared = np.maximum(length - windows + 1, 0) * (copies > 0)
+    index, windows = FmIndex(stream, offsets), np.diff(offsets) - length + 1
+
+    # One search settles a passage, if the words that all its windows share occur nowhere else.
+    shared = np.maximum(length - windows + 1, 0)
     core = index.matching_statistics(stream, offsets[:-1] + length, shared)
-    is_open = np.repeat((copies > 0) & (core.lengths == shared) & (core.occurrences > copies), windows)
+    is_open = np.repeat(core.lengths == shared, windows)
 
-    repeated, ends = np.repeat(copies == 0, windows), ranges(offsets[:-1], windows)[is_open] + length
+    repeated, ends = np.zeros(len(is_open), bool), ranges(offsets[:-1], windows)[is_open] + length
     found = index.matching_statistics(stream, ends, np.full(len(ends), length))
     repeated[is_open] = _visitors(found.ranks, found.lengths == length) == 0
-    return repeated
+    return with_copies(repeated, windows, numbers)
 
 
 def remove_repeated_words(docs: DataFrame, *, min_words: int = 20, crowd: int = CROWD) -> DataFrame:

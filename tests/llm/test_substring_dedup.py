@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hazecast.llm import substring_dedup
 from hazecast.llm.arrays import offsets_of
 from hazecast.llm.fm_index import FmIndex, WaveletTree
 from hazecast.llm.substring_dedup import remove_repeated_words, repeated_sequences
@@ -74,3 +75,11 @@ def test_copies_common_lines_and_periodic_text(spark, window, crowd):
 
 def test_odd_rows(odd_docs):
     assert_like_brute_force(remove_repeated_words(odd_docs), ODD_TEXTS, 20)
+
+
+def test_copies_of_a_passage_do_not_grow_the_index(monkeypatch):
+    passages, sizes = [b"a b c d", b"x b c d", b"a b c d", b"a  b c d", b"z z z z"] * 300, []
+    monkeypatch.setattr(substring_dedup, "FmIndex", lambda *args: sizes.append(len(args[0])) or FmIndex(*args))
+    expected = slow.repeated_windows([tuple(passage.split()) for passage in passages], 3)
+    assert list(repeated_sequences(pa.array(passages), 3)) == list(chain.from_iterable(expected))
+    assert sizes == [16]
