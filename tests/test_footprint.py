@@ -1,8 +1,24 @@
 """What the jobs keep on disk, and how much of it one task gets."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
-from hazecast.plans import explain
+from hazecast import runtime
+from hazecast.feature_sets import HOURLY
+from hazecast.models import families, trees
+from hazecast.operators import examples
+from hazecast.plans import datasets, explain
+from hazecast.sources.warehouse import Warehouse
+from tests.support import assert_same_rows
+
+LABEL = HOURLY.delta(1)
+
+
+@pytest.fixture(scope="module")
+def split_rows(spark, odd_dir):
+    return runtime.materialize(datasets.load_split_features(Warehouse(spark, odd_dir)))
 
 
 @pytest.fixture
@@ -22,3 +38,37 @@ def held(spark, monkeypatch):
 def test_tree_attributions_keep_no_copy_of_the_features(spark, tiny_dir, held):
     explain.tree_attributions(spark, tiny_dir)
     assert "inputs" not in held["checkpoint"] | held["persist"]
+
+
+def shared_tables(spark) -> set[Path]:
+    return set(Path(urlparse(runtime.shared_folder(spark)).path).glob("hazecast-*/rows"))
+
+
+def test_rows_stored_by_feature_come_back_unchanged_and_leave_no_files(spark, split_rows):
+    before = shared_tables(spark)
+    with examples.stored_by_feature(split_rows) as stored:
+        assert_same_rows(stored, split_rows, tolerance=0)
+        assert shared_tables(spark) > before
+    assert shared_tables(spark) == before
+
+
+def test_training_partitions_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(25 * cores).selectExpr("'A' as city", "id as ts")
+    assert trees.in_training_order(rows).rdd.getNumPartitions() == 3 * cores
+
+
+@pytest.mark.parametrize(
+    "family",
+    [
+        pytest.param(families.BOOST_ABSOLUTE, id="absolute"),
+    ],
+)
+def test_a_tree_fit_keeps_no_raw_copies_and_no_old_steps(spark, split_rows, held, family):
+    with trees.open_trainer(split_rows, HOURLY.features, family, [LABEL]) as trainer:
+        before = shared_tables(spark)
+        trainer.tune(LABEL, family.quick[1:])
+    assert not {"inputs", "features", "leaves"} & held["checkpoint"]
+    # A forest leaves its val predictions.
+    assert len(shared_tables(spark) - before) == (family is families.FOREST)
