@@ -1,5 +1,6 @@
 """What the jobs keep on disk, and how much of it one task gets."""
 
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -63,6 +64,7 @@ def test_training_partitions_grow_with_the_rows(spark, monkeypatch):
     "family",
     [
         pytest.param(families.BOOST_ABSOLUTE, id="absolute"),
+        pytest.param(families.BOOST_CATEGORICAL, id="categorical"),
     ],
 )
 def test_a_tree_fit_keeps_no_raw_copies_and_no_old_steps(spark, split_rows, held, family):
@@ -72,3 +74,21 @@ def test_a_tree_fit_keeps_no_raw_copies_and_no_old_steps(spark, split_rows, held
     assert not {"inputs", "features", "leaves"} & held["checkpoint"]
     # A forest leaves its val predictions.
     assert len(shared_tables(spark) - before) == (family is families.FOREST)
+
+
+def test_fits_on_a_large_table_take_turns(split_rows, monkeypatch):
+    running, at_once = [], []
+
+    def boost(*_):
+        running.append(None)
+        time.sleep(0.2)
+        at_once.append(len(running))
+        running.pop()
+        raise InterruptedError
+
+    monkeypatch.setattr(trees, "BINNED_ROWS", split_rows.count())
+    monkeypatch.setattr(trees, "boost", boost)
+    family = families.BOOST_CATEGORICAL
+    with trees.open_trainer(split_rows, HOURLY.features, family, [LABEL]) as trainer, pytest.raises(InterruptedError):
+        trainer.tune(LABEL, family.quick)
+    assert at_once == [1, 1]
