@@ -67,6 +67,7 @@ def test_training_partitions_grow_with_the_rows(spark, monkeypatch):
         pytest.param(families.BOOST_CATEGORICAL, id="categorical"),
         pytest.param(families.BOOST, id="delta"),
         pytest.param(families.BOOST_ORDERED, id="ordered"),
+        pytest.param(families.FOREST, id="forest"),
     ],
 )
 def test_a_tree_fit_keeps_no_raw_copies_and_no_old_steps(spark, split_rows, held, family):
