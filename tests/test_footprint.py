@@ -1,6 +1,7 @@
 """What the jobs keep on disk, and how much of it one task gets."""
 
 import time
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,8 +10,8 @@ import pytest
 from hazecast import runtime
 from hazecast.feature_sets import HOURLY
 from hazecast.models import families, trees
-from hazecast.operators import examples
-from hazecast.plans import datasets, explain
+from hazecast.operators import examples, long_series
+from hazecast.plans import datasets, explain, studies
 from hazecast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
 
@@ -95,3 +96,22 @@ def test_fits_on_a_large_table_take_turns(split_rows, monkeypatch):
     with trees.open_trainer(split_rows, HOURLY.features, family, [LABEL]) as trainer, pytest.raises(InterruptedError):
         trainer.tune(LABEL, family.quick)
     assert at_once == [1, 1]
+
+
+def executed_plan(frame) -> str:
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def test_a_grid_is_split_without_moving_its_features_and_other_rows_are_split_alike(split_rows):
+    rows, block = split_rows.drop("data_split"), timedelta(hours=17)
+    split = long_series.chronological_split(rows, block)
+    assert "REPARTITION" not in executed_plan(split)
+    assert_same_rows(split, split_rows)
+    with_gaps = rows.where("hour(ts) % 5 > 0")
+    assert_same_rows(long_series.chronological_split(with_gaps, block), examples.chronological_split(with_gaps))
+
+
+def test_comparing_windows_keeps_no_copy_of_the_features(spark, tiny_dir, held):
+    assert not studies.training_window_comparison(spark, tiny_dir, windows=[0]).isEmpty()
+    assert "inputs" not in held["checkpoint"] | held["persist"]
