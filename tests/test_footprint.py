@@ -11,7 +11,7 @@ from hazecast import runtime
 from hazecast.feature_sets import HOURLY
 from hazecast.models import families, trees
 from hazecast.operators import examples, long_series
-from hazecast.plans import datasets, explain, studies
+from hazecast.plans import datasets, explain, retraining, studies
 from hazecast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
 
@@ -115,3 +115,17 @@ def test_a_grid_is_split_without_moving_its_features_and_other_rows_are_split_al
 def test_comparing_windows_keeps_no_copy_of_the_features(spark, tiny_dir, held):
     assert not studies.training_window_comparison(spark, tiny_dir, windows=[0]).isEmpty()
     assert "inputs" not in held["checkpoint"] | held["persist"]
+
+
+def test_families_take_turns_on_a_large_table_that_is_not_cached(spark, split_rows, held, monkeypatch):
+    events = []
+
+    def train_family(_, name, *__):
+        events.append(name)
+        time.sleep(0.2)
+        events.append(name)
+
+    monkeypatch.setattr(trees, "BINNED_ROWS", split_rows.count())
+    monkeypatch.setattr(retraining, "train_family", train_family)
+    retraining._train(split_rows, {"forest": "one", "boost": "two"}, Warehouse(spark), "quick")
+    assert events == ["forest", "forest", "boost", "boost"] and not held["persist"]
