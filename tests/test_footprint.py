@@ -11,7 +11,7 @@ from hazecast import runtime
 from hazecast.feature_sets import HOURLY
 from hazecast.models import families, trees
 from hazecast.operators import examples, long_series
-from hazecast.plans import datasets, explain, retraining, studies
+from hazecast.plans import boosted, datasets, explain, retraining, studies
 from hazecast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
 
@@ -129,3 +129,9 @@ def test_families_take_turns_on_a_large_table_that_is_not_cached(spark, split_ro
     monkeypatch.setattr(retraining, "train_family", train_family)
     retraining._train(split_rows, {"forest": "one", "boost": "two"}, Warehouse(spark), "quick")
     assert events == ["forest", "forest", "boost", "boost"] and not held["persist"]
+
+
+@pytest.mark.parametrize("job", [boosted.refit_boosted_leaves])
+def test_passes_over_stored_trees_keep_no_raw_copies(spark, tiny_dir, held, job):
+    assert not job(spark, tiny_dir).isEmpty()
+    assert not {"inputs", "leaves"} & (held["checkpoint"] | held["persist"])
