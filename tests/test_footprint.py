@@ -1,5 +1,6 @@
 """What the jobs keep on disk, and how much of it one task gets."""
 
+import re
 import time
 from datetime import timedelta
 from pathlib import Path
@@ -135,3 +136,10 @@ def test_families_take_turns_on_a_large_table_that_is_not_cached(spark, split_ro
 def test_passes_over_stored_trees_keep_no_raw_copies(spark, tiny_dir, held, job):
     assert not job(spark, tiny_dir).isEmpty()
     assert not {"inputs", "leaves"} & (held["checkpoint"] | held["persist"])
+
+
+def test_a_whole_history_is_gridded_and_carried_in_one_shuffle_without_a_copy(spark, tiny_dir):
+    readings, before = Warehouse(spark, tiny_dir).read("readings"), shared_tables(spark)
+    plan = executed_plan(long_series.flag_and_carry(long_series.hourly_grid(readings)))
+    assert len(re.findall(r"- Exchange .*REPARTITION", plan)) == 1 and plan.count("FileScan") == 1
+    assert shared_tables(spark) == before
