@@ -12,6 +12,7 @@ from hazecast import runtime
 from hazecast.feature_sets import HOURLY
 from hazecast.models import families, trees
 from hazecast.operators import examples, long_series
+from hazecast.operators.statistics import median_bounds
 from hazecast.plans import boosted, datasets, explain, retraining, studies
 from hazecast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
@@ -143,3 +144,13 @@ def test_a_whole_history_is_gridded_and_carried_in_one_shuffle_without_a_copy(sp
     plan = executed_plan(long_series.flag_and_carry(long_series.hourly_grid(readings)))
     assert len(re.findall(r"- Exchange .*REPARTITION", plan)) == 1 and plan.count("FileScan") == 1
     assert shared_tables(spark) == before
+
+
+def test_the_bounds_of_a_median_hold_both_middle_values_and_few_others(spark):
+    groups = {"many": [n / 7 for n in range(-500, 3500)], "apart": [-9.0, -3.0, 50.0, 900.0], "one": [None, 0.0]}
+    cells = [(name, value) for name, values in (groups | {"none": [None]}).items() for value in values]
+    found = median_bounds(spark.createDataFrame(cells, "name string, value double"), ["name"])
+    bounds = {name: (low, high) for name, low, high in found.collect()}
+    low, high = bounds.pop("many")
+    assert low <= 1499 / 7 < 1500 / 7 <= high < low + 200 / 7
+    assert bounds == {"apart": (-3.0, 50.0), "one": (0.0, 0.0)}
