@@ -133,7 +133,7 @@ def test_families_take_turns_on_a_large_table_that_is_not_cached(spark, split_ro
     assert events == ["forest", "forest", "boost", "boost"] and not held["persist"]
 
 
-@pytest.mark.parametrize("job", [boosted.refit_boosted_leaves])
+@pytest.mark.parametrize("job", [boosted.refit_boosted_leaves, boosted.prediction_change_importance])
 def test_passes_over_stored_trees_keep_no_raw_copies(spark, tiny_dir, held, job):
     assert not job(spark, tiny_dir).isEmpty()
     assert not {"inputs", "leaves"} & (held["checkpoint"] | held["persist"])
