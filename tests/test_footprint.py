@@ -13,7 +13,7 @@ from hazecast.feature_sets import HOURLY
 from hazecast.models import families, trees
 from hazecast.operators import examples, long_series
 from hazecast.operators.statistics import median_bounds
-from hazecast.plans import boosted, datasets, explain, retraining, studies
+from hazecast.plans import boosted, datasets, explain, retraining, studies, training
 from hazecast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
 
@@ -154,3 +154,39 @@ def test_the_bounds_of_a_median_hold_both_middle_values_and_few_others(spark):
     low, high = bounds.pop("many")
     assert low <= 1499 / 7 < 1500 / 7 <= high < low + 200 / 7
     assert bounds == {"apart": (-3.0, 50.0), "one": (0.0, 0.0)}
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Makes a task so small that the tiny tables need more partitions than the session's own number, which it gives."""
+    most = max(spark.sparkContext.defaultParallelism, runtime.shuffle_partitions(spark))
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 3000 // most)
+    return most
+
+
+@pytest.fixture
+def first_cached(spark, monkeypatch):
+    """Runs a job up to the first frame that it caches, and returns that frame."""
+
+    def stop(rows):
+        raise InterruptedError(rows)
+
+    def run(job, data_dir):
+        with pytest.raises(InterruptedError) as stopped:
+            job(spark, data_dir)
+        return stopped.value.args[0]
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", stop)
+    return run
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.train_reported_features,
+    ],
+)
+def test_cached_features_are_partitioned_by_their_rows_before_they_widen(tiny_dir, small_tasks, first_cached, job):
+    rows = first_cached(job, tiny_dir)
+    assert executed_plan(rows).count("REPARTITION") == 1
+    assert rows.rdd.getNumPartitions() > small_tasks
