@@ -185,6 +185,7 @@ def first_cached(spark, monkeypatch):
     [
         training.train_reported_features,
         explain.explain_peak,
+        datasets.fitted_scaling,
     ],
 )
 def test_cached_features_are_partitioned_by_their_rows_before_they_widen(tiny_dir, small_tasks, first_cached, job):
