@@ -13,7 +13,7 @@ from hazecast.feature_sets import HOURLY
 from hazecast.models import families, trees
 from hazecast.operators import examples, long_series
 from hazecast.operators.statistics import median_bounds
-from hazecast.plans import boosted, datasets, explain, retraining, studies, training
+from hazecast.plans import boosted, datasets, explain, retraining, sequences, studies, training
 from hazecast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
 
@@ -186,6 +186,7 @@ def first_cached(spark, monkeypatch):
         training.train_reported_features,
         explain.explain_peak,
         datasets.fitted_scaling,
+        sequences.train_sequence_model,
     ],
 )
 def test_cached_features_are_partitioned_by_their_rows_before_they_widen(tiny_dir, small_tasks, first_cached, job):
