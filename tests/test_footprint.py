@@ -187,6 +187,7 @@ def first_cached(spark, monkeypatch):
         explain.explain_peak,
         datasets.fitted_scaling,
         sequences.train_sequence_model,
+        sequences.walk_forward_backtest,
     ],
 )
 def test_cached_features_are_partitioned_by_their_rows_before_they_widen(tiny_dir, small_tasks, first_cached, job):
