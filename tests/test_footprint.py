@@ -13,7 +13,7 @@ from hazecast.feature_sets import HOURLY
 from hazecast.models import families, trees
 from hazecast.operators import examples, long_series
 from hazecast.operators.statistics import median_bounds
-from hazecast.plans import boosted, datasets, explain, retraining, sequences, studies, training
+from hazecast.plans import boosted, datasets, explain, recursion, retraining, sequences, studies, training
 from hazecast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
 
@@ -194,3 +194,12 @@ def test_cached_features_are_partitioned_by_their_rows_before_they_widen(tiny_di
     rows = first_cached(job, tiny_dir)
     assert executed_plan(rows).count("REPARTITION") == 1
     assert rows.rdd.getNumPartitions() > small_tasks
+
+
+def test_the_recursive_model_caches_only_its_examples_in_bounded_partitions(spark, tiny_dir, small_tasks, monkeypatch):
+    def stop(rows):
+        raise InterruptedError("features" in rows.columns and rows.rdd.getNumPartitions() > small_tasks)
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", stop)
+    with pytest.raises(InterruptedError, match="True"):
+        recursion.train_recursive_model(spark, tiny_dir)
