@@ -1,6 +1,7 @@
 """Ridge models for cities that lack a measure altogether: cities with the same measures share a model."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,9 @@ from hazecast.operators.joins import join_summary
 
 GROUP_KEY = ("missing_measures", "horizon_h")
 
+# Partial sums keep the expression of a model shallow.
+_TERMS_PER_SUM = 8
+
 _MODEL_SCHEMA = (
     "missing_measures string, horizon_h int, alpha double, intercept double, features array<string>, "
     "terms array<struct<feature string, center double, spread double, weight double>>"
@@ -76,9 +80,9 @@ def _with_outputs(rows: DataFrame, models: DataFrame, key: Sequence[str], how: s
         "terms.center as centers",
         "transform(terms, term -> term.weight / term.spread) as slopes",
     )
-    distances = F.zip_with("inputs", "centers", lambda value, center: value - center)
-    parts = F.zip_with(distances, "slopes", lambda distance, slope: F.coalesce(distance * slope, F.lit(0.0)))
-    output = F.aggregate(parts, "intercept", lambda total, part: total + part)
+    # The sum is spelt out because Spark compiles that, whereas it interprets functions over arrays element by element.
+    parts = (f"coalesce((inputs[{at}] - centers[{at}]) * slopes[{at}], 0D)" for at in range(len(HOURLY.features)))
+    output = F.expr(" + ".join(["intercept", *(f"({' + '.join(run)})" for run in batched(parts, _TERMS_PER_SUM))]))
     return join_summary(rows, dense, key, spread_by="city", how=how).withColumn("predicted_delta", output)
 
 

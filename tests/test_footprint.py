@@ -10,7 +10,7 @@ import pytest
 
 from hazecast import runtime
 from hazecast.feature_sets import HOURLY
-from hazecast.models import families, trees
+from hazecast.models import families, measure_groups, trees
 from hazecast.operators import examples, long_series
 from hazecast.operators.statistics import median_bounds
 from hazecast.plans import boosted, datasets, explain, recursion, retraining, sequences, studies, training
@@ -203,3 +203,10 @@ def test_the_recursive_model_caches_only_its_examples_in_bounded_partitions(spar
     monkeypatch.setattr(type(spark.range(0)), "persist", stop)
     with pytest.raises(InterruptedError, match="True"):
         recursion.train_recursive_model(spark, tiny_dir)
+
+
+def test_examples_are_scored_by_their_group_without_interpreted_array_functions(split_rows):
+    rows = split_rows.withColumn("missing_measures", measure_groups.missing_measures())
+    scored = measure_groups.score_groups(rows, runtime.materialize(measure_groups.fit_groups(rows))).select("forecast")
+    assert not re.search(r"zip_with|aggregate\(", executed_plan(scored))
+    assert scored.count() == scored.dropna().count() > 0
