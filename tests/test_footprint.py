@@ -210,3 +210,12 @@ def test_examples_are_scored_by_their_group_without_interpreted_array_functions(
     scored = measure_groups.score_groups(rows, runtime.materialize(measure_groups.fit_groups(rows))).select("forecast")
     assert not re.search(r"zip_with|aggregate\(", executed_plan(scored))
     assert scored.count() == scored.dropna().count() > 0
+
+
+def test_a_task_reads_a_bounded_share_of_files_and_shuffles_unless_the_session_says_otherwise(spark, tiny_dir):
+    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    plain, configured = spark.newSession(), spark.newSession()
+    configured.conf.set(settings[0], "1g")
+    for session, expected in ((plain, ["16m", "16m"]), (configured, ["1g", "16m"])):
+        Warehouse(session, tiny_dir)
+        assert [session.conf.get(name) for name in settings] == expected
