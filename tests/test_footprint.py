@@ -4,7 +4,6 @@ import re
 import time
 from datetime import timedelta
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
@@ -44,8 +43,15 @@ def test_tree_attributions_keep_no_copy_of_the_features(spark, tiny_dir, held):
     assert "inputs" not in held["checkpoint"] | held["persist"]
 
 
+@pytest.fixture(autouse=True)
+def own_shared_folder(spark, tmp_path, monkeypatch):
+    """Other applications may use the session's shared folder, so each test gets one for its tables alone."""
+    runtime.shared_folder(spark)
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
+
+
 def shared_tables(spark) -> set[Path]:
-    return set(Path(urlparse(runtime.shared_folder(spark)).path).glob("hazecast-*/rows"))
+    return set(Path(runtime.shared_folder(spark)).glob("hazecast-*/rows"))
 
 
 def test_rows_stored_by_feature_come_back_unchanged_and_leave_no_files(spark, split_rows):
