@@ -41,6 +41,7 @@ def test_buckets_hold_the_partitions_and_order_of_a_shuffle_and_leave_nothing(sp
     "family",
     [
         pytest.param(families.BOOST, id="delta"),
+        pytest.param(families.BOOST_ORDERED, id="ordered"),
     ],
 )
 def test_a_large_table_gives_the_same_trees_without_a_cached_copy(spark, split_rows, monkeypatch, family):
@@ -58,3 +59,14 @@ def test_a_large_table_gives_the_same_trees_without_a_cached_copy(spark, split_r
             nodes, rmse = fitted()
     assert not {"inputs", "features"} & held
     assert nodes == expected_nodes and rmse == pytest.approx(expected_rmse, rel=1e-12)
+
+
+def test_ordered_codes_stay_out_of_the_parcels(spark, split_rows, monkeypatch):
+    def stop(rows, **_):
+        raise InterruptedError(rows.columns)
+
+    monkeypatch.setattr(trees, "deal_compressed", stop)
+    trainer = trees.open_trainer(split_rows, HOURLY.features, families.BOOST_ORDERED, LABELS)
+    with setting(spark, trees.CACHED_ROWS_SETTING, 0), pytest.raises(InterruptedError) as stopped, trainer:
+        pass
+    assert stopped.value.args[0] == [*SERIES_KEY, "data_split", *LABELS, "inputs"]
