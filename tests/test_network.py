@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from hazecast.domain import SEQUENCE_MODEL
 from hazecast.feature_sets import FeatureSet
 from hazecast.models.network import Architecture
-from hazecast.models.network_training import Schedule, fit_network
+from hazecast.models.network_training import STRIP_WINDOWS, STRIPS_SHUFFLED, Schedule, _Adam, _strips, fit_network
 from hazecast.models.registry import Registry
 from hazecast.models.sequence import open_windows
 from hazecast.models.serving import forecast_from_windows
@@ -19,7 +20,7 @@ from hazecast.operators.examples import chronological_split, vectorize
 from hazecast.plans import sequences
 from hazecast.sources.warehouse import Warehouse
 from tests import brute_force as slow
-from tests.support import hour
+from tests.support import hour, setting
 from tests.test_sequences import fold_windows
 
 PLANTED = FeatureSet(measures=("aqi", "wind_speed"), calendar=(), groups=(), horizons=(1,))
@@ -69,6 +70,33 @@ def test_an_epoch_sees_every_train_window_once_and_no_test_window(planted):
     assert idle.params == {"best_epoch": 1, "n_epochs": 3}
 
 
+def test_strips_are_cut_before_their_only_shuffle_wherever_batches_end(spark, planted):
+    unscaled = SimpleNamespace(window_length=4, horizons=(1,), center=np.array([100, 0]), spread=1, label_scale=1)
+    short_batches = setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    with open_windows(planted, PLANTED, 4) as windows, short_batches:
+        strips = _strips(windows, ["train"], "val", unscaled)
+        plan = strips._jdf.queryExecution().executedPlan().toString().partition("InMemoryTableScan")[0]
+        found = sorted((role, bytes(cells)) for role, _, cells in strips.collect())
+    assert plan.count("Exchange") == 1 and "collect_list" not in plan
+
+    expected, rows = [], planted.where("data_split != 'test'").toPandas().sort_values("ts")
+    rows["label"] = rows.aqi_delta_1h.where(rows.groupby("city").cumcount() >= 3)
+    for (_, role), own in rows.groupby(["city", "data_split"]):
+        cells = np.column_stack([np.stack(own.inputs) - unscaled.center, own.label]).astype(np.float32)
+        starts = range(0, len(own), STRIP_WINDOWS)
+        expected += [(role, cells[start : start + STRIP_WINDOWS + 3].tobytes()) for start in starts]
+    assert found == sorted(expected)
+
+
+def test_an_idle_weight_leaves_no_subnormal_moment_and_ends_where_it_would_have():
+    plain = tidied = _Adam(*np.full((3, 2), 0.1, np.float32), np.zeros(1, np.float32))
+    for step in range(1500):
+        tidied = tidied if step % STRIPS_SHUFFLED else tidied.without_remnants()
+        plain, tidied = (state.after(np.float32([0, 0.5]), 0.002, 0.1) for state in (plain, tidied))
+    assert 0 == tidied.mean[0] < plain.mean[0] < np.finfo(np.float32).smallest_normal
+    np.testing.assert_array_equal(tidied.weights, plain.weights, strict=True)
+
+
 def test_the_job_beats_no_change_and_its_model_is_reloaded_and_served(spark, small_dir, tmp_path):
     forecasts = sequences.train_sequence_network(spark, small_dir, tmp_path).toPandas().sort_values(["city", "ts"])
     output, (rows, ends, windows) = Warehouse(spark, tmp_path), fold_windows(small_dir, 0, "test")
