@@ -75,7 +75,7 @@ def _messages(writes: DataFrame, measures: Sequence[str], reach_days: int) -> Da
 
 
 def with_recent_readings(
-    writes: DataFrame, measures: Sequence[str], lookback: timedelta, lateness: timedelta
+    writes: DataFrame, measures: Sequence[str], lookback: timedelta, lateness: timedelta, is_only_batch: bool = False
 ) -> DataFrame:
     """For each batch of a stream of `writes`, the readings within `lookback` before and after them.
 
@@ -83,6 +83,9 @@ def with_recent_readings(
     `role`: a "new" write that now wins its city and time, a "known" one that did before, or "absent". A row of the
     last kind only says that the state lacks readings of the day at its `ts`, whose new writes may thus be no winners.
     That never happens while writes come in order and on the full minute.
+
+    `is_only_batch` promises a run of one batch with nothing before it. Every day that has readings then answers for its
+    own writes, so none is called on. A later run may resume from its state without that promise.
     """
 
     def remember(key: tuple[str, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -111,7 +114,7 @@ def with_recent_readings(
             yield pd.DataFrame(answer, columns=["city", "role", *_WRITE])
 
     answers = (
-        _messages(writes, measures, math.ceil(lookback / DAY))
+        _messages(writes, measures, 0 if is_only_batch else math.ceil(lookback / DAY))
         .groupBy("city", "day")
         .applyInPandasWithState(
             remember,

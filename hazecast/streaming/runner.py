@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hazecast.runtime import small_frame
+from hazecast.sources.files import Files
 from hazecast.sources.warehouse import Warehouse
 
 
@@ -17,6 +18,16 @@ class Pace:
     files_per_batch: int | None = None
 
 
+def _checkpoint_folder(output: Warehouse, source: str, sink: str) -> str:
+    return output.path(f"checkpoints/{sink}_from_{source}")
+
+
+def starts_with_only_batch(source: str, output: Warehouse, sink: str, pace: Pace) -> bool:
+    """Whether `drain` would begin without progress, state or table, take all files in one batch and stop."""
+    folder = _checkpoint_folder(output, source, sink)
+    return pace == Pace() and not (Files(output.spark, folder).exists(folder) or output.table(sink).exists())
+
+
 def run_stream(
     data: Warehouse, source: str, handle: Callable[[DataFrame], object], output: Warehouse, sink: str, pace: Pace
 ) -> None:
@@ -43,7 +54,7 @@ def drain(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(handle_and_tidy)
-        .option("checkpointLocation", output.path(f"checkpoints/{sink}_from_{source}"))
+        .option("checkpointLocation", _checkpoint_folder(output, source, sink))
         .trigger(**trigger)
         .start()
     )

@@ -22,7 +22,7 @@ from hazecast.sources.online_store import OnlineStore
 from hazecast.sources.schemas import SCHEMAS
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.event_state import with_recent_readings
-from hazecast.streaming.runner import Pace, drain
+from hazecast.streaming.runner import Pace, drain, starts_with_only_batch
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +86,8 @@ def stream_serving_loop(
     writes = data.stream("live_readings", pace.files_per_batch)
     is_late = F.col("written_at") > F.col("ts") + hours(late_after_hours)
     lookback, lateness = timedelta(hours=HOURLY.lookback), timedelta(hours=late_after_hours)
-    readings = with_recent_readings(writes.where(~is_late), HOURLY.measures, lookback, lateness)
+    is_only_batch = starts_with_only_batch("live_readings", output, TABLE, pace)
+    readings = with_recent_readings(writes.where(~is_late), HOURLY.measures, lookback, lateness, is_only_batch)
     stream = readings.unionByName(writes.where(is_late).withColumn("role", F.lit("late")), allowMissingColumns=True)
     drain(stream, "live_readings", _Publisher(data, output).handle, output, TABLE, pace)
 

@@ -15,6 +15,7 @@ from hazecast.runtime import small_frame
 from hazecast.sources.online_store import OnlineStore
 from hazecast.sources.schemas import SCHEMAS
 from hazecast.sources.warehouse import Warehouse
+from hazecast.streaming import event_state
 from hazecast.streaming.runner import Pace
 from hazecast.streaming.serving_loop import TABLE, stream_serving_loop
 from tests.support import START, assert_same_rows, by_sql, deliver, hour, records_of, rows_of
@@ -128,3 +129,12 @@ def test_a_batch_stores_only_its_own_day_and_silent_cities_expire(spark, data_di
     changes = state(spark, data_dir, readChangeFeed=True, changeStartBatchId=2)
     expected = [("Busy", 5, "delete"), ("Busy", 8, "update"), ("New", 9, "update")]
     assert rows_of(changes, "city", "day", "change_type") == expected
+
+
+def test_only_a_run_that_can_find_state_calls_on_the_days_around(spark, data_dir, monkeypatch):
+    reaches, messages = [], event_state._messages
+    monkeypatch.setattr(event_state, "_messages", lambda *given: reaches.append(given[-1]) or messages(*given))
+    for part, steps in enumerate([(0, 24, 72), (48, 96)]):
+        deliver(data_dir, "live_readings", [write("A", step, float(step)) for step in steps], part)
+        assert_same_rows(stream_serving_loop(spark, data_dir, data_dir), by_sql("stream_serving_loop", data_dir))
+    assert reaches == [0, 3]
