@@ -72,7 +72,8 @@ def sample_rows(spark: SparkSession, data_dir: str, *, count: int = 5, seed: int
 
 def worst_hours(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """List each city's most polluted hours; a repeated hour counts once, by its first arrival."""
-    return describe.most_polluted(first_arrivals(_readings(spark, data_dir)).select(*SERIES_KEY, *_PREVIEW), count)
+    readings = first_arrivals(*Warehouse(spark, data_dir).read_to_shuffle("readings"))
+    return describe.most_polluted(readings.select(*SERIES_KEY, *_PREVIEW), count)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def _requests(data: Warehouse) -> DataFrame:
 def nearest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested moment, find that day's air-quality reading nearest in time, before or after."""
     data = Warehouse(spark, data_dir)
-    return asof.nearest_in_day(_requests(data), first_arrivals(data.read("readings")), AIR_MEASURES, "reading_ts")
+    readings = first_arrivals(*data.read_to_shuffle("readings"))
+    return asof.nearest_in_day(_requests(data), readings, AIR_MEASURES, "reading_ts")
 
 
 def asof_weather(spark: SparkSession, data_dir: str) -> DataFrame:
