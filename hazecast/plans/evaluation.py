@@ -12,7 +12,7 @@ from hazecast.sources.warehouse import Warehouse
 
 
 def _judged_forecasts(data: Warehouse) -> DataFrame:
-    return evaluation.with_outcomes(data.read("forecast_log"), data.read("readings"))
+    return evaluation.with_outcomes(*data.read_to_shuffle("forecast_log", "readings"))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from hazecast import runtime
-from hazecast.plans import ingest
+from hazecast.plans import evaluation, ingest
 from hazecast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, by_sql
 
@@ -22,6 +22,7 @@ def session(spark, monkeypatch):
     ("job", "tables"),
     [
         (ingest.dedup_readings, ["readings"]),
+        (evaluation.metrics_by_category, ["readings", "forecast_log"]),
     ],
 )
 def test_partitions_follow_the_size_of_the_tables(session, odd_dir, job, tables):
