@@ -38,6 +38,10 @@ class RecentReadings:
         """The stored buckets of the readings' cities. They stay readable until the next batch but one is stored."""
         return self.table.read_around(readings) if self.table.exists() else None
 
+    def start(self, winners: DataFrame) -> DataFrame:
+        """Store the first state, from readings that hold each city and time once."""
+        return self.table.overwrite(keep_last(winners, ["city"], ["ts"], self.size))
+
     def advance(self, readings: DataFrame) -> DataFrame:
         """Store the state after `readings`. Only their cities' buckets are rewritten, and those are returned."""
 
@@ -73,6 +77,10 @@ class LiveFeatureTable:
         """
         readings = readings.select(self._reading)
         state = self._recent.before(readings)
+        if state is None:
+            written = self._table.upsert(add_live_features(keep_last(readings, SERIES_KEY, self._order)), SERIES_KEY)
+            self._recent.start(written.select(self._reading))
+            return written
         written, _ = run_together(
             readings.sparkSession,
             [
@@ -82,9 +90,7 @@ class LiveFeatureTable:
         )
         return written
 
-    def _changed_rows(self, state: DataFrame | None, readings: DataFrame) -> DataFrame:
-        if state is None:
-            return add_live_features(keep_last(readings, SERIES_KEY, self._order))
+    def _changed_rows(self, state: DataFrame, readings: DataFrame) -> DataFrame:
         touched = readings.groupBy("city").agg(F.min("ts").alias("changed_from"))
         known = self._history(state, touched).unionByName(readings)
         series = keep_last(known, SERIES_KEY, self._order).join(touched, "city")

@@ -147,3 +147,26 @@ def test_a_content_digest_ignores_order_but_not_values_or_repeats(spark):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     file = materialize(spark.range(3)).inputFiles()[0]
     assert Path(file.removeprefix("file:")).is_relative_to(shared_folder(spark).removeprefix("file:"))
+
+
+def test_an_upsert_shuffles_its_rows_once_and_spreads_a_large_day(spark, warehouse, monkeypatch):
+    def readings(cities: range, step: int, aqi: float) -> list[dict]:
+        return [{"city": str(city), "ts": hour(step), "aqi": aqi} for city in cities]
+
+    old, new = readings(range(200), 0, 1.0) + readings(range(5), 30, 1.0), readings(range(150, 250), 0, 2.0)
+    table, frame, plans = warehouse.table("live"), type(spark.range(0)), []
+    table.overwrite(small_frame(spark, old, LIVE_SCHEMA))
+    write = frame.write.fget
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows)
+
+    monkeypatch.setattr("hazecast.sources.tables.SLICE_ROWS", 10)
+    monkeypatch.setattr("hazecast.runtime.ROWS_PER_TASK", 50)
+    monkeypatch.setattr(frame, "write", property(recording))
+    table.upsert(small_frame(spark, new, LIVE_SCHEMA), ["city", "ts"])
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert len(table.read_around(small_frame(spark, new, LIVE_SCHEMA)).inputFiles()) > 1
+    winners = {(row["city"], row["ts"]): tuple(row.values()) for row in old + new}
+    assert rows_of(table.read()) == sorted(winners.values())
