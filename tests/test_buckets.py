@@ -31,9 +31,10 @@ def test_buckets_hold_the_partitions_and_order_of_a_shuffle_and_leave_nothing(sp
         buckets.bucketed(buckets.deal_compressed(rows, SERIES_KEY, 5), SERIES_KEY, 5) as stored,
     ):
         found, wanted = (each.select("*", F.spark_partition_id()).collect() for each in (stored, expected))
+        without_keys = stored.select("inputs", F.spark_partition_id()).collect()
         joined = stored.join(stored.select(*SERIES_KEY).hint("merge"), list(SERIES_KEY))
         assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
-    assert found == wanted
+    assert found == wanted and without_keys == [row[2:] for row in wanted]
     assert not list(tmp_path.iterdir()) and not spark.catalog.listTables(pattern="hazecast_*")
 
 
@@ -42,6 +43,7 @@ def test_buckets_hold_the_partitions_and_order_of_a_shuffle_and_leave_nothing(sp
     [
         pytest.param(families.BOOST, id="delta"),
         pytest.param(families.BOOST_ORDERED, id="ordered"),
+        pytest.param(families.FOREST, id="forest"),
     ],
 )
 def test_a_large_table_gives_the_same_trees_without_a_cached_copy(spark, split_rows, monkeypatch, family):
