@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazecast import buckets, runtime
 from hazecast.domain import SERIES_KEY
 from hazecast.feature_sets import HOURLY
-from hazecast.models import families, trees
+from hazecast.models import ensembles, families, trees
 from hazecast.plans.datasets import load_split_features
 from hazecast.sources.warehouse import Warehouse
 from tests.support import rows_of, setting
@@ -63,6 +63,30 @@ def test_a_large_table_gives_the_same_trees_without_a_cached_copy(spark, split_r
     assert nodes == expected_nodes and rmse == pytest.approx(expected_rmse, rel=1e-12)
 
 
+def test_a_large_forest_reads_its_train_and_val_rows_from_different_files(spark, split_rows, monkeypatch):
+    files = []
+
+    def record(owner: type, method: str) -> None:
+        original = getattr(owner, method)
+
+        def recording(self, rows):
+            files.append(set(rows.select(F.input_file_name()).distinct().collect()))
+            return original(self, rows)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(ensembles.RandomForestRegressor, "fit")
+    record(ensembles.RandomForestRegressionModel, "transform")
+    with (
+        setting(spark, trees.CACHED_ROWS_SETTING, 0),
+        setting(spark, trees.PARTITIONS_SETTING, 2),
+        trees.open_trainer(split_rows, HOURLY.features, families.FOREST, LABELS) as trainer,
+    ):
+        trainer.tune(LABELS[0], families.FOREST.quick[:1])
+    train, val = files
+    assert len(train) == len(val) == 2 and not train & val
+
+
 def test_ordered_codes_stay_out_of_the_parcels(spark, split_rows, monkeypatch):
     def stop(rows, **_):
         raise InterruptedError(rows.columns)

@@ -9,7 +9,9 @@ import pytest
 
 from hazecast import runtime
 from hazecast.feature_sets import HOURLY
-from hazecast.models import families, measure_groups, trees
+from hazecast.models import boosting, families, measure_groups, trees
+from hazecast.models.ridge import search_ridge
+from hazecast.models.shards import with_outputs
 from hazecast.operators import examples, long_series
 from hazecast.operators.statistics import median_bounds
 from hazecast.plans import boosted, datasets, explain, recursion, retraining, sequences, studies, training
@@ -111,6 +113,26 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def test_examples_are_scored_alike_without_queueing_their_features(split_rows):
+    fits = {horizon: search.as_fit() for horizon, search in search_ridge(split_rows).items()}
+    rows, models = split_rows.where("is_complete"), [fit.model for fit in fits.values()]
+    assert models and "ArrowEvalPython" not in executed_plan(training.score_examples(rows, fits))
+    expected = with_outputs(rows, models, HOURLY.features).drop("inputs")
+    assert_same_rows(with_outputs(rows, models, HOURLY.features, keep_inputs=False), expected, tolerance=0)
+
+
+@pytest.mark.parametrize(("sampling", "temperature", "draws"), [(1.0, 0.0, 0), (0.5, 0.0, 1), (1.0, 0.5, 1)])
+def test_a_split_search_draws_only_what_its_candidate_uses(spark, monkeypatch, sampling, temperature, draws):
+    def stop(_, sample):
+        raise InterruptedError(sample._jdf.queryExecution().analyzed().toString())
+
+    monkeypatch.setattr(boosting.RandomForestRegressor, "fit", stop)
+    rows = spark.range(9).selectExpr("'A' as city", "id as ts", "1D as label", "1D as weight", "false as is_val")
+    with pytest.raises(InterruptedError) as stopped:
+        boosting.boost(rows, [], families.Candidate(0.5, 2, 3, sampling, temperature=temperature), None)
+    assert stopped.value.args[0].count("xxhash64") == draws
+
+
 def test_a_grid_is_split_without_moving_its_features_and_other_rows_are_split_alike(split_rows):
     rows, block = split_rows.drop("data_split"), timedelta(hours=17)
     split = long_series.chronological_split(rows, block)
